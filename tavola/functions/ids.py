@@ -43,23 +43,23 @@ def number_rows(df: DataFrame, seq: str | Column, start: int, id_col: str,
     dense (no gaps) and do not depend on partitioning.
     """
     seq_col = F.col(seq) if isinstance(seq, str) else seq
-    df = df.withColumn("_seq", seq_col.cast("long"))
+    df = df.withColumn("__nr_seq", seq_col.cast("long"))
     probs = [i / max_blocks for i in range(1, max_blocks)]
-    cuts = sorted(set(df.approxQuantile("_seq", probs, 1.0 / (4 * max_blocks)))) if probs else []
-    blocked = df.withColumn("_block", F.coalesce(
-        _block_of(F.col("_seq"), cuts).cast("long"), F.lit(len(cuts) + 1).cast("long")))
+    cuts = sorted(set(df.approxQuantile("__nr_seq", probs, 1.0 / (4 * max_blocks)))) if probs else []
+    blocked = df.withColumn("__nr_block", F.coalesce(
+        _block_of(F.col("__nr_seq"), cuts).cast("long"), F.lit(len(cuts) + 1).cast("long")))
     blocked = blocked.withColumn(
-        "_block", F.when(F.col("_seq").isNull(), F.lit(len(cuts) + 1)).otherwise(F.col("_block")))
-    order = ([F.col("_seq").asc_nulls_last()]
+        "__nr_block", F.when(F.col("__nr_seq").isNull(), F.lit(len(cuts) + 1)).otherwise(F.col("__nr_block")))
+    order = ([F.col("__nr_seq").asc_nulls_last()]
              + [F.col(t) if isinstance(t, str) else t for t in (tie_breakers or [])])
-    local = blocked.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_block").orderBy(*order)))
-    counts = blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = local.join(F.broadcast(offsets.select("_block", "_offset")), "_block")
-    return (out.withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_block", "_local", "_offset", "_seq"))
+    local = blocked.withColumn("__nr_local", F.row_number().over(
+        Window.partitionBy("__nr_block").orderBy(*order)))
+    counts = blocked.groupBy("__nr_block").agg(F.count(F.lit(1)).alias("__nr_n"))
+    offsets = counts.withColumn("__nr_offset", F.coalesce(F.sum("__nr_n").over(
+        Window.orderBy("__nr_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    out = local.join(F.broadcast(offsets.select("__nr_block", "__nr_offset")), "__nr_block")
+    return (out.withColumn(id_col, (F.lit(start) + F.col("__nr_offset") + F.col("__nr_local")).cast("long"))
+            .drop("__nr_block", "__nr_local", "__nr_offset", "__nr_seq"))
 
 
 def rank_rows(df: DataFrame, order: list[Column], id_col: str) -> DataFrame:
@@ -72,12 +72,12 @@ def rank_rows(df: DataFrame, order: list[Column], id_col: str) -> DataFrame:
     broadcast. ``order`` must be total (end with a unique key) for the
     numbering to be deterministic.
     """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_part").orderBy(*order)))
-    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    return (out.withColumn(id_col, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_part", "_local", "_offset"))
+    sorted_df = df.orderBy(*order).withColumn("__nr_part", F.spark_partition_id())
+    local = sorted_df.withColumn("__nr_local", F.row_number().over(
+        Window.partitionBy("__nr_part").orderBy(*order)))
+    counts = sorted_df.groupBy("__nr_part").agg(F.count(F.lit(1)).alias("__nr_n"))
+    offsets = counts.withColumn("__nr_offset", F.coalesce(F.sum("__nr_n").over(
+        Window.orderBy("__nr_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    out = local.join(F.broadcast(offsets.select("__nr_part", "__nr_offset")), "__nr_part")
+    return (out.withColumn(id_col, (F.col("__nr_offset") + F.col("__nr_local")).cast("long"))
+            .drop("__nr_part", "__nr_local", "__nr_offset"))

@@ -185,3 +185,47 @@ def expired_dishes(dishes: DataFrame, recipes: DataFrame, ingredients: DataFrame
     flagged = bad.withColumn("_bad", F.lit(True))
     return dishes.select("dish_id").join(flagged, "dish_id", "left").select(
         "dish_id", F.coalesce(F.col("_bad"), F.lit(False)).alias("has_expired"))
+
+
+def create_dishes(requests: DataFrame, lines: DataFrame, dishes: DataFrame, recipes: DataFrame,
+                  ingredients: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Create dishes with their recipes after validation, priced from the recipe.
+
+    ``requests`` has ``seq, dish_name, unit, markup``; ``lines`` has ``seq,
+    line_seq, ingredient_id, amount``. Lines with an unknown ingredient or
+    an amount not above 0 are dropped; of the rest, the last line per
+    ingredient wins. Rejected, first reason first: ``bad_markup``,
+    ``no_ingredients``, ``name_taken`` (an existing name or an earlier
+    accepted request's). Returns ``(report, new_dishes, new_recipes)``; the
+    report has ``seq, dish_id, cost, price, reason``.
+    """
+    from tavola.functions.columns import first_reason
+    from tavola.operators.inserts import append_rows
+
+    valid = lines.join(ingredients.select("ingredient_id"), "ingredient_id", "left_semi").filter(
+        F.col("amount") > 0)
+    kept = valid.groupBy("seq", "ingredient_id").agg(F.max_by("amount", "line_seq").alias("amount"),
+                                                      F.max("line_seq").alias("line_seq"))
+    n_lines = kept.groupBy("seq").agg(F.count(F.lit(1)).alias("_nl"))
+    taken = dishes.select(F.col("dish_name").alias("_n")).distinct().withColumn("_taken", F.lit(True))
+    r = requests.join(n_lines, "seq", "left")
+    r = r.withColumn("reason", first_reason(
+        (~F.coalesce(F.col("markup") > 0, F.lit(False)), "bad_markup"),
+        (F.col("_nl").isNull(), "no_ingredients")))
+    r = r.join(taken, r["dish_name"] == taken["_n"], "left").drop("_n")
+    first = (r.filter(F.col("reason").isNull() & F.col("_taken").isNull())
+             .groupBy("dish_name").agg(F.min("seq").alias("_first")))
+    r = r.join(first, "dish_name", "left").withColumn("reason", F.when(
+        F.col("reason").isNull() & (F.col("_taken").isNotNull() | (F.col("seq") != F.col("_first"))),
+        F.lit("name_taken")).otherwise(F.col("reason")))
+    ok = r.filter(F.col("reason").isNull()).select("seq", "dish_name", "unit", "markup")
+    new_dishes = append_rows("dishes", dishes, ok, "seq")
+    id_map = new_dishes.select("seq", "dish_id")
+    rows = kept.join(id_map, "seq").select("seq", "line_seq", "dish_id", "ingredient_id", "amount")
+    new_recipes = append_rows("recipes", recipes, rows, "seq", tie_breakers=["line_seq"])
+    costs = recost_dishes(new_dishes.drop("seq"), new_recipes.drop("seq", "line_seq"), ingredients)
+    priced = apply_costs(new_dishes.drop("seq"), costs)
+    report = r.select("seq", "reason").join(id_map, "seq", "left").join(
+        costs.select("dish_id", "cost", "price"), "dish_id", "left")
+    return (report.select("seq", "dish_id", "cost", "price", "reason"), priced,
+            new_recipes.drop("seq", "line_seq"))

@@ -139,6 +139,101 @@ def default_staff(employees: DataFrame, positions: DataFrame) -> DataFrame:
             .groupBy("role").agg(F.min("employee_id").alias("employee_id")))
 
 
-def default_id(employees: DataFrame, positions: DataFrame, role: str) -> DataFrame:
-    """One-row (or empty) frame holding the default employee of ``role``."""
-    return default_staff(employees, positions).filter(F.col("role") == role).select("employee_id")
+def default_id(employees: DataFrame, positions: DataFrame, role: str) -> int | None:
+    """The default employee id of ``role`` (one aggregated value), or None."""
+    row = default_staff(employees, positions).filter(F.col("role") == role).first()
+    return int(row["employee_id"]) if row is not None else None
+
+
+def place_orders(carts: DataFrame, cart_lines: DataFrame, orders: DataFrame, items: DataFrame,
+                 dishes: DataFrame, tables: DataFrame, employees: DataFrame,
+                 positions: DataFrame, as_of: datetime
+                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Turn carts into new ``created`` orders priced at today's menu.
+
+    ``carts`` has ``cart_id, table_id``; ``cart_lines`` has ``cart_id,
+    line_seq, dish_id, quantity`` (a repeated dish stays a separate line).
+    A cart is rejected with the first reason that holds: ``table_not_free``
+    (unknown table or ``reserved`` not exactly false), ``no_waiter``,
+    ``empty``, ``unknown_dish``, ``bad_quantity`` (NULL or below 1). A
+    rejected cart writes nothing. Accepted carts get order ids after the
+    last one in cart order; line total = quantity x current price.
+
+    Returns ``(report, new_orders, new_items)``: the report has ``cart_id,
+    order_id, line_count, total, reason``.
+    """
+    from tavola.operators.inserts import append_rows
+    from tavola.operators.reservations import usable
+    from tavola.schemas import MONEY, SUM_MONEY
+
+    waiter = default_id(employees, positions, "waiter")
+    free = usable(tables).select("table_id", F.lit(True).alias("_free"))
+    priced = cart_lines.join(dishes.select("dish_id", "price"), "dish_id", "left")
+    per_cart = priced.groupBy("cart_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.max(F.col("price").isNull().cast("int")).alias("_unknown"),
+        F.max((F.col("quantity").isNull() | (F.col("quantity") < 1)).cast("int")).alias("_badq"),
+        F.sum((F.col("quantity") * F.col("price")).cast(MONEY)).alias("_total"))
+    c = (carts.select("cart_id", "table_id").join(free, "table_id", "left")
+         .join(per_cart, "cart_id", "left")
+         .withColumn("waiter_id", F.lit(waiter).cast("long")))
+    reason = (F.when(F.col("_free").isNull(), F.lit("table_not_free"))
+              .when(F.col("waiter_id").isNull(), F.lit("no_waiter"))
+              .when(F.col("_lines").isNull(), F.lit("empty"))
+              .when(F.col("_unknown") == 1, F.lit("unknown_dish"))
+              .when(F.col("_badq") == 1, F.lit("bad_quantity")))
+    c = c.withColumn("reason", reason)
+    ok = c.filter(F.col("reason").isNull())
+    headers = append_rows("guest_orders", orders, ok.select(
+        "cart_id", "table_id", "waiter_id", F.col("_total").alias("total")), "cart_id", as_of)
+    id_map = headers.select("cart_id", "order_id")
+    new_orders = headers.drop("cart_id")
+    lines = priced.join(id_map, "cart_id").select(
+        "cart_id", "line_seq", "order_id", "dish_id", "quantity",
+        (F.col("quantity") * F.col("price")).cast(MONEY).alias("line_total"))
+    new_items = append_rows("order_items", items, lines, "cart_id", tie_breakers=["line_seq"]
+                            ).drop("cart_id")
+    report = c.join(id_map, "cart_id", "left").select(
+        "cart_id", "order_id",
+        F.when(F.col("reason").isNull(), F.col("_lines")).cast("int").alias("line_count"),
+        F.when(F.col("reason").isNull(), F.col("_total")).cast(SUM_MONEY).alias("total"),
+        "reason")
+    return report, new_orders, new_items
+
+
+def start_cooking(order_ids: DataFrame, orders: DataFrame, items: DataFrame,
+                  recipes: DataFrame, ingredients: DataFrame, employees: DataFrame,
+                  positions: DataFrame, as_of_date) -> tuple[DataFrame, DataFrame]:
+    """Move created orders to cooking with the default cook.
+
+    Refused with ``not_created`` (unknown or not created), ``expired`` (a
+    line's dish has an ingredient expiring on or before ``as_of_date``) or
+    ``no_cook``. Returns ``(report, next_orders)``; the report has
+    ``order_id, outcome, reason, cook_id``.
+    """
+    from tavola.operators.menu import expired_dishes
+
+    req = order_ids.select("order_id").distinct()
+    cook = default_id(employees, positions, "cook")
+    bad_dishes = expired_dishes(recipes.select("dish_id").distinct(), recipes, ingredients,
+                                as_of_date).filter("has_expired").select("dish_id")
+    expired_orders = (items.join(req, "order_id", "left_semi").join(bad_dishes, "dish_id", "left_semi")
+                      .select("order_id").distinct().withColumn("_exp", F.lit(True)))
+    r = (req.join(orders.select("order_id", "status"), "order_id", "left")
+         .join(expired_orders, "order_id", "left")
+         .withColumn("_cook", F.lit(cook).cast("long")))
+    reason = (F.when(~F.coalesce(F.col("status") == "created", F.lit(False)), F.lit("not_created"))
+              .when(F.col("_exp").isNotNull(), F.lit("expired"))
+              .when(F.col("_cook").isNull(), F.lit("no_cook")))
+    r = r.withColumn("reason", reason)
+    report = r.select("order_id",
+                      F.when(F.col("reason").isNull(), F.lit("cooking")).otherwise(F.lit("refused"))
+                      .alias("outcome"), "reason",
+                      F.when(F.col("reason").isNull(), F.col("_cook")).alias("cook_id"))
+    moved = report.filter(F.col("reason").isNull()).select(
+        "order_id", F.col("cook_id").alias("_new_cook"))
+    nxt = orders.join(moved, "order_id", "left").withColumns({
+        "status": F.when(F.col("_new_cook").isNotNull(), F.lit("cooking")).otherwise(F.col("status")),
+        "cook_id": F.coalesce(F.col("_new_cook"), F.col("cook_id")),
+    }).select(*orders.columns)
+    return report, nxt

@@ -183,3 +183,158 @@ def staff_photos(employees: DataFrame, photos: DataFrame) -> DataFrame:
 
 
 __all__ = ["MONEY"]
+
+
+def hire_employees(requests: DataFrame, employees: DataFrame, positions: DataFrame,
+                   as_of: date) -> tuple[DataFrame, DataFrame]:
+    """Hire staff after validation; login = phone, hours 0, status active.
+
+    ``requests`` has ``seq, full_name, birth_date, phone, title``. Rejected,
+    first reason first: ``missing`` (a field NULL or blank),
+    ``unknown_title``, ``underage`` (born after ``as_of`` minus 18 calendar
+    years), ``phone_taken`` (an existing phone or login, or an earlier
+    accepted request's phone). Returns ``(report[seq, employee_id, reason],
+    new_rows)``.
+    """
+    from tavola.functions.columns import first_reason, is_blank
+    from tavola.operators.inserts import append_rows
+    from tavola.schemas import MIN_AGE_YEARS
+
+    pos = positions.select("title", "position_id")
+    used = (employees.select(F.col("phone").alias("_p"))
+            .unionByName(employees.select(F.col("login").alias("_p")))
+            .filter(F.col("_p").isNotNull()).distinct().withColumn("_taken", F.lit(True)))
+    r = requests.join(pos, "title", "left")
+    adult_by = F.add_months(day(as_of), -12 * MIN_AGE_YEARS)
+    r = r.withColumn("reason", first_reason(
+        (is_blank("full_name") | F.col("birth_date").isNull() | is_blank("phone") | is_blank("title"),
+         "missing"),
+        (F.col("position_id").isNull(), "unknown_title"),
+        (F.col("birth_date") > adult_by, "underage")))
+    r = r.join(used, r["phone"] == used["_p"], "left").drop("_p")
+    first = (r.filter(F.col("reason").isNull() & F.col("_taken").isNull())
+             .groupBy("phone").agg(F.min("seq").alias("_first")))
+    r = r.join(first, "phone", "left").withColumn("reason", F.when(
+        F.col("reason").isNull() & (F.col("_taken").isNotNull() | (F.col("seq") != F.col("_first"))),
+        F.lit("phone_taken")).otherwise(F.col("reason")))
+    ok = r.filter(F.col("reason").isNull()).select(
+        "seq", "full_name", "position_id", "birth_date", "phone", F.col("phone").alias("login"),
+        F.lit(0).alias("hours"), F.lit(ACTIVE).alias("status"))
+    new_rows = append_rows("employees", employees, ok, "seq")
+    report = r.select("seq", "reason").join(new_rows.select("seq", "employee_id"), "seq", "left")
+    return report.select("seq", "employee_id", "reason"), new_rows.drop("seq")
+
+
+def toggle_employee_status(employee_ids: DataFrame, employees: DataFrame
+                           ) -> tuple[DataFrame, DataFrame]:
+    """Each request toggles: active becomes dismissed, anything else active.
+
+    An even number of requests leaves the status as it was; requests for
+    unknown employees are ignored. Returns ``(report, next_employees)``;
+    the report has ``employee_id, status_before, status_after, requests``.
+    """
+    counts = employee_ids.groupBy("employee_id").agg(F.count(F.lit(1)).alias("requests"))
+    j = employees.select("employee_id", F.col("status").alias("status_before")).join(counts, "employee_id")
+    flipped = F.when(F.col("status_before") == ACTIVE, F.lit("dismissed")).otherwise(F.lit(ACTIVE))
+    report = j.select("employee_id", "status_before",
+                      F.when(F.col("requests") % 2 == 1, flipped).otherwise(F.col("status_before"))
+                      .alias("status_after"), "requests")
+    upd = report.select("employee_id", F.col("status_after").alias("_s"), F.lit(True).alias("_hit"))
+    nxt = employees.join(upd, "employee_id", "left").withColumn(
+        "status", F.when(F.col("_hit"), F.col("_s")).otherwise(F.col("status")))
+    return report, nxt.select(*employees.columns)
+
+
+def set_hours(entries: DataFrame, employees: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Overwrite worked hours; the last valid entry (by ``seq``) per employee wins.
+
+    ``entries`` has ``seq, employee_id, hours``. An entry is ignored when the
+    employee is unknown (``unknown_employee``) or hours are NULL or
+    negative (``bad_hours``). Returns ``(new_hours, ignored, next_employees)``.
+    """
+    known = employees.select("employee_id", F.lit(True).alias("_k"))
+    e = entries.join(known, "employee_id", "left").withColumn("reason", F.when(
+        F.col("_k").isNull(), F.lit("unknown_employee")).when(
+        F.col("hours").isNull() | (F.col("hours") < 0), F.lit("bad_hours")))
+    ignored = e.filter(F.col("reason").isNotNull()).select("seq", "employee_id", "hours", "reason")
+    latest = e.filter(F.col("reason").isNull()).groupBy("employee_id").agg(
+        F.max_by("hours", "seq").cast("int").alias("hours"))
+    nxt = employees.join(latest.withColumnRenamed("hours", "_h"), "employee_id", "left").withColumn(
+        "hours", F.when(F.col("_h").isNotNull(), F.col("_h")).otherwise(F.col("hours")))
+    return latest, ignored, nxt.select(*employees.columns)
+
+
+def _at(shift_date, hhmm) -> F.Column:
+    """The timestamp of ``shift_date`` at an ``H:MM`` / ``HH:MM`` text, NULL if malformed."""
+    h = F.regexp_extract(hhmm, r"^\s*(\d{1,2}):(\d{2})\s*$", 1)
+    m = F.regexp_extract(hhmm, r"^\s*(\d{1,2}):(\d{2})\s*$", 2)
+    ok = (h != "") & (h.cast("int") <= 23) & (m.cast("int") <= 59)
+    text = F.concat(F.date_format(shift_date, "yyyy-MM-dd"), F.lit(" "), F.lpad(h, 2, "0"),
+                    F.lit(":"), m)
+    return F.when(ok & shift_date.isNotNull(), F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm")))
+
+
+def create_shifts(requests: DataFrame, shifts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Create shifts from a date and two ``HH:MM`` times.
+
+    ``requests`` has ``seq, shift_date, start, end``. Rejected with
+    ``bad_time`` when a time is malformed and ``not_after`` when the end is
+    not later than the start (no overnight shifts; overlaps are allowed).
+    Returns ``(report[seq, shift_id, starts_at, ends_at, reason], new_rows)``.
+    """
+    from tavola.operators.inserts import append_rows
+
+    r = requests.withColumn("starts_at", _at(F.col("shift_date"), F.col("start"))).withColumn(
+        "ends_at", _at(F.col("shift_date"), F.col("end")))
+    r = r.withColumn("reason", F.when(F.col("starts_at").isNull() | F.col("ends_at").isNull(),
+                                      F.lit("bad_time"))
+                     .when(F.col("ends_at") <= F.col("starts_at"), F.lit("not_after")))
+    ok = r.filter(F.col("reason").isNull()).select("seq", "shift_date", "starts_at", "ends_at")
+    new_rows = append_rows("shifts", shifts, ok, "seq")
+    report = r.select("seq", "reason").join(
+        new_rows.select("seq", "shift_id", "starts_at", "ends_at"), "seq", "left")
+    return report.select("seq", "shift_id", "starts_at", "ends_at", "reason"), new_rows.drop("seq")
+
+
+def toggle_assignments(requests: DataFrame, assignments: DataFrame, employees: DataFrame,
+                       shifts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Toggle (employee, shift) assignments in a batch.
+
+    Per distinct requested pair, an even number of requests changes
+    nothing (``unchanged``); an odd number removes all rows of an existing
+    pair (``removed``), adds one row for a missing pair of a known employee
+    and shift (``added``), or is ``rejected``. Returns ``(report,
+    next_assignments)``; the report has ``employee_id, shift_id, requests,
+    action``.
+    """
+    from tavola.operators.inserts import append_rows
+
+    pairs = requests.groupBy("employee_id", "shift_id").agg(F.count(F.lit(1)).alias("requests"))
+    have = assignments.select("employee_id", "shift_id").distinct().withColumn("_have", F.lit(True))
+    emp = employees.select("employee_id", F.lit(True).alias("_e"))
+    sh = shifts.select("shift_id", F.lit(True).alias("_s"))
+    j = (pairs.join(have, ["employee_id", "shift_id"], "left")
+         .join(emp, "employee_id", "left").join(sh, "shift_id", "left"))
+    action = (F.when(F.col("requests") % 2 == 0, F.lit("unchanged"))
+              .when(F.col("_have").isNotNull(), F.lit("removed"))
+              .when(F.col("_e").isNotNull() & F.col("_s").isNotNull(), F.lit("added"))
+              .otherwise(F.lit("rejected")))
+    report = j.select("employee_id", "shift_id", "requests", action.alias("action"))
+    removed = report.filter(F.col("action") == "removed").select("employee_id", "shift_id")
+    kept = assignments.join(removed, ["employee_id", "shift_id"], "left_anti")
+    added = append_rows("shift_assignments", assignments,
+                        report.filter(F.col("action") == "added").select(
+                            F.col("employee_id").alias("_seq"), "employee_id", "shift_id"),
+                        "_seq", tie_breakers=["shift_id"]).drop("_seq")
+    return report, kept.unionByName(added)
+
+
+def upsert_photos(photos: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Next photo table: the last upload per employee (by ``seq``) replaces any earlier photo."""
+    latest = uploads.groupBy("employee_id").agg(F.max_by("photo", "seq").alias("photo"))
+    return photos.join(latest.select("employee_id"), "employee_id", "left_anti").unionByName(latest)
+
+
+def delete_photos(photos: DataFrame, employee_ids: DataFrame) -> DataFrame:
+    """Next photo table without the photos of the named employees."""
+    return photos.join(employee_ids.select("employee_id").distinct(), "employee_id", "left_anti")

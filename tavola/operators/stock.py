@@ -139,3 +139,60 @@ def reorder_suggestions(orders: DataFrame, items: DataFrame, recipes: DataFrame,
 def ts_midnight(d: date):
     from datetime import datetime
     return ts(datetime(d.year, d.month, d.day))
+
+
+def add_ingredients(requests: DataFrame, ingredients: DataFrame, as_of: date
+                    ) -> tuple[DataFrame, DataFrame]:
+    """Record new products delivered on ``as_of`` after validation.
+
+    ``requests`` has ``seq, ingredient_name, unit, stock, purchase_price,
+    expires_on``. Rejected, first reason first: ``missing`` (name, unit,
+    stock or price NULL or blank), ``negative``, ``expiry`` (not after
+    ``as_of``), ``name_taken`` (an existing name or an earlier accepted
+    request's, byte for byte). Accepted ones get ids after the last one in
+    request order. Returns ``(report[seq, ingredient_id, reason], new_rows)``.
+    """
+    from tavola.functions.columns import first_reason, is_blank
+    from tavola.operators.inserts import append_rows
+
+    existing = ingredients.select(F.col("ingredient_name").alias("_n")).distinct().withColumn(
+        "_taken", F.lit(True))
+    r = requests.withColumn("reason", first_reason(
+        (is_blank("ingredient_name") | is_blank("unit") | F.col("stock").isNull()
+         | F.col("purchase_price").isNull(), "missing"),
+        ((F.col("stock") < 0) | (F.col("purchase_price") < 0), "negative"),
+        (~F.coalesce(F.col("expires_on") > day(as_of), F.lit(False)), "expiry")))
+    r = r.join(existing, r["ingredient_name"] == existing["_n"], "left").drop("_n")
+    first = (r.filter(F.col("reason").isNull() & F.col("_taken").isNull())
+             .groupBy("ingredient_name").agg(F.min("seq").alias("_first")))
+    r = r.join(first, "ingredient_name", "left").withColumn("reason", F.when(
+        F.col("reason").isNull() & (F.col("_taken").isNotNull() | (F.col("seq") != F.col("_first"))),
+        F.lit("name_taken")).otherwise(F.col("reason")))
+    ok = r.filter(F.col("reason").isNull()).select(
+        "seq", "ingredient_name", "unit", "stock", "purchase_price", "expires_on",
+        day(as_of).alias("delivered_on"))
+    new_rows = append_rows("ingredients", ingredients, ok, "seq")
+    report = r.select("seq", "reason").join(new_rows.select("seq", "ingredient_id"), "seq", "left")
+    return report.select("seq", "ingredient_id", "reason"), new_rows.drop("seq")
+
+
+def set_stock(counts: DataFrame, ingredients: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stocktake: the last valid count per ingredient (by ``seq``) overwrites stock.
+
+    ``counts`` has ``seq, ingredient_id, value``. A count is ignored when its
+    ingredient is unknown (``unknown_ingredient``) or its value is NULL,
+    negative or does not fit the stock column (``bad_value``); expired
+    products may be counted. Returns ``(new_levels, ignored, next_ingredients)``.
+    """
+    known = ingredients.select("ingredient_id", F.lit(True).alias("_k"))
+    c = counts.withColumn("_v", F.col("value").try_cast(AMOUNT)).join(known, "ingredient_id", "left")
+    reason = (F.when(F.col("_k").isNull(), F.lit("unknown_ingredient"))
+              .when(F.col("_v").isNull() | (F.col("_v") < 0), F.lit("bad_value")))
+    c = c.withColumn("reason", reason)
+    ignored = c.filter(F.col("reason").isNotNull()).select("seq", "ingredient_id", "value", "reason")
+    levels = (c.filter(F.col("reason").isNull()).groupBy("ingredient_id")
+              .agg(F.max_by("_v", "seq").cast(AMOUNT).alias("stock")))
+    nxt = ingredients.join(levels.withColumnRenamed("stock", "_s"), "ingredient_id", "left")
+    nxt = nxt.withColumn("stock", F.when(F.col("_s").isNotNull(), F.col("_s"))
+                         .otherwise(F.col("stock"))).select(*ingredients.columns)
+    return levels, ignored, nxt
