@@ -37,3 +37,30 @@ def apply_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = report.filter(F.col("outcome") == "rejected")
     return publish(spark, "apply_status_changes", report, {
         "guest_orders": nxt_orders, "ingredients": nxt_ing, "rejected_events": rejected})
+
+
+def _menu_job(spark: SparkSession, data_dir: str, job: str, kind: str) -> DataFrame:
+    from tavola.operators import menu_changes as mc
+    db = Restaurant(spark, data_dir)
+    if kind == "price":
+        report, tables = mc.apply_price_changes(db.menu_changes, db.ingredients, db.recipes, db.dishes)
+    elif kind == "recipe":
+        report, tables = mc.apply_recipe_changes(db.menu_changes, db.recipes, db.ingredients, db.dishes)
+    else:
+        report, tables = mc.apply_menu_changes(db.menu_changes, db.ingredients, db.recipes, db.dishes)
+    return publish(spark, job, report, tables)
+
+
+def apply_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed's purchase-price changes and recost the dishes using them."""
+    return _menu_job(spark, data_dir, "apply_price_changes", "price")
+
+
+def apply_recipe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed's recipe changes and recost every dish whose recipe changed."""
+    return _menu_job(spark, data_dir, "apply_recipe_changes", "recipe")
+
+
+def apply_menu_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the whole price and recipe feed and recost every touched dish."""
+    return _menu_job(spark, data_dir, "apply_menu_changes", "all")

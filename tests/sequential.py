@@ -103,3 +103,47 @@ def apply_events(data_dir: str) -> tuple[dict, dict, dict]:
         status[e.order_id] = e.new_status
         out[e.event_id] = ("applied", None, e.new_status)
     return out, stock, status
+
+
+def apply_menu_feed(data_dir: str, kinds=("price", "insert", "update", "delete")):
+    """Replay the menu change feed one change at a time.
+
+    Returns (final prices, final recipe rows, touched dish ids, rejected change ids).
+    """
+    ing = _read(data_dir, "ingredients")
+    prices = {r.ingredient_id: Decimal(r.purchase_price) for r in ing.itertuples()}
+    dishes = set(_read(data_dir, "dishes")["dish_id"])
+    rec = {r.recipe_id: (r.dish_id, r.ingredient_id, r.amount) for r in _read(data_dir, "recipes").itertuples()}
+    ch = _read(data_dir, "menu_changes").drop_duplicates("change_id").sort_values(["changed_at", "change_id"])
+    touched, repriced, rejected = set(), set(), set()
+    for c in ch.itertuples():
+        if c.op not in kinds:
+            continue
+        if c.op == "price":
+            if c.ingredient_id in prices and c.purchase_price is not None and not pd.isna(c.purchase_price) \
+                    and c.purchase_price >= 0:
+                prices[c.ingredient_id] = Decimal(c.purchase_price)
+                repriced.add(c.ingredient_id)
+            else:
+                rejected.add(c.change_id)
+            continue
+        exists = c.recipe_id in rec
+        ok_vals = (c.dish_id in dishes and c.ingredient_id in prices and c.amount is not None
+                   and not pd.isna(c.amount) and c.amount > 0)
+        if c.op == "insert" and (exists or not ok_vals):
+            rejected.add(c.change_id)
+        elif c.op == "update" and (not exists or not ok_vals):
+            rejected.add(c.change_id)
+        elif c.op == "delete" and not exists:
+            rejected.add(c.change_id)
+        elif c.op == "delete":
+            touched.add(rec.pop(c.recipe_id)[0])
+        else:
+            if exists:
+                touched.add(rec[c.recipe_id][0])
+            rec[c.recipe_id] = (int(c.dish_id), int(c.ingredient_id), c.amount)
+            touched.add(int(c.dish_id))
+    for d, i, _ in rec.values():
+        if i in repriced:
+            touched.add(d)
+    return prices, rec, touched, rejected
