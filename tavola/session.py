@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -81,6 +82,13 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_root(spark) + "/tavola"
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Stable output folder of one job, so that a rerun replaces its output."""
-    return f"{output_root(spark)}/{job}"
+def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Stable output folder of one job, so that a rerun replaces its output.
+
+    With ``source``, the folder is also keyed by the input location, so
+    runs over different inputs never share state.
+    """
+    if source is None:
+        return f"{output_root(spark)}/{job}"
+    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/{job}/src={tag}"

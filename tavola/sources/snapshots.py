@@ -48,8 +48,9 @@ class SnapshotStore:
             return []
         return sorted(r["version"] for r in rows)
 
-    def latest(self) -> str | None:
-        v = self.versions()
+    def latest(self, before: str | None = None) -> str | None:
+        """The newest published version, or the newest one older than ``before``."""
+        v = [x for x in self.versions() if before is None or x < before]
         return v[-1] if v else None
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
