@@ -43,42 +43,47 @@ REPLAY_SCHEMA = T.StructType([
 ])
 
 
-def _nullable(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v
-
-
-def _replay_recipe_row(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay the changes of one recipe row in order."""
-    pdf = pdf.sort_values(["changed_at", "change_id"])
-    first = pdf.iloc[0]
-    exists = bool(first["r_exists"])
-    dish = _nullable(first["r_dish_id"])
-    ing = _nullable(first["r_ingredient_id"])
-    amount = _nullable(first["r_amount"])
-    out = []
-    rid = int(first["recipe_id"])
-    for row in pdf.itertuples(index=False):
-        op = row.op
-        reason = None
-        old = dish if exists else None
-        if op == "insert" and exists:
-            reason = "exists"
-        elif op in ("update", "delete") and not exists:
-            reason = "absent"
-        elif op in ("insert", "update") and row.invalid is not None and not pd.isna(row.invalid):
-            reason = row.invalid
-        if reason is not None:
-            out.append((rid, row.change_id, False, reason, None, None, False, None, None, None, None))
-            continue
-        if op == "delete":
-            exists = False
-            out.append((rid, row.change_id, True, None, old, None, False, None, None, None, None))
-        else:
-            exists, dish, ing, amount = True, int(row.dish_id), int(row.ingredient_id), row.amount
-            out.append((rid, row.change_id, True, None, old, dish, False, None, None, None, None))
-    out.append((rid, None, None, None, None, None, True, exists, dish, ing, amount))
-    return pd.DataFrame(out, columns=[f.name for f in REPLAY_SCHEMA.fields])
-
+def recipe_replayer():
+    """The per-recipe-row replay function, built as a closure so it ships by value."""
+    columns = [f.name for f in REPLAY_SCHEMA.fields]
+
+    def _nullable(v):
+        return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v
+
+
+    def _replay_recipe_row(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Replay the changes of one recipe row in order."""
+        pdf = pdf.sort_values(["changed_at", "change_id"])
+        first = pdf.iloc[0]
+        exists = bool(first["r_exists"])
+        dish = _nullable(first["r_dish_id"])
+        ing = _nullable(first["r_ingredient_id"])
+        amount = _nullable(first["r_amount"])
+        out = []
+        rid = int(first["recipe_id"])
+        for row in pdf.itertuples(index=False):
+            op = row.op
+            reason = None
+            old = dish if exists else None
+            if op == "insert" and exists:
+                reason = "exists"
+            elif op in ("update", "delete") and not exists:
+                reason = "absent"
+            elif op in ("insert", "update") and row.invalid is not None and not pd.isna(row.invalid):
+                reason = row.invalid
+            if reason is not None:
+                out.append((rid, row.change_id, False, reason, None, None, False, None, None, None, None))
+                continue
+            if op == "delete":
+                exists = False
+                out.append((rid, row.change_id, True, None, old, None, False, None, None, None, None))
+            else:
+                exists, dish, ing, amount = True, int(row.dish_id), int(row.ingredient_id), row.amount
+                out.append((rid, row.change_id, True, None, old, dish, False, None, None, None, None))
+        out.append((rid, None, None, None, None, None, True, exists, dish, ing, amount))
+        return pd.DataFrame(out, columns=columns)
+
+    return _replay_recipe_row
 
 def _ordered(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
@@ -124,7 +129,7 @@ def recipe_changes(changes: DataFrame, recipes: DataFrame, dishes: DataFrame,
         "r_exists", F.coalesce(F.col("r_exists"), F.lit(False)))
     cols = ["recipe_id", "change_id", "changed_at", "op", "dish_id", "ingredient_id", "amount",
             "invalid", "r_exists", "r_dish_id", "r_ingredient_id", "r_amount"]
-    replayed = c.select(*cols).groupBy("recipe_id").applyInPandas(_replay_recipe_row, REPLAY_SCHEMA)
+    replayed = c.select(*cols).groupBy("recipe_id").applyInPandas(recipe_replayer(), REPLAY_SCHEMA)
     per_change = replayed.filter(~F.col("is_final"))
     finals = replayed.filter(F.col("is_final"))
     rejected = per_change.filter(~F.col("applied")).select("change_id", F.lit("recipe").alias("op"),

@@ -26,9 +26,9 @@ compete for stock with the same bounds.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +41,8 @@ from tavola.operators.stock import ingredient_demand
 from tavola.schemas import AMOUNT, COOKING, CREATED, DEMAND, ORDER_STATUSES, READY
 from tavola.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
 
 def _settle_round(rows: DataFrame, cuts: list[float]) -> DataFrame:
     """One bounds round over demand rows.
@@ -97,8 +99,9 @@ def complete_orders(order_ids: DataFrame, orders: DataFrame, items: DataFrame,
     contested = contest.select("attempt").distinct()
     state = contested.withColumn("verdict", F.lit(None).cast("string"))
     state = _checkpoint(state)
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         open_n = state.filter(F.col("verdict").isNull()).count()
+        log.info("settlement round %d: %d orders open", round_no, open_n)
         if open_n == 0:
             break
         kinds = state.select("attempt", F.when(F.col("verdict") == "consume", F.lit("consumed"))
@@ -139,56 +142,70 @@ def deduct(ingredients: DataFrame, used: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ status feed
 
-FOLD_SCHEMA = T.StructType([
+
+
+FOLD_OUT = T.ArrayType(T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("phase", T.StringType()),
     T.StructField("outcome", T.StringType()),
     T.StructField("reason", T.StringType()),
     T.StructField("status_after", T.StringType()),
     T.StructField("effect", T.StringType()),
-])
+]))
+
+
+def _replay_step(acc, e):
+    """One event of an order's replay, as a Spark expression over the fold state.
+
+    The state is ``(status, blocked, outs)``. An event ends ``done`` (with
+    outcome, reason, status after and effect ``cook``, ``consume`` or none),
+    ``pending`` (a ready attempt waiting for its stock verdict) or ``later``
+    (behind a pending attempt of the same order).
+    """
+    st, blocked = acc["status"], acc["blocked"]
+    new, verdict = e["new_status"], e["verdict"]
+    cook_exp, ready_exp = e["cook_expired"], e["ready_expired"]
+    to_cook = F.coalesce((new == F.lit(COOKING)) & (st == F.lit(CREATED)), F.lit(False))
+    to_ready = F.coalesce((new == F.lit(READY)) & st.isin(CREATED, COOKING), F.lit(False))
+    pending = ~blocked & to_ready & ~ready_exp & verdict.isNull()
+    null = F.lit(None).cast("string")
+    phase = F.when(blocked, F.lit("later")).when(pending, F.lit("pending")).otherwise(F.lit("done"))
+    rejected = ((to_cook & cook_exp) | (to_ready & ready_exp)
+                | (to_ready & (verdict == F.lit("short"))))
+    outcome = (F.when(blocked | pending, null)
+               .when(rejected, F.lit("rejected")).otherwise(F.lit("applied")))
+    reason = (F.when(blocked | pending, null)
+              .when((to_cook & cook_exp) | (to_ready & ready_exp), F.lit("expired"))
+              .when(to_ready & (verdict == F.lit("short")), F.lit("short_stock")))
+    after = (F.when(blocked, st).when(pending | rejected, st)
+             .when(to_ready, F.lit(READY)).otherwise(new))
+    effect = (F.when(blocked | pending | rejected, null)
+              .when(to_cook, F.lit("cook")).when(to_ready, F.lit("consume")))
+    out = F.struct(e["event_id"].alias("event_id"), phase.alias("phase"), outcome.alias("outcome"),
+                   reason.alias("reason"),
+                   F.when(blocked, null).otherwise(after).alias("status_after"),
+                   effect.alias("effect"))
+    return F.struct(after.alias("status"), (blocked | pending).alias("blocked"),
+                    F.concat(acc["outs"], F.array(out)).alias("outs"))
 
 
-def _replay_order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one order's events in order with the stock verdicts known so far.
+def replay_orders(events: DataFrame) -> DataFrame:
+    """Replay each order's events in ``ev_seq`` order inside the JVM.
 
-    Each event ends ``done`` (with outcome, reason, status after and effect
-    ``cook``, ``consume`` or none), ``pending`` (a ready attempt waiting for
-    its stock verdict) or ``later`` (behind a pending attempt).
+    ``events`` has ``order_id, event_id, ev_seq, new_status, initial_status,
+    ready_expired, cook_expired, verdict``. An order's events are few, so
+    they are gathered per order, sorted and folded with ``aggregate``.
+    Returns one row per event with ``event_id, phase, outcome, reason,
+    status_after, effect``.
     """
-    pdf = pdf.sort_values("ev_seq")
-    status = pdf["initial_status"].iloc[0]
-    status = None if pd.isna(status) else status
-    out = []
-    blocked = False
-    for row in pdf.itertuples(index=False):
-        if blocked:
-            out.append((row.event_id, "later", None, None, None, None))
-            continue
-        new = row.new_status
-        expired_cook = bool(row.cook_expired)
-        expired_ready = bool(row.ready_expired)
-        if new == COOKING and status == CREATED:
-            if expired_cook:
-                out.append((row.event_id, "done", "rejected", "expired", status, None))
-            else:
-                status = COOKING
-                out.append((row.event_id, "done", "applied", None, status, "cook"))
-        elif new == READY and status in (CREATED, COOKING):
-            if expired_ready:
-                out.append((row.event_id, "done", "rejected", "expired", status, None))
-            elif row.verdict == "consume":
-                status = READY
-                out.append((row.event_id, "done", "applied", None, status, "consume"))
-            elif row.verdict == "short":
-                out.append((row.event_id, "done", "rejected", "short_stock", status, None))
-            else:
-                out.append((row.event_id, "pending", None, None, status, None))
-                blocked = True
-        else:
-            status = new
-            out.append((row.event_id, "done", "applied", None, status, None))
-    return pd.DataFrame(out, columns=[f.name for f in FOLD_SCHEMA.fields])
+    per_order = events.groupBy("order_id").agg(
+        F.first("initial_status").alias("initial_status"),
+        F.sort_array(F.collect_list(F.struct("ev_seq", "event_id", "new_status", "ready_expired",
+                                             "cook_expired", "verdict"))).alias("evs"))
+    init = F.struct(F.col("initial_status").alias("status"), F.lit(False).alias("blocked"),
+                    F.array().cast(FOLD_OUT).alias("outs"))
+    folded = per_order.select(F.aggregate("evs", init, _replay_step)["outs"].alias("outs"))
+    return folded.select(F.explode("outs").alias("o")).select("o.*")
 
 
 def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
@@ -240,10 +257,12 @@ def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
     verdicts = live.select("event_id").limit(0).withColumn("verdict", F.lit(None).cast("string"))
     fold_cols = ["event_id", "order_id", "new_status", "initial_status", "ev_seq", "ready_expired",
                  "cook_expired", "verdict"]
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         inp = live.join(verdicts, "event_id", "left").select(*fold_cols)
-        folded = _checkpoint(inp.groupBy("order_id").applyInPandas(_replay_order, FOLD_SCHEMA))
-        if folded.filter(F.col("phase") != "done").limit(1).count() == 0:
+        folded = _checkpoint(replay_orders(inp))
+        waiting = folded.filter(F.col("phase") != "done").count()
+        log.info("status feed round %d: %d events waiting", round_no, waiting)
+        if waiting == 0:
             break
         kinds = folded.select(F.col("event_id").alias("attempt"), F.when(
             F.col("effect") == "consume", F.lit("consumed")).when(
