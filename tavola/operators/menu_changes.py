@@ -11,14 +11,14 @@ NULL or not above 0; ``delete`` removes a row (rejected if absent).
 
 Whether a recipe change applies depends only on earlier changes to the same
 ``recipe_id``, so the changes are grouped by recipe row and each row's few
-changes are replayed in order; rows are independent and run in parallel.
+changes are folded in order with ``aggregate`` inside the JVM; rows are
+independent and run in parallel.
 Dishes touched by an applied change (both dishes of a moved row) or using a
 repriced ingredient in their final recipe are recosted.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,62 +28,60 @@ from tavola.schemas import AMOUNT, MONEY
 
 RECIPE_OPS = ("insert", "update", "delete")
 
-REPLAY_SCHEMA = T.StructType([
-    T.StructField("recipe_id", T.LongType()),
+
+
+REPLAY_OUT = T.ArrayType(T.StructType([
     T.StructField("change_id", T.LongType()),
     T.StructField("applied", T.BooleanType()),
     T.StructField("reason", T.StringType()),
     T.StructField("old_dish_id", T.LongType()),
     T.StructField("new_dish_id", T.LongType()),
-    T.StructField("is_final", T.BooleanType()),
-    T.StructField("f_exists", T.BooleanType()),
-    T.StructField("f_dish_id", T.LongType()),
-    T.StructField("f_ingredient_id", T.LongType()),
-    T.StructField("f_amount", AMOUNT),
-])
-
-
-def recipe_replayer():
-    """The per-recipe-row replay function, built as a closure so it ships by value."""
-    columns = [f.name for f in REPLAY_SCHEMA.fields]
-
-    def _nullable(v):
-        return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v
-
-
-    def _replay_recipe_row(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Replay the changes of one recipe row in order."""
-        pdf = pdf.sort_values(["changed_at", "change_id"])
-        first = pdf.iloc[0]
-        exists = bool(first["r_exists"])
-        dish = _nullable(first["r_dish_id"])
-        ing = _nullable(first["r_ingredient_id"])
-        amount = _nullable(first["r_amount"])
-        out = []
-        rid = int(first["recipe_id"])
-        for row in pdf.itertuples(index=False):
-            op = row.op
-            reason = None
-            old = dish if exists else None
-            if op == "insert" and exists:
-                reason = "exists"
-            elif op in ("update", "delete") and not exists:
-                reason = "absent"
-            elif op in ("insert", "update") and row.invalid is not None and not pd.isna(row.invalid):
-                reason = row.invalid
-            if reason is not None:
-                out.append((rid, row.change_id, False, reason, None, None, False, None, None, None, None))
-                continue
-            if op == "delete":
-                exists = False
-                out.append((rid, row.change_id, True, None, old, None, False, None, None, None, None))
-            else:
-                exists, dish, ing, amount = True, int(row.dish_id), int(row.ingredient_id), row.amount
-                out.append((rid, row.change_id, True, None, old, dish, False, None, None, None, None))
-        out.append((rid, None, None, None, None, None, True, exists, dish, ing, amount))
-        return pd.DataFrame(out, columns=columns)
-
-    return _replay_recipe_row
+]))
+
+
+def _recipe_step(acc, c):
+    """One change of a recipe row, as a Spark expression over ``(exists, row, outs)``."""
+    exists = acc["exists"]
+    op = c["op"]
+    null_s = F.lit(None).cast("string")
+    reason = (F.when((op == "insert") & exists, F.lit("exists"))
+              .when(op.isin("update", "delete") & ~exists, F.lit("absent"))
+              .when(op.isin("insert", "update"), c["invalid"])
+              .otherwise(null_s))
+    ok = reason.isNull()
+    writes = ok & op.isin("insert", "update")
+    old = F.when(exists, acc["dish_id"])
+    out = F.struct(c["change_id"].alias("change_id"), ok.alias("applied"), reason.alias("reason"),
+                   F.when(ok, old).alias("old_dish_id"),
+                   F.when(writes, c["dish_id"]).alias("new_dish_id"))
+    return F.struct(
+        F.when(ok & (op == "delete"), F.lit(False)).when(writes, F.lit(True)).otherwise(exists).alias("exists"),
+        F.when(writes, c["dish_id"]).otherwise(acc["dish_id"]).alias("dish_id"),
+        F.when(writes, c["ingredient_id"]).otherwise(acc["ingredient_id"]).alias("ingredient_id"),
+        F.when(writes, c["amount"]).otherwise(acc["amount"]).alias("amount"),
+        F.concat(acc["outs"], F.array(out)).alias("outs"))
+
+
+def replay_recipe_rows(changes: DataFrame) -> DataFrame:
+    """Replay each recipe row's changes in feed order inside the JVM.
+
+    Returns ``recipe_id, changes (array of per-change results), exists,
+    dish_id, ingredient_id, amount`` with the row's final state.
+    """
+    per_row = changes.groupBy("recipe_id").agg(
+        F.first("r_exists").alias("r_exists"), F.first("r_dish_id").alias("r_dish_id"),
+        F.first("r_ingredient_id").alias("r_ingredient_id"), F.first("r_amount").alias("r_amount"),
+        F.sort_array(F.collect_list(F.struct("changed_at", "change_id", "op", "dish_id", "ingredient_id",
+                                             "amount", "invalid"))).alias("cs"))
+    init = F.struct(F.col("r_exists").alias("exists"), F.col("r_dish_id").alias("dish_id"),
+                    F.col("r_ingredient_id").alias("ingredient_id"),
+                    F.col("r_amount").cast(AMOUNT).alias("amount"),
+                    F.array().cast(REPLAY_OUT).alias("outs"))
+    s = per_row.select("recipe_id", F.aggregate("cs", init, _recipe_step).alias("s"))
+    return s.select("recipe_id", F.col("s.outs").alias("changes"), F.col("s.exists").alias("exists"),
+                    F.col("s.dish_id").alias("dish_id"), F.col("s.ingredient_id").alias("ingredient_id"),
+                    F.col("s.amount").alias("amount"))
+
 
 def _ordered(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
@@ -129,9 +127,8 @@ def recipe_changes(changes: DataFrame, recipes: DataFrame, dishes: DataFrame,
         "r_exists", F.coalesce(F.col("r_exists"), F.lit(False)))
     cols = ["recipe_id", "change_id", "changed_at", "op", "dish_id", "ingredient_id", "amount",
             "invalid", "r_exists", "r_dish_id", "r_ingredient_id", "r_amount"]
-    replayed = c.select(*cols).groupBy("recipe_id").applyInPandas(recipe_replayer(), REPLAY_SCHEMA)
-    per_change = replayed.filter(~F.col("is_final"))
-    finals = replayed.filter(F.col("is_final"))
+    replayed = replay_recipe_rows(c.select(*cols))
+    per_change = replayed.select("recipe_id", F.explode("changes").alias("x")).select("recipe_id", "x.*")
     rejected = per_change.filter(~F.col("applied")).select("change_id", F.lit("recipe").alias("op"),
                                                            "reason")
     applied = per_change.filter(F.col("applied"))
@@ -139,9 +136,8 @@ def recipe_changes(changes: DataFrame, recipes: DataFrame, dishes: DataFrame,
                .unionByName(applied.select(F.col("new_dish_id").alias("dish_id")))
                .filter(F.col("dish_id").isNotNull()).distinct())
     changed_ids = applied.select("recipe_id").distinct()
-    rows = finals.join(changed_ids, "recipe_id", "left_semi").filter(F.col("f_exists")).select(
-        "recipe_id", F.col("f_dish_id").alias("dish_id"),
-        F.col("f_ingredient_id").alias("ingredient_id"), F.col("f_amount").cast(AMOUNT).alias("amount"))
+    rows = replayed.join(changed_ids, "recipe_id", "left_semi").filter(F.col("exists")).select(
+        "recipe_id", "dish_id", "ingredient_id", F.col("amount").cast(AMOUNT).alias("amount"))
     nxt = recipes.join(changed_ids, "recipe_id", "left_anti").unionByName(rows)
     return nxt, touched, rejected
 
