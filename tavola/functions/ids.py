@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BLOCKS = 512
+MAX_BLOCKS = 4096
 
 
 def max_id(df: DataFrame, col: str) -> int:
@@ -25,17 +25,36 @@ def max_id(df: DataFrame, col: str) -> int:
     return int(row["m"]) if row is not None and row["m"] is not None else 0
 
 
-def _block_of(seq: Column, cuts: list[float]) -> Column:
-    """Index of the block holding ``seq``: the number of cuts at or below it."""
+def default_blocks(spark) -> int:
+    """Blocks to cut a sequence into: about twice the shuffle parallelism, at most MAX_BLOCKS."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(8, min(MAX_BLOCKS, 2 * parts))
+
+
+def with_block(df: DataFrame, seq: str, cuts: list[float], out: str) -> DataFrame:
+    """Add ``out`` = index of the block holding ``seq``: the number of cuts at or below it.
+
+    Uses a binary search per row (``Bucketizer``); a NULL ``seq`` gets the
+    last index, ``len(cuts) + 1``.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    tmp = f"{out}__d"
+    with_d = df.withColumn(tmp, F.col(seq).cast("double"))
     if not cuts:
-        return F.lit(0)
-    arr = F.array(*[F.lit(c) for c in cuts])
-    return F.size(F.filter(arr, lambda c: c <= seq.cast("double")))
+        return with_d.withColumn(out, F.when(F.col(seq).isNull(), F.lit(1)).otherwise(F.lit(0))
+                                 .cast("long")).drop(tmp)
+    splits = [float("-inf")] + list(cuts) + [float("inf")]
+    b = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep")
+    last = F.lit(len(cuts) + 1).cast("long")
+    return (b.transform(with_d.fillna(float("nan"), [tmp]))
+            .withColumn(out, F.when(F.col(seq).isNull(), last).otherwise(F.col(out).cast("long")))
+            .drop(tmp))
 
 
 def number_rows(df: DataFrame, seq: str | Column, start: int, id_col: str,
                 tie_breakers: list[str | Column] | None = None,
-                max_blocks: int = MAX_BLOCKS) -> DataFrame:
+                max_blocks: int | None = None) -> DataFrame:
     """Add ``id_col`` = ``start`` + the row's 1-based position by ``seq``.
 
     ``seq`` must be an integral column or expression; rows with a NULL
@@ -44,12 +63,10 @@ def number_rows(df: DataFrame, seq: str | Column, start: int, id_col: str,
     """
     seq_col = F.col(seq) if isinstance(seq, str) else seq
     df = df.withColumn("__nr_seq", seq_col.cast("long"))
+    max_blocks = max_blocks or default_blocks(df.sparkSession)
     probs = [i / max_blocks for i in range(1, max_blocks)]
     cuts = sorted(set(df.approxQuantile("__nr_seq", probs, 1.0 / (4 * max_blocks)))) if probs else []
-    blocked = df.withColumn("__nr_block", F.coalesce(
-        _block_of(F.col("__nr_seq"), cuts).cast("long"), F.lit(len(cuts) + 1).cast("long")))
-    blocked = blocked.withColumn(
-        "__nr_block", F.when(F.col("__nr_seq").isNull(), F.lit(len(cuts) + 1)).otherwise(F.col("__nr_block")))
+    blocked = with_block(df, "__nr_seq", cuts, "__nr_block")
     order = ([F.col("__nr_seq").asc_nulls_last()]
              + [F.col(t) if isinstance(t, str) else t for t in (tie_breakers or [])])
     local = blocked.withColumn("__nr_local", F.row_number().over(

@@ -15,22 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tavola.functions.ids import MAX_BLOCKS
+from tavola.functions.ids import default_blocks, with_block
 
 
-def sequence_cuts(df: DataFrame, seq: str, max_blocks: int = MAX_BLOCKS) -> list[float]:
+def sequence_cuts(df: DataFrame, seq: str, max_blocks: int | None = None) -> list[float]:
     """Approximate quantiles of ``seq`` to cut it into similar-sized blocks."""
+    max_blocks = max_blocks or default_blocks(df.sparkSession)
     probs = [i / max_blocks for i in range(1, max_blocks)]
     return sorted(set(df.approxQuantile(seq, probs, 1.0 / (4 * max_blocks))))
 
 
-def block_of(seq_col, cuts: list[float]):
-    if not cuts:
-        return F.lit(0).cast("long")
-    arr = F.array(*[F.lit(c) for c in cuts])
-    return F.size(F.filter(arr, lambda c: c <= seq_col.cast("double"))).cast("long")
-
-
 def exclusive_running_sums(df: DataFrame, key: str, seq: str, values: dict[str, str],
                            cuts: list[float]) -> DataFrame:
     """Add ``out`` = sum of ``src`` over earlier rows of the same ``key``.
@@ -38,7 +32,7 @@ def exclusive_running_sums(df: DataFrame, key: str, seq: str, values: dict[str,
     ``values`` maps output column to source column. Rows with equal ``seq``
     must not occur within one key (the order inside a key must be total).
     """
-    b = df.withColumn("__blk", block_of(F.col(seq), cuts))
+    b = with_block(df, seq, cuts, "__blk")
     totals = b.groupBy(key, "__blk").agg(*[F.sum(src).alias(f"__t_{out}") for out, src in values.items()])
     wb = Window.partitionBy(key).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(key, "__blk", *[
