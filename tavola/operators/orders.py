@@ -165,6 +165,7 @@ def place_orders(carts: DataFrame, cart_lines: DataFrame, orders: DataFrame, ite
     from tavola.operators.inserts import append_rows
     from tavola.operators.reservations import usable
     from tavola.schemas import MONEY, SUM_MONEY
+    from tavola.session import materialize
 
     waiter = default_id(employees, positions, "waiter")
     free = usable(tables).select("table_id", F.lit(True).alias("_free"))
@@ -182,17 +183,17 @@ def place_orders(carts: DataFrame, cart_lines: DataFrame, orders: DataFrame, ite
               .when(F.col("_lines").isNull(), F.lit("empty"))
               .when(F.col("_unknown") == 1, F.lit("unknown_dish"))
               .when(F.col("_badq") == 1, F.lit("bad_quantity")))
-    c = c.withColumn("reason", reason)
+    c = materialize(c.withColumn("reason", reason))
     ok = c.filter(F.col("reason").isNull())
-    headers = append_rows("guest_orders", orders, ok.select(
-        "cart_id", "table_id", "waiter_id", F.col("_total").alias("total")), "cart_id", as_of)
+    headers = materialize(append_rows("guest_orders", orders, ok.select(
+        "cart_id", "table_id", "waiter_id", F.col("_total").alias("total")), "cart_id", as_of))
     id_map = headers.select("cart_id", "order_id")
     new_orders = headers.drop("cart_id")
     lines = priced.join(id_map, "cart_id").select(
         "cart_id", "line_seq", "order_id", "dish_id", "quantity",
         (F.col("quantity") * F.col("price")).cast(MONEY).alias("line_total"))
-    new_items = append_rows("order_items", items, lines, "cart_id", tie_breakers=["line_seq"]
-                            ).drop("cart_id")
+    new_items = materialize(append_rows("order_items", items, lines, "cart_id",
+                                        tie_breakers=["line_seq"]).drop("cart_id"))
     report = c.join(id_map, "cart_id", "left").select(
         "cart_id", "order_id",
         F.when(F.col("reason").isNull(), F.col("_lines")).cast("int").alias("line_count"),

@@ -39,7 +39,7 @@ from tavola.functions.prefix import exclusive_running_sums, sequence_cuts
 from tavola.operators.orders import default_id
 from tavola.operators.stock import ingredient_demand
 from tavola.schemas import AMOUNT, COOKING, CREATED, DEMAND, ORDER_STATUSES, READY
-from tavola.session import checkpoint_root
+from tavola.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -67,8 +67,7 @@ def _settle_round(rows: DataFrame, cuts: list[float]) -> DataFrame:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def complete_orders(order_ids: DataFrame, orders: DataFrame, items: DataFrame,

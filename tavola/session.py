@@ -93,3 +93,14 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
         return f"{output_root(spark)}/{job}"
     tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{output_root(spark)}/{job}/src={tag}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and return the stored copy.
+
+    Used where a result is read several times or must stay identical
+    across reads (new ids, settlement rounds): it cuts the lineage, so a
+    lost executor recomputes from the stored copy, not from the start.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
