@@ -183,3 +183,13 @@ def ingest_restaurant_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = spark.createDataFrame(stats, "table_name string, rows_read bigint, rows_duplicate bigint, "
                                            "rows_quarantined bigint, rows_written bigint")
     return write_table(summary, f"{root}/summary")
+
+
+# -------------------------------------------------------------- costing
+
+def recost_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recost every dish from its recipe and current prices; write the next dishes table."""
+    from tavola.operators import menu
+    db = Restaurant(spark, data_dir)
+    costs = menu.recost_dishes(db.dishes, db.recipes, db.ingredients)
+    return publish(spark, "recost_dishes", costs, {"dishes": menu.apply_costs(db.dishes, costs)})
