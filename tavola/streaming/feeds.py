@@ -9,16 +9,18 @@ micro-batch in ``foreachBatch``:
    ``landed/batch=<id>``. A replayed batch id overwrites its own folder, so
    a restart neither loses nor repeats rows; the stream's checkpoint records
    which files were consumed.
-2. **Applying.** The batch job of the feed runs over the base snapshot and
-   everything landed so far, and its tables are published as version
-   ``<batch id>`` (``tavola.sources.snapshots``). Because every published
-   state is a function of the base and the landed set, late rows take
-   their place in event order and the final state equals the batch job over
+2. **Applying.** A batch whose rows all come after every row seen before
+   is applied on top of the previous published state; a batch holding a
+   late row replays the whole landed feed from the base snapshot, so the
+   late row takes its place in event order. The next state is published as
+   version ``<batch id>`` (``tavola.sources.snapshots``): a replayed batch
+   rewrites its own version, and the final state equals the batch job over
    the whole feed, however the feed was split into micro-batches.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,8 @@ from tavola.sources.snapshots import SnapshotStore
 
 BATCH_COL = "batch"
 
+log = logging.getLogger(__name__)
+
 
 def feed_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -144,10 +148,35 @@ def kitchen_load_windows(spark: SparkSession, folder: str, out_root: str, checkp
     return store.read("windows")
 
 
+def _frontier(df: DataFrame, time_col: str, key: str):
+    """The largest (time, id) key of ``df`` as a Python tuple, or None."""
+    row = df.agg(F.max(F.struct(time_col, key)).alias("m")).first()
+    return None if row is None or row["m"] is None else (row["m"][0], row["m"][1])
+
+
+def _first_key(df: DataFrame, time_col: str, key: str):
+    row = df.agg(F.min(F.struct(time_col, key)).alias("m")).first()
+    return None if row is None or row["m"] is None else (row["m"][0], row["m"][1])
+
+
+def current_orders(base_orders: DataFrame, changed: DataFrame) -> DataFrame:
+    """The full orders table: the base with the stream's changed rows laid over it."""
+    return base_orders.join(changed.select("order_id"), "order_id", "left_anti").unionByName(changed)
+
+
 def status_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, out_root: str,
                          checkpoint: str, file_glob: str | None = None,
                          max_files_per_trigger: int | None = None) -> SnapshotStore:
-    """Keep orders and stock current from the status feed; publish per batch."""
+    """Keep orders and stock current from the status feed; publish per batch.
+
+    Each published version holds the outcome of every event so far
+    (``result``), the orders the feed has changed (``orders_changed``, to be
+    laid over the base table with ``current_orders``), the full stock table
+    and the rejected events. A batch whose events all come after every
+    event seen before is applied on top of the previous version; a batch
+    with a late event replays the landed feed from the base snapshot, so
+    the late event takes its place in event order.
+    """
     from tavola.operators.settlement import apply_status_changes
     from tavola.sources.tables import Restaurant
 
@@ -155,12 +184,36 @@ def status_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, ou
 
     def on_batch(landed: DataFrame, batch_id: int) -> None:
         db = Restaurant(spark, snapshot_dir)
-        report, orders, ingredients = apply_status_changes(
-            landed, db.guest_orders, db.order_items, db.recipes, db.ingredients, db.employees,
-            db.positions)
-        store.publish({"result": report, "guest_orders": orders, "ingredients": ingredients,
-                       "rejected_events": report.filter(F.col("outcome") == "rejected")},
-                      f"{batch_id:012d}")
+        version = f"{batch_id:012d}"
+        new = spark.read.parquet(f"{out_root}/landed/{BATCH_COL}={batch_id}")
+        prev = store.latest(before=version)
+        frontier = None
+        if prev is not None:
+            f_row = store.read("frontier", prev).first()
+            frontier = None if f_row is None else (f_row["event_at"], f_row["event_id"])
+        first = _first_key(new, "event_at", "event_id")
+        incremental = prev is not None and (first is None or (frontier is not None and first > frontier))
+        log.info("status batch %d: %s", batch_id, "on top of the last state" if incremental else "replay")
+        if incremental:
+            changed_prev = store.read("orders_changed", prev)
+            orders_in = current_orders(db.guest_orders, changed_prev)
+            report_new, orders_next, ing_next = apply_status_changes(
+                new, orders_in, db.order_items, db.recipes, store.read("ingredients", prev),
+                db.employees, db.positions)
+            report = store.read("result", prev).unionByName(report_new)
+            touched = new.select("order_id").distinct()
+            changed = changed_prev.join(touched, "order_id", "left_anti").unionByName(
+                orders_next.join(touched, "order_id", "left_semi"))
+        else:
+            report, orders_next, ing_next = apply_status_changes(
+                landed, db.guest_orders, db.order_items, db.recipes, db.ingredients, db.employees,
+                db.positions)
+            changed = orders_next.join(landed.select("order_id").distinct(), "order_id", "left_semi")
+        top = _frontier(landed, "event_at", "event_id")
+        frontier_df = spark.createDataFrame([top] if top else [], "event_at timestamp_ntz, event_id long")
+        store.publish({"result": report, "orders_changed": changed, "ingredients": ing_next,
+                       "rejected_events": report.filter(F.col("outcome") == "rejected"),
+                       "frontier": frontier_df}, version)
 
     stream = feed_stream(spark, folder, "order_events", file_glob, max_files_per_trigger)
     run_feed(stream, out_root, checkpoint, "order_events", on_batch)
@@ -170,16 +223,49 @@ def status_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, ou
 def menu_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, out_root: str,
                        checkpoint: str, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> SnapshotStore:
-    """Keep ingredients, recipes and dish costs current from the menu feed; publish per batch."""
-    from tavola.operators.menu_changes import apply_menu_changes
+    """Keep ingredients, recipes and dish costs current from the menu feed; publish per batch.
+
+    As for the status stream, a batch of changes that all come after the
+    previous version's last change is applied on top of that version (the
+    touched dishes accumulate and are recosted on the final tables); a
+    batch with a late change replays the landed feed from the base snapshot.
+    """
+    from tavola.operators import menu_changes as mc
     from tavola.sources.tables import Restaurant
 
     store = SnapshotStore(spark, f"{out_root}/state")
 
     def on_batch(landed: DataFrame, batch_id: int) -> None:
         db = Restaurant(spark, snapshot_dir)
-        report, tables = apply_menu_changes(landed, db.ingredients, db.recipes, db.dishes)
-        store.publish({"result": report, **tables}, f"{batch_id:012d}")
+        version = f"{batch_id:012d}"
+        new = spark.read.parquet(f"{out_root}/landed/{BATCH_COL}={batch_id}")
+        prev = store.latest(before=version)
+        frontier = None
+        if prev is not None:
+            f_row = store.read("frontier", prev).first()
+            frontier = None if f_row is None else (f_row["changed_at"], f_row["change_id"])
+        first = _first_key(new, "changed_at", "change_id")
+        incremental = prev is not None and (first is None or (frontier is not None and first > frontier))
+        log.info("menu batch %d: %s", batch_id, "on top of the last state" if incremental else "replay")
+        if incremental:
+            ing, rec, dishes = (store.read("ingredients", prev), store.read("recipes", prev),
+                                store.read("dishes", prev))
+            latest, rej_p = mc.price_changes(new, ing)
+            nxt_ing = mc.apply_prices(ing, latest)
+            nxt_rec, touched_r, rej_r = mc.recipe_changes(new, rec, dishes, ing)
+            touched_p = nxt_rec.join(latest.select("ingredient_id"), "ingredient_id", "left_semi").select(
+                "dish_id")
+            touched = (store.read("result", prev).select("dish_id").unionByName(touched_r)
+                       .unionByName(touched_p).distinct())
+            report, nxt_dishes = mc.recost_touched(dishes, nxt_rec, nxt_ing, touched)
+            tables = {"ingredients": nxt_ing, "recipes": nxt_rec, "dishes": nxt_dishes,
+                      "rejected_changes": store.read("rejected_changes", prev).unionByName(
+                          rej_p.unionByName(rej_r))}
+        else:
+            report, tables = mc.apply_menu_changes(landed, db.ingredients, db.recipes, db.dishes)
+        top = _frontier(landed, "changed_at", "change_id")
+        frontier_df = spark.createDataFrame([top] if top else [], "changed_at timestamp_ntz, change_id long")
+        store.publish({"result": report, **tables, "frontier": frontier_df}, version)
 
     stream = feed_stream(spark, folder, "menu_changes", file_glob, max_files_per_trigger)
     run_feed(stream, out_root, checkpoint, "menu_changes", on_batch)

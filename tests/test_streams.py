@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import rows_of
@@ -13,22 +15,30 @@ from tavola.sources.tables import Restaurant
 from tavola.streaming import feeds
 
 
-def _split(spark, df, key, parts, folder):
-    """Write the feed as ``parts`` files in shuffled id order, so later files hold earlier events."""
+def _split(spark, df, key, parts, folder, time_col=None):
+    """Write the feed as ``parts`` files.
+
+    In shuffled id order (later files hold earlier events), or, with
+    ``time_col``, in time order so that every file comes after the last.
+    """
     n = df.count()
-    ordered = df.withColumn("_p", (F.hash(key) % parts + parts) % parts)
+    if time_col is None:
+        ordered = df.withColumn("_p", (F.hash(key) % parts + parts) % parts)
+    else:
+        from pyspark.sql import Window
+        ordered = df.withColumn("_p", F.ntile(parts).over(Window.orderBy(time_col, key)) - 1)
     for p in range(parts):
         ordered.filter(F.col("_p") == p).drop("_p").coalesce(1).write.mode("overwrite").parquet(
             f"{folder}/part{p}")
     return n
 
 
-def _stream_twice(spark, feed_df, key, run):
+def _stream_twice(spark, feed_df, key, run, time_col=None):
     """Stream the first two pieces, stop, add the rest, and stream again."""
     src = tempfile.mkdtemp(prefix="tavola-feed-")
     out = tempfile.mkdtemp(prefix="tavola-out-")
     stage = tempfile.mkdtemp(prefix="tavola-stage-")
-    _split(spark, feed_df, key, 4, stage)
+    _split(spark, feed_df, key, 4, stage, time_col)
     for p in range(2):
         spark.read.parquet(f"{stage}/part{p}").write.parquet(f"{src}/f{p}")
     first = run(f"{src}/*", out)
@@ -37,7 +47,8 @@ def _stream_twice(spark, feed_df, key, run):
     return first, run(f"{src}/*", out)
 
 
-def test_status_stream_equals_batch(spark, sf_small):
+@pytest.mark.parametrize("time_col", [None, "event_at"], ids=["late", "in_order"])
+def test_status_stream_equals_batch(spark, sf_small, time_col):
     db = Restaurant(spark, sf_small)
     feed = db.order_events.unionByName(db.order_events.limit(5))
 
@@ -46,23 +57,25 @@ def test_status_stream_equals_batch(spark, sf_small):
                                            max_files_per_trigger=1)
         return store
 
-    _, store = _stream_twice(spark, feed, "event_id", run)
+    _, store = _stream_twice(spark, feed, "event_id", run, time_col)
     want, want_orders, want_ing = settlement.apply_status_changes(
         db.order_events, db.guest_orders, db.order_items, db.recipes, db.ingredients,
         db.employees, db.positions)
     assert rows_of(store.read("result")) == rows_of(want)
     assert rows_of(store.read("ingredients")) == rows_of(want_ing)
-    assert rows_of(store.read("guest_orders")) == rows_of(want_orders)
+    got_orders = feeds.current_orders(db.guest_orders, store.read("orders_changed"))
+    assert rows_of(got_orders) == rows_of(want_orders)
 
 
-def test_menu_stream_equals_batch(spark, sf_odd):
+@pytest.mark.parametrize("time_col", [None, "changed_at"], ids=["late", "in_order"])
+def test_menu_stream_equals_batch(spark, sf_odd, time_col):
     db = Restaurant(spark, sf_odd)
 
     def run(folder, out):
         return feeds.menu_change_stream(spark, sf_odd, folder, out, f"{out}/_ckpt",
                                         max_files_per_trigger=1)
 
-    _, store = _stream_twice(spark, db.menu_changes, "change_id", run)
+    _, store = _stream_twice(spark, db.menu_changes, "change_id", run, time_col)
     want, tables = mc.apply_menu_changes(db.menu_changes, db.ingredients, db.recipes, db.dishes)
     assert rows_of(store.read("result")) == rows_of(want)
     for name in ("ingredients", "recipes", "dishes"):
