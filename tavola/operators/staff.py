@@ -322,10 +322,11 @@ def toggle_assignments(requests: DataFrame, assignments: DataFrame, employees: D
     report = j.select("employee_id", "shift_id", "requests", action.alias("action"))
     removed = report.filter(F.col("action") == "removed").select("employee_id", "shift_id")
     kept = assignments.join(removed, ["employee_id", "shift_id"], "left_anti")
-    added = append_rows("shift_assignments", assignments,
-                        report.filter(F.col("action") == "added").select(
-                            F.col("employee_id").alias("_seq"), "employee_id", "shift_id"),
-                        "_seq", tie_breakers=["shift_id"]).drop("_seq")
+    # New pairs are numbered by (employee, shift) with a range-partitioned
+    # sort, so an employee with very many new pairs is still split up.
+    to_add = rank_rows(report.filter(F.col("action") == "added").select("employee_id", "shift_id"),
+                       [F.col("employee_id").asc(), F.col("shift_id").asc()], "_pos")
+    added = append_rows("shift_assignments", assignments, to_add, "_pos").drop("_pos")
     return report, kept.unionByName(added)
 
 
