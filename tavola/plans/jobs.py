@@ -193,3 +193,139 @@ def recost_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     db = Restaurant(spark, data_dir)
     costs = menu.recost_dishes(db.dishes, db.recipes, db.ingredients)
     return publish(spark, "recost_dishes", costs, {"dishes": menu.apply_costs(db.dishes, costs)})
+
+
+# -------------------------------------------------------------- SQL statements
+# The integrity checks stated table by table in plain SQL, for comparison.
+
+CHECK_VIOLATIONS_SQL = """
+SELECT 'positions' AS table_name, position_id AS row_id, 'not_null:position_id' AS rule FROM positions WHERE position_id IS NULL
+UNION ALL SELECT 'positions', position_id, 'not_null:salary' FROM positions WHERE salary IS NULL
+UNION ALL SELECT 'positions', position_id, 'not_null:title' FROM positions WHERE title IS NULL
+UNION ALL SELECT 'positions', position_id, 'length:title' FROM positions WHERE length(title) > 64
+UNION ALL SELECT 'positions', position_id, 'check:salary' FROM positions WHERE NOT (salary >= 0)
+UNION ALL SELECT 'employees', employee_id, 'not_null:employee_id' FROM employees WHERE employee_id IS NULL
+UNION ALL SELECT 'employees', employee_id, 'not_null:full_name' FROM employees WHERE full_name IS NULL
+UNION ALL SELECT 'employees', employee_id, 'not_null:login' FROM employees WHERE login IS NULL
+UNION ALL SELECT 'employees', employee_id, 'not_null:phone' FROM employees WHERE phone IS NULL
+UNION ALL SELECT 'employees', employee_id, 'not_null:position_id' FROM employees WHERE position_id IS NULL
+UNION ALL SELECT 'employees', employee_id, 'length:full_name' FROM employees WHERE length(full_name) > 120
+UNION ALL SELECT 'employees', employee_id, 'length:phone' FROM employees WHERE length(phone) > 32
+UNION ALL SELECT 'employees', employee_id, 'length:status' FROM employees WHERE length(status) > 10
+UNION ALL SELECT 'employees', employee_id, 'check:birth_date' FROM employees WHERE NOT (birth_date <= DATE '2008-05-17')
+UNION ALL SELECT 'employees', employee_id, 'check:hours' FROM employees WHERE NOT (hours >= 0)
+UNION ALL SELECT 'employees', employee_id, 'check:status' FROM employees WHERE NOT (status IN ('active', 'dismissed'))
+UNION ALL SELECT 'dining_tables', table_id, 'not_null:table_id' FROM dining_tables WHERE table_id IS NULL
+UNION ALL SELECT 'dining_tables', table_id, 'check:seats' FROM dining_tables WHERE NOT (seats > 0)
+UNION ALL SELECT 'dining_tables', table_id, 'check:reserved_for' FROM dining_tables
+          WHERE NOT (reserved_for >= TIMESTAMP '2026-05-17 22:30:43')
+UNION ALL SELECT 'ingredients', ingredient_id, 'not_null:delivered_on' FROM ingredients WHERE delivered_on IS NULL
+UNION ALL SELECT 'ingredients', ingredient_id, 'not_null:expires_on' FROM ingredients WHERE expires_on IS NULL
+UNION ALL SELECT 'ingredients', ingredient_id, 'not_null:ingredient_id' FROM ingredients WHERE ingredient_id IS NULL
+UNION ALL SELECT 'ingredients', ingredient_id, 'not_null:ingredient_name' FROM ingredients WHERE ingredient_name IS NULL
+UNION ALL SELECT 'ingredients', ingredient_id, 'not_null:purchase_price' FROM ingredients WHERE purchase_price IS NULL
+UNION ALL SELECT 'ingredients', ingredient_id, 'not_null:unit' FROM ingredients WHERE unit IS NULL
+UNION ALL SELECT 'ingredients', ingredient_id, 'length:ingredient_name' FROM ingredients WHERE length(ingredient_name) > 64
+UNION ALL SELECT 'ingredients', ingredient_id, 'length:unit' FROM ingredients WHERE length(unit) > 16
+UNION ALL SELECT 'ingredients', ingredient_id, 'check:stock' FROM ingredients WHERE NOT (stock >= 0)
+UNION ALL SELECT 'ingredients', ingredient_id, 'check:delivered_on' FROM ingredients
+          WHERE NOT (delivered_on <= DATE '2026-05-17')
+UNION ALL SELECT 'ingredients', ingredient_id, 'check:expires_on' FROM ingredients
+          WHERE NOT (expires_on > delivered_on AND expires_on > DATE '2026-05-17')
+UNION ALL SELECT 'ingredients', ingredient_id, 'check:purchase_price' FROM ingredients WHERE NOT (purchase_price >= 0)
+UNION ALL SELECT 'dishes', dish_id, 'not_null:cost' FROM dishes WHERE cost IS NULL
+UNION ALL SELECT 'dishes', dish_id, 'not_null:dish_id' FROM dishes WHERE dish_id IS NULL
+UNION ALL SELECT 'dishes', dish_id, 'not_null:dish_name' FROM dishes WHERE dish_name IS NULL
+UNION ALL SELECT 'dishes', dish_id, 'not_null:price' FROM dishes WHERE price IS NULL
+UNION ALL SELECT 'dishes', dish_id, 'not_null:unit' FROM dishes WHERE unit IS NULL
+UNION ALL SELECT 'dishes', dish_id, 'length:dish_name' FROM dishes WHERE length(dish_name) > 64
+UNION ALL SELECT 'dishes', dish_id, 'length:unit' FROM dishes WHERE length(unit) > 16
+UNION ALL SELECT 'dishes', dish_id, 'check:markup' FROM dishes WHERE NOT (markup > 0)
+UNION ALL SELECT 'recipes', recipe_id, 'not_null:dish_id' FROM recipes WHERE dish_id IS NULL
+UNION ALL SELECT 'recipes', recipe_id, 'not_null:ingredient_id' FROM recipes WHERE ingredient_id IS NULL
+UNION ALL SELECT 'recipes', recipe_id, 'not_null:recipe_id' FROM recipes WHERE recipe_id IS NULL
+UNION ALL SELECT 'recipes', recipe_id, 'check:amount' FROM recipes WHERE NOT (amount > 0)
+UNION ALL SELECT 'guest_orders', order_id, 'not_null:order_id' FROM guest_orders WHERE order_id IS NULL
+UNION ALL SELECT 'guest_orders', order_id, 'not_null:table_id' FROM guest_orders WHERE table_id IS NULL
+UNION ALL SELECT 'guest_orders', order_id, 'not_null:waiter_id' FROM guest_orders WHERE waiter_id IS NULL
+UNION ALL SELECT 'guest_orders', order_id, 'length:status' FROM guest_orders WHERE length(status) > 20
+UNION ALL SELECT 'guest_orders', order_id, 'check:status' FROM guest_orders
+          WHERE NOT (status IN ('created', 'cooking', 'ready'))
+UNION ALL SELECT 'order_items', item_id, 'not_null:dish_id' FROM order_items WHERE dish_id IS NULL
+UNION ALL SELECT 'order_items', item_id, 'not_null:item_id' FROM order_items WHERE item_id IS NULL
+UNION ALL SELECT 'order_items', item_id, 'not_null:order_id' FROM order_items WHERE order_id IS NULL
+UNION ALL SELECT 'order_items', item_id, 'check:quantity' FROM order_items WHERE NOT (quantity > 0)
+UNION ALL SELECT 'shifts', shift_id, 'not_null:ends_at' FROM shifts WHERE ends_at IS NULL
+UNION ALL SELECT 'shifts', shift_id, 'not_null:shift_date' FROM shifts WHERE shift_date IS NULL
+UNION ALL SELECT 'shifts', shift_id, 'not_null:shift_id' FROM shifts WHERE shift_id IS NULL
+UNION ALL SELECT 'shifts', shift_id, 'not_null:starts_at' FROM shifts WHERE starts_at IS NULL
+UNION ALL SELECT 'shifts', shift_id, 'check:ends_at' FROM shifts WHERE NOT (ends_at > starts_at)
+"""
+
+KEY_VIOLATIONS_SQL = """
+SELECT 'positions' AS table_name, 'primary:position_id' AS rule, CAST(position_id AS VARCHAR) AS value,
+       COUNT(*) AS row_count FROM positions WHERE position_id IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
+UNION ALL SELECT 'employees', 'primary:employee_id', CAST(employee_id AS VARCHAR), COUNT(*) FROM employees
+          WHERE employee_id IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
+UNION ALL SELECT 'dining_tables', 'primary:table_id', CAST(table_id AS VARCHAR), COUNT(*) FROM dining_tables
+          WHERE table_id IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
+UNION ALL SELECT 'ingredients', 'primary:ingredient_id', CAST(ingredient_id AS VARCHAR), COUNT(*) FROM ingredients
+          WHERE ingredient_id IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
+UNION ALL SELECT 'dishes', 'primary:dish_id', CAST(dish_id AS VARCHAR), COUNT(*) FROM dishes
+          WHERE dish_id IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
+UNION ALL SELECT 'recipes', 'primary:recipe_id', CAST(recipe_id AS VARCHAR), COUNT(*) FROM recipes
+          WHERE recipe_id IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
+UNION ALL SELECT 'guest_orders', 'primary:order_id', CAST(order_id AS VARCHAR), COUNT(*) FROM guest_orders
+          WHERE order_id IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
+UNION ALL SELECT 'order_items', 'primary:item_id', CAST(item_id AS VARCHAR), COUNT(*) FROM order_items
+          WHERE item_id IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
+UNION ALL SELECT 'shifts', 'primary:shift_id', CAST(shift_id AS VARCHAR), COUNT(*) FROM shifts
+          WHERE shift_id IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
+UNION ALL SELECT 'shift_assignments', 'primary:assignment_id', CAST(assignment_id AS VARCHAR), COUNT(*)
+          FROM shift_assignments WHERE assignment_id IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
+UNION ALL SELECT 'dishes', 'unique:dish_name', dish_name, COUNT(*) FROM dishes
+          WHERE dish_name IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
+UNION ALL SELECT 'employees', 'unique:phone', phone, COUNT(*) FROM employees
+          WHERE phone IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
+UNION ALL SELECT 'employees', 'unique:login', login, COUNT(*) FROM employees
+          WHERE login IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
+UNION ALL SELECT 'ingredients', 'unique:ingredient_name', ingredient_name, COUNT(*) FROM ingredients
+          WHERE ingredient_name IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
+UNION ALL SELECT 'positions', 'unique:title', title, COUNT(*) FROM positions
+          WHERE title IS NOT NULL GROUP BY 3 HAVING COUNT(*) > 1
+"""
+
+ORPHAN_ROWS_SQL = """
+SELECT 'employees' AS table_name, c.employee_id AS row_id, 'fk:employees.position_id' AS rule,
+       c.position_id AS missing_key
+FROM employees c WHERE c.position_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM positions p WHERE p.position_id = c.position_id)
+UNION ALL SELECT 'recipes', c.recipe_id, 'fk:recipes.dish_id', c.dish_id FROM recipes c
+  WHERE c.dish_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dishes p WHERE p.dish_id = c.dish_id)
+UNION ALL SELECT 'recipes', c.recipe_id, 'fk:recipes.ingredient_id', c.ingredient_id FROM recipes c
+  WHERE c.ingredient_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM ingredients p WHERE p.ingredient_id = c.ingredient_id)
+UNION ALL SELECT 'guest_orders', c.order_id, 'fk:guest_orders.table_id', c.table_id FROM guest_orders c
+  WHERE c.table_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dining_tables p WHERE p.table_id = c.table_id)
+UNION ALL SELECT 'guest_orders', c.order_id, 'fk:guest_orders.waiter_id', c.waiter_id FROM guest_orders c
+  WHERE c.waiter_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM employees p WHERE p.employee_id = c.waiter_id)
+UNION ALL SELECT 'guest_orders', c.order_id, 'fk:guest_orders.cook_id', c.cook_id FROM guest_orders c
+  WHERE c.cook_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM employees p WHERE p.employee_id = c.cook_id)
+UNION ALL SELECT 'order_items', c.item_id, 'fk:order_items.order_id', c.order_id FROM order_items c
+  WHERE c.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM guest_orders p WHERE p.order_id = c.order_id)
+UNION ALL SELECT 'order_items', c.item_id, 'fk:order_items.dish_id', c.dish_id FROM order_items c
+  WHERE c.dish_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dishes p WHERE p.dish_id = c.dish_id)
+UNION ALL SELECT 'shift_assignments', c.assignment_id, 'fk:shift_assignments.employee_id', c.employee_id
+  FROM shift_assignments c WHERE c.employee_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM employees p WHERE p.employee_id = c.employee_id)
+UNION ALL SELECT 'shift_assignments', c.assignment_id, 'fk:shift_assignments.shift_id', c.shift_id
+  FROM shift_assignments c WHERE c.shift_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM shifts p WHERE p.shift_id = c.shift_id)
+"""
+
+INTEGRITY_AUDIT_SQL = (
+    "WITH cv AS (" + CHECK_VIOLATIONS_SQL + "), kv AS (" + KEY_VIOLATIONS_SQL + "), ov AS ("
+    + ORPHAN_ROWS_SQL + ")\n"
+    "SELECT table_name, rule, COUNT(*) AS violation_count FROM cv GROUP BY 1, 2\n"
+    "UNION ALL SELECT table_name, rule, COUNT(*) FROM ov GROUP BY 1, 2\n"
+    "UNION ALL SELECT table_name, rule, CAST(SUM(row_count) AS BIGINT) FROM kv GROUP BY 1, 2\n")

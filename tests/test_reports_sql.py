@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tavola.plans import reports
+from tavola.plans import jobs, reports
 from conftest import duck, same_rows
 
 CASES = [
@@ -50,9 +50,25 @@ CASES = [
 ]
 
 
+JOB_CASES = [
+    ("check_violations", "CHECK_VIOLATIONS_SQL"),
+    ("key_violations", "KEY_VIOLATIONS_SQL"),
+    ("orphan_rows", "ORPHAN_ROWS_SQL"),
+    ("integrity_audit", "INTEGRITY_AUDIT_SQL"),
+]
+
+
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
 def test_report_matches_sql(spark, request, which, fn, sql):
     data_dir = request.getfixturevalue(which)
     df = getattr(reports, fn)(spark, data_dir)
     same_rows(df, duck(data_dir), getattr(reports, sql))
+
+
+@pytest.mark.parametrize("fn,sql", JOB_CASES, ids=[c[0] for c in JOB_CASES])
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_integrity_matches_sql(spark, request, which, fn, sql):
+    data_dir = request.getfixturevalue(which)
+    df = getattr(jobs, fn)(spark, data_dir)
+    same_rows(df, duck(data_dir), getattr(jobs, sql))
