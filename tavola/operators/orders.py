@@ -56,6 +56,9 @@ def order_history(orders: DataFrame, items: DataFrame, dishes: DataFrame, tables
         o = o.filter(F.col("created_at") < ts(date_to))
     if status is not None:
         o = o.filter(F.col("status") == status)
+    # Lines are cut down by the order filters alone (a cheap scan), before
+    # the headers meet the table and staff dimensions.
+    lines = items.join(o.select("order_id"), "order_id", "left_semi")
     o = o.join(tables.select("table_id", "table_number"), "table_id")
     if table_number is not None:
         o = o.filter(F.col("table_number") == table_number)
@@ -63,7 +66,6 @@ def order_history(orders: DataFrame, items: DataFrame, dishes: DataFrame, tables
                                F.col("full_name").alias("waiter"))
     cooks = employees.select(F.col("employee_id").alias("cook_id"), F.col("full_name").alias("_cook"))
     o = o.join(waiters, "waiter_id").join(cooks, "cook_id", "left")
-    lines = items.join(o.select("order_id"), "order_id", "left_semi")
     if dish is not None and dish.strip():
         wanted = dishes.filter(contains_text("dish_name", dish)).select("dish_id")
         with_dish = lines.join(wanted, "dish_id", "left_semi").select("order_id")
