@@ -329,3 +329,59 @@ INTEGRITY_AUDIT_SQL = (
     "SELECT table_name, rule, COUNT(*) AS violation_count FROM cv GROUP BY 1, 2\n"
     "UNION ALL SELECT table_name, rule, COUNT(*) FROM ov GROUP BY 1, 2\n"
     "UNION ALL SELECT table_name, rule, CAST(SUM(row_count) AS BIGINT) FROM kv GROUP BY 1, 2\n")
+
+SALES_REPORT_SUITE_SQL = """
+WITH r AS (SELECT * FROM guest_orders WHERE status = 'ready' AND closed_at IS NOT NULL),
+pt AS (SELECT table_id, COUNT(*) AS n, SUM(total) AS rev FROM guest_orders WHERE status = 'ready'
+       GROUP BY table_id)
+SELECT 'weekday' AS report, dayname(closed_at) AS bucket, COUNT(*) AS order_count,
+       CAST(COALESCE(SUM(total), 0) AS DECIMAL(18,2)) AS revenue FROM r GROUP BY 2
+UNION ALL
+SELECT 'daypart', CASE WHEN hour(closed_at) BETWEEN 6 AND 11 THEN 'morning'
+                       WHEN hour(closed_at) BETWEEN 12 AND 17 THEN 'day'
+                       WHEN hour(closed_at) BETWEEN 18 AND 22 THEN 'evening' ELSE 'night' END,
+       COUNT(*), CAST(COALESCE(SUM(total), 0) AS DECIMAL(18,2)) FROM r GROUP BY 2
+UNION ALL
+SELECT 'month', strftime(closed_at, '%Y-%m'), COUNT(*), CAST(COALESCE(SUM(total), 0) AS DECIMAL(18,2))
+FROM r GROUP BY 2
+UNION ALL
+SELECT 'table', CAST(t.table_number AS VARCHAR), CAST(COALESCE(SUM(pt.n), 0) AS BIGINT),
+       CAST(COALESCE(SUM(pt.rev), 0) AS DECIMAL(18,2))
+FROM dining_tables t LEFT JOIN pt ON pt.table_id = t.table_id GROUP BY t.table_number
+"""
+
+PAYROLL_CLOSE_SQL = """
+WITH pairs AS (SELECT DISTINCT employee_id, shift_id FROM shift_assignments),
+h AS (
+  SELECT x.employee_id,
+         SUM(CAST(floor((epoch_us(s.ends_at) - epoch_us(s.starts_at) + 1800000000) / 3600000000) AS BIGINT))
+           AS added
+  FROM pairs x JOIN shifts s ON s.shift_id = x.shift_id
+  WHERE s.ends_at >= TIMESTAMP '2026-05-01 00:00:00' AND s.ends_at <= TIMESTAMP '2026-05-17 22:30:43'
+  GROUP BY 1),
+e AS (
+  SELECT e.employee_id, e.full_name, e.position_id, e.status,
+         CASE WHEN h.added IS NULL THEN e.hours ELSE CAST(COALESCE(e.hours, 0) + h.added AS INTEGER) END AS hours
+  FROM employees e LEFT JOIN h ON h.employee_id = e.employee_id)
+SELECT e.employee_id, e.full_name, p.salary, e.hours,
+       CAST(round_even(p.salary * CAST(e.hours AS DECIMAL(20,0)) * CAST(0.00625 AS DECIMAL(6,5)), 2)
+            AS DECIMAL(18,2)) AS pay
+FROM e JOIN positions p ON p.position_id = e.position_id
+WHERE e.status = 'active' AND e.hours IS NOT NULL
+"""
+
+RECOST_DISHES_SQL = """
+WITH raw AS (
+  SELECT rc.dish_id, SUM(rc.amount * i.purchase_price) AS raw
+  FROM recipes rc JOIN ingredients i ON i.ingredient_id = rc.ingredient_id GROUP BY rc.dish_id),
+c AS (
+  SELECT d.dish_id, d.markup, d.cost AS stored_cost, d.price AS stored_price,
+         CAST(COALESCE(ROUND(raw.raw, 2), 0) AS DECIMAL(10,2)) AS cost
+  FROM dishes d LEFT JOIN raw ON raw.dish_id = d.dish_id)
+SELECT dish_id,
+       CASE WHEN markup IS NULL THEN stored_cost ELSE cost END AS cost,
+       CASE WHEN markup IS NULL THEN stored_price ELSE CAST(ROUND(cost * (1 + markup), 2) AS DECIMAL(10,2)) END
+         AS price,
+       markup IS NULL AS rejected
+FROM c
+"""

@@ -50,11 +50,14 @@ CASES = [
 ]
 
 
-JOB_CASES = [
+JOB_CASES = [  # jobs whose result SQL can state
     ("check_violations", "CHECK_VIOLATIONS_SQL"),
     ("key_violations", "KEY_VIOLATIONS_SQL"),
     ("orphan_rows", "ORPHAN_ROWS_SQL"),
     ("integrity_audit", "INTEGRITY_AUDIT_SQL"),
+    ("sales_report_suite", "SALES_REPORT_SUITE_SQL"),
+    ("payroll_close", "PAYROLL_CLOSE_SQL"),
+    ("recost_dishes", "RECOST_DISHES_SQL"),
 ]
 
 
@@ -68,7 +71,7 @@ def test_report_matches_sql(spark, request, which, fn, sql):
 
 @pytest.mark.parametrize("fn,sql", JOB_CASES, ids=[c[0] for c in JOB_CASES])
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
-def test_integrity_matches_sql(spark, request, which, fn, sql):
+def test_job_matches_sql(spark, request, which, fn, sql):
     data_dir = request.getfixturevalue(which)
     df = getattr(jobs, fn)(spark, data_dir)
     same_rows(df, duck(data_dir), getattr(jobs, sql))
