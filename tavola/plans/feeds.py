@@ -64,3 +64,28 @@ def apply_recipe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_menu_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole price and recipe feed and recost every touched dish."""
     return _menu_job(spark, data_dir, "apply_menu_changes", "all")
+
+
+# The price-only feed job in plain SQL: last valid price per ingredient, then
+# the recost of every dish with a recipe row naming a repriced ingredient.
+APPLY_PRICE_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM menu_changes WHERE op = 'price'),
+v AS (SELECT c.* FROM c JOIN ingredients i ON i.ingredient_id = c.ingredient_id
+      WHERE c.purchase_price IS NOT NULL AND c.purchase_price >= 0),
+latest AS (SELECT ingredient_id, purchase_price FROM (
+             SELECT *, ROW_NUMBER() OVER (PARTITION BY ingredient_id ORDER BY changed_at DESC, change_id DESC) AS rn
+             FROM v) WHERE rn = 1),
+ing AS (SELECT i.ingredient_id, COALESCE(l.purchase_price, i.purchase_price) AS purchase_price
+        FROM ingredients i LEFT JOIN latest l ON l.ingredient_id = i.ingredient_id),
+touched AS (SELECT DISTINCT dish_id FROM recipes WHERE ingredient_id IN (SELECT ingredient_id FROM latest)),
+raw AS (SELECT r.dish_id, SUM(r.amount * g.purchase_price) AS raw
+        FROM recipes r JOIN ing g ON g.ingredient_id = r.ingredient_id GROUP BY r.dish_id),
+cost AS (SELECT d.dish_id, d.markup, d.cost AS stored_cost, d.price AS stored_price,
+                CAST(COALESCE(ROUND(raw.raw, 2), 0) AS DECIMAL(10,2)) AS cost
+         FROM dishes d JOIN touched t ON t.dish_id = d.dish_id LEFT JOIN raw ON raw.dish_id = d.dish_id)
+SELECT dish_id, CASE WHEN markup IS NULL THEN stored_cost ELSE cost END AS cost,
+       CASE WHEN markup IS NULL THEN stored_price ELSE CAST(ROUND(cost * (1 + markup), 2) AS DECIMAL(10,2)) END
+         AS price,
+       markup IS NULL AS rejected
+FROM cost
+"""

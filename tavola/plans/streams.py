@@ -46,3 +46,18 @@ def menu_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root, ckpt = _dirs(spark, "menu_change_stream", data_dir)
     store = feeds.menu_change_stream(spark, data_dir, data_dir, root, ckpt, "menu_changes.parquet")
     return store.read("result")
+
+
+# The final results of the landing and window streams, in plain SQL over the whole feed.
+LAND_ORDER_EVENTS_SQL = """
+SELECT DISTINCT event_id, order_id, new_status, event_at FROM order_events
+WHERE new_status IN ('created', 'cooking', 'ready')
+"""
+
+KITCHEN_LOAD_WINDOWS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, order_id, new_status, event_at FROM order_events
+           WHERE new_status IN ('created', 'cooking', 'ready'))
+SELECT time_bucket(INTERVAL 15 MINUTE, event_at) AS window_start, new_status,
+       COUNT(DISTINCT event_id) AS events, COUNT(DISTINCT order_id) AS orders
+FROM e GROUP BY 1, 2
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tavola.plans import jobs, reports
+from tavola.plans import feeds, jobs, reports, streams
 from conftest import duck, same_rows
 
 CASES = [
@@ -50,7 +50,7 @@ CASES = [
 ]
 
 
-JOB_CASES = [  # jobs whose result SQL can state
+JOB_CASES = [  # jobs with an SQL statement of their result
     ("check_violations", "CHECK_VIOLATIONS_SQL"),
     ("key_violations", "KEY_VIOLATIONS_SQL"),
     ("orphan_rows", "ORPHAN_ROWS_SQL"),
@@ -75,3 +75,18 @@ def test_job_matches_sql(spark, request, which, fn, sql):
     data_dir = request.getfixturevalue(which)
     df = getattr(jobs, fn)(spark, data_dir)
     same_rows(df, duck(data_dir), getattr(jobs, sql))
+
+
+OTHER_CASES = [
+    (streams, "land_order_events", "LAND_ORDER_EVENTS_SQL"),
+    (streams, "kitchen_load_windows", "KITCHEN_LOAD_WINDOWS_SQL"),
+    (feeds, "apply_price_changes", "APPLY_PRICE_CHANGES_SQL"),
+]
+
+
+@pytest.mark.parametrize("module,fn,sql", OTHER_CASES, ids=[c[1] for c in OTHER_CASES])
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_feed_job_matches_sql(spark, request, which, module, fn, sql):
+    data_dir = request.getfixturevalue(which)
+    df = getattr(module, fn)(spark, data_dir)
+    same_rows(df, duck(data_dir), getattr(module, sql))
