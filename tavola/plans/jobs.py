@@ -1,9 +1,12 @@
 """Scheduled jobs that write their results: audit, reports, receipts, payroll, ingest.
 
-Each job takes ``(spark, data_dir)``, reads the tables, writes its outputs
-under its own folder of the shared output root (``tavola.session.job_dir``)
-with overwrite semantics, so a rerun replaces rather than appends, and
-returns its summary read back from what it wrote.
+Each job takes ``(spark, data_dir)``, reads the tables and writes its
+outputs as one new version under its own folder of the shared output root
+(``tavola.session.job_dir`` and ``tavola.sources.snapshots``): the version
+becomes current only once all its tables are written, a rerun publishes a
+new current version instead of appending to the old one, and a result
+returned by an earlier run stays readable. The job returns its summary read
+back from what it wrote.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from tavola.plans.reports import TOP_END, TOP_N, TOP_START
 from tavola.schemas import (AS_OF, EMPLOYEE_STATUSES, FEED_TABLES, LENGTH_LIMITS, NOT_NULL,
                             ORDER_STATUSES, SCHEMAS, key_column)
 from tavola.session import job_dir
-from tavola.sources.snapshots import write_table
+from tavola.sources.snapshots import SnapshotStore, new_version
 from tavola.sources.tables import Restaurant, load_table
 
 PAYROLL_PERIOD_START = datetime(2026, 5, 1)
@@ -45,16 +48,18 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """All integrity checks: full violation rows plus one summary row per table and rule."""
     db = Restaurant(spark, data_dir)
-    root = job_dir(spark, "integrity_audit")
-    checks = write_table(integrity.check_violations(db, AS_OF), f"{root}/check_violations")
-    keys = write_table(integrity.key_violations(db), f"{root}/key_violations")
-    orphans = write_table(integrity.orphan_rows(db), f"{root}/orphan_rows")
+    store, v = SnapshotStore(spark, job_dir(spark, "integrity_audit")), new_version()
+    checks = store.stage(v, "check_violations", integrity.check_violations(db, AS_OF))
+    keys = store.stage(v, "key_violations", integrity.key_violations(db))
+    orphans = store.stage(v, "orphan_rows", integrity.orphan_rows(db))
     counted = (checks.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violation_count"))
                .unionByName(orphans.groupBy("table_name", "rule").agg(
                    F.count(F.lit(1)).alias("violation_count")))
                .unionByName(keys.groupBy("table_name", "rule").agg(
                    F.sum("row_count").cast("long").alias("violation_count"))))
-    return write_table(counted, f"{root}/summary")
+    summary = store.stage(v, "summary", counted)
+    store.commit(v, ["check_violations", "key_violations", "orphan_rows", "summary"])
+    return summary
 
 
 # -------------------------------------------------------------- sales suite
@@ -62,14 +67,13 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly sales reports by weekday, day part, month and table, plus the year's top dishes."""
     db = Restaurant(spark, data_dir)
-    root = job_dir(spark, "sales_report_suite")
+    store, v = SnapshotStore(spark, job_dir(spark, "sales_report_suite")), new_version()
     orders = db.guest_orders
-    weekday = write_table(sales.sales_by_weekday(orders), f"{root}/sales_by_weekday")
-    daypart = write_table(sales.sales_by_daypart(orders), f"{root}/sales_by_daypart")
-    month = write_table(sales.sales_by_month(orders), f"{root}/sales_by_month")
-    table = write_table(sales.table_sales(orders, db.dining_tables), f"{root}/revenue_by_table")
-    write_table(sales.top_dishes(orders, db.order_items, db.dishes, TOP_START, TOP_END, TOP_N),
-                f"{root}/top_dishes")
+    weekday = store.stage(v, "sales_by_weekday", sales.sales_by_weekday(orders))
+    daypart = store.stage(v, "sales_by_daypart", sales.sales_by_daypart(orders))
+    month = store.stage(v, "sales_by_month", sales.sales_by_month(orders))
+    table = store.stage(v, "revenue_by_table", sales.table_sales(orders, db.dining_tables))
+    store.stage(v, "top_dishes", sales.top_dishes(orders, db.order_items, db.dishes, TOP_START, TOP_END, TOP_N))
     suite = (weekday.select(F.lit("weekday").alias("report"), F.col("period").alias("bucket"),
                             "order_count", "revenue")
              .unionByName(daypart.select(F.lit("daypart").alias("report"), F.col("period").alias("bucket"),
@@ -80,7 +84,10 @@ def sales_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
              .unionByName(table.select(F.lit("table").alias("report"),
                                        F.col("table_number").cast("string").alias("bucket"),
                                        "order_count", "revenue")))
-    return write_table(suite, f"{root}/suite")
+    result = store.stage(v, "suite", suite)
+    store.commit(v, ["sales_by_weekday", "sales_by_daypart", "sales_by_month", "revenue_by_table",
+                     "top_dishes", "suite"])
+    return result
 
 
 # -------------------------------------------------------------- receipts
@@ -91,9 +98,12 @@ def receipt_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     db = Restaurant(spark, data_dir)
     docs = build(db.guest_orders, db.order_items, db.dishes, db.dining_tables, db.employees)
     root = job_dir(spark, "receipt_documents")
-    table = write_table(docs, f"{root}/documents")
+    store, v = SnapshotStore(spark, root), new_version()
+    table = store.stage(v, "documents", docs)
+    # The printable files: one folder per file name, replaced as a whole on rerun.
     table.select("file_name", "document").write.mode("overwrite").partitionBy("file_name").text(
         f"{root}/files")
+    store.commit(v, ["documents"])
     return table
 
 
@@ -144,13 +154,14 @@ def merge_daily(daily: DataFrame, before: DataFrame, after: DataFrame, changed_i
 def daily_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily sales table current by merging in only the dates the status feed changed."""
     db = Restaurant(spark, data_dir)
-    root = job_dir(spark, "daily_sales_upsert")
-    base = write_table(daily_sales(db.guest_orders), f"{root}/daily_base")
+    store, v = SnapshotStore(spark, job_dir(spark, "daily_sales_upsert")), new_version()
+    base = store.stage(v, "daily_base", daily_sales(db.guest_orders))
     _, after, _ = status_feed_result(db)
-    after = write_table(after, f"{root}/guest_orders")
+    after = store.stage(v, "guest_orders", after)
     changed = db.order_events.select("order_id").distinct()
-    merged = merge_daily(base, db.guest_orders, after, changed)
-    return write_table(merged, f"{root}/daily_sales")
+    merged = store.stage(v, "daily_sales", merge_daily(base, db.guest_orders, after, changed))
+    store.commit(v, ["daily_base", "guest_orders", "daily_sales"])
+    return merged
 
 
 # -------------------------------------------------------------- ingest
@@ -167,7 +178,7 @@ def quarantine_rules(table: str) -> list:
 
 def ingest_restaurant_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the twelve extracts with declared schemas; drop feed copies; quarantine bad rows."""
-    root = job_dir(spark, "ingest_restaurant_tables")
+    store, v = SnapshotStore(spark, job_dir(spark, "ingest_restaurant_tables")), new_version()
     stats = []
     for table in SCHEMAS:
         raw = load_table(spark, f"{data_dir}/{table}.parquet", table)
@@ -175,14 +186,16 @@ def ingest_restaurant_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = raw.dropDuplicates([key_column(table)]) if table in FEED_TABLES else raw
         flags = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in quarantine_rules(table)]
         marked = rows.withColumn("_broken", F.array_compact(F.array(*flags)))
-        good = write_table(marked.filter(F.size("_broken") == 0).drop("_broken"), f"{root}/tables/{table}")
-        bad = write_table(marked.filter(F.size("_broken") > 0).withColumnRenamed("_broken", "broken_rules"),
-                          f"{root}/quarantine/{table}")
+        good = store.stage(v, f"tables/{table}", marked.filter(F.size("_broken") == 0).drop("_broken"))
+        bad = store.stage(v, f"quarantine/{table}",
+                          marked.filter(F.size("_broken") > 0).withColumnRenamed("_broken", "broken_rules"))
         written, quarantined = good.count(), bad.count()
         stats.append((table, read, read - written - quarantined, quarantined, written))
     summary = spark.createDataFrame(stats, "table_name string, rows_read bigint, rows_duplicate bigint, "
                                            "rows_quarantined bigint, rows_written bigint")
-    return write_table(summary, f"{root}/summary")
+    result = store.stage(v, "summary", summary)
+    store.commit(v, [f"tables/{t}" for t in SCHEMAS] + [f"quarantine/{t}" for t in SCHEMAS] + ["summary"])
+    return result
 
 
 # -------------------------------------------------------------- costing

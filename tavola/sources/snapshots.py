@@ -14,7 +14,6 @@ import time
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def new_version() -> str:
@@ -34,12 +33,21 @@ class SnapshotStore:
         """Write every table of ``tables`` under ``version``, then publish it."""
         version = version or new_version()
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.path(version, name))
+            self.stage(version, name, df)
+        self.commit(version, list(tables))
+        return version
+
+    def stage(self, version: str, name: str, df: DataFrame) -> DataFrame:
+        """Write one table of an unpublished version and return it as written."""
+        df.write.mode("overwrite").parquet(self.path(version, name))
+        return self.spark.read.parquet(self.path(version, name))
+
+    def commit(self, version: str, names: list[str]) -> None:
+        """Publish a version whose tables are all staged."""
         log = self.spark.createDataFrame(
-            [(version, ",".join(sorted(tables)), datetime.now(timezone.utc).replace(tzinfo=None))],
+            [(version, ",".join(sorted(names)), datetime.now(timezone.utc).replace(tzinfo=None))],
             "version string, tables string, published_at timestamp_ntz")
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
-        return version
 
     def versions(self) -> list[str]:
         try:
@@ -58,17 +66,3 @@ class SnapshotStore:
         if version is None:
             raise FileNotFoundError(f"nothing published under {self.root}")
         return self.spark.read.parquet(self.path(version, name))
-
-
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing it) and return the written table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def published_tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
-    store = SnapshotStore(spark, root)
-    return {n: store.read(n) for n in names}
-
-
-__all__ = ["SnapshotStore", "new_version", "write_table", "published_tables", "F"]
