@@ -229,3 +229,35 @@ def create_dishes(requests: DataFrame, lines: DataFrame, dishes: DataFrame, reci
         costs.select("dish_id", "cost", "price"), "dish_id", "left")
     return (report.select("seq", "dish_id", "cost", "price", "reason"), priced,
             new_recipes.drop("seq", "line_seq"))
+
+
+def menu_engineering(orders: DataFrame, items: DataFrame, dishes: DataFrame, recipes: DataFrame,
+                     ingredients: DataFrame, popularity_share: float = 0.7) -> DataFrame:
+    """Classify dishes by popularity and unit margin over ready orders.
+
+    A dish is popular when its units sold reach ``popularity_share`` of an
+    equal share of all units (units >= 0.7 x total / number of dishes sold),
+    and profitable when its unit margin (today's price minus today's recipe
+    cost) reaches the units-weighted mean margin. Stars are both, workhorses
+    only popular, puzzles only profitable, dogs neither. Dishes with a NULL
+    markup have no computed price and are left out.
+    """
+    ready = orders.filter(F.col("status") == "ready").select("order_id")
+    units = (items.join(ready, "order_id", "left_semi").groupBy("dish_id")
+             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units")))
+    priced = costed_dishes(dishes.filter(F.col("markup").isNotNull()), recipes, ingredients).select(
+        "dish_id", "dish_name",
+        (F.col("computed_price") - F.col("computed_cost")).cast("decimal(11,2)").alias("unit_margin"))
+    j = units.join(priced, "dish_id").filter(F.col("units") > 0)
+    totals = j.agg(F.sum("units").alias("u"), F.count(F.lit(1)).alias("n"),
+                   F.sum(F.col("units") * F.col("unit_margin")).alias("m")).first()
+    if totals is None or not totals["n"]:
+        return j.select("dish_id", "dish_name", "units", "unit_margin",
+                        F.lit(None).cast("string").alias("category")).limit(0)
+    pop_bar = popularity_share * float(totals["u"]) / float(totals["n"])
+    margin_bar = F.lit(totals["m"] / totals["u"]).cast("decimal(20,6)")
+    popular = F.col("units") >= F.lit(pop_bar)
+    profitable = F.col("unit_margin") >= margin_bar
+    category = (F.when(popular & profitable, F.lit("star")).when(popular, F.lit("workhorse"))
+                .when(profitable, F.lit("puzzle")).otherwise(F.lit("dog")))
+    return j.select("dish_id", "dish_name", "units", "unit_margin", category.alias("category"))

@@ -196,3 +196,15 @@ def set_stock(counts: DataFrame, ingredients: DataFrame) -> tuple[DataFrame, Dat
     nxt = nxt.withColumn("stock", F.when(F.col("_s").isNotNull(), F.col("_s"))
                          .otherwise(F.col("stock"))).select(*ingredients.columns)
     return levels, ignored, nxt
+
+
+def stock_valuation(ingredients: DataFrame, as_of: date) -> DataFrame:
+    """Value of all stock on hand per ingredient at purchase price, flagging expired stock.
+
+    value = stock x purchase_price, rounded half up to cents; NULL stock has
+    no value. For month-end inventory and for sizing write-offs.
+    """
+    return ingredients.select(
+        "ingredient_id", "ingredient_name", "unit", "stock", "purchase_price",
+        half_up(F.col("stock") * F.col("purchase_price"), 2, "decimal(20,2)").alias("value"),
+        (F.col("expires_on") <= day(as_of)).alias("expired"))

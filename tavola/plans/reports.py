@@ -713,3 +713,22 @@ def dish_order_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of ready order totals per weekday."""
     return insights.order_value_quantiles(_db(spark, data_dir).guest_orders)
+
+
+def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of all stock on hand at purchase price, with expired stock flagged."""
+    return stock.stock_valuation(_db(spark, data_dir).ingredients, AS_OF_DATE)
+
+
+STOCK_VALUATION_SQL = """
+SELECT ingredient_id, ingredient_name, unit, stock, purchase_price,
+       CAST(ROUND(stock * purchase_price, 2) AS DECIMAL(20,2)) AS value,
+       expires_on <= DATE '2026-05-17' AS expired
+FROM ingredients
+"""
+
+
+def menu_engineering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stars, workhorses, puzzles and dogs of the menu over ready orders."""
+    db = _db(spark, data_dir)
+    return menu.menu_engineering(db.guest_orders, db.order_items, db.dishes, db.recipes, db.ingredients)

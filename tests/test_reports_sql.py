@@ -47,6 +47,7 @@ CASES = [
     ("table_status", "TABLE_STATUS_SQL"),
     ("free_tables", "FREE_TABLES_SQL"),
     ("dish_pairs", "DISH_PAIRS_SQL"),
+    ("stock_valuation", "STOCK_VALUATION_SQL"),
 ]
 
 

@@ -118,3 +118,26 @@ def test_payroll(seed):
         1: D("65000.00"), 2: D("42187.50"), 3: D("42000.00"), 5: D("74375.00"), 6: D("87656.25"),
         7: D("40781.25"), 8: D("135000.00"), 9: D("53281.25")}
     assert all(got[k] == D("0.00") for k in range(11, 16))
+
+
+def test_menu_engineering_against_plain_python(seed):
+    got = {r["dish_id"]: (r["units"], r["unit_margin"], r["category"]) for r in
+           menu.menu_engineering(seed.guest_orders, seed.order_items, seed.dishes, seed.recipes,
+                                 seed.ingredients).collect()}
+    costs = {r["dish_id"]: (r["cost"], r["price"]) for r in
+             menu.recost_dishes(seed.dishes, seed.recipes, seed.ingredients).collect()}
+    units = {}
+    for oid, _, status, _, _, lines in ORDERS:
+        if status == "ready":
+            for dish, qty, _ in lines:
+                units[dish] = units.get(dish, 0) + qty
+    margin = {d: costs[d][1] - costs[d][0] for d in units}
+    total = sum(units.values())
+    pop_bar = 0.7 * total / len(units)
+    margin_bar = sum(units[d] * margin[d] for d in units) / total
+    want = {}
+    for d in units:
+        popular, profitable = units[d] >= pop_bar, margin[d] >= margin_bar
+        cat = "star" if popular and profitable else "workhorse" if popular else "puzzle" if profitable else "dog"
+        want[d] = (units[d], margin[d], cat)
+    assert got == want
