@@ -76,3 +76,34 @@ def test_reports_stay_in_the_jvm(spark, sf_small, name):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
     assert "Scan parquet" in plan
+
+
+def test_reach_within_five_percent(spark, sf_odd):
+    from tavola.operators import insights
+    items = Restaurant(spark, sf_odd).order_items
+    exact = {r["dish_id"]: r["n"] for r in items.groupBy("dish_id").agg(
+        F.countDistinct("order_id").alias("n")).collect()}
+    approx = {r["dish_id"]: r["approx_orders"] for r in insights.dish_order_reach(items).collect()}
+    assert approx.keys() == exact.keys()
+    for dish, n in exact.items():
+        assert abs(approx[dish] - n) <= 0.05 * n
+
+
+def test_quantiles_within_one_percent_of_rank(spark, sf_odd):
+    from tavola.operators import insights
+    orders = Restaurant(spark, sf_odd).guest_orders
+    got = {(r["year"], r["month"]): r for r in insights.prep_time_quantiles(orders).collect()}
+    durations = {}
+    for r in insights.prep_seconds(orders).select(F.year("closed_at").alias("y"), F.month("closed_at").alias("m"),
+                                                  "duration").collect():
+        durations.setdefault((r["y"], r["m"]), []).append(r["duration"])
+    for key, values in durations.items():
+        values.sort()
+        n = len(values)
+        assert got[key]["orders"] == n
+        for q, col in ((0.5, "p50_seconds"), (0.9, "p90_seconds")):
+            v = got[key][col]
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            target = q * n
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
