@@ -95,12 +95,20 @@ def average_dish_price(dishes: DataFrame) -> DataFrame:
         .cast("decimal(16,6)").alias("avg_price"))
 
 
-def dish_names(dish_ids: DataFrame, dishes: DataFrame) -> DataFrame:
-    """Resolve distinct dish ids to names; unknown ids give NULL and found = false."""
+def dish_names(dish_ids: DataFrame, dishes: DataFrame, strict: bool = False) -> DataFrame:
+    """Resolve distinct dish ids to names; unknown ids give NULL and found = false.
+
+    With ``strict`` an unknown id fails the job instead.
+    """
     ids = dish_ids.select("dish_id").distinct()
     named = dishes.select("dish_id", "dish_name", F.lit(True).alias("_hit"))
-    return ids.join(named, "dish_id", "left").select(
+    out = ids.join(named, "dish_id", "left").select(
         "dish_id", "dish_name", F.coalesce(F.col("_hit"), F.lit(False)).alias("found"))
+    if strict:
+        out = out.withColumn("dish_name", F.when(F.col("found"), F.col("dish_name")).otherwise(
+            F.raise_error(F.concat(F.lit("unknown dish id "), F.col("dish_id").cast("string")))
+            .cast("string")))
+    return out
 
 
 def ingredient_lists(recipes: DataFrame, ingredients: DataFrame) -> DataFrame:
@@ -165,8 +173,12 @@ def recipe_stock_status(recipes: DataFrame, dishes: DataFrame, ingredients: Data
         (F.col("stock") >= F.col("amount")).alias("has_sufficient_stock"))
 
 
-def catalog_list(dishes: DataFrame, ingredients: DataFrame, positions: DataFrame) -> DataFrame:
-    """Pick lists: dishes with price text, ingredients with unit, positions."""
+def catalog_list(dishes: DataFrame, ingredients: DataFrame, positions: DataFrame,
+                 kind: str | None = None) -> DataFrame:
+    """Pick lists: dishes with price text, ingredients with unit, positions.
+
+    ``kind`` (dish, ingredient or position) keeps one list; all three by default.
+    """
     d = dishes.select(F.lit("dish").alias("kind"), F.col("dish_id").alias("id"),
                       F.col("dish_name").alias("label"),
                       F.col("price").cast("string").alias("detail"))
@@ -174,6 +186,9 @@ def catalog_list(dishes: DataFrame, ingredients: DataFrame, positions: DataFrame
                            F.col("ingredient_name").alias("label"), F.col("unit").alias("detail"))
     p = positions.select(F.lit("position").alias("kind"), F.col("position_id").alias("id"),
                          F.col("title").alias("label"), F.lit(None).cast("string").alias("detail"))
+    lists = {"dish": d, "ingredient": i, "position": p}
+    if kind is not None:
+        return lists[kind]
     return d.unionByName(i).unionByName(p)
 
 

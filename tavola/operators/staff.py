@@ -21,24 +21,30 @@ from tavola.schemas import (ACTIVE, ADMIN_TITLES, KITCHEN_TITLES, MONEY, NORM_HO
 
 
 
-def hourly_share() -> F.Column:
+def hourly_share(norm_hours: int = NORM_HOURS) -> F.Column:
     """One hour's share of the salary norm (1/160 = 0.00625), as an exact decimal."""
-    return F.lit(Decimal(1) / Decimal(NORM_HOURS)).cast("decimal(6,5)")
+    share = Decimal(1) / Decimal(norm_hours)
+    scale = max(-share.as_tuple().exponent, 0)
+    return F.lit(share).cast(f"decimal({scale + 1},{scale})")
 
 
-def pay_for(salary, hours) -> F.Column:
-    """salary x hours / norm, exact, rounded half to even to cents."""
-    exact = salary * hours.cast("decimal(20,0)") * hourly_share()
+def pay_for(salary, hours, norm_hours: int = NORM_HOURS) -> F.Column:
+    """salary x hours / norm, exact, rounded half to even to cents.
+
+    The norm must make 1/norm a finite decimal (160, 168, 200, ...), so the
+    product stays exact.
+    """
+    exact = salary * hours.cast("decimal(20,0)") * hourly_share(norm_hours)
     return half_even(exact, 2, "decimal(18,2)")
 
 
-def payroll(employees: DataFrame, positions: DataFrame) -> DataFrame:
+def payroll(employees: DataFrame, positions: DataFrame, norm_hours: int = NORM_HOURS) -> DataFrame:
     """Pay for active staff with known hours and a known position."""
     staff = employees.filter((F.col("status") == ACTIVE) & F.col("hours").isNotNull())
     j = staff.select("employee_id", "full_name", "position_id", "hours").join(
         positions.select("position_id", "salary"), "position_id")
     return j.select("employee_id", "full_name", "salary", "hours",
-                    pay_for(F.col("salary"), F.col("hours")).alias("pay"))
+                    pay_for(F.col("salary"), F.col("hours"), norm_hours).alias("pay"))
 
 
 def role_of(title) -> F.Column:

@@ -208,3 +208,14 @@ def stock_valuation(ingredients: DataFrame, as_of: date) -> DataFrame:
         "ingredient_id", "ingredient_name", "unit", "stock", "purchase_price",
         half_up(F.col("stock") * F.col("purchase_price"), 2, "decimal(20,2)").alias("value"),
         (F.col("expires_on") <= day(as_of)).alias("expired"))
+
+
+def delete_ingredients(db, ingredient_ids: DataFrame):
+    """Delete products; a product still named by a recipe row is refused.
+
+    ``ingredient_ids`` has ``ingredient_id``. Returns ``(report[ingredient_id,
+    deleted], next_ingredients)``.
+    """
+    from tavola.operators.integrity import delete_with_cascade
+    report, nxt = delete_with_cascade(db, "ingredients", ingredient_ids.select(F.col("ingredient_id").alias("id")))
+    return report.select(F.col("id").alias("ingredient_id"), "deleted"), nxt["ingredients"]

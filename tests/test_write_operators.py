@@ -145,3 +145,29 @@ def test_set_stock_last_valid_count_wins(spark):
     levels, ignored, _ = stock.set_stock(counts, ingredients)
     assert [tuple(r) for r in levels.collect()] == [(1, D("5.000"))]
     assert {r["seq"]: r["reason"] for r in ignored.collect()} == {2: "bad_value", 3: "unknown_ingredient"}
+
+
+def test_dish_names_strict_fails_on_unknown_id(spark):
+    import pytest
+    dishes = table(spark, "dishes", [(1, "Soup", "portion", D("1.00"), D("1.00"), D("2.00"))])
+    ids = spark.createDataFrame([(1,), (2,)], "dish_id long")
+    loose = {r["dish_id"]: (r["dish_name"], r["found"]) for r in menu.dish_names(ids, dishes).collect()}
+    assert loose == {1: ("Soup", True), 2: (None, False)}
+    with pytest.raises(Exception):
+        menu.dish_names(ids, dishes, strict=True).collect()
+
+
+def test_payroll_with_another_norm(spark):
+    positions = table(spark, "positions", [(1, "cook", D("1000.00"))])
+    employees = table(spark, "employees", [(1, "A", 1, None, "p", 50, "active", "l")])
+    got = staff.payroll(employees, positions, norm_hours=200).first()["pay"]
+    assert got == D("250.00")
+
+
+def test_catalog_list_by_kind(spark):
+    dishes = table(spark, "dishes", [(1, "Soup", "portion", D("1.00"), D("1.00"), D("350.00"))])
+    ingredients = table(spark, "ingredients", [(1, "salt", "kg", None, None, None, D("1.00"))])
+    positions = table(spark, "positions", [(1, "cook", D("1.00"))])
+    assert [tuple(r) for r in menu.catalog_list(dishes, ingredients, positions, "dish").collect()] == [
+        ("dish", 1, "Soup", "350.00")]
+    assert menu.catalog_list(dishes, ingredients, positions).count() == 3
