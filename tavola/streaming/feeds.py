@@ -166,7 +166,8 @@ def current_orders(base_orders: DataFrame, changed: DataFrame) -> DataFrame:
 
 def status_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, out_root: str,
                          checkpoint: str, file_glob: str | None = None,
-                         max_files_per_trigger: int | None = None) -> SnapshotStore:
+                         max_files_per_trigger: int | None = None,
+                         available_now: bool = True) -> SnapshotStore:
     """Keep orders and stock current from the status feed; publish per batch.
 
     Each published version holds the outcome of every event so far
@@ -216,13 +217,14 @@ def status_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, ou
                        "frontier": frontier_df}, version)
 
     stream = feed_stream(spark, folder, "order_events", file_glob, max_files_per_trigger)
-    run_feed(stream, out_root, checkpoint, "order_events", on_batch)
+    run_feed(stream, out_root, checkpoint, "order_events", on_batch, available_now)
     return store
 
 
 def menu_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, out_root: str,
                        checkpoint: str, file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> SnapshotStore:
+                       max_files_per_trigger: int | None = None,
+                       available_now: bool = True) -> SnapshotStore:
     """Keep ingredients, recipes and dish costs current from the menu feed; publish per batch.
 
     As for the status stream, a batch of changes that all come after the
@@ -268,5 +270,22 @@ def menu_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, out_
         store.publish({"result": report, **tables, "frontier": frontier_df}, version)
 
     stream = feed_stream(spark, folder, "menu_changes", file_glob, max_files_per_trigger)
-    run_feed(stream, out_root, checkpoint, "menu_changes", on_batch)
+    run_feed(stream, out_root, checkpoint, "menu_changes", on_batch, available_now)
     return store
+
+
+def change_feed(spark: SparkSession, kind: str, feed_folder: str, snapshot_dir: str, out_root: str,
+                checkpoint: str, file_glob: str | None = None, available_now: bool = True
+                ) -> SnapshotStore:
+    """Keep the snapshot tables current from a change feed.
+
+    ``kind`` is ``status`` (order status events: orders and stock) or
+    ``menu`` (purchase-price and recipe changes: ingredients, recipes and dish
+    costs). With ``available_now`` the stream processes what has arrived and
+    stops; otherwise it keeps running, one micro-batch a minute.
+    """
+    streams = {"status": status_change_stream, "menu": menu_change_stream}
+    if kind not in streams:
+        raise ValueError(f"unknown feed kind {kind!r}; expected one of {sorted(streams)}")
+    return streams[kind](spark, snapshot_dir, feed_folder, out_root, checkpoint, file_glob,
+                         available_now=available_now)
