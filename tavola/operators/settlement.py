@@ -49,7 +49,7 @@ def _settle_round(rows: DataFrame, cuts: list[float]) -> DataFrame:
 
     ``rows`` has ``attempt, seq, ingredient_id, required, stock, kind`` with
     kind ``consumed`` (decided, uses stock), ``pending`` (to decide now) or
-    ``maybe`` (may still use stock). Returns ``attempt, verdict`` for the
+    ``maybe`` (may still use stock). Returns ``attempt, decision`` for the
     pending attempts: ``consume``, ``short`` or NULL (still open).
     """
     r = rows.withColumn("_acc", F.when(F.col("kind") == "consumed", F.col("required"))
@@ -63,7 +63,7 @@ def _settle_round(rows: DataFrame, cuts: list[float]) -> DataFrame:
     per = p.groupBy("attempt").agg(F.bool_and(high <= F.col("stock")).alias("_ok"),
                                    F.bool_or(low > F.col("stock")).alias("_bad"))
     return per.select("attempt", F.when(F.col("_ok"), F.lit("consume"))
-                      .when(F.col("_bad"), F.lit("short")).alias("verdict"))
+                      .when(F.col("_bad"), F.lit("short")).alias("decision"))
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -96,25 +96,25 @@ def complete_orders(order_ids: DataFrame, orders: DataFrame, items: DataFrame,
     contest = _checkpoint(contest)
     cuts = sequence_cuts(contest, "seq")
     contested = contest.select("attempt").distinct()
-    state = contested.withColumn("verdict", F.lit(None).cast("string"))
+    state = contested.withColumn("decision", F.lit(None).cast("string"))
     state = _checkpoint(state)
     for round_no in range(max_rounds):
-        open_n = state.filter(F.col("verdict").isNull()).count()
+        open_n = state.filter(F.col("decision").isNull()).count()
         log.info("settlement round %d: %d orders open", round_no, open_n)
         if open_n == 0:
             break
-        kinds = state.select("attempt", F.when(F.col("verdict") == "consume", F.lit("consumed"))
-                             .when(F.col("verdict").isNull(), F.lit("pending")).alias("kind"))
+        kinds = state.select("attempt", F.when(F.col("decision") == "consume", F.lit("consumed"))
+                             .when(F.col("decision").isNull(), F.lit("pending")).alias("kind"))
         rows = contest.join(kinds.filter(F.col("kind").isNotNull()), "attempt")
-        decided = _settle_round(rows, cuts).withColumnRenamed("verdict", "_new")
+        decided = _settle_round(rows, cuts).withColumnRenamed("decision", "_new")
         state = _checkpoint(state.join(decided, "attempt", "left").select(
-            "attempt", F.coalesce(F.col("verdict"), F.col("_new")).alias("verdict")))
+            "attempt", F.coalesce(F.col("decision"), F.col("_new")).alias("decision")))
     else:
         raise RuntimeError("settlement did not finish")
-    verdicts = state.select(F.col("attempt").alias("order_id"), "verdict")
-    r = req.join(expired, "order_id", "left").join(verdicts, "order_id", "left")
+    decisions = state.select(F.col("attempt").alias("order_id"), "decision")
+    r = req.join(expired, "order_id", "left").join(decisions, "order_id", "left")
     reason = (F.when(F.col("_expired").isNotNull(), F.lit("expired"))
-              .when(F.col("verdict") == "short", F.lit("short_stock")))
+              .when(F.col("decision") == "short", F.lit("short_stock")))
     r = r.withColumn("reason", reason)
     report = r.select("order_id",
                       F.when(F.col("reason").isNull(), F.lit(READY)).otherwise(F.lit("refused"))
@@ -158,24 +158,24 @@ def _replay_step(acc, e):
 
     The state is ``(status, blocked, outs)``. An event ends ``done`` (with
     outcome, reason, status after and effect ``cook``, ``consume`` or none),
-    ``pending`` (a ready attempt waiting for its stock verdict) or ``later``
+    ``pending`` (a ready attempt waiting for its stock decision) or ``later``
     (behind a pending attempt of the same order).
     """
     st, blocked = acc["status"], acc["blocked"]
-    new, verdict = e["new_status"], e["verdict"]
+    new, decision = e["new_status"], e["decision"]
     cook_exp, ready_exp = e["cook_expired"], e["ready_expired"]
     to_cook = F.coalesce((new == F.lit(COOKING)) & (st == F.lit(CREATED)), F.lit(False))
     to_ready = F.coalesce((new == F.lit(READY)) & st.isin(CREATED, COOKING), F.lit(False))
-    pending = ~blocked & to_ready & ~ready_exp & verdict.isNull()
+    pending = ~blocked & to_ready & ~ready_exp & decision.isNull()
     null = F.lit(None).cast("string")
     phase = F.when(blocked, F.lit("later")).when(pending, F.lit("pending")).otherwise(F.lit("done"))
     rejected = ((to_cook & cook_exp) | (to_ready & ready_exp)
-                | (to_ready & (verdict == F.lit("short"))))
+                | (to_ready & (decision == F.lit("short"))))
     outcome = (F.when(blocked | pending, null)
                .when(rejected, F.lit("rejected")).otherwise(F.lit("applied")))
     reason = (F.when(blocked | pending, null)
               .when((to_cook & cook_exp) | (to_ready & ready_exp), F.lit("expired"))
-              .when(to_ready & (verdict == F.lit("short")), F.lit("short_stock")))
+              .when(to_ready & (decision == F.lit("short")), F.lit("short_stock")))
     after = (F.when(blocked, st).when(pending | rejected, st)
              .when(to_ready, F.lit(READY)).otherwise(new))
     effect = (F.when(blocked | pending | rejected, null)
@@ -192,7 +192,7 @@ def replay_orders(events: DataFrame) -> DataFrame:
     """Replay each order's events in ``ev_seq`` order inside the JVM.
 
     ``events`` has ``order_id, event_id, ev_seq, new_status, initial_status,
-    ready_expired, cook_expired, verdict``. An order's events are few, so
+    ready_expired, cook_expired, decision``. An order's events are few, so
     they are gathered per order, sorted and folded with ``aggregate``.
     Returns one row per event with ``event_id, phase, outcome, reason,
     status_after, effect``.
@@ -200,7 +200,7 @@ def replay_orders(events: DataFrame) -> DataFrame:
     per_order = events.groupBy("order_id").agg(
         F.first("initial_status").alias("initial_status"),
         F.sort_array(F.collect_list(F.struct("ev_seq", "event_id", "new_status", "ready_expired",
-                                             "cook_expired", "verdict"))).alias("evs"))
+                                             "cook_expired", "decision"))).alias("evs"))
     init = F.struct(F.col("initial_status").alias("status"), F.lit(False).alias("blocked"),
                     F.array().cast(FOLD_OUT).alias("outs"))
     folded = per_order.select(F.aggregate("evs", init, _replay_step)["outs"].alias("outs"))
@@ -253,11 +253,11 @@ def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
         "event_id", "order_id", F.col("ev_seq").alias("seq"))
     contest = _checkpoint(ready_events.join(stock_rows, "order_id").withColumnRenamed("event_id", "attempt"))
     cuts = sequence_cuts(contest, "seq")
-    verdicts = live.select("event_id").limit(0).withColumn("verdict", F.lit(None).cast("string"))
+    decisions = live.select("event_id").limit(0).withColumn("decision", F.lit(None).cast("string"))
     fold_cols = ["event_id", "order_id", "new_status", "initial_status", "ev_seq", "ready_expired",
-                 "cook_expired", "verdict"]
+                 "cook_expired", "decision"]
     for round_no in range(max_rounds):
-        inp = live.join(verdicts, "event_id", "left").select(*fold_cols)
+        inp = live.join(decisions, "event_id", "left").select(*fold_cols)
         folded = _checkpoint(replay_orders(inp))
         waiting = folded.filter(F.col("phase") != "done").count()
         log.info("status feed round %d: %d events waiting", round_no, waiting)
@@ -268,12 +268,12 @@ def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
             F.col("phase") == "pending", F.lit("pending")).when(
             F.col("phase") == "later", F.lit("maybe")).alias("kind")).filter(F.col("kind").isNotNull())
         rows = contest.join(kinds, "attempt")
-        decided = _settle_round(rows, cuts).filter(F.col("verdict").isNotNull())
+        decided = _settle_round(rows, cuts).filter(F.col("decision").isNotNull())
         # Pending attempts without any stock-bearing demand always succeed.
         free = (folded.filter(F.col("phase") == "pending").select(F.col("event_id").alias("attempt"))
                 .join(contest.select("attempt").distinct(), "attempt", "left_anti")
-                .withColumn("verdict", F.lit("consume")))
-        verdicts = _checkpoint(verdicts.unionByName(
+                .withColumn("decision", F.lit("consume")))
+        decisions = _checkpoint(decisions.unionByName(
             decided.unionByName(free).withColumnRenamed("attempt", "event_id")))
     else:
         raise RuntimeError("settlement did not finish")
