@@ -171,3 +171,26 @@ def test_catalog_list_by_kind(spark):
     assert [tuple(r) for r in menu.catalog_list(dishes, ingredients, positions, "dish").collect()] == [
         ("dish", 1, "Soup", "350.00")]
     assert menu.catalog_list(dishes, ingredients, positions).count() == 3
+
+
+def test_photo_uploads_from_files_replace_older_photos(spark):
+    import os
+    import tempfile
+    import time
+
+    from tavola.schemas import PHOTO_SCHEMA
+    from tavola.sources.photos import read_photo_uploads
+
+    folder = tempfile.mkdtemp(prefix="tavola-photos-")
+    # Made-up bytes standing in for image files.
+    for name, data in [("employee_1.jpg", b"old"), ("employee_2.jpg", b"two"), ("notes.txt", b"x")]:
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    time.sleep(1.1)
+    with open(os.path.join(folder, "second_upload_employee_1.jpg"), "wb") as fh:
+        fh.write(b"new")
+    uploads = read_photo_uploads(spark, folder, "*.jpg")
+    start = spark.createDataFrame([(1, b"first"), (3, b"three")], PHOTO_SCHEMA)
+    got = {r["employee_id"]: bytes(r["photo"]) for r in
+           staff.upsert_photos(start, uploads.select("seq", "employee_id", "photo")).collect()}
+    assert got == {1: b"new", 2: b"two", 3: b"three"}
