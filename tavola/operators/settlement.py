@@ -164,16 +164,18 @@ def _replay_step(acc, e):
     st, blocked = acc["status"], acc["blocked"]
     new, decision = e["new_status"], e["decision"]
     cook_exp, ready_exp = e["cook_expired"], e["ready_expired"]
+    bad = ~F.coalesce(new.isin(*ORDER_STATUSES), F.lit(False))
     to_cook = F.coalesce((new == F.lit(COOKING)) & (st == F.lit(CREATED)), F.lit(False))
     to_ready = F.coalesce((new == F.lit(READY)) & st.isin(CREATED, COOKING), F.lit(False))
     pending = ~blocked & to_ready & ~ready_exp & decision.isNull()
     null = F.lit(None).cast("string")
     phase = F.when(blocked, F.lit("later")).when(pending, F.lit("pending")).otherwise(F.lit("done"))
-    rejected = ((to_cook & cook_exp) | (to_ready & ready_exp)
+    rejected = (bad | (to_cook & cook_exp) | (to_ready & ready_exp)
                 | (to_ready & (decision == F.lit("short"))))
     outcome = (F.when(blocked | pending, null)
                .when(rejected, F.lit("rejected")).otherwise(F.lit("applied")))
     reason = (F.when(blocked | pending, null)
+              .when(bad, F.lit("bad_status"))
               .when((to_cook & cook_exp) | (to_ready & ready_exp), F.lit("expired"))
               .when(to_ready & (decision == F.lit("short")), F.lit("short_stock")))
     after = (F.when(blocked, st).when(pending | rejected, st)
@@ -228,9 +230,11 @@ def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
     ev = events.dropDuplicates(["event_id"]).select("event_id", "order_id", "new_status", "event_at")
     known = orders.select("order_id", F.col("status").alias("initial_status"))
     ev = ev.join(known.withColumn("_known", F.lit(True)), "order_id", "left")
-    static = ev.filter(F.col("_known").isNull() | ~F.coalesce(
-        F.col("new_status").isin(*ORDER_STATUSES), F.lit(False)))
-    live = ev.filter(F.col("_known").isNotNull() & F.col("new_status").isin(*ORDER_STATUSES))
+    # Events of unknown orders are rejected outright; every other event,
+    # a bad status included, is replayed in its order's sequence, because
+    # its reported status is the order's status at that point.
+    static = ev.filter(F.col("_known").isNull())
+    live = ev.filter(F.col("_known").isNotNull())
     live = number_rows(live, F.unix_micros(F.col("event_at").cast("timestamp")), 0, "ev_seq",
                        ["event_id"])
     touched = live.select("order_id").distinct()
@@ -281,8 +285,7 @@ def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
     report = final.select("event_id", "order_id", "outcome", "reason", "status_after").unionByName(
         static.select(
             "event_id", "order_id", F.lit("rejected").alias("outcome"),
-            F.when(F.col("_known").isNull(), F.lit("unknown_order")).otherwise(F.lit("bad_status"))
-            .alias("reason"), F.col("initial_status").alias("status_after")))
+            F.lit("unknown_order").alias("reason"), F.lit(None).cast("string").alias("status_after")))
     last = final.groupBy("order_id").agg(
         F.lit(True).alias("_hit"),
         F.max_by("status_after", "ev_seq").alias("_status"),
