@@ -398,3 +398,24 @@ SELECT dish_id,
        markup IS NULL AS rejected
 FROM c
 """
+
+RECEIPT_DOCUMENTS_SQL = """
+WITH r AS (SELECT * FROM guest_orders WHERE status = 'ready'),
+l AS (SELECT i.order_id, i.item_id, d.dish_name, i.line_total,
+             COALESCE(d.dish_name, '') || ' x' || COALESCE(CAST(i.quantity AS VARCHAR), '') || ' @ '
+             || COALESCE(CAST(d.price AS VARCHAR), '') || ' = ' || COALESCE(CAST(i.line_total AS VARCHAR), '') AS t
+      FROM order_items i JOIN r ON r.order_id = i.order_id LEFT JOIN dishes d ON d.dish_id = i.dish_id),
+a AS (SELECT order_id, COUNT(*) AS n, CAST(SUM(line_total) AS DECIMAL(18,2)) AS total,
+             string_agg(t, chr(10) ORDER BY dish_name COLLATE "binary" NULLS FIRST, item_id) AS body
+      FROM l GROUP BY 1)
+SELECT r.order_id, 'receipt_' || CAST(r.order_id AS VARCHAR) || '.txt' AS file_name,
+       CAST(a.n AS INTEGER) AS line_count, a.total,
+       'Receipt for order ' || CAST(r.order_id AS VARCHAR) || chr(10)
+       || 'Table: ' || COALESCE(CAST(t.table_number AS VARCHAR), '') || chr(10)
+       || 'Waiter: ' || COALESCE(e.full_name, '') || chr(10)
+       || 'Created: ' || COALESCE(strftime(r.created_at, '%Y-%m-%d %H:%M:%S'), '') || chr(10)
+       || a.body || chr(10) || 'Total: ' || COALESCE(CAST(a.total AS VARCHAR), '0.00') || chr(10) AS document
+FROM r JOIN a ON a.order_id = r.order_id
+LEFT JOIN dining_tables t ON t.table_id = r.table_id
+LEFT JOIN employees e ON e.employee_id = r.waiter_id
+"""

@@ -59,6 +59,7 @@ JOB_CASES = [  # jobs with an SQL statement of their result
     ("sales_report_suite", "SALES_REPORT_SUITE_SQL"),
     ("payroll_close", "PAYROLL_CLOSE_SQL"),
     ("recost_dishes", "RECOST_DISHES_SQL"),
+    ("receipt_documents", "RECEIPT_DOCUMENTS_SQL"),
 ]
 
 
