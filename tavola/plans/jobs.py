@@ -97,13 +97,17 @@ def receipt_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     from tavola.operators.documents import receipt_documents as build
     db = Restaurant(spark, data_dir)
     docs = build(db.guest_orders, db.order_items, db.dishes, db.dining_tables, db.employees)
+    from tavola.operators.documents import file_writer
     root = job_dir(spark, "receipt_documents")
     store, v = SnapshotStore(spark, root), new_version()
     table = store.stage(v, "documents", docs)
-    # The printable files: one folder per file name, replaced as a whole on rerun.
-    table.select("file_name", "document").write.mode("overwrite").partitionBy("file_name").text(
-        f"{root}/files")
-    store.commit(v, ["documents"])
+    # The printable files, one per receipt under its file name; a rerun
+    # writes the same names again.
+    parts = max(spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions())
+    written = (table.select("file_name", "document").repartition(parts, "file_name")
+               .mapInPandas(file_writer(f"{root}/files"), "file_name string, bytes long"))
+    store.stage(v, "files_written", written)
+    store.commit(v, ["documents", "files_written"])
     return table
 
 

@@ -43,10 +43,12 @@ def test_receipts_rerun_overwrites(spark, sf_small):
     again = jobs.receipt_documents(spark, sf_small)
     assert again.count() == first
     root = job_dir(spark, "receipt_documents")
-    files = glob.glob(f"{root}/files/file_name=*/*.txt")
-    assert len({os.path.dirname(f) for f in files}) == first
+    files = glob.glob(f"{root}/files/*.txt")
+    assert len(files) == first
     doc = again.orderBy("order_id").first()
     assert str(doc["order_id"]) in doc["file_name"] and f"Total: {doc['total']}" in doc["document"]
+    with open(f"{root}/files/{doc['file_name']}", encoding="utf-8") as fh:
+        assert fh.read() == doc["document"]
 
 
 def test_ingest_counts_add_up(spark, sf_odd):
