@@ -216,6 +216,7 @@ def create_dishes(requests: DataFrame, lines: DataFrame, dishes: DataFrame, reci
     """
     from tavola.functions.columns import first_reason
     from tavola.operators.inserts import append_rows
+    from tavola.session import materialize
 
     valid = lines.join(ingredients.select("ingredient_id"), "ingredient_id", "left_semi").filter(
         F.col("amount") > 0)
@@ -234,10 +235,10 @@ def create_dishes(requests: DataFrame, lines: DataFrame, dishes: DataFrame, reci
         F.col("reason").isNull() & (F.col("_taken").isNotNull() | (F.col("seq") != F.col("_first"))),
         F.lit("name_taken")).otherwise(F.col("reason")))
     ok = r.filter(F.col("reason").isNull()).select("seq", "dish_name", "unit", "markup")
-    new_dishes = append_rows("dishes", dishes, ok, "seq")
+    new_dishes = materialize(append_rows("dishes", dishes, ok, "seq"))
     id_map = new_dishes.select("seq", "dish_id")
     rows = kept.join(id_map, "seq").select("seq", "line_seq", "dish_id", "ingredient_id", "amount")
-    new_recipes = append_rows("recipes", recipes, rows, "seq", tie_breakers=["line_seq"])
+    new_recipes = materialize(append_rows("recipes", recipes, rows, "seq", tie_breakers=["line_seq"]))
     costs = recost_dishes(new_dishes.drop("seq"), new_recipes.drop("seq", "line_seq"), ingredients)
     priced = apply_costs(new_dishes.drop("seq"), costs)
     report = r.select("seq", "reason").join(id_map, "seq", "left").join(

@@ -205,6 +205,7 @@ def hire_employees(requests: DataFrame, employees: DataFrame, positions: DataFra
     from tavola.functions.columns import first_reason, is_blank
     from tavola.operators.inserts import append_rows
     from tavola.schemas import MIN_AGE_YEARS
+    from tavola.session import materialize
 
     pos = positions.select("title", "position_id")
     used = (employees.select(F.col("phone").alias("_p"))
@@ -226,7 +227,7 @@ def hire_employees(requests: DataFrame, employees: DataFrame, positions: DataFra
     ok = r.filter(F.col("reason").isNull()).select(
         "seq", "full_name", "position_id", "birth_date", "phone", F.col("phone").alias("login"),
         F.lit(0).alias("hours"), F.lit(ACTIVE).alias("status"))
-    new_rows = append_rows("employees", employees, ok, "seq")
+    new_rows = materialize(append_rows("employees", employees, ok, "seq"))
     report = r.select("seq", "reason").join(new_rows.select("seq", "employee_id"), "seq", "left")
     return report.select("seq", "employee_id", "reason"), new_rows.drop("seq")
 
@@ -289,6 +290,7 @@ def create_shifts(requests: DataFrame, shifts: DataFrame) -> tuple[DataFrame, Da
     Returns ``(report[seq, shift_id, starts_at, ends_at, reason], new_rows)``.
     """
     from tavola.operators.inserts import append_rows
+    from tavola.session import materialize
 
     r = requests.withColumn("starts_at", _at(F.col("shift_date"), F.col("start"))).withColumn(
         "ends_at", _at(F.col("shift_date"), F.col("end")))
@@ -296,7 +298,7 @@ def create_shifts(requests: DataFrame, shifts: DataFrame) -> tuple[DataFrame, Da
                                       F.lit("bad_time"))
                      .when(F.col("ends_at") <= F.col("starts_at"), F.lit("not_after")))
     ok = r.filter(F.col("reason").isNull()).select("seq", "shift_date", "starts_at", "ends_at")
-    new_rows = append_rows("shifts", shifts, ok, "seq")
+    new_rows = materialize(append_rows("shifts", shifts, ok, "seq"))
     report = r.select("seq", "reason").join(
         new_rows.select("seq", "shift_id", "starts_at", "ends_at"), "seq", "left")
     return report.select("seq", "shift_id", "starts_at", "ends_at", "reason"), new_rows.drop("seq")

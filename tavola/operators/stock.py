@@ -154,6 +154,7 @@ def add_ingredients(requests: DataFrame, ingredients: DataFrame, as_of: date
     """
     from tavola.functions.columns import first_reason, is_blank
     from tavola.operators.inserts import append_rows
+    from tavola.session import materialize
 
     existing = ingredients.select(F.col("ingredient_name").alias("_n")).distinct().withColumn(
         "_taken", F.lit(True))
@@ -171,7 +172,7 @@ def add_ingredients(requests: DataFrame, ingredients: DataFrame, as_of: date
     ok = r.filter(F.col("reason").isNull()).select(
         "seq", "ingredient_name", "unit", "stock", "purchase_price", "expires_on",
         day(as_of).alias("delivered_on"))
-    new_rows = append_rows("ingredients", ingredients, ok, "seq")
+    new_rows = materialize(append_rows("ingredients", ingredients, ok, "seq"))
     report = r.select("seq", "reason").join(new_rows.select("seq", "ingredient_id"), "seq", "left")
     return report.select("seq", "ingredient_id", "reason"), new_rows.drop("seq")
 
