@@ -1,8 +1,8 @@
-"""A ten-dish restaurant whose costs, prices and sales are known by hand.
+"""A ten-dish demo restaurant whose costs, prices and sales are known by hand.
 
-Names, phones and units are made up for the test; markups, recipes,
-prices, stock, orders, staff and salaries follow the application's demo
-data, whose stored dish costs and prices equal the costing rule.
+Names, phones and units are made up for the test. The markups, recipes,
+purchase prices, orders, staff and salaries are a small demo data set whose
+stored dish costs and prices equal the costing rule, worked out by hand.
 """
 
 from __future__ import annotations
