@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.columns import contains_text, day, half_even, rounded_hours, ts
 from tavola.functions.ids import rank_rows
-from tavola.schemas import (ACTIVE, ADMIN_TITLES, KITCHEN_TITLES, MONEY, NORM_HOURS,
-                            WAITER_TITLE)
+from tavola.schemas import ACTIVE, ADMIN_TITLES, KITCHEN_TITLES, NORM_HOURS, WAITER_TITLE
 
 
 
@@ -188,9 +187,6 @@ def staff_photos(employees: DataFrame, photos: DataFrame) -> DataFrame:
                     "photo_bytes")
 
 
-__all__ = ["MONEY"]
-
-
 def hire_employees(requests: DataFrame, employees: DataFrame, positions: DataFrame,
                    as_of: date) -> tuple[DataFrame, DataFrame]:
     """Hire staff after validation; login = phone, hours 0, status active.
