@@ -27,8 +27,8 @@ MICROS_PER_HOUR = 3_600_000_000
 
 
 def ts(value: datetime) -> Column:
-    """A TIMESTAMP_NTZ literal."""
-    return F.lit(value).cast(T.TimestampNTZType())
+    """A TIMESTAMP_NTZ literal, built from text so no time zone touches it."""
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
 
 
 def day(value: date) -> Column:
@@ -84,10 +84,22 @@ def daypart_name(no: Column) -> Column:
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    """Exact length of an interval in microseconds."""
+    """Exact wall-clock length of an interval in microseconds.
+
+    Computed on the timestamps as written (``timestampdiff``), so the
+    session time zone and its daylight-saving shifts play no part.
+    """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.unix_micros(e.cast("timestamp")) - F.unix_micros(s.cast("timestamp"))
+    return F.timestamp_diff("MICROSECOND", s, e)
+
+
+EPOCH = datetime(1970, 1, 1)
+
+
+def wall_micros(col: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp as written: an order-preserving key."""
+    return micros_between(ts(EPOCH), col)
 
 
 def rounded_hours(start: str | Column, end: str | Column) -> Column:

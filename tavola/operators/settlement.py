@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tavola.functions.columns import ts
+from tavola.functions.columns import ts, wall_micros
 from tavola.functions.ids import number_rows
 from tavola.functions.prefix import exclusive_running_sums, sequence_cuts
 from tavola.operators.orders import default_id
@@ -235,8 +235,7 @@ def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
     # its reported status is the order's status at that point.
     static = ev.filter(F.col("_known").isNull())
     live = ev.filter(F.col("_known").isNotNull())
-    live = number_rows(live, F.unix_micros(F.col("event_at").cast("timestamp")), 0, "ev_seq",
-                       ["event_id"])
+    live = number_rows(live, wall_micros("event_at"), 0, "ev_seq", ["event_id"])
     touched = live.select("order_id").distinct()
     demand = ingredient_demand(items, recipes, ingredients, touched).filter(F.col("required").isNotNull())
     info = ingredients.select("ingredient_id", "stock", "expires_on")

@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tavola.functions.columns import ts
 from tavola.operators import integrity, sales, staff
 from tavola.plans.feeds import publish, status_feed_result
 from tavola.plans.reports import TOP_END, TOP_N, TOP_START
@@ -118,8 +119,8 @@ def payroll_close(spark: SparkSession, data_dir: str) -> DataFrame:
     db = Restaurant(spark, data_dir)
     report, nxt = staff.accrue_hours(db.shifts, db.shift_assignments, db.employees, AS_OF,
                                      PAYROLL_PERIOD_START)
-    closed = db.shifts.filter((F.col("ends_at") >= F.lit(PAYROLL_PERIOD_START).cast("timestamp_ntz"))
-                              & (F.col("ends_at") <= F.lit(AS_OF).cast("timestamp_ntz"))).select("shift_id")
+    closed = db.shifts.filter((F.col("ends_at") >= ts(PAYROLL_PERIOD_START))
+                              & (F.col("ends_at") <= ts(AS_OF))).select("shift_id")
     pay = staff.payroll(nxt, db.positions)
     return publish(spark, "payroll_close", pay, {"employees": nxt, "accrued": report,
                                                  "closed_shifts": closed})
@@ -129,7 +130,7 @@ def accrue_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add closed shifts' rounded hours to assigned staff; write the next employees."""
     db = Restaurant(spark, data_dir)
     report, nxt = staff.accrue_hours(db.shifts, db.shift_assignments, db.employees, AS_OF)
-    closed = db.shifts.filter(F.col("ends_at") <= F.lit(AS_OF).cast("timestamp_ntz")).select("shift_id")
+    closed = db.shifts.filter(F.col("ends_at") <= ts(AS_OF)).select("shift_id")
     return publish(spark, "accrue_hours", report, {"employees": nxt, "closed_shifts": closed})
 
 

@@ -108,9 +108,10 @@ def land_order_events(spark: SparkSession, folder: str, out_root: str, checkpoin
 
 
 def window_start(col: str) -> F.Column:
-    """Start of the 15-minute window, aligned to the hour, holding ``col``."""
-    secs = F.unix_seconds(F.col(col).cast("timestamp"))
-    return F.timestamp_seconds(F.floor(secs / 900) * 900).cast("timestamp_ntz")
+    """Start of the 15-minute window, aligned to the hour, holding ``col`` (as written)."""
+    c = F.col(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                (F.floor(F.minute(c) / 15) * 15).cast("int"), F.lit(0))
 
 
 def window_counts(events: DataFrame) -> DataFrame:
