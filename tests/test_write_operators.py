@@ -194,3 +194,22 @@ def test_photo_uploads_from_files_replace_older_photos(spark):
     got = {r["employee_id"]: bytes(r["photo"]) for r in
            staff.upsert_photos(start, uploads.select("seq", "employee_id", "photo")).collect()}
     assert got == {1: b"new", 2: b"two", 3: b"three"}
+
+
+def test_time_arithmetic_ignores_the_session_time_zone(spark):
+    from tavola.functions.columns import rounded_hours, ts, wall_micros
+    from tavola.streaming.feeds import window_start
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # A shift across the spring-forward night, written in wall-clock time.
+        df = spark.sql("SELECT timestamp_ntz'2026-03-08 01:30:00' AS s, timestamp_ntz'2026-03-08 09:29:59' AS e")
+        row = df.select(rounded_hours("s", "e").alias("h"), wall_micros("s").alias("w"),
+                        window_start("e").alias("ws"), ts(CLOCK).alias("lit")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["h"] == 8
+    assert row["w"] == int((datetime(2026, 3, 8, 1, 30) - datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+    assert row["ws"] == datetime(2026, 3, 8, 9, 15)
+    assert row["lit"] == CLOCK
