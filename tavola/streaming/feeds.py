@@ -9,10 +9,11 @@ micro-batch in ``foreachBatch``:
    ``landed/batch=<id>``. A replayed batch id overwrites its own folder, so
    a restart neither loses nor repeats rows; the stream's checkpoint records
    which files were consumed.
-2. **Applying.** A batch whose rows all come after every row seen before
-   is applied on top of the previous published state; a batch holding a
-   late row replays the whole landed feed from the base snapshot, so the
-   late row takes its place in event order. The next state is published as
+2. **Applying.** The rows landed since the newest published state that
+   they all come after are applied on top of that state: the previous state
+   for an in-order batch, an older one when a batch holds late rows, the
+   base snapshot when no recent state qualifies. Late rows thus take their
+   place in event order. The next state is published as
    version ``<batch id>`` (``tavola.sources.snapshots``): a replayed batch
    rewrites its own version, and the final state equals the batch job over
    the whole feed, however the feed was split into micro-batches.
@@ -165,6 +166,30 @@ def current_orders(base_orders: DataFrame, changed: DataFrame) -> DataFrame:
     return base_orders.join(changed.select("order_id"), "order_id", "left_anti").unionByName(changed)
 
 
+def replay_point(store: SnapshotStore, out_root: str, table: str, version: str, time_col: str,
+                 key: str, max_candidates: int = 8):
+    """The newest earlier version that the rows landed since can be applied on top of.
+
+    A version qualifies when every row landed after it, this batch's rows
+    included, comes after the version's frontier (its latest row). Returns
+    ``(version, rows_since)``, or ``(None, None)`` when none of the last
+    ``max_candidates`` versions qualifies and the caller replays from the
+    base snapshot instead.
+    """
+    spark = store.spark
+    earlier = [v for v in store.versions() if v < version][-max_candidates:]
+    landed = _read_landed(spark, out_root, table)
+    for u in reversed(earlier):
+        f_row = store.read("frontier", u).first()
+        if f_row is None:
+            continue
+        since = landed.filter(F.col(BATCH_COL) > int(u)).drop(BATCH_COL).dropDuplicates([key])
+        first = _first_key(since, time_col, key)
+        if first is None or first > (f_row[time_col], f_row[key]):
+            return u, since
+    return None, None
+
+
 def status_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, out_root: str,
                          checkpoint: str, file_glob: str | None = None,
                          max_files_per_trigger: int | None = None,
@@ -174,10 +199,12 @@ def status_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, ou
     Each published version holds the outcome of every event so far
     (``result``), the orders the feed has changed (``orders_changed``, to be
     laid over the base table with ``current_orders``), the full stock table
-    and the rejected events. A batch whose events all come after every
-    event seen before is applied on top of the previous version; a batch
-    with a late event replays the landed feed from the base snapshot, so
-    the late event takes its place in event order.
+    and the rejected events. A batch is applied on top of the newest
+    earlier version whose frontier precedes every event landed since
+    (``replay_point``): the previous version for an in-order batch, an
+    older one for a batch with late events, the base snapshot when none
+    of the recent versions qualifies. Late events thus take their place in
+    event order.
     """
     from tavola.operators.settlement import apply_status_changes
     from tavola.sources.tables import Restaurant
@@ -187,23 +214,18 @@ def status_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, ou
     def on_batch(landed: DataFrame, batch_id: int) -> None:
         db = Restaurant(spark, snapshot_dir)
         version = f"{batch_id:012d}"
-        new = spark.read.parquet(f"{out_root}/landed/{BATCH_COL}={batch_id}")
-        prev = store.latest(before=version)
-        frontier = None
+        prev, since = replay_point(store, out_root, "order_events", version, "event_at", "event_id")
+        log.info("status batch %d: %s", batch_id,
+                 f"on top of version {prev}" if prev else "replay from the base snapshot")
         if prev is not None:
-            f_row = store.read("frontier", prev).first()
-            frontier = None if f_row is None else (f_row["event_at"], f_row["event_id"])
-        first = _first_key(new, "event_at", "event_id")
-        incremental = prev is not None and (first is None or (frontier is not None and first > frontier))
-        log.info("status batch %d: %s", batch_id, "on top of the last state" if incremental else "replay")
-        if incremental:
             changed_prev = store.read("orders_changed", prev)
             orders_in = current_orders(db.guest_orders, changed_prev)
             report_new, orders_next, ing_next = apply_status_changes(
-                new, orders_in, db.order_items, db.recipes, store.read("ingredients", prev),
+                since, orders_in, db.order_items, db.recipes, store.read("ingredients", prev),
                 db.employees, db.positions)
-            report = store.read("result", prev).unionByName(report_new)
-            touched = new.select("order_id").distinct()
+            done = report_new.select("event_id")
+            report = store.read("result", prev).join(done, "event_id", "left_anti").unionByName(report_new)
+            touched = since.select("order_id").distinct()
             changed = changed_prev.join(touched, "order_id", "left_anti").unionByName(
                 orders_next.join(touched, "order_id", "left_semi"))
         else:
@@ -228,10 +250,10 @@ def menu_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, out_
                        available_now: bool = True) -> SnapshotStore:
     """Keep ingredients, recipes and dish costs current from the menu feed; publish per batch.
 
-    As for the status stream, a batch of changes that all come after the
-    previous version's last change is applied on top of that version (the
-    touched dishes accumulate and are recosted on the final tables); a
-    batch with a late change replays the landed feed from the base snapshot.
+    As for the status stream, the changes landed since the newest
+    qualifying earlier version are applied on top of it (the touched dishes
+    accumulate and are recosted on the final tables); with no qualifying
+    version the landed feed is replayed from the base snapshot.
     """
     from tavola.operators import menu_changes as mc
     from tavola.sources.tables import Restaurant
@@ -241,21 +263,15 @@ def menu_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, out_
     def on_batch(landed: DataFrame, batch_id: int) -> None:
         db = Restaurant(spark, snapshot_dir)
         version = f"{batch_id:012d}"
-        new = spark.read.parquet(f"{out_root}/landed/{BATCH_COL}={batch_id}")
-        prev = store.latest(before=version)
-        frontier = None
+        prev, since = replay_point(store, out_root, "menu_changes", version, "changed_at", "change_id")
+        log.info("menu batch %d: %s", batch_id,
+                 f"on top of version {prev}" if prev else "replay from the base snapshot")
         if prev is not None:
-            f_row = store.read("frontier", prev).first()
-            frontier = None if f_row is None else (f_row["changed_at"], f_row["change_id"])
-        first = _first_key(new, "changed_at", "change_id")
-        incremental = prev is not None and (first is None or (frontier is not None and first > frontier))
-        log.info("menu batch %d: %s", batch_id, "on top of the last state" if incremental else "replay")
-        if incremental:
             ing, rec, dishes = (store.read("ingredients", prev), store.read("recipes", prev),
                                 store.read("dishes", prev))
-            latest, rej_p = mc.price_changes(new, ing)
+            latest, rej_p = mc.price_changes(since, ing)
             nxt_ing = mc.apply_prices(ing, latest)
-            nxt_rec, touched_r, rej_r = mc.recipe_changes(new, rec, dishes, ing)
+            nxt_rec, touched_r, rej_r = mc.recipe_changes(since, rec, dishes, ing)
             touched_p = nxt_rec.join(latest.select("ingredient_id"), "ingredient_id", "left_semi").select(
                 "dish_id")
             touched = (store.read("result", prev).select("dish_id").unionByName(touched_r)

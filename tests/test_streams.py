@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 
 import pytest
 
@@ -33,8 +34,8 @@ def _split(spark, df, key, parts, folder, time_col=None):
     return n
 
 
-def _stream_twice(spark, feed_df, key, run, time_col=None):
-    """Stream the first two pieces, stop, add the rest, and stream again."""
+def _stream_twice(spark, feed_df, key, run, time_col=None, later=(2, 3)):
+    """Stream the first two pieces, stop, add the rest (in ``later`` order), and stream again."""
     src = tempfile.mkdtemp(prefix="tavola-feed-")
     out = tempfile.mkdtemp(prefix="tavola-out-")
     stage = tempfile.mkdtemp(prefix="tavola-stage-")
@@ -42,13 +43,15 @@ def _stream_twice(spark, feed_df, key, run, time_col=None):
     for p in range(2):
         spark.read.parquet(f"{stage}/part{p}").write.parquet(f"{src}/f{p}")
     first = run(f"{src}/*", out)
-    for p in range(2, 4):
+    for p in later:
+        time.sleep(1.1)
         spark.read.parquet(f"{stage}/part{p}").write.parquet(f"{src}/f{p}")
     return first, run(f"{src}/*", out)
 
 
-@pytest.mark.parametrize("time_col", [None, "event_at"], ids=["late", "in_order"])
-def test_status_stream_equals_batch(spark, sf_small, time_col):
+@pytest.mark.parametrize("time_col,later", [(None, (2, 3)), ("event_at", (2, 3)), ("event_at", (3, 2))],
+                         ids=["late", "in_order", "one_piece_late"])
+def test_status_stream_equals_batch(spark, sf_small, time_col, later):
     db = Restaurant(spark, sf_small)
     feed = db.order_events.unionByName(db.order_events.limit(5))
 
@@ -57,7 +60,7 @@ def test_status_stream_equals_batch(spark, sf_small, time_col):
                                            max_files_per_trigger=1)
         return store
 
-    _, store = _stream_twice(spark, feed, "event_id", run, time_col)
+    _, store = _stream_twice(spark, feed, "event_id", run, time_col, later)
     want, want_orders, want_ing = settlement.apply_status_changes(
         db.order_events, db.guest_orders, db.order_items, db.recipes, db.ingredients,
         db.employees, db.positions)
