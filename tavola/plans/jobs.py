@@ -424,3 +424,63 @@ FROM r JOIN a ON a.order_id = r.order_id
 LEFT JOIN dining_tables t ON t.table_id = r.table_id
 LEFT JOIN employees e ON e.employee_id = r.waiter_id
 """
+
+# Per table: rows read, repeated feed rows, rows breaking a NOT NULL, length
+# or status rule, and rows written, stated table by table.
+INGEST_RESTAURANT_TABLES_SQL = """
+SELECT 'positions' AS table_name, COUNT(*) AS rows_read, CAST(0 AS BIGINT) AS rows_duplicate,
+       COUNT(*) FILTER (WHERE position_id IS NULL OR salary IS NULL OR title IS NULL OR length(title) > 64)
+         AS rows_quarantined,
+       COUNT(*) FILTER (WHERE NOT COALESCE(position_id IS NULL OR salary IS NULL OR title IS NULL
+                                           OR length(title) > 64, false)) AS rows_written
+FROM positions
+UNION ALL
+SELECT 'employees', COUNT(*), 0,
+       COUNT(*) FILTER (WHERE q), COUNT(*) FILTER (WHERE NOT q)
+FROM (SELECT COALESCE(employee_id IS NULL OR full_name IS NULL OR login IS NULL OR phone IS NULL
+                      OR position_id IS NULL OR length(full_name) > 120 OR length(phone) > 32
+                      OR length(status) > 10
+                      OR (status IS NOT NULL AND status NOT IN ('active', 'dismissed')), false) AS q
+      FROM employees)
+UNION ALL
+SELECT 'dining_tables', COUNT(*), 0, COUNT(*) FILTER (WHERE table_id IS NULL),
+       COUNT(*) FILTER (WHERE table_id IS NOT NULL) FROM dining_tables
+UNION ALL
+SELECT 'ingredients', COUNT(*), 0, COUNT(*) FILTER (WHERE q), COUNT(*) FILTER (WHERE NOT q)
+FROM (SELECT COALESCE(delivered_on IS NULL OR expires_on IS NULL OR ingredient_id IS NULL
+                      OR ingredient_name IS NULL OR purchase_price IS NULL OR unit IS NULL
+                      OR length(ingredient_name) > 64 OR length(unit) > 16, false) AS q FROM ingredients)
+UNION ALL
+SELECT 'dishes', COUNT(*), 0, COUNT(*) FILTER (WHERE q), COUNT(*) FILTER (WHERE NOT q)
+FROM (SELECT COALESCE(cost IS NULL OR dish_id IS NULL OR dish_name IS NULL OR price IS NULL OR unit IS NULL
+                      OR length(dish_name) > 64 OR length(unit) > 16, false) AS q FROM dishes)
+UNION ALL
+SELECT 'recipes', COUNT(*), 0, COUNT(*) FILTER (WHERE q), COUNT(*) FILTER (WHERE NOT q)
+FROM (SELECT (dish_id IS NULL OR ingredient_id IS NULL OR recipe_id IS NULL) AS q FROM recipes)
+UNION ALL
+SELECT 'guest_orders', COUNT(*), 0, COUNT(*) FILTER (WHERE q), COUNT(*) FILTER (WHERE NOT q)
+FROM (SELECT COALESCE(order_id IS NULL OR table_id IS NULL OR waiter_id IS NULL OR length(status) > 20
+                      OR (status IS NOT NULL AND status NOT IN ('created', 'cooking', 'ready')), false) AS q
+      FROM guest_orders)
+UNION ALL
+SELECT 'order_items', COUNT(*), 0, COUNT(*) FILTER (WHERE q), COUNT(*) FILTER (WHERE NOT q)
+FROM (SELECT (dish_id IS NULL OR item_id IS NULL OR order_id IS NULL) AS q FROM order_items)
+UNION ALL
+SELECT 'shifts', COUNT(*), 0, COUNT(*) FILTER (WHERE q), COUNT(*) FILTER (WHERE NOT q)
+FROM (SELECT (ends_at IS NULL OR shift_date IS NULL OR shift_id IS NULL OR starts_at IS NULL) AS q FROM shifts)
+UNION ALL
+SELECT 'shift_assignments', COUNT(*), 0, COUNT(*) FILTER (WHERE q), COUNT(*) FILTER (WHERE NOT q)
+FROM (SELECT (assignment_id IS NULL OR employee_id IS NULL OR shift_id IS NULL) AS q FROM shift_assignments)
+UNION ALL
+SELECT 'order_events', (SELECT COUNT(*) FROM order_events),
+       (SELECT COUNT(*) FROM order_events) - COUNT(*),
+       COUNT(*) FILTER (WHERE q), COUNT(*) FILTER (WHERE NOT q)
+FROM (SELECT (event_at IS NULL OR event_id IS NULL OR order_id IS NULL) AS q
+      FROM (SELECT DISTINCT * FROM order_events))
+UNION ALL
+SELECT 'menu_changes', (SELECT COUNT(*) FROM menu_changes),
+       (SELECT COUNT(*) FROM menu_changes) - COUNT(*),
+       COUNT(*) FILTER (WHERE q), COUNT(*) FILTER (WHERE NOT q)
+FROM (SELECT (change_id IS NULL OR changed_at IS NULL OR op IS NULL) AS q
+      FROM (SELECT DISTINCT * FROM menu_changes))
+"""

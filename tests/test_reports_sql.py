@@ -60,6 +60,7 @@ JOB_CASES = [  # jobs with an SQL statement of their result
     ("payroll_close", "PAYROLL_CLOSE_SQL"),
     ("recost_dishes", "RECOST_DISHES_SQL"),
     ("receipt_documents", "RECEIPT_DOCUMENTS_SQL"),
+    ("ingest_restaurant_tables", "INGEST_RESTAURANT_TABLES_SQL"),
 ]
 
 
