@@ -103,3 +103,8 @@ def test_landing_and_windows(spark, sf_odd):
 
     _, got = _stream_twice(spark, events, "event_id", windows)
     assert rows_of(got) == rows_of(feeds.window_counts(distinct.filter(ok)))
+
+
+def test_change_feed_names_its_kinds(spark):
+    with pytest.raises(ValueError, match="status"):
+        feeds.change_feed(spark, "shifts", "/nonexistent", "/nonexistent", "/nonexistent", "/nonexistent")
