@@ -61,3 +61,18 @@ def test_settlement_with_one_ingredient_in_every_order(spark):
             want[oid] = "short_stock"
     assert got == want
     assert {r["ingredient_id"]: r["stock"] for r in nxt.collect()} == stock
+
+
+def test_numbering_matches_a_sort_on_random_input(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(st.one_of(st.none(), st.integers(-50, 50)), min_size=1, max_size=60))
+    def check(values):
+        df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "s long, k long")
+        got = {r["k"]: r["n"] for r in number_rows(df, "s", 0, "n", ["k"], max_blocks=4).collect()}
+        order = sorted(range(len(values)), key=lambda i: (values[i] is None, values[i] or 0, i))
+        assert got == {k: pos + 1 for pos, k in enumerate(order)}
+
+    check()
