@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tavola.llm.class_model import class_scores
 from tavola.llm.decontamination import contaminated
 from tavola.llm.line_quality import line_quality
 from tavola.llm.line_windows import drop_repeated_lines
@@ -18,6 +19,8 @@ from tavola.llm.mixing import mix_sources
 from tavola.llm.near_duplicates import near_duplicates
 from tavola.llm.token_counts import token_counts
 from tavola.llm.token_files import read_token_files, write_token_files
+from tavola.llm.toxicity import toxicity_scores
+from tavola.llm.warc import read_archives, write_archives
 from tavola.session import checkpoint_root
 
 #: The id that ends a document in token files.
@@ -46,6 +49,23 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_lines", "lines_removed")
 
 
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents by a class model that nine tenths of them trained."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return class_scores(docs, docs.where(~held_out)).withColumn("doc_id", F.col("row.doc_id")).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity after learning from two thirds of the labels."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labelled = docs.where(~held_out).join(table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    return toxicity_scores(docs, labelled).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the group of near copies that each document belongs to."""
     return near_duplicates(table(spark, data_dir, "documents"))
@@ -62,6 +82,14 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and list the records that are read back."""
+    path = new_folder(spark, "archives")
+    write_archives(table(spark, data_dir, "pages"), path)
+    return read_archives(spark, path).where("damage is null").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and summarize what is read back."""
     path = new_folder(spark, "token-files")
