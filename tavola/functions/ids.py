@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tavola.session import materialize
+
 MAX_BLOCKS = 4096
 
 
@@ -82,14 +84,15 @@ def number_rows(df: DataFrame, seq: str | Column, start: int, id_col: str,
 def rank_rows(df: DataFrame, order: list[Column], id_col: str) -> DataFrame:
     """Add ``id_col`` = the row's 1-based position under ``order``.
 
-    A global sort is range-partitioned over many tasks; each sorted
-    partition is then numbered by its own window and shifted by the row
+    A global sort is range-partitioned over many tasks and stored once with
+    each row's partition, as a second sort could cut its ranges elsewhere.
+    Each partition is then numbered by its own window and shifted by the row
     count of the partitions before it. The offset table has one row per
     sort partition, a bound set by ``spark.sql.shuffle.partitions``, so it is
     broadcast. ``order`` must be total (end with a unique key) for the
     numbering to be deterministic.
     """
-    sorted_df = df.orderBy(*order).withColumn("__nr_part", F.spark_partition_id())
+    sorted_df = materialize(df.orderBy(*order).withColumn("__nr_part", F.spark_partition_id()))
     local = sorted_df.withColumn("__nr_local", F.row_number().over(
         Window.partitionBy("__nr_part").orderBy(*order)))
     counts = sorted_df.groupBy("__nr_part").agg(F.count(F.lit(1)).alias("__nr_n"))

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,16 +67,25 @@ def _settle_round(rows: DataFrame, cuts: list[float]) -> DataFrame:
                       .when(F.col("_bad"), F.lit("short")).alias("decision"))
 
 
+def _scarce(contest: DataFrame) -> DataFrame:
+    """The demand for ingredients whose stock doesn't cover all attempts together; no other can refuse one."""
+    total = contest.groupBy("ingredient_id").agg(F.sum("required").alias("_all"), F.max("stock").alias("_stock"))
+    return contest.join(total.filter(F.col("_all") > F.col("_stock")).select("ingredient_id"), "ingredient_id",
+                        "left_semi")
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
 def complete_orders(order_ids: DataFrame, orders: DataFrame, items: DataFrame,
-                    recipes: DataFrame, ingredients: DataFrame, as_of: datetime,
-                    max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame, DataFrame]:
+                    recipes: DataFrame, ingredients: DataFrame, as_of: datetime
+                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Complete orders against shared stock in order-id order, all or nothing.
 
-    Refused with ``expired`` when a demanded ingredient expires on or before
+    Refused with ``not_open`` when the order is unknown or neither created nor
+    cooking, so that a ready order's stock isn't deducted again, then with
+    ``expired`` when a demanded ingredient expires on or before
     ``as_of``'s date, else with ``short_stock`` when a demanded ingredient's
     non-NULL stock, after earlier accepted orders, is below the demand.
     Orders without demand are accepted. Accepted orders become ready with
@@ -84,7 +94,8 @@ def complete_orders(order_ids: DataFrame, orders: DataFrame, items: DataFrame,
     Returns ``(report, next_orders, next_ingredients)``; the report has
     ``order_id, outcome, reason, closed_at``.
     """
-    req = order_ids.select("order_id").distinct()
+    asked = order_ids.select("order_id").distinct()
+    req = asked.join(orders.filter(F.col("status").isin(CREATED, COOKING)), "order_id", "left_semi")
     demand = ingredient_demand(items, recipes, ingredients, req).filter(F.col("required").isNotNull())
     info = ingredients.select("ingredient_id", "stock", "expires_on")
     d = demand.join(info, "ingredient_id")
@@ -93,12 +104,12 @@ def complete_orders(order_ids: DataFrame, orders: DataFrame, items: DataFrame,
     contest = (d.filter(F.col("stock").isNotNull()).join(expired, "order_id", "left_anti")
                .select(F.col("order_id").alias("attempt"), F.col("order_id").alias("seq"),
                        "ingredient_id", "required", "stock"))
-    contest = _checkpoint(contest)
+    contest = _checkpoint(_scarce(contest))
     cuts = sequence_cuts(contest, "seq")
     contested = contest.select("attempt").distinct()
     state = contested.withColumn("decision", F.lit(None).cast("string"))
     state = _checkpoint(state)
-    for round_no in range(max_rounds):
+    for round_no in count():
         open_n = state.filter(F.col("decision").isNull()).count()
         log.info("settlement round %d: %d orders open", round_no, open_n)
         if open_n == 0:
@@ -109,11 +120,10 @@ def complete_orders(order_ids: DataFrame, orders: DataFrame, items: DataFrame,
         decided = _settle_round(rows, cuts).withColumnRenamed("decision", "_new")
         state = _checkpoint(state.join(decided, "attempt", "left").select(
             "attempt", F.coalesce(F.col("decision"), F.col("_new")).alias("decision")))
-    else:
-        raise RuntimeError("settlement did not finish")
     decisions = state.select(F.col("attempt").alias("order_id"), "decision")
-    r = req.join(expired, "order_id", "left").join(decisions, "order_id", "left")
-    reason = (F.when(F.col("_expired").isNotNull(), F.lit("expired"))
+    r = (asked.join(req.withColumn("_open", F.lit(True)), "order_id", "left")
+         .join(expired, "order_id", "left").join(decisions, "order_id", "left"))
+    reason = (F.when(F.col("_open").isNull(), F.lit("not_open")).when(F.col("_expired").isNotNull(), F.lit("expired"))
               .when(F.col("decision") == "short", F.lit("short_stock")))
     r = r.withColumn("reason", reason)
     report = r.select("order_id",
@@ -211,8 +221,7 @@ def replay_orders(events: DataFrame) -> DataFrame:
 
 def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
                          recipes: DataFrame, ingredients: DataFrame, employees: DataFrame,
-                         positions: DataFrame, max_rounds: int = 10_000
-                         ) -> tuple[DataFrame, DataFrame, DataFrame]:
+                         positions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply a status feed in event order, each event seeing earlier effects.
 
     A repeated ``event_id`` counts once. Rejected: ``unknown_order``,
@@ -254,12 +263,13 @@ def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
     stock_rows = d.filter(F.col("stock").isNotNull()).select("order_id", "ingredient_id", "required", "stock")
     ready_events = live.filter(F.col("new_status") == READY).select(
         "event_id", "order_id", F.col("ev_seq").alias("seq"))
-    contest = _checkpoint(ready_events.join(stock_rows, "order_id").withColumnRenamed("event_id", "attempt"))
+    contest = _checkpoint(_scarce(ready_events.join(stock_rows, "order_id")
+                                  .withColumnRenamed("event_id", "attempt")))
     cuts = sequence_cuts(contest, "seq")
     decisions = live.select("event_id").limit(0).withColumn("decision", F.lit(None).cast("string"))
     fold_cols = ["event_id", "order_id", "new_status", "initial_status", "ev_seq", "ready_expired",
                  "cook_expired", "decision"]
-    for round_no in range(max_rounds):
+    for round_no in count():
         inp = live.join(decisions, "event_id", "left").select(*fold_cols)
         folded = _checkpoint(replay_orders(inp))
         waiting = folded.filter(F.col("phase") != "done").count()
@@ -278,8 +288,6 @@ def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
                 .withColumn("decision", F.lit("consume")))
         decisions = _checkpoint(decisions.unionByName(
             decided.unionByName(free).withColumnRenamed("attempt", "event_id")))
-    else:
-        raise RuntimeError("settlement did not finish")
     final = folded.join(live.select("event_id", "order_id", "event_at", "ev_seq"), "event_id")
     report = final.select("event_id", "order_id", "outcome", "reason", "status_after").unionByName(
         static.select(

@@ -95,6 +95,12 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     return f"{output_root(spark)}/{job}/src={tag}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can use; other errors surface."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def materialize(df):
     """Checkpoint ``df`` into the shared checkpoint folder and return the stored copy.
 

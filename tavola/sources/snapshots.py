@@ -15,6 +15,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tavola.session import path_exists
+
 
 def new_version() -> str:
     """A sortable version name from the wall clock."""
@@ -50,10 +52,9 @@ class SnapshotStore:
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
 
     def versions(self) -> list[str]:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/_published").select("version").distinct().collect()
-        except Exception:
+        if not path_exists(self.spark, f"{self.root}/_published"):
             return []
+        rows = self.spark.read.parquet(f"{self.root}/_published").select("version").distinct().collect()
         return sorted(r["version"] for r in rows)
 
     def latest(self, before: str | None = None) -> str | None:

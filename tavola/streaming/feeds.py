@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.schemas import ORDER_STATUSES, SCHEMAS, key_column
+from tavola.session import path_exists
 from tavola.sources.snapshots import SnapshotStore
 
 BATCH_COL = "batch"
@@ -48,10 +49,9 @@ def feed_stream(spark: SparkSession, folder: str, table: str, file_glob: str | N
 
 def _read_landed(spark: SparkSession, root: str, table: str, upto: int | None = None) -> DataFrame:
     path = f"{root}/landed"
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], SCHEMAS[table]).withColumn(BATCH_COL, F.lit(0).cast("long"))
+    df = spark.read.parquet(path)
     if upto is not None:
         df = df.filter(F.col(BATCH_COL) < upto)
     return df

@@ -27,12 +27,22 @@ def test_complete_orders_equals_sequential(spark, sf_odd):
     assert got == want
     got_stock = _stock_map(nxt_ing)
     assert got_stock == want_stock
-    assert all(v is None or v >= 0 for v in got_stock.values() if v is not None) or True
+    assert all(v is None or v >= 0 for v in got_stock.values())
     ready = {r["order_id"] for r in nxt_orders.filter(F.col("status") == "ready")
              .join(req, "order_id", "left_semi").collect()}
     assert ready == {o for o, why in want.items() if why is None}
 
 
+def test_only_open_orders_are_completed(spark, sf_odd):
+    db = Restaurant(spark, sf_odd)
+    ready = db.guest_orders.filter(F.col("status") == "ready").select("order_id").limit(20)
+    report, nxt_orders, nxt_ing = settlement.complete_orders(
+        ready.union(spark.createDataFrame([(-5,)], "order_id bigint")), db.guest_orders, db.order_items, db.recipes,
+        db.ingredients, AS_OF)
+    assert {(r.outcome, r.reason) for r in report.collect()} == {("refused", "not_open")}
+    assert _stock_map(nxt_ing) == _stock_map(db.ingredients)
+
+
 def test_status_feed_equals_sequential(spark, sf_odd):
     db = Restaurant(spark, sf_odd)
     report, nxt_orders, nxt_ing = settlement.apply_status_changes(
