@@ -103,10 +103,13 @@ def line_quality(docs: DataFrame) -> DataFrame:
     n_kept = (F.when(F.size("_kept") == F.size("_lines"), F.col("n_words"))
               .otherwise(F.size(words(F.col("clean_text")))))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    # Always true. Spark doesn't move a filter on such a column below this step, where it would
+    # replace each name by its expression, over and over, until planning takes minutes.
+    settled = F.monotonically_increasing_id() >= 0
     return df.select(
         "row", "n_words", "word_chars", "n_symbols",
         (F.size("_full") - F.size(F.array_distinct("_full"))).cast("bigint").alias("n_dup_lines"),
         "n_repeat_words", F.size("_full").cast("bigint").alias("n_lines"),
         (F.size("_lines") - F.size("_kept")).cast("bigint").alias("lines_removed"), "clean_text",
         failed.alias("base_failed"),
-        (~failed & (n_kept >= (1 - MOST_LOST) * F.col("n_words"))).alias("kept"))
+        (settled & ~failed & (n_kept >= (1 - MOST_LOST) * F.col("n_words"))).alias("kept"))
