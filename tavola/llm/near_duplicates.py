@@ -10,7 +10,10 @@ linked when their sets' Jaccard similarity is at least ``threshold``.
    row each.
 2. Classes that share a band are candidates. The population count of two
    sketches' XOR estimates their similarity within a few hundredths, which
-   drops most chance candidates before any text is read.
+   drops most chance candidates before any text is read. A second parity
+   bitmap, of the whole set, can't differ in more bits than the sets differ
+   in shingles. This bound never drops a link, and for texts of up to some
+   thousand words it leaves few pairs just below the threshold.
 3. The texts of the remaining candidates are compared on full shingle sets.
 
 Links to the smallest id of each band bucket come first. They join most
@@ -67,8 +70,13 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """The parity bitmap of the samples, as 64-bit words."""
     h = (samples.astype(np.uint64) ^ _SAMPLE_SALT) * np.uint64(0xBF58476D1CE4E5B9)
-    bit = ((h ^ (h >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)) >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)
-    odd = np.bincount(bit.astype(np.int64), minlength=SKETCH_BITS) & 1
+    return parity_bitmap((h ^ (h >> np.uint64(29))) * np.uint64(0x94D049BB133111EB))
+
+
+def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` cells, whether an odd number of hashes falls into it; as 64-bit words."""
+    cell = hashes >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)
+    odd = np.bincount(cell.astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -78,15 +86,16 @@ def most_different_bits(similarity: float) -> int:
     return round(SKETCH_BITS / 2 * (1 - math.exp(-2 * toggled / SKETCH_BITS)))
 
 
-SIGNATURE = ("doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, sketch array<bigint>")
+SIGNATURE = ("doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, sketch array<bigint>, "
+             "parity array<bigint>")
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, digest, bands, sketch`` of each row of ``doc_id, text``."""
+    """``doc_id, n_shingles, digest, bands, sketch, parity`` of each row of ``doc_id, text``."""
 
     def sign(batches):
         for batch in batches:
-            out = {k: [] for k in ("n_shingles", "digest", "bands", "sketch")}
+            out = {k: [] for k in ("n_shingles", "digest", "bands", "sketch", "parity")}
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py())
                 out["n_shingles"].append(len(shingles))
@@ -95,14 +104,15 @@ def signatures(docs: DataFrame) -> DataFrame:
                     out["digest"].append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                     out["bands"].append(band_keys(samples))
                     out["sketch"].append(odd_sketch(samples))
+                    out["parity"].append(parity_bitmap(shingles))
                 else:
-                    for k in ("digest", "bands", "sketch"):
+                    for k in ("digest", "bands", "sketch", "parity"):
                         out[k].append(None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(out["n_shingles"], pa.int64()),
                  pa.array(out["digest"], pa.binary()), pa.array(out["bands"], pa.list_(pa.int64())),
-                 pa.array(out["sketch"], pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "digest", "bands", "sketch"])
+                 pa.array(out["sketch"], pa.list_(pa.int64())), pa.array(out["parity"], pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "digest", "bands", "sketch", "parity"])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text")).mapInArrow(
         sign, SIGNATURE)
@@ -116,6 +126,15 @@ def different_bits(a: str, b: str) -> Column:
     return count
 
 
+def may_link(a: str, b: str, threshold: float) -> Column:
+    """Whether two structs of ``n_shingles, sketch, parity`` may belong to linked documents."""
+    total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    most = F.floor(total * ((1 - threshold) / (1 + threshold)) + 1e-6)  # shingles that only one of the sets has
+    return ((F.abs(F.col(f"{a}.n_shingles") - F.col(f"{b}.n_shingles")) <= most)
+            & (different_bits(f"{a}.parity", f"{b}.parity") <= most)
+            & (different_bits(f"{a}.sketch", f"{b}.sketch") <= most_different_bits(threshold - MARGIN)))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a < b`` whose full shingle sets reach the threshold."""
     percent = round(100 * threshold)
@@ -155,28 +174,26 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     """
     signed = stored(signatures(docs))
     classes = stored(signed.where("doc_id is not null and n_shingles > 0").groupBy("digest")
-                     .agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("first"))
-                     .select("digest", F.col("first.doc_id").alias("rep"), "first.bands", "first.sketch"))
-    sketches = classes.select("rep", "sketch")
+                     .agg(F.min(F.struct("doc_id", "bands", "n_shingles", "sketch", "parity")).alias("first"))
+                     .select("digest", F.col("first.doc_id").alias("rep"), "first.bands",
+                             F.struct("first.n_shingles", "first.sketch", "first.parity").alias("outline")))
+    outlines = classes.select("rep", "outline")
     entries = classes.select("rep", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last")
     members = stored(entries.join(shared.select("band", "hub"), "band"))
-    most = most_different_bits(threshold - MARGIN)
 
     to_hub = members.where("hub < rep").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
-    to_hub = (to_hub.join(sketches.select(F.col("rep").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-              .join(sketches.select(F.col("rep").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-              .where(different_bits("sketch_a", "sketch_b") <= most).select("a", "b"))
+    to_hub = (to_hub.join(outlines.toDF("a", "outline_a"), "a").join(outlines.toDF("b", "outline_b"), "b")
+              .where(may_link("outline_a", "outline_b", threshold)).select("a", "b"))
     first = connected_components(confirmed(to_hub, docs, threshold))
 
-    placed = (members.select("band", "rep").join(sketches, "rep")
+    placed = (members.select("band", "rep").join(outlines, "rep")
               .join(first.withColumnRenamed("node", "rep"), "rep", "left")
-              .select("band", "rep", "sketch", F.coalesce("component", "rep").alias("component")))
-    left = placed.select("band", *[F.col(c).alias(f"{c}_a") for c in ("rep", "sketch", "component")])
-    right = placed.select("band", *[F.col(c).alias(f"{c}_b") for c in ("rep", "sketch", "component")])
+              .select("band", "rep", "outline", F.coalesce("component", "rep").alias("component")))
+    left = placed.toDF("band", "rep_a", "outline_a", "component_a")
+    right = placed.toDF("band", "rep_b", "outline_b", "component_b")
     apart = (left.join(right, "band")
-             .where((F.col("component_a") < F.col("component_b"))
-                    & (different_bits("sketch_a", "sketch_b") <= most))
+             .where((F.col("component_a") < F.col("component_b")) & may_link("outline_a", "outline_b", threshold))
              .select(F.least("rep_a", "rep_b").alias("a"), F.greatest("rep_a", "rep_b").alias("b")).distinct())
     second_links = confirmed(apart, docs, threshold).distinct()
     found = connected_components(first.toDF("a", "b").union(second_links))
