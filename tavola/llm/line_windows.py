@@ -29,12 +29,15 @@ def line_windows(docs: DataFrame) -> DataFrame:
     Positions count lines with words, from 0.
     """
     lines = F.filter(F.transform(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACES))), lambda x: x != "")
-    df = docs.select(F.col("doc_id").cast("bigint"), lines.alias("lines")).where(F.size("lines") > 0)
+    df = docs.select(F.col("doc_id").cast("bigint"), lines.alias("lines"))
+    # The outer transform names the lines, so that a text is split once and not again for each window.
     # A shorter text is padded with nulls, which hashes skip; the length keeps it apart from other windows.
     df = df.select("doc_id", F.expr(f"""
-        transform(slice(lines, 1, greatest(size(lines) - {WINDOW - 1}, 1)), (line, i) ->
-            xxhash64(line, get(lines, i + 1), get(lines, i + 2), least(size(lines), {WINDOW})))""").alias("windows"))
-    return df.select("doc_id", F.posexplode("windows").alias("at", "window"))
+        flatten(transform(array(lines), own -> transform(
+            slice(own, 1, greatest(size(own) - {WINDOW - 1}, 1)), (line, i) ->
+            xxhash64(line, get(own, i + 1), get(own, i + 2), least(size(own), {WINDOW})))))""").alias("windows"))
+    # The outer explode keeps Spark from computing all windows once more to filter out empty texts.
+    return df.select("doc_id", F.posexplode_outer("windows").alias("at", "window")).where("window is not null")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
