@@ -174,3 +174,18 @@ def dish_profitability(orders: DataFrame, items: DataFrame, dish_costs: DataFram
         "unit_cost",
         F.coalesce(cogs, F.lit(0)).cast("decimal(22,2)").alias("cogs"),
     ).withColumn("margin", (F.col("revenue") - F.col("cogs")).cast("decimal(22,2)"))
+
+
+def waiter_revenue_share(orders: DataFrame) -> DataFrame:
+    """Each waiter's part of the ready-order revenue of every month of closing.
+
+    Orders without a total add nothing. The share is NULL in a month without revenue.
+    """
+    ready = orders.filter((F.col("status") == READY) & F.col("closed_at").isNotNull())
+    own = ready.groupBy("waiter_id", F.year("closed_at").alias("year"), F.month("closed_at").alias("month")).agg(
+        zero_if_null(money_sum("total")).alias("revenue"))
+    months = own.groupBy("year", "month").agg(money_sum("revenue").alias("month_revenue"))
+    return own.join(months, ["year", "month"]).select(
+        "waiter_id", "year", "month", "revenue", "month_revenue",
+        F.when(F.col("month_revenue") != 0, F.col("revenue").cast("double") / F.col("month_revenue").cast("double"))
+        .alias("share"))

@@ -20,9 +20,10 @@ from tavola.functions.columns import ts
 from tavola.operators import integrity, sales, staff
 from tavola.plans.feeds import publish, status_feed_result
 from tavola.plans.reports import TOP_END, TOP_N, TOP_START
-from tavola.schemas import (AS_OF, EMPLOYEE_STATUSES, FEED_TABLES, LENGTH_LIMITS, NOT_NULL,
+from tavola.schemas import (AS_OF, CORE_TABLES, EMPLOYEE_STATUSES, FEED_TABLES, LENGTH_LIMITS, NOT_NULL,
                             ORDER_STATUSES, SCHEMAS, key_column)
 from tavola.session import job_dir
+from tavola.sources.dumps import parsed_lines, typed_rows
 from tavola.sources.snapshots import SnapshotStore, new_version
 from tavola.sources.tables import Restaurant, load_table
 
@@ -203,6 +204,23 @@ def ingest_restaurant_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def restore_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the typed tables of a branch's text dump; keep unreadable lines with their reason.
+
+    Returns the outcome of every line with its decoded fields.
+    """
+    store, v = SnapshotStore(spark, job_dir(spark, "restore_dump")), new_version()
+    lines = load_table(spark, f"{data_dir}/dump_lines.parquet", "dump_lines")
+    parsed = store.stage(v, "parsed", parsed_lines(lines, CORE_TABLES))
+    for table in CORE_TABLES:
+        store.stage(v, f"tables/{table}", typed_rows(parsed, table))
+    store.stage(v, "quarantine", parsed.where("reason is not null").select("line_no", "table_name", "line", "reason"))
+    store.commit(v, [f"tables/{t}" for t in CORE_TABLES] + ["parsed", "quarantine"])
+    loaded = F.col("reason").isNull()
+    return parsed.select("line_no", "table_name", F.when(loaded, "loaded").otherwise("quarantined").alias("outcome"),
+                         "reason", F.when(loaded, F.col("fields")).alias("fields"))
+
+
 # -------------------------------------------------------------- costing
 
 def recost_dishes(spark: SparkSession, data_dir: str) -> DataFrame:

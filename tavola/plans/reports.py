@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.operators import insights, menu, orders, reservations, sales, staff, stock
+from tavola.operators import capacity, insights, menu, orders, price_history, reservations, sales, staff, stock
 from tavola.schemas import AS_OF, AS_OF_DATE
 from tavola.sources.tables import Restaurant
 
@@ -732,3 +732,112 @@ def menu_engineering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stars, workhorses, puzzles and dogs of the menu over ready orders."""
     db = _db(spark, data_dir)
     return menu.menu_engineering(db.guest_orders, db.order_items, db.dishes, db.recipes, db.ingredients)
+
+
+# ------------------------------------------------------------ capacity, incentives and price paths
+
+def dish_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kitchen's stop list: portions that today's stock allows, and what limits them."""
+    db = _db(spark, data_dir)
+    return capacity.dish_availability(db.dishes, db.recipes, db.ingredients, AS_OF_DATE)
+
+
+DISH_AVAILABILITY_SQL = """
+WITH need AS (SELECT dish_id, ingredient_id, SUM(amount) AS need FROM recipes GROUP BY 1, 2),
+allowed AS (
+  SELECT n.dish_id, n.ingredient_id,
+         CASE WHEN i.expires_on <= DATE '2026-05-17' THEN 0
+              WHEN n.need > 0 THEN greatest(CAST(i.stock * 1000 AS BIGINT) // CAST(n.need * 1000 AS BIGINT),
+                                            CASE WHEN i.stock IS NOT NULL THEN 0 END) END AS portions
+  FROM need n JOIN ingredients i ON i.ingredient_id = n.ingredient_id),
+least AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY dish_id ORDER BY portions, ingredient_id) AS n
+  FROM allowed WHERE portions IS NOT NULL)
+SELECT d.dish_id, d.dish_name, l.portions, l.ingredient_id AS limiting_ingredient_id
+FROM dishes d LEFT JOIN least l ON l.dish_id = d.dish_id AND l.n = 1
+"""
+
+
+def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waiters and cooks on duty each hour beside the orders that came in."""
+    db = _db(spark, data_dir)
+    return capacity.hourly_staffing(db.shifts, db.shift_assignments, db.employees, db.positions, db.guest_orders)
+
+
+HOURLY_STAFFING_SQL = """
+WITH hours AS (
+  SELECT shift_id, UNNEST(generate_series(date_trunc('hour', starts_at),
+                                          date_trunc('hour', ends_at - INTERVAL 1 MICROSECOND),
+                                          INTERVAL 1 HOUR)) AS hour_start
+  FROM shifts WHERE ends_at > starts_at),
+duty AS (
+  SELECT h.hour_start, COUNT(DISTINCT CASE WHEN p.title = 'waiter' THEN e.employee_id END) AS waiters,
+         COUNT(DISTINCT CASE WHEN p.title <> 'waiter' THEN e.employee_id END) AS cooks
+  FROM hours h JOIN shift_assignments a ON a.shift_id = h.shift_id
+  JOIN employees e ON e.employee_id = a.employee_id JOIN positions p ON p.position_id = e.position_id
+  WHERE p.title IN ('waiter', 'cook', 'chef', 'sous-chef', 'cook''s assistant') GROUP BY 1),
+made AS (SELECT date_trunc('hour', created_at) AS hour_start, COUNT(*) AS orders
+         FROM guest_orders WHERE created_at IS NOT NULL GROUP BY 1)
+SELECT hour_start, COALESCE(waiters, 0) AS waiters, COALESCE(cooks, 0) AS cooks, COALESCE(orders, 0) AS orders,
+       CASE WHEN waiters > 0 THEN CAST(COALESCE(orders, 0) AS DOUBLE) / waiters END AS orders_per_waiter
+FROM duty FULL JOIN made USING (hour_start)
+"""
+
+
+def waiter_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each waiter's share of the monthly ready-order revenue."""
+    return sales.waiter_revenue_share(_db(spark, data_dir).guest_orders)
+
+
+WAITER_REVENUE_SHARE_SQL = """
+WITH own AS (
+  SELECT waiter_id, CAST(year(closed_at) AS INTEGER) AS year, CAST(month(closed_at) AS INTEGER) AS month,
+         CAST(COALESCE(SUM(total), 0) AS DECIMAL(18,2)) AS revenue
+  FROM guest_orders WHERE status = 'ready' AND closed_at IS NOT NULL GROUP BY 1, 2, 3),
+both_sums AS (SELECT *, CAST(SUM(revenue) OVER (PARTITION BY year, month) AS DECIMAL(18,2)) AS month_revenue FROM own)
+SELECT *, CASE WHEN month_revenue <> 0 THEN CAST(revenue AS DOUBLE) / CAST(month_revenue AS DOUBLE) END AS share
+FROM both_sums
+"""
+
+
+def ingredient_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase-price change of the feed with the dishes it moved, the most moved first."""
+    db = _db(spark, data_dir)
+    return price_history.ingredient_price_history(db.menu_changes, db.ingredients, db.recipes, db.dishes)
+
+
+INGREDIENT_PRICE_HISTORY_SQL = """
+WITH valid AS (
+  SELECT DISTINCT c.ingredient_id, c.change_id, c.changed_at, c.purchase_price AS new_price,
+         i.purchase_price AS stored_price
+  FROM menu_changes c JOIN ingredients i ON i.ingredient_id = c.ingredient_id
+  WHERE c.op = 'price' AND c.purchase_price >= 0),
+steps AS (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY changed_at, change_id) AS no,
+         LEAD(changed_at) OVER (PARTITION BY ingredient_id ORDER BY changed_at, change_id) AS valid_until,
+         COALESCE(LAG(new_price) OVER (PARTITION BY ingredient_id ORDER BY changed_at, change_id),
+                  stored_price) AS old_price FROM valid),
+used AS (SELECT DISTINCT dish_id, ingredient_id FROM recipes),
+known AS (
+  SELECT s.no, d.dish_id, d.markup, r.recipe_id, r.amount, r.ingredient_id = s.ingredient_id AS own, s.old_price,
+         s.new_price, COALESCE(arg_max(x.new_price, x.no), any_value(i.purchase_price)) AS price
+  FROM steps s JOIN used u ON u.ingredient_id = s.ingredient_id
+  JOIN dishes d ON d.dish_id = u.dish_id AND d.markup IS NOT NULL
+  JOIN recipes r ON r.dish_id = d.dish_id JOIN ingredients i ON i.ingredient_id = r.ingredient_id
+  LEFT JOIN steps x ON x.ingredient_id = r.ingredient_id AND x.no < s.no
+  GROUP BY ALL),
+costs AS (
+  SELECT no, dish_id, markup,
+         ROUND(COALESCE(SUM(amount * CASE WHEN own THEN old_price ELSE price END), 0), 2) AS cost_before,
+         ROUND(COALESCE(SUM(amount * CASE WHEN own THEN new_price ELSE price END), 0), 2) AS cost_after
+  FROM known GROUP BY ALL),
+prices AS (
+  SELECT no, dish_id, CAST(ROUND(cost_before * (1 + markup), 2) AS DECIMAL(10,2)) AS dish_price_before,
+         CAST(ROUND(cost_after * (1 + markup), 2) AS DECIMAL(10,2)) AS dish_price_after FROM costs)
+SELECT s.ingredient_id, s.change_id, s.changed_at, s.valid_until, s.old_price, s.new_price, p.dish_id,
+       p.dish_price_before, p.dish_price_after,
+       CASE WHEN p.dish_id IS NOT NULL THEN CAST(ROW_NUMBER() OVER (
+         PARTITION BY s.no ORDER BY abs(p.dish_price_after - p.dish_price_before) DESC, p.dish_id) AS INTEGER)
+       END AS move_rank
+FROM steps s LEFT JOIN prices p ON p.no = s.no
+"""

@@ -67,6 +67,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("dish_id", T.LongType()), ("amount", AMOUNT)),
 }
 
+# Logs and dumps that arrive beside the tables.
+SIDE_SCHEMAS: dict[str, T.StructType] = {
+    "kitchen_timings": _schema(("order_id", T.LongType()), ("cook_seconds", T.IntegerType())),
+    "dump_lines": _schema(("line_no", T.LongType()), ("table_name", T.StringType()), ("line", T.StringType())),
+}
+
 PHOTO_SCHEMA = _schema(("employee_id", T.LongType()), ("photo", T.BinaryType()))
 
 # Tables with a primary key (the first column) and the change feeds, whose

@@ -10,41 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tavola.schemas import PHOTO_SCHEMA, SCHEMAS
-
-
-def _cast_text(col: str, dtype: T.DataType):
-    c = F.col(col)
-    if isinstance(dtype, T.BooleanType):
-        # A plain cast understands t/f, true/false, 1/0; the CSV reader's
-        # own boolean parser would turn t/f into NULL.
-        return F.lower(F.trim(c)).try_cast("boolean").alias(col)
-    if isinstance(dtype, T.StringType):
-        return c.alias(col)
-    return c.try_cast(dtype).alias(col)
+from tavola.schemas import PHOTO_SCHEMA, SCHEMAS, SIDE_SCHEMAS
+from tavola.sources.dumps import parsed_lines, typed_rows
 
 
 def load_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read ``table`` from ``path`` with its declared schema.
 
-    ``fmt`` is ``parquet`` or ``tsv``. Text input is read as strings and cast
-    column by column; a value that does not parse becomes NULL, which the
-    integrity checks then report. Text is never trimmed.
+    ``fmt`` is ``parquet`` or ``tsv``. A text line that can't be read fails the
+    query with its reason; ``tavola.plans.jobs.restore_dump`` sets such lines
+    aside instead. Text is never trimmed.
     """
-    schema = SCHEMAS[table]
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(SCHEMAS.get(table) or SIDE_SCHEMAS[table]).parquet(path)
     if fmt == "tsv":
-        text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-        raw = (spark.read.schema(text_schema)
-               .option("sep", "\t").option("nullValue", "\\N")
-               .option("ignoreLeadingWhiteSpace", "false")
-               .option("ignoreTrailingWhiteSpace", "false")
-               .option("quote", "\u0000").option("header", "false")
-               .csv(path))
-        return raw.select(*[_cast_text(f.name, f.dataType) for f in schema.fields])
+        lines = spark.read.text(path, lineSep="\n").select(F.lit(table).alias("table_name"), F.col("value").alias("line"))
+        parsed = parsed_lines(lines, (table,))
+        refused = F.raise_error(F.concat("reason", F.lit(f" in a line of {table}: "), "line")).cast("boolean")
+        return typed_rows(parsed.where(F.when(F.col("reason").isNull(), True).otherwise(refused)), table)
     raise ValueError(f"unknown format {fmt!r}")
 
 

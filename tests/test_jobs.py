@@ -8,6 +8,7 @@ import tempfile
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
@@ -23,12 +24,20 @@ def test_tsv_dump_reader_types_nulls_and_flags(spark):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("1\t7\t4\tt\t2026-07-10 19:00:00\n")
         fh.write("2\t\\N\t2\tf\t\\N\n")
-        fh.write("3\t9\tmany\t\\N\t\\N\n")
+        fh.write("3\t9\t\\N\t\\N\t\\N\n")
     rows = sorted(load_table(spark, path, "dining_tables", "tsv").collect())
     assert [tuple(r) for r in rows] == [
         (1, 7, 4, True, datetime(2026, 7, 10, 19, 0)), (2, None, 2, False, None), (3, 9, None, None, None)]
 
 
+def test_tsv_reader_reports_a_value_that_does_not_parse(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="tavola-tsv-"), "dining_tables.tsv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("1\t7\t4\tt\t\\N\n3\t9\tmany\t\\N\t\\N\n")
+    with pytest.raises(Exception, match="bad_value in a line of dining_tables: 3"):
+        load_table(spark, path, "dining_tables", "tsv").select("table_id").collect()
+
+
 def test_tsv_reader_keeps_text_byte_for_byte(spark):
     folder = tempfile.mkdtemp(prefix="tavola-tsv-")
     path = os.path.join(folder, "positions.tsv")

@@ -48,6 +48,10 @@ CASES = [
     ("free_tables", "FREE_TABLES_SQL"),
     ("dish_pairs", "DISH_PAIRS_SQL"),
     ("stock_valuation", "STOCK_VALUATION_SQL"),
+    ("dish_availability", "DISH_AVAILABILITY_SQL"),
+    ("hourly_staffing", "HOURLY_STAFFING_SQL"),
+    ("waiter_revenue_share", "WAITER_REVENUE_SHARE_SQL"),
+    ("ingredient_price_history", "INGREDIENT_PRICE_HISTORY_SQL"),
 ]
 
 
