@@ -171,8 +171,8 @@ def rekey_with_cascade(db: Restaurant, table: str, requests: DataFrame
     """Change primary keys and rewrite every foreign key naming them.
 
     ``requests`` has ``old_id, new_id``. A request is refused on a collision:
-    its new id equals an existing id or another request's new id (or its old
-    id is unknown). Returns ``(report, next_tables)``; the report has
+    its new id equals an existing id or another request's new id, or its old
+    id is unknown or requested twice. Returns ``(report, next_tables)``; the report has
     ``old_id, new_id, accepted, rewritten`` (child rows rewritten).
     """
     pk = key_column(table)
@@ -181,9 +181,13 @@ def rekey_with_cascade(db: Restaurant, table: str, requests: DataFrame
     existing = parent.select(F.col(pk).alias("new_id")).distinct().withColumn("_taken", F.lit(True))
     dup_new = (req.groupBy("new_id").agg(F.count(F.lit(1)).alias("_n"))
                .filter(F.col("_n") > 1).select("new_id", F.lit(True).alias("_dup")))
+    dup_old = (req.groupBy("old_id").agg(F.count(F.lit(1)).alias("_n"))
+               .filter(F.col("_n") > 1).select("old_id", F.lit(True).alias("_twice")))
     known = parent.select(F.col(pk).alias("old_id")).distinct().withColumn("_known", F.lit(True))
-    r = req.join(existing, "new_id", "left").join(dup_new, "new_id", "left").join(known, "old_id", "left")
-    accepted = (F.col("_known").isNotNull() & F.col("_taken").isNull() & F.col("_dup").isNull())
+    r = (req.join(existing, "new_id", "left").join(dup_new, "new_id", "left")
+         .join(known, "old_id", "left").join(dup_old, "old_id", "left"))
+    accepted = (F.col("_known").isNotNull() & F.col("_taken").isNull() & F.col("_dup").isNull()
+                & F.col("_twice").isNull())
     r = r.withColumn("accepted", accepted)
     moves = r.filter("accepted").select("old_id", "new_id")
     nxt: dict[str, DataFrame] = {}

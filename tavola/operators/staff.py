@@ -331,7 +331,7 @@ def toggle_assignments(requests: DataFrame, assignments: DataFrame, employees: D
     to_add = rank_rows(report.filter(F.col("action") == "added").select("employee_id", "shift_id"),
                        [F.col("employee_id").asc(), F.col("shift_id").asc()], "_pos")
     added = append_rows("shift_assignments", assignments, to_add, "_pos").drop("_pos")
-    return report, kept.unionByName(added)
+    return report, kept.unionByName(added).select(*assignments.columns)
 
 
 def upsert_photos(photos: DataFrame, uploads: DataFrame) -> DataFrame:

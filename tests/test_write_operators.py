@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tavola.functions.ids import number_rows, rank_rows
 from tavola.operators import menu, orders, reservations, staff, stock
 from tavola.operators.inserts import append_rows
+from tavola.operators.integrity import delete_with_cascade, rekey_with_cascade
 from tavola.schemas import SCHEMAS
+from tavola.sources.tables import Restaurant
 
 CLOCK = datetime(2026, 5, 17, 22, 30, 43)
 
@@ -213,3 +215,93 @@ def test_time_arithmetic_ignores_the_session_time_zone(spark):
     assert row["w"] == int((datetime(2026, 3, 8, 1, 30) - datetime(1970, 1, 1)).total_seconds()) * 1_000_000
     assert row["ws"] == datetime(2026, 3, 8, 9, 15)
     assert row["lit"] == CLOCK
+
+
+# ---------------------------------------------------------------- the tables that the operators write
+
+def by_id(df, *cols):
+    """The written rows by their first column."""
+    rows = df.collect()
+    assert len({r[0] for r in rows}) == len(rows)
+    return {r[0]: r[cols[0]] if len(cols) == 1 else tuple(r[c] for c in cols) for r in rows}
+
+
+def test_next_employees_after_toggles_and_hours(spark):
+    employees = table(spark, "employees", [(1, "A", 1, None, "p", 2, "active", "l"), (2, "B", 1, None, "q", None, None, "m"),
+                                           (3, "C", 1, None, "r", 4, "dismissed", "n")])
+    _, nxt = staff.toggle_employee_status(
+        spark.createDataFrame([(1,), (1,), (1,), (2,), (9,)], "employee_id long"), employees)
+    assert nxt.columns == employees.columns
+    assert by_id(nxt, "status", "hours") == {1: ("dismissed", 2), 2: ("active", None), 3: ("dismissed", 4)}
+    entries = spark.createDataFrame([(3, 1, 7), (1, 1, 5), (4, 1, -1), (5, 9, 3)], "seq long, employee_id long, hours int")
+    assert by_id(staff.set_hours(entries, employees)[2], "hours") == {1: 7, 2: None, 3: 4}
+
+
+def test_next_shifts_and_assignments(spark):
+    shifts = table(spark, "shifts", [(1, date(2026, 5, 1), CLOCK, CLOCK), (2, date(2026, 5, 1), CLOCK, CLOCK)])
+    req = spark.createDataFrame([(1, date(2026, 5, 2), "9:00", "17:30"), (2, date(2026, 5, 2), "18:00", "18:00")],
+                                "seq long, shift_date date, start string, end string")
+    assert by_id(staff.create_shifts(req, shifts)[1], "shift_date", "starts_at", "ends_at") == {
+        3: (date(2026, 5, 2), datetime(2026, 5, 2, 9), datetime(2026, 5, 2, 17, 30))}
+    employees = table(spark, "employees", [(i, "A", 1, None, "p", 1, "active", "l") for i in (1, 2)])
+    assignments = table(spark, "shift_assignments", [(1, 1, 1), (2, 1, 1), (3, 2, 1)])
+    req = spark.createDataFrame([(1, 1), (2, 2), (2, 1), (2, 1), (9, 1)], "employee_id long, shift_id long")
+    assert by_id(staff.toggle_assignments(req, assignments, employees, shifts)[1], "employee_id", "shift_id") == {
+        3: (2, 1), 4: (2, 2)}
+
+
+def test_next_tables_after_reserving_and_cancelling(spark):
+    tables = table(spark, "dining_tables", [(1, 1, 2, False, None), (2, 2, 2, True, CLOCK)])
+    later = datetime(2027, 1, 1)
+    req = spark.createDataFrame([(1, 1, later), (2, 2, later)], "seq long, table_id long, reserved_for timestamp_ntz")
+    assert by_id(reservations.reserve_tables(tables, req, CLOCK)[2], "reserved", "reserved_for") == {
+        1: (True, later), 2: (True, CLOCK)}
+    named = spark.createDataFrame([(2,), (2,), (9,)], "table_id long")
+    assert by_id(reservations.cancel_reservations(tables, named)[1], "reserved", "reserved_for") == {
+        1: (False, None), 2: (False, None)}
+
+
+def test_next_stock_after_counts_orders_deliveries_and_deletes(spark):
+    today, later = date(2026, 5, 17), date(2026, 6, 1)
+    ingredients = table(spark, "ingredients", [
+        (i, name, "kg", amount, today, later, D("1.00"))
+        for i, name, amount in [(1, "flour", D("1.000")), (2, "milk", D("1.000")), (3, "salt", None)]])
+    counts = spark.createDataFrame([(1, 1, D("5.000")), (2, 1, D("-1.000"))], "seq long, ingredient_id long, value decimal(12,3)")
+    assert by_id(stock.set_stock(counts, ingredients)[2], "stock") == {1: D("5.000"), 2: D("1.000"), 3: None}
+
+    recipes = table(spark, "recipes", [(1, 1, 1, D("0.250")), (2, 1, 2, D("1.000")), (3, 1, 3, D("1.000"))])
+    items = table(spark, "order_items", [(1, 10, 1, 2, D("1.00")), (2, 11, 1, 9, D("1.00"))])
+    cooked = spark.createDataFrame([(10,)], "order_id long")
+    # Two dishes need 0.5 of the flour and more milk than there is.
+    assert by_id(stock.write_off_stock(cooked, items, recipes, ingredients, today)[1], "stock") == {
+        1: D("0.500"), 2: D("1.000"), 3: None}
+
+    req = spark.createDataFrame([(1, "rice", "kg", D("2.000"), D("3.00"), later), (2, "milk", "l", D("2.000"), D("3.00"), later)],
+                                "seq long, ingredient_name string, unit string, stock decimal(10,3), "
+                                "purchase_price decimal(10,2), expires_on date")
+    assert by_id(stock.add_ingredients(req, ingredients, today)[1], "ingredient_name", "stock", "delivered_on") == {
+        4: ("rice", D("2.000"), today)}
+
+    db = Restaurant(spark, tables={"ingredients": ingredients, "recipes": recipes.where("ingredient_id = 1")})
+    named = spark.createDataFrame([(1,), (2,), (9,)], "ingredient_id long")
+    assert set(by_id(stock.delete_ingredients(db, named)[1], "stock")) == {1, 3}
+
+
+def test_next_tables_after_deletes_and_new_keys(spark):
+    employees = table(spark, "employees", [(i, "A", 1, None, "p", 1, "dismissed", "l") for i in (1, 2, 3)])
+    served = table(spark, "guest_orders", [(10, 1, 1, None, "ready", D("5.00"), CLOCK, CLOCK),
+                                           (11, 2, 1, None, "ready", D("5.00"), CLOCK, CLOCK)])
+    assignments = table(spark, "shift_assignments", [(1, 1, 1), (2, 2, 1), (3, 3, 1)])
+    tables = table(spark, "dining_tables", [(1, 1, 2, False, None), (2, 2, 2, False, None)])
+    db = Restaurant(spark, tables={"employees": employees, "guest_orders": served, "shift_assignments": assignments,
+                                   "dining_tables": tables})
+    _, nxt = delete_with_cascade(db, "employees", spark.createDataFrame([(1,), (2,), (9,)], "id long"))
+    assert set(by_id(nxt["employees"], "status")) == {1, 3}
+    assert by_id(nxt["shift_assignments"], "employee_id") == {1: 1, 3: 3}
+
+    # Table 2 is asked to become both 6 and 7, so it stays what it is.
+    moves = spark.createDataFrame([(1, 5), (2, 6), (2, 7)], "old_id long, new_id long")
+    report, nxt = rekey_with_cascade(db, "dining_tables", moves)
+    assert {r["new_id"]: r["accepted"] for r in report.collect()} == {5: True, 6: False, 7: False}
+    assert by_id(nxt["dining_tables"], "table_number") == {5: 1, 2: 2}
+    assert by_id(nxt["guest_orders"], "table_id") == {10: 5, 11: 2}
