@@ -7,7 +7,7 @@ All but the last return those columns again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.llm.decontamination import contaminated
@@ -31,15 +31,28 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, once."""
-    found = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies, once.
+
+    Each row goes by its own text, also where an id has several. Rows without an id all stay.
+    """
+    # Numbers in the order of the ids tell apart rows that share one. The hash spreads rows without an id.
+    rows = stored(docs.orderBy("doc_id", F.xxhash64("text")).select(
+        F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    known = rows.where("row.doc_id is not null")
+    copies = near_duplicates(known.select(F.col("number").alias("doc_id"), "row.text")).where("not kept")
+    # Texts without words have no near copies, but a repeated row is still one too many.
+    blank = known.where(~F.coalesce("row.text", F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
+    again = blank.select("number", F.min("number").over(Window.partitionBy("row.doc_id", "row.text")).alias("first"))
+    found = copies.select(F.col("doc_id").alias("number")).union(again.where("number > first").select("number"))
+    return rows.join(found, "number", "left_anti").select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that contain a benchmark item."""
-    found = contaminated(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    # What a text contains depends on the text alone, so its hash stands for the id, which may be missing or repeated.
+    by_text = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = contaminated(by_text, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("found")).distinct()
+    return docs.join(found, F.xxhash64("text") == F.col("found"), "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +61,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document taken twice is on two rows. The last one that a source's budget
     reaches has only its first words.
     """
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", "size", "taken")
-    rows = docs.select(F.struct("*").alias("row")).join(taken, F.col("row.doc_id") == taken.doc_id)
-    rows = rows.withColumn("left", F.explode(F.expr(
-        "transform(sequence(1, cast(ceil(taken / size) as int)), i -> least(size, taken - (i - 1) * size))")))
+    rows = mix_sources(docs.withColumn("row", F.struct("*")), also=("row",)).where("taken > 0")
+    rows = rows.select("row", "size", F.explode(F.expr(
+        "transform(sequence(1, cast(ceil(taken / size) as int)), i -> least(size, taken - (i - 1) * size))")).alias("left"))
     text = F.when(F.col("left") == F.col("size"), F.col("row.text")).otherwise(F.expr(first_words("row.text", "left")))
     return with_text(rows, "row", text)
 

@@ -48,23 +48,24 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
-                most_epochs: int = 2, seed: int = 9) -> DataFrame:
+                most_epochs: int = 2, seed: int = 9, also: tuple[str, ...] = ()) -> DataFrame:
     """Decide how many words of each row of ``doc_id, text, source`` the mix takes.
 
     Returns a row for each row of ``docs``: ``doc_id``, ``source``, ``size``
-    (words), ``source_size``, ``target`` (words to take from the source) and
-    ``taken``. The last document that a budget reaches gives only the first
+    (words), ``source_size``, ``target`` (words to take from the source),
+    ``taken`` and the columns of ``docs`` that ``also`` names. The last document that a budget reaches gives only the first
     words, so each source's sum is its target, rounded.
 
     Null texts have no words and nothing is taken from them. A null source is
-    a source like others. Equal rows are ordered among themselves at random,
+    a source like others. A row without an id is placed by its text. Equal rows are ordered among themselves at random,
     which changes nothing in the result's rows.
     """
     gap = r"[^\x20\x09-\x0D]+"
     rows = stored(docs.select(
         F.col("doc_id").cast("bigint"), F.col("source").cast("string"),
         F.coalesce(F.regexp_count("text", F.lit(gap)), F.lit(0)).cast("bigint").alias("size"),
-        F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint")).alias("key")))
+        F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))).alias("key"),
+        F.xxhash64("text").alias("text_key"), *also))
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     targets = source_targets(sources.select("source", "source_size"), weights, share, most_epochs)
     known = stored(targets.join(sources.select(F.col("source").alias("_s"), "n"), F.col("source").eqNullSafe(F.col("_s")))
@@ -77,7 +78,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select(F.col("source").alias("of"), F.col("range").alias("of_range"),
                          F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("start"))
-    inside = (Window.partitionBy("source", "range").orderBy("key", "doc_id", "size")
+    inside = (Window.partitionBy("source", "range").orderBy("key", "doc_id", "size", "text_key")
               .rowsBetween(Window.unboundedPreceding, -1))
     df = placed.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     df = df.join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("of_range")))
@@ -85,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - epochs * F.col("source_size") - F.col("start") - F.col("before")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))
-    return df.select("doc_id", "source", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
+    return df.select("doc_id", "source", "size", "source_size", "target", taken.cast("bigint").alias("taken"), *also)
 
 
 def first_words(text: str, count: str) -> str:

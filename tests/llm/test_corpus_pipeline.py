@@ -39,6 +39,26 @@ def test_each_stage_does_its_part(spark, documents, prose, tmp_path):
     assert len(whole) >= len(out) - 2
 
 
+def test_rows_with_missing_and_repeated_ids_go_by_their_own_text(spark, documents, prose, tmp_path):
+    text = [prose(i, 60) for i in range(8)]
+    rows = [(None, text[0]), (None, text[1]), (None, text[2]), (1, text[3]), (5, text[3] + " end"), (5, text[4]),
+            (5, text[5]), (5, text[5]), (6, text[6]), (6, text[7]), (7, ""), (7, ""), (7, None)]
+    item = " ".join(text[2].split()[10:40]), " ".join(text[7].split()[10:40])
+    spark.createDataFrame(enumerate(item), "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    def pairs(df):
+        return sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+
+    one = stored(corpus_pipeline.one_of_each_group(spark, documents(rows), str(tmp_path)))
+    assert pairs(one) == sorted([*rows[:4], *rows[5:7], *rows[8:11], rows[12]], key=str)
+    clean = stored(corpus_pipeline.without_benchmark(spark, one, str(tmp_path)))
+    assert pairs(clean) == sorted([*rows[:2], rows[3], *rows[5:7], rows[8], rows[10], rows[12]], key=str)
+    mix = pairs(corpus_pipeline.mixed(spark, clean, str(tmp_path)))
+    assert {x for x in mix if len(x[1].split()) == 60} <= {*rows[:2], rows[3], *rows[5:7], rows[8]}
+    assert sum(len(t.split()) for _, t in mix) == 1.5 * 6 * 60
+    assert sum(i is None for i, _ in mix) >= 2
+
+
 def test_empty_tables(spark, documents, tmp_path):
     documents([]).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
