@@ -1,17 +1,18 @@
 """Language-model scores from Brown classes: class transitions and word emissions.
 
-1. All words are counted. The ``LISTED`` most frequent ones get a class each;
-   all others share one class.
-2. Exchange clustering puts the ``CORE`` most frequent words into classes: each
-   word moves to the class that most raises the likelihood of the class bigrams,
-   until none moves. The other listed words then each join the class whose
-   predecessors theirs resemble most.
-3. A word's probability is that of its class after the class before it, times
+1. All words are counted, and the ``LISTED`` most frequent ones are numbered.
+2. Exchange clustering of the ``CORE`` most frequent words gives the classes a
+   start: each word moves to the class that most raises the likelihood of the
+   class bigrams, until none moves.
+3. In wide sweeps every word of the training texts, however rare, moves to the
+   class that best explains the classes before and after it. All words move at
+   once, so a sweep that lowers the likelihood is taken back and ends them.
+4. A word's probability is that of its class after the class before it, times
    that of the word within its class, both smoothed.
 
 Tables that tasks or the driver hold are bounded by these two parameters. The
-counts of all other words stay in Spark and are joined to the documents that
-use them; listed words, which make up most of a text, never enter that join.
+counts and classes of all other words stay in Spark and are joined to the
+documents that use them; listed words, which make up most of a text, never enter that join.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ from pyspark.sql import functions as F
 from tavola.llm.scratch import stored
 from tavola.llm.words import words_of
 
-#: Words with a class of their own choice, those among them that form the classes, and the number of classes.
+#: Words that tasks hold, those among them that start the classes, and the number of classes.
 LISTED, CORE, CLASSES = 65_536, 1_200, 40
 #: Sweeps of the exchange over the core words at most.
 SWEEPS = 12
+#: Sweeps over all words at most.
+WIDE_SWEEPS = 2
 #: Added to each count.
 SMOOTHING = 0.1
 #: The token that ends a text. It can't be a word.
@@ -67,30 +70,91 @@ def numbered(words: list[bytes], index: dict[bytes, int]) -> np.ndarray:
     return np.array([index[END], *(index.get(w, other) for w in words), index[END]], dtype=np.int64)
 
 
-def pair_counts(docs: DataFrame, index, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Count neighbours in all texts as ``[first[a], second[b]]``; numbers below 0 are left out.
+def encoded(docs: DataFrame, index) -> DataFrame:
+    """``tokens, others``: each text's token numbers as 32-bit integers, and its unlisted words in order.
 
-    ``index`` is the broadcast numbering of the listed words. The result has a
-    cell for each pair of codes, so its size is set by the parameters.
+    ``index`` is the broadcast numbering of the listed words.
     """
-    rows, columns = int(first.max()) + 1, int(second.max()) + 1
-    codes = docs.sparkSession.sparkContext.broadcast((first, second))
 
-    def count(batches):
-        of_first, of_second = codes.value
-        n = np.zeros(rows * columns, dtype=np.int64)
+    def encode(batches):
         for batch in batches:
+            tokens, others = [], []
             for text in batch.column("text"):
-                tokens = numbered(words_of(text.as_py()), index.value)
-                a, b = of_first[tokens[:-1]], of_second[tokens[1:]]
-                np.add.at(n, (a * columns + b)[(a >= 0) & (b >= 0)], 1)
-        cells = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n[cells])], names=["cell", "n"])
-
-    found = texts_of(docs).mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(rows * columns)
+                words = words_of(text.as_py())
+                numbers = numbered(words, index.value)
+                tokens.append(numbers.astype("<i4").tobytes())
+                others.append([words[i - 1] for i in np.flatnonzero(numbers == len(index.value))])
+            yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.binary()), pa.array(others, pa.list_(pa.binary()))],
+                                             names=["tokens", "others"])
+
+    return texts_of(docs).mapInArrow(encode, "tokens binary, others array<binary>")
+
+
+def neighbours(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the second token of each pair in a batch of encoded texts."""
+    texts = [np.frombuffer(t, "<i4") for t in tokens.to_pylist()]
+    none = np.empty(0, np.int32)
+    return np.concatenate([none, *(t[:-1] for t in texts)]), np.concatenate([none, *(t[1:] for t in texts)])
+
+
+def cell_counts(texts: DataFrame, cells, size: int) -> np.ndarray:
+    """Count the cells, below ``size``, that ``cells(first, second)`` gives for the pairs of all encoded texts."""
+
+    def count(batches):
+        n = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            for found in cells(*neighbours(batch.column("tokens"))):
+                np.add.at(n, found, 1)
+        used = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used])], names=["cell", "n"])
+
+    found = (texts.select("tokens").mapInArrow(count, "cell bigint, n bigint")
+             .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+    out = np.zeros(size)
     out[found.column("cell").to_numpy()] = found.column("n").to_numpy()
-    return out.reshape(rows, columns)
+    return out
+
+
+def core_pairs(texts: DataFrame, core: int) -> np.ndarray:
+    """How often each of the first ``core`` words follows each."""
+
+    def cells(a, b):
+        inside = (a < core) & (b < core)
+        yield a[inside].astype(np.int64) * core + b[inside]
+
+    return cell_counts(texts, cells, core * core).reshape(core, core)
+
+
+def listed_sides(texts: DataFrame, of: np.ndarray, classes: int) -> np.ndarray:
+    """For each listed word, the classes of the listed words before it and, in as many more columns, after it."""
+    listed, codes = len(of) - 1, texts.sparkSession.sparkContext.broadcast(of)
+
+    def cells(a, b):
+        for word, near, side in ((b, codes.value[a], 0), (a, codes.value[b], classes)):
+            inside = (word < listed) & (near >= 0)
+            yield word[inside].astype(np.int64) * 2 * classes + side + near[inside]
+
+    return cell_counts(texts, cells, listed * 2 * classes).reshape(listed, 2 * classes)
+
+
+def beside_others(texts: DataFrame, listed: int) -> DataFrame:
+    """``word, after, number, near``: two rows for each unlisted word in the texts, for the words before and after it.
+
+    ``near`` is null where the neighbour is listed; ``number`` is its number.
+    """
+
+    def find(batches):
+        for batch in batches:
+            words = batch.column("others").flatten()
+            tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), "<i4")
+            at = np.flatnonzero(tokens == listed)
+            for after, step in ((0, -1), (1, 1)):
+                number = tokens[at + step]
+                near = words.take(pa.array(np.arange(len(at)) + step, mask=number != listed))
+                yield pa.RecordBatch.from_arrays([words, pa.array(np.full(len(at), after, np.int32)), pa.array(number), near],
+                                                 names=["word", "after", "number", "near"])
+
+    return texts.mapInArrow(find, "word binary, after int, number int, near binary")
 
 
 def _entropy(n: np.ndarray) -> np.ndarray:
@@ -140,22 +204,79 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarra
     return of
 
 
-def word_classes(docs: DataFrame, index, listed: int) -> np.ndarray:
-    """The class of each listed word, by number, and after them that of all others."""
+def class_pairs(texts: DataFrame, beside: DataFrame, of: np.ndarray, others: DataFrame | None,
+                classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """``listed_sides`` with unlisted neighbours included, and how often each class follows each."""
+    sides, between = listed_sides(texts, of, classes), np.zeros((classes, classes))
+    has = of[:-1] >= 0
+    np.add.at(between, of[:-1][has], sides[has, classes:])
+    if others is not None:
+        classed = beside.join(others.select("word", "class"), "word")
+        n = classed.where("near is null").groupBy("number", "after", "class").count().toArrow()
+        number, after, own, count = (n.column(i).to_numpy() for i in range(4))
+        sides[number, np.where(after == 1, 0, classes) + own] += count
+        np.add.at(between, (np.where(after == 1, own, of[number]), np.where(after == 1, of[number], own)), count)
+        second = others.select(F.col("word").alias("near"), F.col("class").alias("next"))
+        n = classed.where("after = 1").join(second, "near").groupBy("class", "next").count().toArrow()
+        own, following, count = (n.column(i).to_numpy() for i in range(3))
+        between[own, following] += count
+    return sides, between
+
+
+def class_weights(between: np.ndarray) -> np.ndarray:
+    """What each neighbour, by its class and side, adds to the log likelihood of a word in each class."""
+    smooth = between + SMOOTHING
+    step = np.log(smooth / smooth.sum(axis=1, keepdims=True))
+    return np.vstack([step - np.log(smooth.sum(axis=0)), step.T])
+
+
+def other_classes(beside: DataFrame, of: np.ndarray, others: DataFrame | None, weights: np.ndarray) -> DataFrame:
+    """``word, n, class`` of each unlisted word, by its neighbours' classes so far."""
+    spark, classes = beside.sparkSession, weights.shape[1]
+    known = spark.createDataFrame(pa.table({"number": pa.array(np.arange(len(of)), pa.int32()),
+                                            "class": pa.array(of, pa.int32(), mask=of < 0)}))
+    listed = beside.where("near is null").join(F.broadcast(known), "number").select("word", "after", "class")
+    rare = beside.where("near is not null")
+    rare = (rare.select("word", "after", F.lit(None).cast("int").alias("class")) if others is None else
+            rare.join(others.select(F.col("word").alias("near"), "class"), "near").select("word", "after", "class"))
+    sides = listed.union(rare).groupBy("word").agg(
+        F.sum("after").alias("n"), F.collect_list(F.col("after") * classes + F.col("class")).alias("cells"))
+    table = spark.sparkContext.broadcast(weights)
+
+    def choose(batches):
+        for batch in batches:
+            cells, rows = batch.column("cells"), len(batch)
+            row = np.repeat(np.arange(rows), cells.value_lengths().to_numpy(zero_copy_only=False))
+            counts = np.bincount(row * 2 * classes + cells.flatten().to_numpy(zero_copy_only=False),
+                                 minlength=rows * 2 * classes).reshape(rows, 2 * classes)
+            best = (counts @ table.value).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(best, pa.int32())],
+                                             names=["word", "n", "class"])
+
+    return sides.mapInArrow(choose, "word binary, n bigint, class int")
+
+
+def word_classes(training: DataFrame, index) -> tuple[np.ndarray, DataFrame, np.ndarray]:
+    """The classes of the listed words by number, ``word, n, class`` of all others, and the counts of class pairs."""
+    texts, listed = stored(encoded(training, index)), len(index.value)
+    beside = stored(beside_others(texts, listed))
     core = min(CORE, listed)
-    only_core = np.full(listed + 1, -1)
-    only_core[:core] = np.arange(core)
     classes = min(CLASSES, core)
-    of = np.full(listed + 1, classes)
-    of[:core] = exchange(pair_counts(docs, index, only_core, only_core), classes)
-    if listed > core:
-        of_core = np.where(np.arange(listed + 1) < core, of, -1)
-        before = pair_counts(docs, index, of_core, np.arange(listed + 1))[:, :listed]
-        before = np.pad(before, ((0, classes - len(before)), (0, listed - before.shape[1])))
-        profile = np.stack([before[:, :core][:, of[:core] == c].sum(axis=1) for c in range(classes)], axis=1) + SMOOTHING
-        fit = before.T @ np.log(profile / profile.sum(axis=0))
-        of[core:listed] = fit[core:].argmax(axis=1)
-    return of
+    of, others = np.full(listed + 1, -1), None
+    of[:core] = exchange(core_pairs(texts, core), classes)
+    best, kept = -np.inf, None
+    for sweep in range(WIDE_SWEEPS + 1):
+        sides, between = class_pairs(texts, beside, of, others, classes)
+        if others is not None:
+            fit = _entropy(between).sum() - _entropy(between.sum(axis=0)).sum() - _entropy(between.sum(axis=1)).sum()
+            if fit <= best:
+                break
+            best, kept = fit, (of, others, between)
+        if sweep < WIDE_SWEEPS:
+            weights = class_weights(between)
+            others = stored(other_classes(beside, of, others, weights))
+            of = np.append((sides @ weights).argmax(axis=1), -1)
+    return kept
 
 
 def class_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -166,7 +287,8 @@ def class_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``training``), ``train_tokens``, ``base_score`` (log10 probability by
     smoothed word frequencies) and ``score`` (log10 probability by the class model).
 
-    A null text is an empty one, which has an end only. Repeated rows get equal
+    A null text is an empty one, which has an end only. Words that don't occur
+    in ``training`` count as one word with a class of its own. Repeated rows get equal
     scores. Without training texts, every token is as likely as any other.
     """
     spark = docs.sparkSession
@@ -177,17 +299,18 @@ def class_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     index = spark.sparkContext.broadcast({w: i for i, w in enumerate(top)})
     listed = len(top)
     n = np.array([*top.values()], dtype=float)
-    rest, rest_distinct = total - n.sum(), distinct - np.count_nonzero(n)
     base = np.log10((n + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
-    of = word_classes(training, index, listed)
-    classes = int(of.max()) + 1
-    between = pair_counts(training, index, of, of) + SMOOTHING
+    of, others, between = word_classes(training, index)
+    mass = np.maximum(between.sum(axis=0), SMOOTHING)
+    unseen = len(between)  # the class of words that training lacks; larger codes are places in a text's list of others
+    between = np.pad(between, (0, 1)) + SMOOTHING
     step = np.log10(between / between.sum(axis=1, keepdims=True))
-    emission = np.append(np.log10(np.maximum(n, SMOOTHING) / np.maximum(np.bincount(of[:listed], n, classes), SMOOTHING)[of[:listed]]), 0)
+    emission = np.append(np.log10(np.maximum(n, SMOOTHING) / mass[of[:listed]]), 0)
     known = np.append(n > 0, False)
     model = spark.sparkContext.broadcast((np.append(base, 0), of, step, emission, known))
     schema = pa.schema([("at", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
-                        ("model", pa.float64()), ("others", pa.list_(pa.binary())), ("times", pa.list_(pa.int64()))])
+                        ("model", pa.float64()), ("others", pa.list_(pa.binary())), ("times", pa.list_(pa.int64())),
+                        ("first", pa.list_(pa.int32())), ("second", pa.list_(pa.int32()))])
 
     def score(batches):
         of_base, of_class, of_step, of_word, is_known = model.value
@@ -197,29 +320,44 @@ def class_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             for at, text in zip(batch.column("at"), batch.column("text")):
                 words = words_of(text.as_py())
                 tokens = numbered(words, numbers)
-                to, path = tokens[1:], of_class[tokens]
-                rare = Counter(words[i] for i in np.flatnonzero(to == other))
+                to, path, rare = tokens[1:], of_class[tokens], Counter()
+                place: dict[bytes, int] = {}
+                for i in np.flatnonzero(to == other):
+                    rare[words[i]] += 1
+                    path[i + 1] = unseen + 1 + place.setdefault(words[i], len(place))
+                a, b = path[:-1], path[1:]
+                later = (a > unseen) | (b > unseen)
                 out.append((at.as_py(), len(to), int(is_known[to].sum()), float(of_base[to].sum()),
-                            float(of_step[path[:-1], path[1:]].sum() + of_word[to].sum()), [*rare], [*rare.values()]))
+                            float(of_step[a[~later], b[~later]].sum() + of_word[to].sum()), [*rare], [*rare.values()],
+                            a[later], b[later]))
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), schema)] if out else
                                              [pa.array([], f.type) for f in schema], schema=schema)
 
     rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")))
     scored = stored(rows.select("at", F.col("row.text").cast("binary").alias("text")).mapInArrow(
         score, "at bigint, n_tokens bigint, n_known bigint, base double, model double, "
-               "others array<binary>, times array<bigint>"))
-    rare = scored.select("at", F.explode(F.arrays_zip("others", "times")).alias("x")).select(
-        "at", F.col("x.others").alias("word"), F.col("x.times").alias("times"))
+               "others array<binary>, times array<bigint>, first array<int>, second array<int>"))
+    rare = scored.select("at", F.posexplode(F.arrays_zip("others", "times")).alias("place", "x")).select(
+        "at", "place", F.col("x.others").alias("word"), F.col("x.times").alias("times"))
     count = F.coalesce("n", F.lit(0)) + SMOOTHING
-    sums = rare.join(counts, "word", "left").groupBy("at").agg(
+    in_class = F.log10("n") - F.get(F.lit(np.log10(mass).tolist()), F.col("class"))
+    sums = rare.join(others, "word", "left").groupBy("at").agg(
         F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10(count)).alias("logs"), F.sum("times").alias("n_rare"))
+        F.sum(F.col("times") * F.log10(count)).alias("logs"), F.sum("times").alias("n_rare"),
+        F.sum(F.col("times") * F.coalesce(in_class, F.lit(0.0))).alias("emissions"),
+        F.sort_array(F.collect_list(F.struct("place", F.coalesce("class", F.lit(unseen)).alias("class")))).alias("places"))
     none = F.lit(0.0)
     logs, n_rare = F.coalesce("logs", none), F.coalesce("n_rare", F.lit(0))
     every = float(np.log10(total + SMOOTHING * (distinct + 1)))
-    among = float(np.log10(rest + SMOOTHING * (rest_distinct + 1)))
+
+    def class_of(code):
+        return F.when(code <= unseen, code).otherwise(F.get("places.class", code - unseen - 1))
+
+    steps = F.lit(step.ravel().tolist())
+    paths = F.aggregate(F.zip_with("first", "second", lambda a, b: F.get(steps, class_of(a) * (unseen + 1) + class_of(b))),
+                        none, lambda x, y: x + y)
     return rows.join(scored.drop("others", "times").join(sums, "at", "left"), "at").select(
         "row", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("bigint").alias("train_tokens"),
         (F.col("base") + logs - n_rare * every).alias("base_score"),
-        (F.col("model") + logs - n_rare * among).alias("score"))
+        (F.col("model") + F.coalesce("emissions", none) + paths).alias("score"))

@@ -33,8 +33,24 @@ def test_scores(spark, documents, monkeypatch, listed, core):
         want = sum(math.log10((n[w] + 0.1) / (total + 0.1 * (len(n) + 1))) for w in tokens)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(w in n for w in tokens), total)
         assert r.base_score == pytest.approx(want)
-    if core > 12:
-        assert sum(r.score for r in rows) > sum(r.base_score for r in rows) + 100
+    assert sum(r.score for r in rows) > sum(r.base_score for r in rows) + 100
+
+
+def test_every_word_gets_the_class_of_its_group(spark, documents, monkeypatch):
+    monkeypatch.setattr(class_model, "LISTED", 30)
+    monkeypatch.setattr(class_model, "CORE", 12)
+    monkeypatch.setattr(class_model, "CLASSES", 3)
+    train = documents(enumerate(sentences(1, 300)))
+    n = Counter(w for t in sentences(1, 300) for w in [*t.split(), "\n"])
+    top = sorted(n, key=lambda w: (-n[w], w))[:30]
+    index = spark.sparkContext.broadcast({w.encode(): i for i, w in enumerate(top)})
+    of, others, between = class_model.word_classes(train, index)
+    rows = others.collect()
+    assert {bytes(r.word).decode(): r.n for r in rows} == {w: k for w, k in n.items() if w not in top}
+    found = dict(zip(top, of)) | {bytes(r.word).decode(): r["class"] for r in rows}
+    assert between.sum() == sum(n.values())
+    groups = [{found[w] for w in n if w[0] == g} for g in "ab"]
+    assert not groups[0] & groups[1]
 
 
 def test_exchange_finds_groups_that_take_turns():
