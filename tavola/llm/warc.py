@@ -29,6 +29,7 @@ ARCHIVE_RECORDS = 10_000
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_LINE_END = re.compile(rb"\r\n")
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _DATE = b"1970-01-01T00:00:00Z"
 
@@ -105,18 +106,22 @@ def inflate(data: memoryview, start: int) -> tuple[bytes, int]:
 
 def parse(data: bytes | memoryview, start: int) -> tuple[dict, int]:
     """The fields and the end of the record at ``start``; an error if a check fails."""
-    head = bytes(data[start:start + 65_536])
-    version, end = _VERSION.match(head), head.find(b"\r\n\r\n")
-    if not version or end < 0:
+    version = _VERSION.match(data, start)
+    if not version:
         raise ValueError("no record header")
-    fields = {}
-    for line in head[version.end():end].split(b"\r\n"):
+    fields, begin = {}, version.end()
+    while True:
+        end = _LINE_END.search(data, begin)
+        if not end:
+            raise ValueError("no record header")
+        line, begin = bytes(data[begin:end.start()]), end.end()
+        if not line:
+            break
         name, colon, value = line.partition(b":")
         if not colon:
             raise ValueError("a header line without a name")
         fields[name.strip().lower()] = value.strip()
     size = int(fields[b"content-length"])
-    begin = start + end + 4
     block = bytes(data[begin:begin + size])
     if size < 0 or bytes(data[begin + size:begin + size + 4]) != b"\r\n\r\n":
         raise ValueError("the length is wrong")
@@ -133,6 +138,18 @@ def parse(data: bytes | memoryview, start: int) -> tuple[dict, int]:
             "payload_digest": digest.hex(), "payload": None if kind == b"revisit" else payload}, begin + size + 4
 
 
+def member_records(data: memoryview, start: int) -> tuple[list[dict | str], int, str]:
+    """The records and the gaps in the gzip member at ``start``, its end, and its own damage; an error if no record is left."""
+    content, end, damage = inflate(data, start)
+    found = list(salvage(content, members=False))
+    gaps = [x[2] for x in found if isinstance(x[2], str)]
+    # Where a member's only record passes its checks and the member doesn't, the damage is in that record's header.
+    if (gaps or damage) and len(found) - len(gaps) <= (not gaps):
+        raise ValueError(damage or gaps[0])
+    return [f"{x} (bytes {a} to {b} of the member's contents)" if isinstance(x, str) else x for a, b, x in found], end, (
+        damage and f"{damage} (after {len(content)} bytes of the member's contents)")
+
+
 def salvage(data: bytes):
     """``(start, end, fields)`` of each record, and ``(start, end, reason)`` of each gap, in order."""
     view, at, gap, reason = memoryview(data), 0, None, ""

@@ -37,3 +37,8 @@ def test_damage_costs_only_the_damaged_records():
         assert [x[:2] for x in got if isinstance(x[2], str)] == [(starts[2], starts[3]), (starts[5], len(data))]
     assert list(salvage(b"")) == []
     assert [x[:2] for x in salvage(b"noise")] == [(0, 5)]
+
+
+def test_long_headers_are_read_back():
+    data = gzip.compress(record(1, "u" * 100_000, b"page", hashlib.sha1(b"page").hexdigest(), None))
+    assert [len(x[2]["url"]) for x in salvage(data)] == [100_000]
