@@ -6,7 +6,9 @@ are stored once: the others become revisit records that refer to it.
 The reader checks each record: the member's own checksum, the header lines, the
 stated length and the payload's digest. Where a check fails, it searches for
 the next gzip member or version line that passes, goes on there, and reports
-the bytes between as a gap. It also reads archives that aren't compressed.
+the bytes between as a gap. Inside a member it searches in the same way, so a
+bad record costs no other one there, and it uses what inflates before an error.
+It also reads archives that aren't compressed.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import gzip
 import hashlib
 import re
 import zlib
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -93,15 +96,25 @@ def write_archives(pages: DataFrame, path: str) -> None:
      .option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path))
 
 
-def inflate(data: memoryview, start: int) -> tuple[bytes, int]:
-    """The contents and the end of the gzip member at ``start``; an error if it is damaged."""
+def inflate(data: memoryview, start: int) -> tuple[bytes, int, str]:
+    """What inflates of the gzip member at ``start``, where that ends, and the damage there, if any."""
     member, out, at = zlib.decompressobj(31), [], start
-    while not member.eof:
-        if at >= len(data):
-            raise ValueError("the member is cut off")
-        out.append(member.decompress(data[at:at + 65_536]))
-        at = min(at + 65_536, len(data))
-    return b"".join(out), at - len(member.unused_data)
+    try:
+        while not member.eof:
+            if at >= len(data):
+                return b"".join(out), at, "the member is cut off"
+            out.append(member.decompress(data[at:at + 65_536]))
+            at = min(at + 65_536, len(data))
+    except zlib.error as error:
+        # The failed call gave nothing back, so its part is read again in single bytes.
+        member = zlib.decompressobj(31)
+        out = [member.decompress(data[start:at])]
+        with suppress(zlib.error):
+            while at < len(data):
+                out.append(member.decompress(data[at:at + 1]))
+                at += 1
+        return b"".join(out), at, str(error)
+    return b"".join(out), at - len(member.unused_data), ""
 
 
 def parse(data: bytes | memoryview, start: int) -> tuple[dict, int]:
@@ -150,32 +163,37 @@ def member_records(data: memoryview, start: int) -> tuple[list[dict | str], int,
         damage and f"{damage} (after {len(content)} bytes of the member's contents)")
 
 
-def salvage(data: bytes):
-    """``(start, end, fields)`` of each record, and ``(start, end, reason)`` of each gap, in order."""
+def salvage(data: bytes, members: bool = True):
+    """``(start, end, fields)`` of each record, and ``(start, end, reason)`` of each gap, in order.
+
+    What a gzip member holds has the member's place, and the reason of a gap in
+    it says where in the contents it is. Without ``members``, only records that
+    aren't compressed are searched for.
+    """
     view, at, gap, reason = memoryview(data), 0, None, ""
     while at < len(data):
+        found, damage, end = [], "", at + 1
         try:
-            if data.startswith(_MEMBER, at):
-                content, end = inflate(view, at)
-                found, inner = [], 0
-                while inner < len(content):
-                    fields, inner = parse(content, inner)
-                    found.append(fields)
+            if members and data.startswith(_MEMBER, at):
+                found, end, damage = member_records(view, at)
             else:
                 fields, end = parse(view, at)
                 found = [fields]
-        except (ValueError, KeyError, zlib.error) as error:
-            if gap is None:
-                gap, reason = at, str(error)
-            version = _VERSION.search(data, at + 1)
-            starts = [x for x in (data.find(_MEMBER, at + 1), version.start() if version else -1) if x >= 0]
-            at = min(starts, default=len(data))
-            continue
-        if gap is not None:
+        except (ValueError, KeyError) as error:
+            damage = str(error)
+        if gap is not None and (found or not damage):
             yield gap, at, reason
             gap = None
-        yield from ((at, end, fields) for fields in found)
-        at = end
+        yield from ((at, end, x) for x in found)
+        if not damage:
+            at = end
+            continue
+        if gap is None:
+            gap, reason = at, damage
+        # A damaged member may seem to go on into the next one, but records that were read from it aren't read again.
+        version = _VERSION.search(data, end)
+        starts = [x for x in (data.find(_MEMBER, at + 1) if members else -1, version.start() if version else -1) if x >= 0]
+        at = min(starts, default=len(data))
     if gap is not None:
         yield gap, len(data), reason
 

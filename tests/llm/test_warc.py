@@ -39,6 +39,29 @@ def test_damage_costs_only_the_damaged_records():
     assert [x[:2] for x in salvage(b"noise")] == [(0, 5)]
 
 
+def test_a_member_with_many_records_loses_only_the_damaged_ones():
+    bodies = [hashlib.sha512(b"%d" % i).hexdigest().encode() * 20 for i in range(6)]
+    plain = [record(i, "u", x, hashlib.sha1(x).hexdigest(), None) for i, x in enumerate(bodies)]
+
+    def pages(data):
+        found = list(salvage(data))
+        return [x[2]["page_id"] for x in found if isinstance(x[2], dict)], [x for x in found if isinstance(x[2], str)]
+
+    # The damage in these archives is made up for this test.
+    bad = [*plain[:2], plain[2].replace(bodies[2][:9], b"x" * 9), *plain[3:]]
+    whole, after = gzip.compress(b"".join(bad)), gzip.compress(record(9, "u", b"z", hashlib.sha1(b"z").hexdigest(), None))
+    kept, gaps = pages(whole + after)
+    start = len(plain[0] + plain[1])
+    assert kept == [0, 1, 3, 4, 5, 9]
+    assert [x[:2] for x in gaps] == [(0, len(whole))] and f"bytes {start} to {start + len(plain[2])} " in gaps[0][2]
+    for level in (0, 6):
+        packed = gzip.compress(b"".join(plain), level)
+        kept, gaps = pages(packed[: len(packed) * 3 // 4] + after)
+        assert kept == [0, 1, 2, 3, 9] and gaps
+        kept, gaps = pages(packed[:-8] + b"12345678" + after)
+        assert kept == [0, 1, 2, 3, 4, 5, 9] and len(gaps) == 1
+
+
 def test_long_headers_are_read_back():
     data = gzip.compress(record(1, "u" * 100_000, b"page", hashlib.sha1(b"page").hexdigest(), None))
     assert [len(x[2]["url"]) for x in salvage(data)] == [100_000]
