@@ -2,7 +2,9 @@
 
 The kernel of two strings counts their common subsequences of four characters,
 weighted less the further they are spread, so an insult with a letter put in
-or left out still resembles itself. Punctuation and digits are removed first.
+or left out, or with spaces or marks between its letters, still resembles itself.
+Punctuation and digits are removed first. A mark ends a sentence only where
+white space follows.
 
 Training works on sentences. A toxic document gives its most suspicious
 sentence and a clean one its most suspicious one too; the model chooses them
@@ -14,6 +16,7 @@ and scoring a text takes table lookups instead of kernel evaluations.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 TRAIN_ROWS = 3_000
 LANDMARKS, MARK_CHARS = 256, 5
 #: Characters that a subsequence of four may span, and the weight that each one between them costs.
-SPAN, DECAY = 5, 0.5
+SPAN, DECAY = 8, 0.5
 #: Subsequences are hashed to so many bits.
 HASH_BITS = 20
 #: Times that the model chooses its sentences anew.
@@ -42,7 +45,8 @@ _FOLD = np.full(256, 0, dtype=np.uint8)
 _FOLD[128:] = np.arange(128, 256)
 _FOLD[[*b"abcdefghijklmnopqrstuvwxyz"]] = [*b"abcdefghijklmnopqrstuvwxyz"]
 _FOLD[[*b" \t\x0b\x0c\r"]] = 32
-_FOLD[[*b".!?\n"]] = _END
+_FOLD[_END] = _END
+_SENTENCE_END = re.compile(rb"[.!?][\"')\]]*(?=\s)")
 _TABLE, _DROPPED = _FOLD.tobytes(), bytes(i for i in range(256) if not _FOLD[i] and chr(i).lower() == chr(i))
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F], dtype=np.uint32)
 _RUN_FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F, 0x165667B1], dtype=np.uint32)
@@ -50,7 +54,7 @@ _RUN_FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F, 0x16566
 
 def folded(text: bytes | None) -> np.ndarray:
     """Letters and spaces of a text, with a line feed at the end of each sentence."""
-    clean = (text or b"").lower().translate(_TABLE, _DROPPED)
+    clean = _SENTENCE_END.sub(b"\n", (text or b"").lower()).translate(_TABLE, _DROPPED)
     return np.frombuffer(clean + b"\n", dtype=np.uint8)
 
 
@@ -65,10 +69,14 @@ def subsequences(chars: np.ndarray):
 
 def sentence_scores(chars: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each sentence starts, and the sum of its subsequences' weights."""
-    total = np.zeros(len(chars), dtype=np.float64)
-    for hashes, weight in subsequences(chars):
-        total += weight * weights[hashes]
-    starts = np.concatenate(([0], np.flatnonzero(chars == _END)[:-1] + 1))
+    ends = np.flatnonzero(chars == _END)
+    room = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(chars))
+    by_span = np.zeros((SPAN, len(chars)), dtype=np.float64)
+    for (_, _, last), (hashes, _) in zip(_STEPS, subsequences(chars)):
+        by_span[last] += weights[hashes]
+    # A subsequence that runs into the next sentence belongs to neither.
+    total = sum(DECAY ** (last - 3) * np.where(room >= last, by_span[last], 0) for last in range(3, SPAN))
+    starts = np.concatenate(([0], ends[:-1] + 1))
     return starts, np.add.reduceat(total, starts)
 
 

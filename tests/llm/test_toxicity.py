@@ -32,6 +32,15 @@ def test_table_lookups_equal_the_kernel():
     assert sums[0] == pytest.approx(want[0]) and max(sums[1:]) == pytest.approx(want[1])
 
 
+def test_letters_set_apart_still_count():
+    weights = np.zeros(1 << HASH_BITS, dtype=np.float32)
+    hashes, values = features(np.frombuffer(b"zorgb", np.uint8))  # an insult made up for this test
+    weights[hashes] = values
+    for text in (b"z o r g b", b"zoxrxgb", b"z.o.r.g.b", b"z!o?rgb"):
+        assert sentence_scores(folded(text), weights)[1].max() > 0, text
+    assert len(sentence_scores(folded(b"One. Two! Three?\nFour"), weights)[0]) >= 4
+
+
 def test_held_out_texts(spark, documents, prose):
     rng = random.Random(4)
     bad = ["zorgblat", "quiffnark"]  # insults made up for this test
