@@ -1,10 +1,11 @@
-"""Removal of passages that repeat across documents, by overlapping three-line windows.
+"""Removal of passages that repeat across documents, by overlapping windows of three sentences.
 
-Lines with words are hashed after trimming; every three consecutive ones make
-a window. A window that occurs more than once in the whole table is a repeat.
-Its first occurrence (smallest ``doc_id``, then position) stays. The lines of
+Lines with words are split at sentence ends, as a line may hold a whole page; a
+line without any is one part. Parts are hashed after trimming; every three
+consecutive ones make a window. A window that occurs more than once in the whole table is a repeat.
+Its first occurrence (smallest ``doc_id``, then position) stays. The parts of
 all later occurrences are removed; overlapping windows merge into one passage,
-so a long repeated passage goes as a whole. A text with one or two lines is one
+so a long repeated passage goes as a whole. A text with one or two parts is one
 window of what it has.
 
 Only hashes and positions are shuffled, never texts, and each hash is reduced
@@ -14,28 +15,35 @@ documents share is no hot spot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.llm.line_quality import SPACES
 from tavola.llm.scratch import stored
 
 WINDOW = 3
+#: Where a sentence begins inside a line.
+_NEXT_SENTENCE = r"(?<=[.!?][\"')\]]{0,2}[ \t\x0B\f\r]{1,9})(?=[^ \t\x0B\f\r])"
 
 
-def line_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id, at, window``: the hash of each window and the position of its first line.
+def parts_of(text: str) -> Column:
+    """The sentences of a text's lines with words, as structs of ``line``, from 0, and ``part``."""
+    lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
+    return F.flatten(F.transform(lines, lambda line, i: F.transform(
+        F.split(line, _NEXT_SENTENCE), lambda x: F.struct(i.alias("line"), x.alias("part")))))
+
 
-    Positions count lines with words, from 0.
+def line_windows(docs: DataFrame) -> DataFrame:
+    """``doc_id, at, window``: the hash of each window and the position of its first part, from 0.
     """
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACES))), lambda x: x != "")
-    df = docs.select(F.col("doc_id").cast("bigint"), lines.alias("lines"))
-    # The outer transform names the lines, so that a text is split once and not again for each window.
+    parts = F.transform(parts_of("text"), lambda x: F.btrim(x["part"], F.lit(SPACES)))
+    df = docs.select(F.col("doc_id").cast("bigint"), parts.alias("parts"))
+    # The outer transform names the parts, so that a text is split once and not again for each window.
     # A shorter text is padded with nulls, which hashes skip; the length keeps it apart from other windows.
     df = df.select("doc_id", F.expr(f"""
-        flatten(transform(array(lines), own -> transform(
-            slice(own, 1, greatest(size(own) - {WINDOW - 1}, 1)), (line, i) ->
-            xxhash64(line, get(own, i + 1), get(own, i + 2), least(size(own), {WINDOW})))))""").alias("windows"))
+        flatten(transform(array(parts), own -> transform(
+            slice(own, 1, greatest(size(own) - {WINDOW - 1}, 1)), (part, i) ->
+            xxhash64(part, get(own, i + 1), get(own, i + 2), least(size(own), {WINDOW})))))""").alias("windows"))
     # The outer explode keeps Spark from computing all windows once more to filter out empty texts.
     return df.select("doc_id", F.posexplode_outer("windows").alias("at", "window")).where("window is not null")
 
@@ -44,13 +52,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove repeated passages from ``docs``, a table with ``doc_id`` and ``text``.
 
     Returns a row for each row of ``docs``: ``row``, a struct of all its
-    columns, ``n_lines`` and ``lines_removed`` (lines with words), ``removed``
-    (the passages removed, as arrays of ``first`` and ``last`` line, from 0)
-    and ``clean_text``: the whole text where nothing was removed, else the
-    lines that stay, without blank ones. A null text stays null.
+    columns, ``n_lines`` (lines with words), ``lines_removed`` (those of which
+    nothing stays), ``removed`` (the passages removed, as arrays of the
+    ``first`` and ``last`` line that they touch, from 0) and ``clean_text``: the
+    whole text where nothing was removed, else the sentences that stay in their
+    lines, without blank lines. A null text stays null.
 
     Ids should be unique: rows that repeat an id and a text get equal results,
-    and a passage removed from one text of an id is removed at the same lines
+    and a passage removed from one text of an id is removed at the same place
     of the others. Rows without an id are left as they are.
     """
     found = stored(line_windows(docs.where("doc_id is not null")))
@@ -60,7 +69,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def _later(found: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``of_doc, starts``: the sorted first lines of each document's later occurrences."""
+    """``of_doc, starts``: the sorted first parts of each document's later occurrences."""
     repeats = found.join(firsts, "window")
     inside = (repeats.where("doc_id = first_doc").groupBy("window").agg(F.min("at").alias("first_at")))
     other = repeats.where("doc_id != first_doc").select("doc_id", "at")
@@ -71,21 +80,27 @@ def _later(found: DataFrame, firsts: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, later: DataFrame) -> DataFrame:
     df = docs.select(F.struct("*").alias("row")).join(later, F.col("row.doc_id") == F.col("of_doc"), "left")
-    df = df.withColumn("_lines", F.filter(F.split("row.text", "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != ""))
+    df = df.withColumn("_parts", parts_of("row.text"))
     # A window that starts over a whole window after the last one begins a new passage.
     df = df.withColumn("_begins", F.expr(
         f"filter(starts, (x, i) -> i = 0 or x > get(starts, i - 1) + {WINDOW})"))
     df = df.withColumn("_ends", F.expr(
         f"filter(starts, (x, i) -> ifnull(get(starts, i + 1) > x + {WINDOW}, true))"))
-    df = df.withColumn("removed", F.expr(f"""
+    df = df.withColumn("_gone", F.expr(f"""
         transform(ifnull(_begins, array()), (x, i) -> named_struct(
-            'first', x, 'last', least(get(_ends, i) + {WINDOW - 1}, size(_lines) - 1)))"""))
+            'first', x, 'last', least(get(_ends, i) + {WINDOW - 1}, size(_parts) - 1)))"""))
     df = df.withColumn("_stays", F.expr("""
-        flatten(transform(sequence(0, size(removed)), i -> slice(
-            _lines, ifnull(get(removed, i - 1).last + 1, 0) + 1,
-            greatest(ifnull(get(removed, i).first, size(_lines)) - ifnull(get(removed, i - 1).last + 1, 0), 0))))"""))
+        flatten(transform(sequence(0, size(_gone)), i -> slice(
+            _parts, ifnull(get(_gone, i - 1).last + 1, 0) + 1,
+            greatest(ifnull(get(_gone, i).first, size(_parts)) - ifnull(get(_gone, i - 1).last + 1, 0), 0))))"""))
+    # Parts of different lines are joined by a line feed.
+    text = F.expr("""array_join(transform(_stays, (x, i) ->
+        concat(if(i > 0 and get(_stays, i - 1).line != x.line, '\\n', ''), x.part)), '')""")
+    n_lines = F.coalesce(F.try_element_at("_parts.line", F.lit(-1)) + 1, F.lit(0)).cast("bigint")
+    some = F.size("_gone") > 0
     return df.select(
-        "row", F.coalesce(F.size("_lines"), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.when(F.size("removed") > 0, F.size("_lines") - F.size("_stays")).otherwise(0)
-        .cast("bigint").alias("lines_removed"), "removed",
-        F.when(F.size("removed") > 0, F.array_join("_stays", "\n")).otherwise(F.col("row.text")).alias("clean_text"))
+        "row", n_lines.alias("n_lines"),
+        F.when(some, n_lines - F.size(F.array_distinct("_stays.line"))).otherwise(0).cast("bigint").alias("lines_removed"),
+        F.expr("transform(_gone, x -> named_struct('first', get(_parts, x.first).line, 'last', get(_parts, x.last).line))")
+        .alias("removed"),
+        F.when(some, text).otherwise(F.col("row.text")).alias("clean_text"))

@@ -39,3 +39,12 @@ def test_passages_merge_and_odd_rows_stay(spark, documents):
     assert [tuple(x) for x in rows[2].removed] == [(1, 6)]
     assert (rows[2].clean_text, rows[2].n_lines, rows[1].clean_text, rows[None].clean_text) == ("new\nend", 8, text, text)
     assert drop_repeated_lines(df.where("false")).collect() == []
+
+
+def test_passages_inside_long_lines(spark, documents, prose):
+    passage = " ".join(prose(i, 20) + "." for i in range(3))
+    df = documents([(1, "Start. " + passage + " End."), (2, "One. " + passage + " Two.\nThree"), (3, "Four.\n" + passage)])
+    rows = {r.row.doc_id: r for r in drop_repeated_lines(df).collect()}
+    assert [rows[i].clean_text for i in (1, 2, 3)] == ["Start. " + passage + " End.", "One. Two.\nThree", "Four."]
+    assert [(rows[i].n_lines, rows[i].lines_removed) for i in (1, 2, 3)] == [(1, 0), (2, 0), (2, 1)]
+    assert [tuple(x) for x in rows[2].removed] == [(0, 0)]
