@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tavola.llm.class_model import class_scores
 from tavola.llm.decontamination import contaminated
+from tavola.llm.filter_audit import filter_audit
+from tavola.llm.fingerprints import fingerprint_groups
 from tavola.llm.line_quality import line_quality
 from tavola.llm.line_windows import drop_repeated_lines
 from tavola.llm.mixing import mix_sources
@@ -20,6 +22,7 @@ from tavola.llm.near_duplicates import near_duplicates
 from tavola.llm.token_counts import token_counts
 from tavola.llm.token_files import read_token_files, write_token_files
 from tavola.llm.toxicity import toxicity_scores
+from tavola.llm.vector_codes import codebook_digest, vector_codes
 from tavola.llm.warc import read_archives, write_archives
 from tavola.session import checkpoint_root
 
@@ -106,3 +109,21 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's tokens and flag those over the limit."""
     return token_counts(table(spark, data_dir, "documents"), tokenizer_file()).withColumn(
         "over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all embeddings in eight parts of sixteen entries and sum the errors of each label."""
+    codes, books = vector_codes(table(spark, data_dir, "embeddings"))
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what five text filters remove from each source, in every order of the filters."""
+    return filter_audit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def fingerprint_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the group of documents with close fingerprints that each document belongs to."""
+    return fingerprint_groups(table(spark, data_dir, "documents"))
