@@ -70,6 +70,12 @@ SCHEMAS: dict[str, T.StructType] = {
 # Logs and dumps that arrive beside the tables.
 SIDE_SCHEMAS: dict[str, T.StructType] = {
     "kitchen_timings": _schema(("order_id", T.LongType()), ("cook_seconds", T.IntegerType())),
+    "shift_closings": _schema(
+        ("closing_id", T.LongType()), ("shift_id", T.LongType()), ("closed_at", T.TimestampNTZType())),
+    "service_requests": _schema(
+        ("request_id", T.LongType()), ("cart_id", T.LongType()), ("action", T.StringType()),
+        ("table_id", T.LongType()), ("employee_id", T.LongType()), ("dish_id", T.LongType()),
+        ("quantity", T.IntegerType()), ("requested_at", T.TimestampNTZType())),
     "dump_lines": _schema(("line_no", T.LongType()), ("table_name", T.StringType()), ("line", T.StringType())),
 }
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tavola job relies on: adaptive execution (runtime
 # coalescing, skew-join splitting and broadcast conversion from measured
@@ -101,12 +102,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
-def materialize(df):
-    """Checkpoint ``df`` into the shared checkpoint folder and return the stored copy.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and return the stored copy.
 
     Used where a result is read several times or must stay identical
     across reads (new ids, settlement rounds): it cuts the lineage, so a
     lost executor recomputes from the stored copy, not from the start.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from comparing import rows_of
 from tavola.plans import jobs
 from tavola.session import job_dir
 from tavola.sources.snapshots import SnapshotStore

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tavola.plans import feeds, jobs, reports, streams
-from conftest import duck, same_rows
+from comparing import duck, same_rows
 
 CASES = [
     ("top_dishes_2025", "TOP_DISHES_2025_SQL"),

@@ -9,7 +9,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from comparing import rows_of
 from tavola.operators import menu_changes as mc
 from tavola.operators import settlement
 from tavola.sources.tables import Restaurant
