@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tavola.session import job_dir
-from tavola.streaming import feeds
+from tavola.streaming import feeds, shifts
 
 
 def _dirs(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
@@ -48,6 +48,12 @@ def menu_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("result")
 
 
+def shift_close_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worked hours kept current from the streamed shift close events; each employee's hours."""
+    root, ckpt = _dirs(spark, "shift_close_stream", data_dir)
+    return shifts.shift_close_stream(spark, data_dir, data_dir, root, ckpt, "shift_closings.parquet").read("result")
+
+
 # The final results of the landing and window streams, in plain SQL over the whole feed.
 LAND_ORDER_EVENTS_SQL = """
 SELECT DISTINCT event_id, order_id, new_status, event_at FROM order_events
@@ -61,3 +67,15 @@ SELECT time_bucket(INTERVAL 15 MINUTE, event_at) AS window_start, new_status,
        COUNT(DISTINCT event_id) AS events, COUNT(DISTINCT order_id) AS orders
 FROM e GROUP BY 1, 2
 """
+
+SHIFT_CLOSE_STREAM_SQL = """
+WITH valid AS (SELECT DISTINCT c.closing_id, c.shift_id, c.closed_at, s.starts_at
+               FROM shift_closings c JOIN shifts s ON s.shift_id = c.shift_id WHERE c.closed_at > s.starts_at),
+closed AS (SELECT shift_id, (DATE_DIFF('microsecond', starts_at, closed_at) + 1800000000) // 3600000000 AS hours
+           FROM valid QUALIFY ROW_NUMBER() OVER (PARTITION BY shift_id ORDER BY closing_id) = 1),
+added AS (SELECT employee_id, SUM(hours)::BIGINT AS added
+          FROM (SELECT DISTINCT employee_id, shift_id FROM shift_assignments) a JOIN closed USING (shift_id)
+          GROUP BY employee_id)
+SELECT e.employee_id, e.hours AS hours_before, a.added, COALESCE(e.hours, 0)::BIGINT + a.added AS hours_after
+FROM employees e JOIN added a ON a.employee_id = e.employee_id
+"""

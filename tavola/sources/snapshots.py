@@ -24,7 +24,10 @@ def new_version() -> str:
 
 
 class SnapshotStore:
+    """The versions under ``root``; ``query`` is the stream that publishes them, if one does."""
+
     def __init__(self, spark: SparkSession, root: str):
+        self.query = None
         self.spark = spark
         self.root = root.rstrip("/")
 

@@ -1,37 +1,44 @@
-"""Structured Streaming over the two change feeds.
+"""Structured Streaming over the change feeds.
 
 Every stream reads new feed files with ``readStream`` and handles each
 micro-batch in ``foreachBatch``:
 
 1. **Landing.** The batch's rows are deduplicated on their id and against
-   everything landed by earlier batches (an anti-join with the landed table,
-   so the dedup state is a table, not executor memory), then written to
-   ``landed/batch=<id>``. A replayed batch id overwrites its own folder, so
-   a restart neither loses nor repeats rows; the stream's checkpoint records
-   which files were consumed.
+   what earlier batches landed for the same time span (copies of a row carry
+   the same time, so other files are skipped by their statistics), then
+   written to ``landed/batch=<id>``. A replayed batch id overwrites its own
+   folder, so a restart neither loses nor repeats rows; the stream's
+   checkpoint records which files were consumed.
 2. **Applying.** The rows landed since the newest published state that
    they all come after are applied on top of that state: the previous state
    for an in-order batch, an older one when a batch holds late rows, the
-   base snapshot when no recent state qualifies. Late rows thus take their
+   base snapshot when rows come before every state. Late rows thus take their
    place in event order. The next state is published as
    version ``<batch id>`` (``tavola.sources.snapshots``): a replayed batch
    rewrites its own version, and the final state equals the batch job over
    the whole feed, however the feed was split into micro-batches.
+
+Shift closings need no landed rows, as each shift's state says which closing
+counts (``tavola.streaming.shifts``).
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.schemas import ORDER_STATUSES, SCHEMAS, key_column
+from tavola.functions.columns import ts
+from tavola.schemas import ORDER_STATUSES, SCHEMAS, SIDE_SCHEMAS, key_column
 from tavola.session import path_exists
 from tavola.sources.snapshots import SnapshotStore
 
 BATCH_COL = "batch"
+# The time column of each feed that is replayed in event order.
+TIME_COLUMNS = {"order_events": "event_at", "menu_changes": "changed_at"}
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +46,7 @@ log = logging.getLogger(__name__)
 def feed_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over the feed files of ``table`` in ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS.get(table) or SIDE_SCHEMAS[table])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -60,11 +67,14 @@ def _read_landed(spark: SparkSession, root: str, table: str, upto: int | None =
 def land_batch(batch: DataFrame, batch_id: int, root: str, table: str) -> DataFrame:
     """Write the batch's new distinct rows under ``landed/batch=<id>``; return them."""
     spark = batch.sparkSession
-    key = key_column(table)
-    earlier = _read_landed(spark, root, table, batch_id).select(key)
-    fresh = batch.dropDuplicates([key]).join(earlier, key, "left_anti")
+    key, time = key_column(table), F.col(TIME_COLUMNS[table])
+    first, last = batch.agg(F.min(time), F.max(time)).first()
+    earlier = _read_landed(spark, root, table, batch_id)
+    if first is not None:
+        earlier = earlier.filter(time.isNull() | time.between(ts(first), ts(last)))
+    fresh = batch.dropDuplicates([key]).join(earlier.select(key), key, "left_anti")
     fresh.write.mode("overwrite").parquet(f"{root}/landed/{BATCH_COL}={batch_id}")
-    return spark.read.parquet(f"{root}/landed/{BATCH_COL}={batch_id}")
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{root}/landed/{BATCH_COL}={batch_id}")
 
 
 def landed_feed(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -73,15 +83,8 @@ def landed_feed(spark: SparkSession, root: str, table: str) -> DataFrame:
     return df.drop(BATCH_COL).dropDuplicates([key_column(table)])
 
 
-def run_feed(stream: DataFrame, root: str, checkpoint: str, table: str,
-             on_batch: Callable[[DataFrame, int], None] | None = None,
-             available_now: bool = True):
-    """Run the landing stream; ``on_batch(all_landed, batch_id)`` applies each batch."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, batch_id, root, table)
-        if on_batch is not None:
-            on_batch(landed_feed(batch.sparkSession, root, table), batch_id)
-
+def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], available_now: bool):
+    """Run ``handle(batch, batch_id)`` on each micro-batch; return the query, ended if ``available_now``."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -90,6 +93,18 @@ def run_feed(stream: DataFrame, root: str, checkpoint: str, table: str,
     return query
 
 
+def run_feed(stream: DataFrame, root: str, checkpoint: str, table: str,
+             on_batch: Callable[[DataFrame, int], None] | None = None,
+             available_now: bool = True):
+    """Run the landing stream; ``on_batch(landed_rows, batch_id)`` applies what each batch landed."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        landed = land_batch(batch, batch_id, root, table)
+        if on_batch is not None:
+            on_batch(landed, batch_id)
+
+    return run_batches(stream, checkpoint, handle, available_now)
+
+
 # ---------------------------------------------------------------- order events
 
 def split_valid_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -108,6 +123,9 @@ def land_order_events(spark: SparkSession, folder: str, out_root: str, checkpoin
     return good, bad
 
 
+WINDOW = timedelta(minutes=15)
+
+
 def window_start(col: str) -> F.Column:
     """Start of the 15-minute window, aligned to the hour, holding ``col`` (as written)."""
     c = F.col(col)
@@ -132,10 +150,12 @@ def kitchen_load_windows(spark: SparkSession, folder: str, out_root: str, checkp
     store = SnapshotStore(spark, f"{out_root}/windows")
 
     def on_batch(landed: DataFrame, batch_id: int) -> None:
-        good, _ = split_valid_events(landed)
-        new_rows = spark.read.parquet(f"{out_root}/landed/{BATCH_COL}={batch_id}")
-        new_good, _ = split_valid_events(new_rows)
+        new_good, _ = split_valid_events(landed)
         touched = new_good.select(window_start("event_at").alias("window_start")).distinct()
+        first, last = touched.agg(F.min("window_start"), F.max("window_start")).first()
+        good, _ = split_valid_events(_read_landed(spark, out_root, "order_events"))
+        if first is not None:
+            good = good.filter(F.col("event_at").between(ts(first), ts(last + WINDOW)))
         fresh = window_counts(good.withColumn("window_start", window_start("event_at")).join(
             touched, "window_start", "left_semi").drop("window_start"))
         prev = store.latest(before=f"{batch_id:012d}")
@@ -150,44 +170,36 @@ def kitchen_load_windows(spark: SparkSession, folder: str, out_root: str, checkp
     return store.read("windows")
 
 
-def _frontier(df: DataFrame, time_col: str, key: str):
-    """The largest (time, id) key of ``df`` as a Python tuple, or None."""
-    row = df.agg(F.max(F.struct(time_col, key)).alias("m")).first()
-    return None if row is None or row["m"] is None else (row["m"][0], row["m"][1])
-
-
-def _first_key(df: DataFrame, time_col: str, key: str):
-    row = df.agg(F.min(F.struct(time_col, key)).alias("m")).first()
-    return None if row is None or row["m"] is None else (row["m"][0], row["m"][1])
-
-
 def current_orders(base_orders: DataFrame, changed: DataFrame) -> DataFrame:
     """The full orders table: the base with the stream's changed rows laid over it."""
     return base_orders.join(changed.select("order_id"), "order_id", "left_anti").unionByName(changed)
 
 
-def replay_point(store: SnapshotStore, out_root: str, table: str, version: str, time_col: str,
-                 key: str, max_candidates: int = 8):
-    """The newest earlier version that the rows landed since can be applied on top of.
+def replay_point(store: SnapshotStore, out_root: str, table: str, version: str, landed: DataFrame
+                 ) -> tuple[str | None, DataFrame, DataFrame]:
+    """Where to take up the replay of a feed for the batch that landed ``landed``.
 
-    A version qualifies when every row landed after it, this batch's rows
-    included, comes after the version's frontier (its latest row). Returns
-    ``(version, rows_since)``, or ``(None, None)`` when none of the last
-    ``max_candidates`` versions qualifies and the caller replays from the
-    base snapshot instead.
+    Returns the newest earlier version that all rows landed since come after
+    and those rows, or None and all rows landed so far. The third result is
+    the version's ``frontier`` table: for each version that a later batch may
+    still take up, itself included, its latest row. A version that a row came
+    too late for is left out for good, so old rows are never read to find this
+    out.
     """
-    spark = store.spark
-    earlier = [v for v in store.versions() if v < version][-max_candidates:]
-    landed = _read_landed(spark, out_root, table)
-    for u in reversed(earlier):
-        f_row = store.read("frontier", u).first()
-        if f_row is None:
-            continue
-        since = landed.filter(F.col(BATCH_COL) > int(u)).drop(BATCH_COL).dropDuplicates([key])
-        first = _first_key(since, time_col, key)
-        if first is None or first > (f_row[time_col], f_row[key]):
-            return u, since
-    return None, None
+    spark, time, key = store.spark, TIME_COLUMNS[table], key_column(table)
+    first, last = landed.agg(F.min(F.struct(time, key)), F.max(F.struct(time, key))).first()
+    before = store.latest(before=version)
+    known = [] if before is None else sorted(tuple(r) for r in store.read("frontier", before).collect())
+    usable = [k for k in known if first is None or k[1] is None or k[1:] < tuple(first)]
+    latest = max((tuple(k[1:]) for k in known if k[1] is not None), default=None)
+    if last is not None:
+        latest = max(tuple(last), latest or tuple(last))
+    frontier = spark.createDataFrame([*usable, (version, *(latest or (None, None)))],
+                                     "version string, at timestamp_ntz, id long")
+    since = _read_landed(spark, out_root, table)
+    if usable:
+        since = since.filter(F.col(BATCH_COL) > int(usable[-1][0]))
+    return usable[-1][0] if usable else None, since.drop(BATCH_COL).dropDuplicates([key]), frontier
 
 
 def status_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, out_root: str,
@@ -200,11 +212,10 @@ def status_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, ou
     (``result``), the orders the feed has changed (``orders_changed``, to be
     laid over the base table with ``current_orders``), the full stock table
     and the rejected events. A batch is applied on top of the newest
-    earlier version whose frontier precedes every event landed since
+    earlier version that every event landed since comes after
     (``replay_point``): the previous version for an in-order batch, an
-    older one for a batch with late events, the base snapshot when none
-    of the recent versions qualifies. Late events thus take their place in
-    event order.
+    older one for a batch with late events, the base snapshot when there is
+    none. Late events thus take their place in event order.
     """
     from tavola.operators.settlement import apply_status_changes
     from tavola.sources.tables import Restaurant
@@ -214,7 +225,7 @@ def status_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, ou
     def on_batch(landed: DataFrame, batch_id: int) -> None:
         db = Restaurant(spark, snapshot_dir)
         version = f"{batch_id:012d}"
-        prev, since = replay_point(store, out_root, "order_events", version, "event_at", "event_id")
+        prev, since, frontier = replay_point(store, out_root, "order_events", version, landed)
         log.info("status batch %d: %s", batch_id,
                  f"on top of version {prev}" if prev else "replay from the base snapshot")
         if prev is not None:
@@ -230,17 +241,15 @@ def status_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, ou
                 orders_next.join(touched, "order_id", "left_semi"))
         else:
             report, orders_next, ing_next = apply_status_changes(
-                landed, db.guest_orders, db.order_items, db.recipes, db.ingredients, db.employees,
+                since, db.guest_orders, db.order_items, db.recipes, db.ingredients, db.employees,
                 db.positions)
-            changed = orders_next.join(landed.select("order_id").distinct(), "order_id", "left_semi")
-        top = _frontier(landed, "event_at", "event_id")
-        frontier_df = spark.createDataFrame([top] if top else [], "event_at timestamp_ntz, event_id long")
+            changed = orders_next.join(since.select("order_id").distinct(), "order_id", "left_semi")
         store.publish({"result": report, "orders_changed": changed, "ingredients": ing_next,
                        "rejected_events": report.filter(F.col("outcome") == "rejected"),
-                       "frontier": frontier_df}, version)
+                       "frontier": frontier}, version)
 
     stream = feed_stream(spark, folder, "order_events", file_glob, max_files_per_trigger)
-    run_feed(stream, out_root, checkpoint, "order_events", on_batch, available_now)
+    store.query = run_feed(stream, out_root, checkpoint, "order_events", on_batch, available_now)
     return store
 
 
@@ -263,7 +272,7 @@ def menu_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, out_
     def on_batch(landed: DataFrame, batch_id: int) -> None:
         db = Restaurant(spark, snapshot_dir)
         version = f"{batch_id:012d}"
-        prev, since = replay_point(store, out_root, "menu_changes", version, "changed_at", "change_id")
+        prev, since, frontier = replay_point(store, out_root, "menu_changes", version, landed)
         log.info("menu batch %d: %s", batch_id,
                  f"on top of version {prev}" if prev else "replay from the base snapshot")
         if prev is not None:
@@ -281,13 +290,11 @@ def menu_change_stream(spark: SparkSession, snapshot_dir: str, folder: str, out_
                       "rejected_changes": store.read("rejected_changes", prev).unionByName(
                           rej_p.unionByName(rej_r))}
         else:
-            report, tables = mc.apply_menu_changes(landed, db.ingredients, db.recipes, db.dishes)
-        top = _frontier(landed, "changed_at", "change_id")
-        frontier_df = spark.createDataFrame([top] if top else [], "changed_at timestamp_ntz, change_id long")
-        store.publish({"result": report, **tables, "frontier": frontier_df}, version)
+            report, tables = mc.apply_menu_changes(since, db.ingredients, db.recipes, db.dishes)
+        store.publish({"result": report, **tables, "frontier": frontier}, version)
 
     stream = feed_stream(spark, folder, "menu_changes", file_glob, max_files_per_trigger)
-    run_feed(stream, out_root, checkpoint, "menu_changes", on_batch, available_now)
+    store.query = run_feed(stream, out_root, checkpoint, "menu_changes", on_batch, available_now)
     return store
 
 
@@ -296,12 +303,15 @@ def change_feed(spark: SparkSession, kind: str, feed_folder: str, snapshot_dir:
                 ) -> SnapshotStore:
     """Keep the snapshot tables current from a change feed.
 
-    ``kind`` is ``status`` (order status events: orders and stock) or
-    ``menu`` (purchase-price and recipe changes: ingredients, recipes and dish
-    costs). With ``available_now`` the stream processes what has arrived and
-    stops; otherwise it keeps running, one micro-batch a minute.
+    ``kind`` is ``status`` (order status events: orders and stock), ``menu``
+    (purchase-price and recipe changes: ingredients, recipes and dish costs)
+    or ``shifts`` (shift close events: worked hours). With ``available_now``
+    the stream processes what has arrived and stops; otherwise it keeps
+    running, one micro-batch a minute, until ``store.query.stop()``.
     """
-    streams = {"status": status_change_stream, "menu": menu_change_stream}
+    from tavola.streaming.shifts import shift_close_stream
+
+    streams = {"status": status_change_stream, "menu": menu_change_stream, "shifts": shift_close_stream}
     if kind not in streams:
         raise ValueError(f"unknown feed kind {kind!r}; expected one of {sorted(streams)}")
     return streams[kind](spark, snapshot_dir, feed_folder, out_root, checkpoint, file_glob,

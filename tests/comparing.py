@@ -7,12 +7,12 @@ from decimal import Decimal
 
 import duckdb
 
-from tavola.schemas import SCHEMAS
+from tavola.schemas import SCHEMAS, SIDE_SCHEMAS
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SCHEMAS:
+    for name in (*SCHEMAS, *SIDE_SCHEMAS):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

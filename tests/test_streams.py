@@ -9,11 +9,13 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from comparing import rows_of
+from comparing import duck, rows_of, same_rows
 from tavola.operators import menu_changes as mc
 from tavola.operators import settlement
-from tavola.sources.tables import Restaurant
+from tavola.sources.tables import Restaurant, load_table
+from tavola.plans.streams import SHIFT_CLOSE_STREAM_SQL
 from tavola.streaming import feeds
+from tavola.streaming.shifts import rejected_closings, shift_close_stream
 
 
 def _split(spark, df, key, parts, folder, time_col=None):
@@ -105,6 +107,41 @@ def test_landing_and_windows(spark, sf_odd):
     assert rows_of(got) == rows_of(feeds.window_counts(distinct.filter(ok)))
 
 
+def test_shift_stream_credits_each_shift_once(spark, sf_odd):
+    closings = load_table(spark, f"{sf_odd}/shift_closings.parquet", "shift_closings")
+
+    def run(folder, out):
+        return shift_close_stream(spark, sf_odd, folder, out, f"{out}/_ckpt", max_files_per_trigger=1)
+
+    _, store = _stream_twice(spark, closings.unionByName(closings.limit(7)), "closing_id", run)
+    same_rows(store.read("result"), duck(sf_odd), SHIFT_CLOSE_STREAM_SQL)
+
+
+def test_an_earlier_closing_takes_the_place_of_a_later_one(spark, tmp_path):
+    base, feed = str(tmp_path / "base"), str(tmp_path / "feed")
+    at = "timestamp_ntz'2026-05-17 {}'".format
+    spark.sql(f"select 1L shift_id, date'2026-05-17' shift_date, {at('08:00')} starts_at, {at('16:00')} ends_at "
+              f"union all select 2L, date'2026-05-17', {at('08:00')}, {at('16:00')}").write.parquet(f"{base}/shifts.parquet")
+    spark.sql("select * from values (1L, 7L, 1L), (2L, 7L, 1L), (3L, 8L, 1L), (4L, 9L, 2L), (5L, 99L, 1L) "
+              "as t(assignment_id, employee_id, shift_id)").write.parquet(f"{base}/shift_assignments.parquet")
+    spark.sql("select employee_id, hours from values (7L, 10), (8L, null), (9L, 5) as t(employee_id, hours)").write.parquet(
+        f"{base}/employees.parquet")
+
+    def send(*rows):
+        spark.sql(" union all ".join(f"select {i}L closing_id, {shift}L shift_id, {at(time)} closed_at"
+                                     for i, shift, time in rows)).coalesce(1).write.mode("append").parquet(feed)
+        store = shift_close_stream(spark, base, feed, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        return store, {r.employee_id: (r.hours_before, r.added, r.hours_after) for r in store.read("result").collect()}
+
+    assert send((5, 1, "15:31"), (6, 1, "17:00"), (7, 3, "17:00"))[1] == {7: (10, 8, 18), 8: (None, 8, 8)}
+    assert send((4, 1, "12:29"), (5, 1, "15:31"), (3, 1, "08:00"))[1] == {7: (10, 4, 14), 8: (None, 4, 4)}
+    store, hours = send((9, 2, "08:29"), (5, 1, "15:31"))
+    assert hours == {7: (10, 4, 14), 8: (None, 4, 4), 9: (5, 0, 5)}
+    assert {r.employee_id: r.hours for r in store.read("employees").collect()} == {7: 14, 8: 4, 9: 5}
+    assert sorted((r.closing_id, r.reason) for r in rejected_closings(store).collect()) == [
+        (3, "bad_time"), (5, "already_closed"), (6, "already_closed"), (7, "unknown_shift")]
+
+
 def test_change_feed_names_its_kinds(spark):
     with pytest.raises(ValueError, match="status"):
-        feeds.change_feed(spark, "shifts", "/nonexistent", "/nonexistent", "/nonexistent", "/nonexistent")
+        feeds.change_feed(spark, "tables", "/nonexistent", "/nonexistent", "/nonexistent", "/nonexistent")
