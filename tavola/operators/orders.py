@@ -131,14 +131,19 @@ def receipt_totals(orders: DataFrame, items: DataFrame, tables: DataFrame,
                     error.alias("error"))
 
 
-def default_staff(employees: DataFrame, positions: DataFrame) -> DataFrame:
-    """The default waiter and cook: lowest id among active staff of each role."""
+def staff_in_role(employees: DataFrame, positions: DataFrame, role: str | None = None) -> DataFrame:
+    """``employee_id, role`` of active waiters and cooks, or of one ``role`` only."""
     staff = employees.filter(F.col("status") == ACTIVE).select("employee_id", "position_id").join(
         positions.select("position_id", "title"), "position_id")
-    role = (F.when(F.col("title") == WAITER_TITLE, F.lit("waiter"))
-            .when(F.col("title").isin(*KITCHEN_TITLES), F.lit("cook")))
-    return (staff.withColumn("role", role).filter(F.col("role").isNotNull())
-            .groupBy("role").agg(F.min("employee_id").alias("employee_id")))
+    of_title = (F.when(F.col("title") == WAITER_TITLE, F.lit("waiter"))
+                .when(F.col("title").isin(*KITCHEN_TITLES), F.lit("cook")))
+    return staff.select("employee_id", of_title.alias("role")).filter(
+        F.col("role").isNotNull() if role is None else F.col("role") == role)
+
+
+def default_staff(employees: DataFrame, positions: DataFrame) -> DataFrame:
+    """The default waiter and cook: lowest id among active staff of each role."""
+    return staff_in_role(employees, positions).groupBy("role").agg(F.min("employee_id").alias("employee_id"))
 
 
 def default_id(employees: DataFrame, positions: DataFrame, role: str) -> int | None:
@@ -147,16 +152,33 @@ def default_id(employees: DataFrame, positions: DataFrame, role: str) -> int | N
     return int(row["employee_id"]) if row is not None else None
 
 
+def named_or_default(requests: DataFrame, column: str, employees: DataFrame, positions: DataFrame, role: str) -> DataFrame:
+    """``requests`` with ``column`` as the employee who serves each one.
+
+    A named employee stays if active and in ``role``, else NULL takes the
+    place; NULL, or no such column, means the default employee.
+    """
+    default = F.lit(default_id(employees, positions, role)).cast("long")
+    if column not in requests.columns:
+        return requests.withColumn(column, default)
+    able = staff_in_role(employees, positions, role).select(F.col("employee_id").alias(column),
+                                                            F.col("employee_id").alias("_able"))
+    return requests.join(able, column, "left").withColumn(
+        column, F.when(F.col(column).isNull(), default).otherwise(F.col("_able"))).drop("_able")
+
+
 def place_orders(carts: DataFrame, cart_lines: DataFrame, orders: DataFrame, items: DataFrame,
                  dishes: DataFrame, tables: DataFrame, employees: DataFrame,
-                 positions: DataFrame, as_of: datetime
+                 positions: DataFrame, as_of: datetime | None = None
                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Turn carts into new ``created`` orders priced at today's menu.
 
-    ``carts`` has ``cart_id, table_id``; ``cart_lines`` has ``cart_id,
-    line_seq, dish_id, quantity`` (a repeated dish stays a separate line).
-    A cart is rejected with the first reason that holds: ``table_not_free``
-    (unknown table or ``reserved`` not exactly false), ``no_waiter``,
+    ``carts`` has ``cart_id, table_id`` and may name the waiter in
+    ``waiter_id`` (NULL: the default one) and the time in ``created_at``;
+    ``cart_lines`` has ``cart_id, line_seq, dish_id, quantity`` (a repeated
+    dish stays a separate line). A cart is rejected with the first reason that holds: ``table_not_free``
+    (unknown table or ``reserved`` not exactly false), ``no_waiter`` (the
+    named one isn't an active waiter, or there is none),
     ``empty``, ``unknown_dish``, ``bad_quantity`` (NULL or below 1). A
     rejected cart writes nothing. Accepted carts get order ids after the
     last one in cart order; line total = quantity x current price.
@@ -169,7 +191,7 @@ def place_orders(carts: DataFrame, cart_lines: DataFrame, orders: DataFrame, ite
     from tavola.schemas import MONEY, SUM_MONEY
     from tavola.session import materialize
 
-    waiter = default_id(employees, positions, "waiter")
+    given = ["created_at"] if "created_at" in carts.columns else []
     free = usable(tables).select("table_id", F.lit(True).alias("_free"))
     priced = cart_lines.join(dishes.select("dish_id", "price"), "dish_id", "left")
     per_cart = priced.groupBy("cart_id").agg(
@@ -177,9 +199,9 @@ def place_orders(carts: DataFrame, cart_lines: DataFrame, orders: DataFrame, ite
         F.max(F.col("price").isNull().cast("int")).alias("_unknown"),
         F.max((F.col("quantity").isNull() | (F.col("quantity") < 1)).cast("int")).alias("_badq"),
         F.sum((F.col("quantity") * F.col("price")).cast(MONEY)).alias("_total"))
-    c = (carts.select("cart_id", "table_id").join(free, "table_id", "left")
-         .join(per_cart, "cart_id", "left")
-         .withColumn("waiter_id", F.lit(waiter).cast("long")))
+    c = (named_or_default(carts, "waiter_id", employees, positions, "waiter")
+         .select("cart_id", "table_id", "waiter_id", *given)
+         .join(free, "table_id", "left").join(per_cart, "cart_id", "left"))
     reason = (F.when(F.col("_free").isNull(), F.lit("table_not_free"))
               .when(F.col("waiter_id").isNull(), F.lit("no_waiter"))
               .when(F.col("_lines").isNull(), F.lit("empty"))
@@ -188,7 +210,7 @@ def place_orders(carts: DataFrame, cart_lines: DataFrame, orders: DataFrame, ite
     c = materialize(c.withColumn("reason", reason))
     ok = c.filter(F.col("reason").isNull())
     headers = materialize(append_rows("guest_orders", orders, ok.select(
-        "cart_id", "table_id", "waiter_id", F.col("_total").alias("total")), "cart_id", as_of))
+        "cart_id", "table_id", "waiter_id", *given, F.col("_total").alias("total")), "cart_id", as_of))
     id_map = headers.select("cart_id", "order_id")
     new_orders = headers.drop("cart_id")
     lines = priced.join(id_map, "cart_id").select(
@@ -207,24 +229,26 @@ def place_orders(carts: DataFrame, cart_lines: DataFrame, orders: DataFrame, ite
 def start_cooking(order_ids: DataFrame, orders: DataFrame, items: DataFrame,
                   recipes: DataFrame, ingredients: DataFrame, employees: DataFrame,
                   positions: DataFrame, as_of_date) -> tuple[DataFrame, DataFrame]:
-    """Move created orders to cooking with the default cook.
+    """Move created orders to cooking with the cook named in ``cook_id``, or the default one.
 
+    Of several requests for an order, one that names the lowest id counts.
     Refused with ``not_created`` (unknown or not created), ``expired`` (a
     line's dish has an ingredient expiring on or before ``as_of_date``) or
-    ``no_cook``. Returns ``(report, next_orders)``; the report has
+    ``no_cook`` (the named one isn't on the active kitchen staff, or there is
+    none). Returns ``(report, next_orders)``; the report has
     ``order_id, outcome, reason, cook_id``.
     """
     from tavola.operators.menu import expired_dishes
 
-    req = order_ids.select("order_id").distinct()
-    cook = default_id(employees, positions, "cook")
+    named = [F.min("cook_id").alias("cook_id")] if "cook_id" in order_ids.columns else []
+    asked = order_ids.groupBy("order_id").agg(*named) if named else order_ids.select("order_id").distinct()
+    req = named_or_default(asked, "cook_id", employees, positions, "cook").withColumnRenamed("cook_id", "_cook")
     bad_dishes = expired_dishes(recipes.select("dish_id").distinct(), recipes, ingredients,
                                 as_of_date).filter("has_expired").select("dish_id")
     expired_orders = (items.join(req, "order_id", "left_semi").join(bad_dishes, "dish_id", "left_semi")
                       .select("order_id").distinct().withColumn("_exp", F.lit(True)))
     r = (req.join(orders.select("order_id", "status"), "order_id", "left")
-         .join(expired_orders, "order_id", "left")
-         .withColumn("_cook", F.lit(cook).cast("long")))
+         .join(expired_orders, "order_id", "left"))
     reason = (F.when(~F.coalesce(F.col("status") == "created", F.lit(False)), F.lit("not_created"))
               .when(F.col("_exp").isNotNull(), F.lit("expired"))
               .when(F.col("_cook").isNull(), F.lit("no_cook")))

@@ -7,16 +7,19 @@ single running sum is wrong, because it would charge refused orders to
 later ones. The batch is instead settled in rounds. For each open order and
 ingredient, in sequence order:
 
-* ``low``  = own demand + demand of earlier **accepted** orders,
-* ``high`` = own demand + demand of earlier orders **not yet refused**.
-
-An order is accepted when ``high <= stock`` for all its ingredients and
-refused when ``low > stock`` for any; the rest wait for the next round. The
-earliest open order always has ``low == high`` and is decided, so the loop
-ends; in practice a few rounds settle a whole batch. Each round's state is
-checkpointed to the shared checkpoint folder, and nothing is published
-before the batch is fully settled. The running sums split hot ingredients
-into blocks (``tavola.functions.prefix``).
+* ``left`` = stock left by the earlier **accepted** orders,
+* ``wanted`` = demand of the earlier orders **not yet decided**.
+
+An order is accepted when its own demand fits into ``left - wanted`` for all
+its ingredients and refused when it doesn't fit into ``left`` for any; the
+rest wait for the next round. The earliest open order always has nothing
+wanted before it and is decided, so the loop ends; in practice a few rounds
+settle a whole batch. Decided orders leave the table: a refused one at once,
+an accepted one after the next round has taken its demand off what is left
+for later orders. So each round holds open orders only. It is stored in the
+shared checkpoint folder, and nothing is published before the batch is fully
+settled. The running sums split hot ingredients into blocks
+(``tavola.functions.prefix``).
 
 ``apply_status_changes`` generalises this to a feed of status events:
 each order's own events are replayed in order by a small per-order state
@@ -28,16 +31,17 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tavola.functions.columns import ts, wall_micros
+from tavola.functions.columns import first_reason, ts, wall_micros
 from tavola.functions.ids import number_rows
 from tavola.functions.prefix import exclusive_running_sums, sequence_cuts
-from tavola.operators.orders import default_id
+from tavola.operators.orders import default_id, staff_in_role
 from tavola.operators.stock import ingredient_demand
 from tavola.schemas import AMOUNT, COOKING, CREATED, DEMAND, ORDER_STATUSES, READY
 from tavola.session import materialize
@@ -45,26 +49,33 @@ from tavola.session import materialize
 log = logging.getLogger(__name__)
 
 
+ACCEPTED, PENDING, MAYBE = "accepted", "pending", "maybe"
+
+
 def _settle_round(rows: DataFrame, cuts: list[float]) -> DataFrame:
-    """One bounds round over demand rows.
+    """One bounds round over demand rows: ``attempt, seq, ingredient_id, required, left, kind``.
 
-    ``rows`` has ``attempt, seq, ingredient_id, required, stock, kind`` with
-    kind ``consumed`` (decided, uses stock), ``pending`` (to decide now) or
-    ``maybe`` (may still use stock). Returns ``attempt, decision`` for the
-    pending attempts: ``consume``, ``short`` or NULL (still open).
+    ``kind`` is ``accepted`` (by the last round), ``pending`` (to decide now)
+    or ``maybe`` (may still use stock). Returns the rows of the attempts that
+    aren't accepted yet with the next ``left`` and ``decision``: ``consume``,
+    ``short`` or NULL (still open).
     """
-    r = rows.withColumn("_acc", F.when(F.col("kind") == "consumed", F.col("required"))
-                        .otherwise(F.lit(0)).cast(DEMAND))
-    r = r.withColumn("_pot", F.col("required").cast(DEMAND))
-    run = exclusive_running_sums(r, "ingredient_id", "seq",
-                                 {"_acc_before": "_acc", "_pot_before": "_pot"}, cuts)
-    p = run.filter(F.col("kind") == "pending")
-    low = F.col("_acc_before") + F.col("required")
-    high = F.col("_pot_before") + F.col("required")
-    per = p.groupBy("attempt").agg(F.bool_and(high <= F.col("stock")).alias("_ok"),
-                                   F.bool_or(low > F.col("stock")).alias("_bad"))
-    return per.select("attempt", F.when(F.col("_ok"), F.lit("consume"))
-                      .when(F.col("_bad"), F.lit("short")).alias("decision"))
+    taken = F.when(F.col("kind") == ACCEPTED, F.col("required")).otherwise(F.lit(0)).cast(DEMAND)
+    wanted = F.when(F.col("kind") == ACCEPTED, F.lit(0)).otherwise(F.col("required")).cast(DEMAND)
+    run = exclusive_running_sums(rows.withColumns({"_t": taken, "_w": wanted}), "ingredient_id", "seq",
+                                 {"_taken": "_t", "_wanted": "_w"}, cuts)
+    still = run.filter(F.col("kind") != ACCEPTED).withColumn("left", (F.col("left") - F.col("_taken")).cast(DEMAND))
+    attempt = Window.partitionBy("attempt")
+    fits = F.bool_and(F.col("_wanted") + F.col("required") <= F.col("left")).over(attempt)
+    short = F.bool_or(F.col("required") > F.col("left")).over(attempt)
+    decision = F.when(F.col("kind") == PENDING, F.when(fits, F.lit("consume")).when(short, F.lit("short")))
+    return still.select("attempt", "seq", "ingredient_id", "required", "left", "kind", decision.alias("decision"))
+
+
+def _attempts(rows: DataFrame) -> DataFrame:
+    """``attempt, decision`` of the pending attempts in a round's rows, an open one as ``open``."""
+    return rows.filter(F.col("kind") == PENDING).select(
+        "attempt", F.coalesce("decision", F.lit("open")).alias("decision")).distinct()
 
 
 def _scarce(contest: DataFrame) -> DataFrame:
@@ -74,10 +85,6 @@ def _scarce(contest: DataFrame) -> DataFrame:
                         "left_semi")
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return materialize(df)
-
-
 def complete_orders(order_ids: DataFrame, orders: DataFrame, items: DataFrame,
                     recipes: DataFrame, ingredients: DataFrame, as_of: datetime
                     ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -104,23 +111,20 @@ def complete_orders(order_ids: DataFrame, orders: DataFrame, items: DataFrame,
     contest = (d.filter(F.col("stock").isNotNull()).join(expired, "order_id", "left_anti")
                .select(F.col("order_id").alias("attempt"), F.col("order_id").alias("seq"),
                        "ingredient_id", "required", "stock"))
-    contest = _checkpoint(_scarce(contest))
-    cuts = sequence_cuts(contest, "seq")
-    contested = contest.select("attempt").distinct()
-    state = contested.withColumn("decision", F.lit(None).cast("string"))
-    state = _checkpoint(state)
+    rows = materialize(_scarce(contest).withColumnRenamed("stock", "left").withColumn("kind", F.lit(PENDING)))
+    cuts = sequence_cuts(rows, "seq")
+    decided = []
     for round_no in count():
-        open_n = state.filter(F.col("decision").isNull()).count()
-        log.info("settlement round %d: %d orders open", round_no, open_n)
+        open_n = rows.filter(F.col("kind") == PENDING).count()
+        log.info("settlement round %d: %d demands open", round_no, open_n)
         if open_n == 0:
             break
-        kinds = state.select("attempt", F.when(F.col("decision") == "consume", F.lit("consumed"))
-                             .when(F.col("decision").isNull(), F.lit("pending")).alias("kind"))
-        rows = contest.join(kinds.filter(F.col("kind").isNotNull()), "attempt")
-        decided = _settle_round(rows, cuts).withColumnRenamed("decision", "_new")
-        state = _checkpoint(state.join(decided, "attempt", "left").select(
-            "attempt", F.coalesce(F.col("decision"), F.col("_new")).alias("decision")))
-    decisions = state.select(F.col("attempt").alias("order_id"), "decision")
+        settled = materialize(_settle_round(rows, cuts))
+        decided.append(_attempts(settled).filter(F.col("decision") != "open"))
+        rows = settled.filter(F.col("decision").isNull() | (F.col("decision") == "consume")).withColumn(
+            "kind", F.when(F.col("decision").isNull(), F.lit(PENDING)).otherwise(F.lit(ACCEPTED))).drop("decision")
+    decisions = reduce(DataFrame.unionByName, decided, asked.limit(0).select(
+        F.col("order_id").alias("attempt"), F.lit("open").alias("decision"))).withColumnRenamed("attempt", "order_id")
     r = (asked.join(req.withColumn("_open", F.lit(True)), "order_id", "left")
          .join(expired, "order_id", "left").join(decisions, "order_id", "left"))
     reason = (F.when(F.col("_open").isNull(), F.lit("not_open")).when(F.col("_expired").isNotNull(), F.lit("expired"))
@@ -130,7 +134,7 @@ def complete_orders(order_ids: DataFrame, orders: DataFrame, items: DataFrame,
                       F.when(F.col("reason").isNull(), F.lit(READY)).otherwise(F.lit("refused"))
                       .alias("outcome"), "reason",
                       F.when(F.col("reason").isNull(), ts(as_of)).alias("closed_at"))
-    report = _checkpoint(report)
+    report = materialize(report)
     accepted = report.filter(F.col("reason").isNull()).select("order_id")
     nxt_orders = orders.join(accepted.withColumn("_ok", F.lit(True)), "order_id", "left").withColumns({
         "status": F.when(F.col("_ok"), F.lit(READY)).otherwise(F.col("status")),
@@ -151,9 +155,7 @@ def deduct(ingredients: DataFrame, used: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ status feed
 
-
-
-FOLD_OUT = T.ArrayType(T.StructType([
+OUTCOMES = T.ArrayType(T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("phase", T.StringType()),
     T.StructField("outcome", T.StringType()),
@@ -162,66 +164,105 @@ FOLD_OUT = T.ArrayType(T.StructType([
     T.StructField("effect", T.StringType()),
 ]))
 
+# What an event can do to an order, by its status and the new one: start cooking or complete.
+ANY_STEP = {(CREATED, COOKING): "cook", (CREATED, READY): "consume", (COOKING, READY): "consume"}
+# Under the strict rule these steps are the only ones.
+STRICT_STEPS = {(CREATED, COOKING): "cook", (COOKING, READY): "consume"}
+
 
-def _replay_step(acc, e):
+def _replay_step(strict: bool):
     """One event of an order's replay, as a Spark expression over the fold state.
 
-    The state is ``(status, blocked, outs)``. An event ends ``done`` (with
-    outcome, reason, status after and effect ``cook``, ``consume`` or none),
-    ``pending`` (a ready attempt waiting for its stock decision) or ``later``
-    (behind a pending attempt of the same order).
+    The state is ``(status, decision, blocked, outs)``; ``decision`` is that
+    on the stock of the first event, if it waited for one. An event ends
+    ``done`` (with outcome, reason, status after and effect ``cook``,
+    ``consume`` or none), ``pending`` (waiting for its stock decision) or
+    ``later`` (behind a pending one).
     """
-    st, blocked = acc["status"], acc["blocked"]
-    new, decision = e["new_status"], e["decision"]
-    cook_exp, ready_exp = e["cook_expired"], e["ready_expired"]
-    bad = ~F.coalesce(new.isin(*ORDER_STATUSES), F.lit(False))
-    to_cook = F.coalesce((new == F.lit(COOKING)) & (st == F.lit(CREATED)), F.lit(False))
-    to_ready = F.coalesce((new == F.lit(READY)) & st.isin(CREATED, COOKING), F.lit(False))
-    pending = ~blocked & to_ready & ~ready_exp & decision.isNull()
-    null = F.lit(None).cast("string")
-    phase = F.when(blocked, F.lit("later")).when(pending, F.lit("pending")).otherwise(F.lit("done"))
-    rejected = (bad | (to_cook & cook_exp) | (to_ready & ready_exp)
-                | (to_ready & (decision == F.lit("short"))))
-    outcome = (F.when(blocked | pending, null)
-               .when(rejected, F.lit("rejected")).otherwise(F.lit("applied")))
-    reason = (F.when(blocked | pending, null)
-              .when(bad, F.lit("bad_status"))
-              .when((to_cook & cook_exp) | (to_ready & ready_exp), F.lit("expired"))
-              .when(to_ready & (decision == F.lit("short")), F.lit("short_stock")))
-    after = (F.when(blocked, st).when(pending | rejected, st)
-             .when(to_ready, F.lit(READY)).otherwise(new))
-    effect = (F.when(blocked | pending | rejected, null)
-              .when(to_cook, F.lit("cook")).when(to_ready, F.lit("consume")))
-    out = F.struct(e["event_id"].alias("event_id"), phase.alias("phase"), outcome.alias("outcome"),
-                   reason.alias("reason"),
-                   F.when(blocked, null).otherwise(after).alias("status_after"),
-                   effect.alias("effect"))
-    return F.struct(after.alias("status"), (blocked | pending).alias("blocked"),
-                    F.concat(acc["outs"], F.array(out)).alias("outs"))
-
-
-def replay_orders(events: DataFrame) -> DataFrame:
-    """Replay each order's events in ``ev_seq`` order inside the JVM.
-
-    ``events`` has ``order_id, event_id, ev_seq, new_status, initial_status,
-    ready_expired, cook_expired, decision``. An order's events are few, so
-    they are gathered per order, sorted and folded with ``aggregate``.
-    Returns one row per event with ``event_id, phase, outcome, reason,
-    status_after, effect``.
+    steps = STRICT_STEPS if strict else ANY_STEP
+
+    def step(acc: Column, e: Column) -> Column:
+        status, new, blocked = acc["status"], e["new_status"], acc["blocked"]
+
+        def does(effect: str) -> Column:
+            ways = [(status == was) & (new == to) for (was, to), what in steps.items() if what == effect]
+            return F.coalesce(reduce(Column.__or__, ways), F.lit(False))
+
+        cooks, consumes = does("cook"), does("consume")
+        reason = first_reason(
+            (~F.coalesce(new.isin(*ORDER_STATUSES), F.lit(False)), "bad_status"),
+            (F.lit(strict) & ~cooks & ~consumes, "not_next"),
+            ((cooks & e["cook_expired"]) | (consumes & e["ready_expired"]), "expired"),
+            (F.lit(strict) & cooks & e["cook_id"].isNull(), "no_cook"),
+            (consumes & (acc["decision"] == "short"), "short_stock"))
+        pending = ~blocked & consumes & reason.isNull() & acc["decision"].isNull()
+        waits, text = blocked | pending, F.lit(None).cast("string")
+        after = F.when(waits | reason.isNotNull(), status).otherwise(new)
+        out = F.struct(
+            e["event_id"].alias("event_id"),
+            F.when(blocked, "later").when(pending, "pending").otherwise("done").alias("phase"),
+            F.when(waits, text).when(reason.isNotNull(), "rejected").otherwise("applied").alias("outcome"),
+            F.when(~waits, reason).alias("reason"), F.when(~waits, after).alias("status_after"),
+            F.when(waits | reason.isNotNull(), text).when(cooks, "cook").when(consumes, "consume").alias("effect"))
+        return F.struct(after.alias("status"), F.when(waits, acc["decision"]).alias("decision"), waits.alias("blocked"),
+                        F.concat(acc["outs"], F.array(out)).alias("outs"))
+
+    return step
+
+
+def replay_orders(queue: DataFrame, strict: bool = False) -> DataFrame:
+    """Replay each order's waiting events inside the JVM, up to one that needs a stock decision.
+
+    ``queue`` has ``order_id, status, decision`` and ``events``, an array of
+    the order's events in order. An order's events are few. Adds ``replay``:
+    the fold's state after them.
     """
-    per_order = events.groupBy("order_id").agg(
-        F.first("initial_status").alias("initial_status"),
-        F.sort_array(F.collect_list(F.struct("ev_seq", "event_id", "new_status", "ready_expired",
-                                             "cook_expired", "decision"))).alias("evs"))
-    init = F.struct(F.col("initial_status").alias("status"), F.lit(False).alias("blocked"),
-                    F.array().cast(FOLD_OUT).alias("outs"))
-    folded = per_order.select(F.aggregate("evs", init, _replay_step)["outs"].alias("outs"))
-    return folded.select(F.explode("outs").alias("o")).select("o.*")
+    init = F.struct(F.col("status"), F.col("decision"), F.lit(False).alias("blocked"),
+                    F.array().cast(OUTCOMES).alias("outs"))
+    return queue.withColumn("replay", F.aggregate("events", init, _replay_step(strict)))
+
+
+def settle_events(live: DataFrame, contest: DataFrame, strict: bool) -> DataFrame:
+    """What became of each event: ``event_id, outcome, reason, status_after, effect``.
+
+    ``live`` has ``order_id, event_id, ev_seq, new_status, initial_status,
+    ready_expired, cook_expired, cook_id``; ``contest`` the demand for scarce
+    stock by each event that may complete an order. An order leaves the queue
+    with its last event, so each round replays waiting orders only.
+    """
+    queue = materialize(live.groupBy("order_id").agg(
+        F.first("initial_status").alias("status"), F.lit(None).cast("string").alias("decision"),
+        F.sort_array(F.collect_list(F.struct("ev_seq", "event_id", "new_status", "ready_expired", "cook_expired",
+                                             "cook_id"))).alias("events")))
+    rows = materialize(_scarce(contest)).withColumnRenamed("stock", "left")
+    cuts = sequence_cuts(rows, "seq")
+    finished = []
+    for round_no in count():
+        replayed = materialize(replay_orders(queue, strict))
+        outs = replayed.select(F.explode("replay.outs").alias("o")).select("o.*")
+        finished.append(outs.filter(F.col("phase") == "done").drop("phase"))
+        waiting = replayed.filter("replay.blocked")
+        open_n = waiting.count()
+        log.info("status feed round %d: %d orders waiting", round_no, open_n)
+        if open_n == 0:
+            return reduce(DataFrame.unionByName, finished)
+        kinds = outs.select(F.col("event_id").alias("attempt"), F.when(F.col("effect") == "consume", F.lit(ACCEPTED))
+                            .when(F.col("phase") == "pending", F.lit(PENDING))
+                            .when(F.col("phase") == "later", F.lit(MAYBE)).alias("kind")).filter(F.col("kind").isNotNull())
+        rows = materialize(_settle_round(rows.join(kinds, "attempt"), cuts))
+        # A pending event that asks for no scarce stock has no rows and succeeds.
+        waiting = waiting.withColumn("n", F.size(F.filter("replay.outs", lambda o: o["phase"] != "done")))
+        queue = waiting.select("order_id", F.col("replay.status").alias("status"),
+                               F.slice("events", F.size("events") - F.col("n") + 1, F.col("n")).alias("events"))
+        queue = (queue.withColumn("attempt", F.col("events")[0]["event_id"]).join(_attempts(rows), "attempt", "left")
+                 .select("order_id", "status", F.when(F.col("decision").isNull(), F.lit("consume"))
+                         .when(F.col("decision") != "open", F.col("decision")).alias("decision"), "events"))
+        rows = rows.drop("kind", "decision")
 
 
 def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
                          recipes: DataFrame, ingredients: DataFrame, employees: DataFrame,
-                         positions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+                         positions: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply a status feed in event order, each event seeing earlier effects.
 
     A repeated ``event_id`` counts once. Rejected: ``unknown_order``,
@@ -229,14 +270,29 @@ def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
     cooking when a line's dish has an ingredient expiring on or before the
     event's date; to ready when a demanded ingredient has), ``short_stock``
     (to ready from created or cooking when a demanded non-NULL stock is below
-    the demand). created to cooking sets the default cook; to ready from
-    created or cooking deducts the demand and sets ``closed_at = event_at``.
-    Other valid moves apply with no side effect.
+    the demand). created to cooking sets the cook; to ready from created or
+    cooking deducts the demand and sets ``closed_at = event_at``. Other valid
+    moves apply with no side effect.
+
+    With ``strict``, an order moves one step at a time, from created to cooking
+    to ready; anything else is rejected (``not_next``), and so is a start
+    without a cook (``no_cook``). ``events`` may then name the cook in
+    ``cook_id``: one who isn't on the active kitchen staff gives ``no_cook``,
+    NULL means the default cook.
 
     Returns ``(report, next_orders, next_ingredients)``; the report has
     ``event_id, order_id, outcome, reason, status_after``.
     """
-    ev = events.dropDuplicates(["event_id"]).select("event_id", "order_id", "new_status", "event_at")
+    cook = F.lit(default_id(employees, positions, "cook")).cast("long")
+    ev = events.dropDuplicates(["event_id"])
+    if strict and "cook_id" in events.columns:
+        known_cooks = staff_in_role(employees, positions, "cook").select(
+            F.col("employee_id").alias("cook_id"), F.col("employee_id").alias("_cook"))
+        ev = ev.join(known_cooks, "cook_id", "left").withColumn(
+            "cook_id", F.when(F.col("cook_id").isNull(), cook).otherwise(F.col("_cook")))
+    else:
+        ev = ev.withColumn("cook_id", cook)
+    ev = ev.select("event_id", "order_id", "new_status", "event_at", "cook_id")
     known = orders.select("order_id", F.col("status").alias("initial_status"))
     ev = ev.join(known.withColumn("_known", F.lit(True)), "order_id", "left")
     # Events of unknown orders are rejected outright; every other event,
@@ -248,7 +304,7 @@ def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
     touched = live.select("order_id").distinct()
     demand = ingredient_demand(items, recipes, ingredients, touched).filter(F.col("required").isNotNull())
     info = ingredients.select("ingredient_id", "stock", "expires_on")
-    d = _checkpoint(demand.join(info, "ingredient_id"))
+    d = materialize(demand.join(info, "ingredient_id"))
     ready_exp = d.groupBy("order_id").agg(F.min("expires_on").alias("_ready_exp"))
     line_ing = (items.join(touched, "order_id", "left_semi").select("order_id", "dish_id")
                 .join(recipes.select("dish_id", "ingredient_id"), "dish_id")
@@ -257,38 +313,13 @@ def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
     live = (live.join(ready_exp, "order_id", "left").join(cook_exp, "order_id", "left")
             .withColumn("ready_expired", F.coalesce(F.col("_ready_exp") <= F.to_date("event_at"), F.lit(False)))
             .withColumn("cook_expired", F.coalesce(F.col("_cook_exp") <= F.to_date("event_at"), F.lit(False)))
-            .select("event_id", "order_id", "new_status", "event_at", "initial_status", "ev_seq",
-                    "ready_expired", "cook_expired"))
-    live = _checkpoint(live)
+            .drop("_known", "_ready_exp", "_cook_exp"))
+    live = materialize(live)
     stock_rows = d.filter(F.col("stock").isNotNull()).select("order_id", "ingredient_id", "required", "stock")
     ready_events = live.filter(F.col("new_status") == READY).select(
-        "event_id", "order_id", F.col("ev_seq").alias("seq"))
-    contest = _checkpoint(_scarce(ready_events.join(stock_rows, "order_id")
-                                  .withColumnRenamed("event_id", "attempt")))
-    cuts = sequence_cuts(contest, "seq")
-    decisions = live.select("event_id").limit(0).withColumn("decision", F.lit(None).cast("string"))
-    fold_cols = ["event_id", "order_id", "new_status", "initial_status", "ev_seq", "ready_expired",
-                 "cook_expired", "decision"]
-    for round_no in count():
-        inp = live.join(decisions, "event_id", "left").select(*fold_cols)
-        folded = _checkpoint(replay_orders(inp))
-        waiting = folded.filter(F.col("phase") != "done").count()
-        log.info("status feed round %d: %d events waiting", round_no, waiting)
-        if waiting == 0:
-            break
-        kinds = folded.select(F.col("event_id").alias("attempt"), F.when(
-            F.col("effect") == "consume", F.lit("consumed")).when(
-            F.col("phase") == "pending", F.lit("pending")).when(
-            F.col("phase") == "later", F.lit("maybe")).alias("kind")).filter(F.col("kind").isNotNull())
-        rows = contest.join(kinds, "attempt")
-        decided = _settle_round(rows, cuts).filter(F.col("decision").isNotNull())
-        # Pending attempts without any stock-bearing demand always succeed.
-        free = (folded.filter(F.col("phase") == "pending").select(F.col("event_id").alias("attempt"))
-                .join(contest.select("attempt").distinct(), "attempt", "left_anti")
-                .withColumn("decision", F.lit("consume")))
-        decisions = _checkpoint(decisions.unionByName(
-            decided.unionByName(free).withColumnRenamed("attempt", "event_id")))
-    final = folded.join(live.select("event_id", "order_id", "event_at", "ev_seq"), "event_id")
+        F.col("event_id").alias("attempt"), "order_id", F.col("ev_seq").alias("seq"))
+    outcomes = settle_events(live, ready_events.join(stock_rows, "order_id").drop("order_id"), strict)
+    final = materialize(outcomes.join(live.select("event_id", "order_id", "event_at", "ev_seq", "cook_id"), "event_id"))
     report = final.select("event_id", "order_id", "outcome", "reason", "status_after").unionByName(
         static.select(
             "event_id", "order_id", F.lit("rejected").alias("outcome"),
@@ -297,18 +328,18 @@ def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
         F.lit(True).alias("_hit"),
         F.max_by("status_after", "ev_seq").alias("_status"),
         F.max(F.when(F.col("effect") == "cook", F.lit(1))).alias("_cooked"),
+        F.max_by("cook_id", F.when(F.col("effect") == "cook", F.col("ev_seq"))).alias("_cook"),
         F.max_by(F.when(F.col("effect") == "consume", F.col("event_at")),
                  F.when(F.col("effect") == "consume", F.col("ev_seq"))).alias("_closed"))
-    cook = default_id(employees, positions, "cook")
     nxt_orders = orders.join(last, "order_id", "left").withColumns({
         "status": F.when(F.col("_hit"), F.col("_status")).otherwise(F.col("status")),
-        "cook_id": F.when(F.col("_cooked") == 1, F.lit(cook).cast("long")).otherwise(F.col("cook_id")),
+        "cook_id": F.when(F.col("_cooked") == 1, F.col("_cook")).otherwise(F.col("cook_id")),
         "closed_at": F.coalesce(F.col("_closed"), F.col("closed_at")),
     }).select(*orders.columns)
     consumed = final.filter(F.col("effect") == "consume").select("order_id")
     used = (consumed.join(demand, "order_id").groupBy("ingredient_id")
             .agg(F.sum("required").alias("_used")))
     nxt_ing = deduct(ingredients, used)
-    return _checkpoint(report), nxt_orders, nxt_ing
+    return materialize(report), nxt_orders, nxt_ing
 
 
