@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tavola.functions.columns import contains_text, day, half_even, rounded_hours, ts
 from tavola.functions.ids import rank_rows
 from tavola.schemas import ACTIVE, ADMIN_TITLES, KITCHEN_TITLES, NORM_HOURS, WAITER_TITLE
-
+from tavola.session import materialize
 
 
 def hourly_share(norm_hours: int = NORM_HOURS) -> F.Column:
@@ -132,15 +132,23 @@ def closed_shift_pairs(shifts: DataFrame, assignments: DataFrame, employees: Dat
     return pairs.join(closed, "shift_id")
 
 
-def accrue_hours(shifts: DataFrame, assignments: DataFrame, employees: DataFrame,
-                 closed_by: datetime, closed_from: datetime | None = None
-                 ) -> tuple[DataFrame, DataFrame]:
-    """Add closed shifts' rounded hours to every assigned employee.
+# Which shifts an employee's stored hours already hold.
+CREDITED = "employee_id bigint, shift_id bigint"
+
 
-    Returns ``(report, next_employees)``; the report has ``employee_id,
-    hours_before, added, hours_after``. NULL hours count as 0.
+def close_shifts(shifts: DataFrame, assignments: DataFrame, employees: DataFrame, credited: DataFrame,
+                 closed_by: datetime, closed_from: datetime | None = None
+                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Add closed shifts' rounded hours to every assigned employee, once per shift.
+
+    ``credited`` has ``employee_id, shift_id`` of the shifts that the stored
+    hours hold. They aren't added again, so the job can run on the tables it
+    wrote. Returns ``(report, next_employees, next_credited)``; the report has
+    ``employee_id, hours_before, added, hours_after`` of those who get hours.
+    NULL hours count as 0.
     """
-    pairs = closed_shift_pairs(shifts, assignments, employees, closed_from, closed_by)
+    pairs = materialize(closed_shift_pairs(shifts, assignments, employees, closed_from, closed_by).join(
+        credited, ["employee_id", "shift_id"], "left_anti"))
     added = pairs.groupBy("employee_id").agg(F.sum("shift_hours").cast("long").alias("added"))
     j = employees.select("employee_id", F.col("hours").alias("hours_before")).join(added, "employee_id")
     report = j.select("employee_id", "hours_before", "added",
@@ -149,7 +157,16 @@ def accrue_hours(shifts: DataFrame, assignments: DataFrame, employees: DataFrame
     upd = report.select("employee_id", F.col("hours_after").cast("int").alias("_h"))
     nxt = employees.join(upd, "employee_id", "left").withColumn(
         "hours", F.when(F.col("_h").isNotNull(), F.col("_h")).otherwise(F.col("hours")))
-    return report, nxt.select(*employees.columns)
+    return (report, nxt.select(*employees.columns),
+            credited.unionByName(pairs.select("employee_id", "shift_id")))
+
+
+def accrue_hours(shifts: DataFrame, assignments: DataFrame, employees: DataFrame,
+                 closed_by: datetime, closed_from: datetime | None = None
+                 ) -> tuple[DataFrame, DataFrame]:
+    """``close_shifts`` on hours that hold no shift yet: ``(report, next_employees)``."""
+    none = employees.sparkSession.createDataFrame([], CREDITED)
+    return close_shifts(shifts, assignments, employees, none, closed_by, closed_from)[:2]
 
 
 def labour_cost_vs_revenue(shifts: DataFrame, assignments: DataFrame, employees: DataFrame,

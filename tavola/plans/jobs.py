@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions.columns import ts
-from tavola.operators import integrity, sales, staff
+from tavola.operators import integrity, sales, service, staff
 from tavola.plans.feeds import publish, status_feed_result
 from tavola.plans.reports import TOP_END, TOP_N, TOP_START
 from tavola.schemas import (AS_OF, CORE_TABLES, EMPLOYEE_STATUSES, FEED_TABLES, LENGTH_LIMITS, NOT_NULL,
@@ -128,11 +128,22 @@ def payroll_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accrue_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add closed shifts' rounded hours to assigned staff; write the next employees."""
+    """Add closed shifts' rounded hours to assigned staff; write the next employees and which shifts they hold."""
     db = Restaurant(spark, data_dir)
-    report, nxt = staff.accrue_hours(db.shifts, db.shift_assignments, db.employees, AS_OF)
-    closed = db.shifts.filter(F.col("ends_at") <= ts(AS_OF)).select("shift_id")
-    return publish(spark, "accrue_hours", report, {"employees": nxt, "closed_shifts": closed})
+    credited = spark.createDataFrame([], staff.CREDITED)
+    report, nxt, credited = staff.close_shifts(db.shifts, db.shift_assignments, db.employees, credited, AS_OF)
+    return publish(spark, "accrue_hours", report, {"employees": nxt, "credited_shifts": credited})
+
+
+def service_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a day's service from the terminals' requests; publish orders, lines and stock together."""
+    db = Restaurant(spark, data_dir)
+    requests = load_table(spark, f"{data_dir}/service_requests.parquet", "service_requests")
+    day = service.serve(requests, db.guest_orders, db.order_items, db.dishes, db.dining_tables, db.employees,
+                        db.positions, db.recipes, db.ingredients)
+    return publish(spark, "service_day", day.carts, {
+        "guest_orders": db.guest_orders.unionByName(day.orders), "order_items": db.order_items.unionByName(day.items),
+        "ingredients": day.ingredients, "refused_requests": day.refused})
 
 
 # -------------------------------------------------------------- daily sales

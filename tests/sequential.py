@@ -105,6 +105,67 @@ def apply_events(data_dir: str) -> tuple[dict, dict, dict]:
     return out, stock, status
 
 
+def serve_requests(data_dir: str) -> tuple[dict, dict]:
+    """Serve the terminals' requests one at a time.
+
+    Returns ``(carts, stock)``: for each opened cart its waiter, cook, status,
+    total, closing time, reason and number of requests without effect.
+    """
+    req = _read(data_dir, "service_requests").drop_duplicates("request_id").sort_values(["requested_at", "request_id"])
+    titles = dict(_read(data_dir, "positions")[["position_id", "title"]].itertuples(index=False))
+    active = [e for e in _read(data_dir, "employees").sort_values("employee_id").itertuples() if e.status == "active"]
+    waiters = [e.employee_id for e in active if titles.get(e.position_id) == "waiter"]
+    cooks = [e.employee_id for e in active
+             if titles.get(e.position_id) in ("cook", "chef", "sous-chef", "cook's assistant")]
+    free = {t.table_id for t in _read(data_dir, "dining_tables").itertuples() if t.reserved is False}
+    prices = {d.dish_id: Decimal(d.price) for d in _read(data_dir, "dishes").itertuples()}
+    ing = {r.ingredient_id: r for r in _read(data_dir, "ingredients").itertuples()}
+    stock = {i: None if pd.isna(r.stock) else Decimal(r.stock) for i, r in ing.items()}
+    needs = defaultdict(list)
+    for r in _read(data_dir, "recipes").itertuples():
+        if r.ingredient_id in ing:
+            needs[r.dish_id].append((r.ingredient_id, None if pd.isna(r.amount) else Decimal(r.amount)))
+
+    def staff(named, able):
+        return (able or [None])[0] if pd.isna(named) else named if named in able else None
+
+    first = req[req.action == "open"].drop_duplicates("cart_id")
+    carts = {}
+    for o in first.itertuples():
+        lines = [(r.dish_id, r.quantity) for r in req[(req.action == "add") & (req.cart_id == o.cart_id)].itertuples()]
+        waiter = staff(o.employee_id, waiters)
+        reason = ("table_not_free" if o.table_id not in free else "no_waiter" if waiter is None
+                  else "empty" if not lines else "unknown_dish" if any(d not in prices for d, _ in lines)
+                  else "bad_quantity" if any(pd.isna(q) or q < 1 for _, q in lines) else None)
+        carts[o.cart_id] = {"reason": reason, "refused": 0, "lines": lines}
+        if reason is None:
+            carts[o.cart_id] |= {"waiter": waiter, "cook": None, "status": "created", "closed": None,
+                                 "total": sum(prices[d] * int(q) for d, q in lines)}
+    for r in req[(req.action != "add") & ~req.request_id.isin(first.request_id)].itertuples():
+        cart = carts.get(r.cart_id)
+        if cart is None:
+            continue
+        day, uses = r.requested_at.date(), defaultdict(Decimal)
+        wanted = {i for d, _ in cart["lines"] for i, _ in needs[d]}
+        for d, q in cart["lines"] if cart["reason"] is None else ():
+            for i, amount in needs[d]:
+                if amount is not None:
+                    uses[i] += int(q) * amount
+        cook = staff(r.employee_id, cooks)
+        if cart.get("status") == "created" and r.action == "start" and cook is not None and all(
+                ing[i].expires_on > day for i in wanted):
+            cart |= {"status": "cooking", "cook": cook}
+        elif cart.get("status") == "cooking" and r.action == "finish" and all(
+                ing[i].expires_on > day and (stock[i] is None or stock[i] >= n) for i, n in uses.items()):
+            for i, n in uses.items():
+                stock[i] = None if stock[i] is None else stock[i] - n
+            cart |= {"status": "ready", "closed": r.requested_at.to_pydatetime()}
+        else:
+            cart["refused"] += 1
+    return {c: tuple(v.get(k) for k in ("waiter", "cook", "status", "total", "closed", "reason", "refused"))
+            for c, v in carts.items()}, stock
+
+
 def apply_menu_feed(data_dir: str, kinds=("price", "insert", "update", "delete")):
     """Replay the menu change feed one change at a time.
 
