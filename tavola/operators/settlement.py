@@ -104,8 +104,7 @@ def complete_orders(order_ids: DataFrame, orders: DataFrame, items: DataFrame,
     asked = order_ids.select("order_id").distinct()
     req = asked.join(orders.filter(F.col("status").isin(CREATED, COOKING)), "order_id", "left_semi")
     demand = ingredient_demand(items, recipes, ingredients, req).filter(F.col("required").isNotNull())
-    info = ingredients.select("ingredient_id", "stock", "expires_on")
-    d = demand.join(info, "ingredient_id")
+    d = materialize(demand.join(ingredients.select("ingredient_id", "stock", "expires_on"), "ingredient_id"))
     expired = (d.filter(F.col("expires_on") <= F.to_date(ts(as_of))).select("order_id").distinct()
                .withColumn("_expired", F.lit(True)))
     contest = (d.filter(F.col("stock").isNotNull()).join(expired, "order_id", "left_anti")
@@ -140,7 +139,7 @@ def complete_orders(order_ids: DataFrame, orders: DataFrame, items: DataFrame,
         "status": F.when(F.col("_ok"), F.lit(READY)).otherwise(F.col("status")),
         "closed_at": F.when(F.col("_ok"), ts(as_of)).otherwise(F.col("closed_at")),
     }).select(*orders.columns)
-    used = demand.join(accepted, "order_id", "left_semi").groupBy("ingredient_id").agg(
+    used = d.join(accepted, "order_id", "left_semi").groupBy("ingredient_id").agg(
         F.sum("required").alias("_used"))
     nxt_ing = deduct(ingredients, used)
     return report, nxt_orders, nxt_ing
@@ -337,7 +336,7 @@ def apply_status_changes(events: DataFrame, orders: DataFrame, items: DataFrame,
         "closed_at": F.coalesce(F.col("_closed"), F.col("closed_at")),
     }).select(*orders.columns)
     consumed = final.filter(F.col("effect") == "consume").select("order_id")
-    used = (consumed.join(demand, "order_id").groupBy("ingredient_id")
+    used = (consumed.join(d, "order_id").groupBy("ingredient_id")
             .agg(F.sum("required").alias("_used")))
     nxt_ing = deduct(ingredients, used)
     return materialize(report), nxt_orders, nxt_ing

@@ -14,7 +14,9 @@ import time
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tavola.functions.columns import ts
 from tavola.session import path_exists
 
 
@@ -49,9 +51,8 @@ class SnapshotStore:
 
     def commit(self, version: str, names: list[str]) -> None:
         """Publish a version whose tables are all staged."""
-        log = self.spark.createDataFrame(
-            [(version, ",".join(sorted(names)), datetime.now(timezone.utc).replace(tzinfo=None))],
-            "version string, tables string, published_at timestamp_ntz")
+        log = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(",".join(sorted(names))).alias("tables"),
+                                         ts(datetime.now(timezone.utc).replace(tzinfo=None)).alias("published_at"))
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
 
     def versions(self) -> list[str]:
