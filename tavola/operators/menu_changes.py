@@ -9,10 +9,10 @@ an existing row's dish, ingredient and amount (rejected if absent), and
 both are rejected for an unknown dish or ingredient or an amount that is
 NULL or not above 0; ``delete`` removes a row (rejected if absent).
 
-Whether a recipe change applies depends only on earlier changes to the same
-``recipe_id``, so the changes are grouped by recipe row and each row's few
-changes are folded in order with ``aggregate`` inside the JVM; rows are
-independent and run in parallel.
+Whether a recipe row exists at some point follows from the last insert or
+delete before it, and its values from the last change that was applied. Both
+are found with windows that cut a long history into blocks, so a row with very
+many changes is spread over tasks.
 Dishes touched by an applied change (both dishes of a moved row) or using a
 repriced ingredient in their final recipe are recosted.
 """
@@ -21,68 +21,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tavola.functions.columns import first_reason, wall_micros
+from tavola.functions.prefix import last_before, sequence_cuts
 from tavola.operators.menu import apply_costs, recost_dishes
 from tavola.schemas import AMOUNT, MONEY
+from tavola.session import materialize
 
 RECIPE_OPS = ("insert", "update", "delete")
 
 
 
-REPLAY_OUT = T.ArrayType(T.StructType([
-    T.StructField("change_id", T.LongType()),
-    T.StructField("applied", T.BooleanType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("old_dish_id", T.LongType()),
-    T.StructField("new_dish_id", T.LongType()),
-]))
-
-
-def _recipe_step(acc, c):
-    """One change of a recipe row, as a Spark expression over ``(exists, row, outs)``."""
-    exists = acc["exists"]
-    op = c["op"]
-    null_s = F.lit(None).cast("string")
-    reason = (F.when((op == "insert") & exists, F.lit("exists"))
-              .when(op.isin("update", "delete") & ~exists, F.lit("absent"))
-              .when(op.isin("insert", "update"), c["invalid"])
-              .otherwise(null_s))
-    ok = reason.isNull()
-    writes = ok & op.isin("insert", "update")
-    old = F.when(exists, acc["dish_id"])
-    out = F.struct(c["change_id"].alias("change_id"), ok.alias("applied"), reason.alias("reason"),
-                   F.when(ok, old).alias("old_dish_id"),
-                   F.when(writes, c["dish_id"]).alias("new_dish_id"))
-    return F.struct(
-        F.when(ok & (op == "delete"), F.lit(False)).when(writes, F.lit(True)).otherwise(exists).alias("exists"),
-        F.when(writes, c["dish_id"]).otherwise(acc["dish_id"]).alias("dish_id"),
-        F.when(writes, c["ingredient_id"]).otherwise(acc["ingredient_id"]).alias("ingredient_id"),
-        F.when(writes, c["amount"]).otherwise(acc["amount"]).alias("amount"),
-        F.concat(acc["outs"], F.array(out)).alias("outs"))
-
-
-def replay_recipe_rows(changes: DataFrame) -> DataFrame:
-    """Replay each recipe row's changes in feed order inside the JVM.
-
-    Returns ``recipe_id, changes (array of per-change results), exists,
-    dish_id, ingredient_id, amount`` with the row's final state.
-    """
-    per_row = changes.groupBy("recipe_id").agg(
-        F.first("r_exists").alias("r_exists"), F.first("r_dish_id").alias("r_dish_id"),
-        F.first("r_ingredient_id").alias("r_ingredient_id"), F.first("r_amount").alias("r_amount"),
-        F.sort_array(F.collect_list(F.struct("changed_at", "change_id", "op", "dish_id", "ingredient_id",
-                                             "amount", "invalid"))).alias("cs"))
-    init = F.struct(F.col("r_exists").alias("exists"), F.col("r_dish_id").alias("dish_id"),
-                    F.col("r_ingredient_id").alias("ingredient_id"),
-                    F.col("r_amount").cast(AMOUNT).alias("amount"),
-                    F.array().cast(REPLAY_OUT).alias("outs"))
-    s = per_row.select("recipe_id", F.aggregate("cs", init, _recipe_step).alias("s"))
-    return s.select("recipe_id", F.col("s.outs").alias("changes"), F.col("s.exists").alias("exists"),
-                    F.col("s.dish_id").alias("dish_id"), F.col("s.ingredient_id").alias("ingredient_id"),
-                    F.col("s.amount").alias("amount"))
-
-
 def _ordered(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
@@ -125,19 +74,27 @@ def recipe_changes(changes: DataFrame, recipes: DataFrame, dishes: DataFrame,
                            F.col("amount").alias("r_amount"))
     c = c.join(start, "recipe_id", "left").withColumn(
         "r_exists", F.coalesce(F.col("r_exists"), F.lit(False)))
-    cols = ["recipe_id", "change_id", "changed_at", "op", "dish_id", "ingredient_id", "amount",
-            "invalid", "r_exists", "r_dish_id", "r_ingredient_id", "r_amount"]
-    replayed = replay_recipe_rows(c.select(*cols))
-    per_change = replayed.select("recipe_id", F.explode("changes").alias("x")).select("recipe_id", "x.*")
-    rejected = per_change.filter(~F.col("applied")).select("change_id", F.lit("recipe").alias("op"),
-                                                           "reason")
-    applied = per_change.filter(F.col("applied"))
-    touched = (applied.select(F.col("old_dish_id").alias("dish_id"))
-               .unionByName(applied.select(F.col("new_dish_id").alias("dish_id")))
-               .filter(F.col("dish_id").isNotNull()).distinct())
-    changed_ids = applied.select("recipe_id").distinct()
-    rows = replayed.join(changed_ids, "recipe_id", "left_semi").filter(F.col("exists")).select(
-        "recipe_id", "dish_id", "ingredient_id", F.col("amount").cast(AMOUNT).alias("amount"))
+    c = materialize(c.withColumn("seq", wall_micros("changed_at")))
+    cuts, order = sequence_cuts(c, "seq"), ["changed_at", "change_id"]
+    writes = F.col("op").isin("insert", "update")
+    known = F.when(F.col("op") == "delete", F.lit(False)).when(
+        (F.col("op") == "insert") & F.col("invalid").isNull(), F.lit(True))
+    c = last_before(c, "recipe_id", "seq", order, {"exists": known}, cuts).withColumn(
+        "exists", F.coalesce("exists", "r_exists"))
+    c = materialize(c.withColumn("reason", first_reason(
+        ((F.col("op") == "insert") & F.col("exists"), "exists"), ((F.col("op") != "insert") & ~F.col("exists"), "absent"),
+        (writes & F.col("invalid").isNotNull(), "invalid"))).withColumn(
+        "reason", F.when(F.col("reason") == "invalid", F.col("invalid")).otherwise(F.col("reason"))))
+    rejected = c.filter(F.col("reason").isNotNull()).select("change_id", F.lit("recipe").alias("op"), "reason")
+    applied = last_before(c.filter(F.col("reason").isNull()), "recipe_id", "seq", order,
+                          {"old_dish_id": F.when(writes, F.col("dish_id"))}, cuts)
+    touched = (applied.filter("exists").select(F.coalesce("old_dish_id", "r_dish_id").alias("dish_id"))
+               .unionByName(applied.filter(writes).select("dish_id")).distinct())
+    ends = c.filter(F.col("reason").isNull()).groupBy("recipe_id").agg(
+        F.max_by(F.struct("op", "dish_id", "ingredient_id", "amount"), F.struct(*order)).alias("last"))
+    changed_ids = ends.select("recipe_id")
+    rows = ends.filter(F.col("last.op") != "delete").select(
+        "recipe_id", "last.dish_id", "last.ingredient_id", F.col("last.amount").cast(AMOUNT).alias("amount"))
     nxt = recipes.join(changed_ids, "recipe_id", "left_anti").unionByName(rows)
     return nxt, touched, rejected
 
@@ -145,7 +102,7 @@ def recipe_changes(changes: DataFrame, recipes: DataFrame, dishes: DataFrame,
 def recost_touched(dishes: DataFrame, recipes: DataFrame, ingredients: DataFrame,
                    touched: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Recost only ``touched`` dishes; returns ``(report, next_dishes)``."""
-    costs = recost_dishes(dishes, recipes, ingredients, touched)
+    costs = materialize(recost_dishes(dishes, recipes, ingredients, touched))
     return costs, apply_costs(dishes, costs)
 
 

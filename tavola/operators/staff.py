@@ -97,19 +97,15 @@ def shift_roster(shifts: DataFrame, assignments: DataFrame, employees: DataFrame
     """For each shift of ``shift_date``, every active employee, flagged if assigned.
 
     The roster is by definition every (shift of the day, active employee)
-    pair. The day's shift ids are a short schedule list, so they are read
-    once and each staff row is expanded over them, rather than joining two
-    tables without a key.
+    pair. The two tables have no key in common but the day itself; its few
+    shifts are small enough for Spark to broadcast.
     """
-    day_ids = [r["shift_id"] for r in shifts.filter(F.col("shift_date") == day(shift_date))
-               .select("shift_id").distinct().collect()]
+    on_day = shifts.filter(F.col("shift_date") == day(shift_date)).select("shift_date", "shift_id").distinct()
     staff = employees.filter(F.col("status") == ACTIVE).join(
         positions.select("position_id", "title"), "position_id").select(
-        "employee_id", "full_name", "title", "hours", "status")
-    ids = F.array(*[F.lit(i).cast("long") for i in sorted(day_ids)]) if day_ids else \
-        F.array().cast("array<bigint>")
-    pairs = staff.withColumn("shift_id", F.explode(ids))
-    flag = (assignments.join(F.broadcast(pairs.select("shift_id").distinct()), "shift_id", "left_semi")
+        "employee_id", "full_name", "title", "hours", "status", day(shift_date).alias("shift_date"))
+    pairs = staff.join(on_day, "shift_date")
+    flag = (assignments.join(on_day, "shift_id", "left_semi")
             .select("shift_id", "employee_id").distinct().withColumn("_a", F.lit(True)))
     out = pairs.join(flag, ["shift_id", "employee_id"], "left")
     return out.select("shift_id", "employee_id", "full_name", "title", "hours", "status",

@@ -147,20 +147,20 @@ def add_ingredients(requests: DataFrame, ingredients: DataFrame, as_of: date
 
     ``requests`` has ``seq, ingredient_name, unit, stock, purchase_price,
     expires_on``. Rejected, first reason first: ``missing`` (name, unit,
-    stock or price NULL or blank), ``negative``, ``expiry`` (not after
+    stock or price NULL or empty), ``negative``, ``expiry`` (not after
     ``as_of``), ``name_taken`` (an existing name or an earlier accepted
     request's, byte for byte). Accepted ones get ids after the last one in
     request order. Returns ``(report[seq, ingredient_id, reason], new_rows)``.
     """
-    from tavola.functions.columns import first_reason, is_blank
+    from tavola.functions.columns import first_reason
     from tavola.operators.inserts import append_rows
     from tavola.session import materialize
 
     existing = ingredients.select(F.col("ingredient_name").alias("_n")).distinct().withColumn(
         "_taken", F.lit(True))
     r = requests.withColumn("reason", first_reason(
-        (is_blank("ingredient_name") | is_blank("unit") | F.col("stock").isNull()
-         | F.col("purchase_price").isNull(), "missing"),
+        (F.col("ingredient_name").isNull() | (F.col("ingredient_name") == "") | F.col("unit").isNull()
+         | (F.col("unit") == "") | F.col("stock").isNull() | F.col("purchase_price").isNull(), "missing"),
         ((F.col("stock") < 0) | (F.col("purchase_price") < 0), "negative"),
         (~F.coalesce(F.col("expires_on") > day(as_of), F.lit(False)), "expiry")))
     r = r.join(existing, r["ingredient_name"] == existing["_n"], "left").drop("_n")

@@ -99,7 +99,7 @@ def receipt_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     from tavola.operators.documents import receipt_documents as build
     db = Restaurant(spark, data_dir)
     docs = build(db.guest_orders, db.order_items, db.dishes, db.dining_tables, db.employees)
-    from tavola.operators.documents import file_writer
+    from tavola.operators.documents import file_writer, shared_address
     root = job_dir(spark, "receipt_documents")
     store, v = SnapshotStore(spark, root), new_version()
     table = store.stage(v, "documents", docs)
@@ -107,7 +107,7 @@ def receipt_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     # writes the same names again.
     parts = max(spark.sparkContext.defaultParallelism, table.rdd.getNumPartitions())
     written = (table.select("file_name", "document").repartition(parts, "file_name")
-               .mapInPandas(file_writer(f"{root}/files"), "file_name string, bytes long"))
+               .mapInPandas(file_writer(shared_address(spark, f"{root}/files")), "file_name string, bytes long"))
     store.stage(v, "files_written", written)
     store.commit(v, ["documents", "files_written"])
     return table
@@ -169,15 +169,20 @@ def merge_daily(daily: DataFrame, before: DataFrame, after: DataFrame, changed_i
 
 
 def daily_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily sales table current by merging in only the dates the status feed changed."""
+    """Keep the daily sales table current by merging in only the dates the status feed changed.
+
+    The table is built from all orders the first time only. Later runs start
+    from the last published one; merging the same feed again changes nothing.
+    """
     db = Restaurant(spark, data_dir)
-    store, v = SnapshotStore(spark, job_dir(spark, "daily_sales_upsert")), new_version()
-    base = store.stage(v, "daily_base", daily_sales(db.guest_orders))
+    store, v = SnapshotStore(spark, job_dir(spark, "daily_sales_upsert", data_dir)), new_version()
+    last = store.latest()
+    base = store.read("daily_sales", last) if last else store.stage(v, "daily_base", daily_sales(db.guest_orders))
     _, after, _ = status_feed_result(db)
     after = store.stage(v, "guest_orders", after)
     changed = db.order_events.select("order_id").distinct()
     merged = store.stage(v, "daily_sales", merge_daily(base, db.guest_orders, after, changed))
-    store.commit(v, ["daily_base", "guest_orders", "daily_sales"])
+    store.commit(v, ["guest_orders", "daily_sales"])
     return merged
 
 
@@ -201,13 +206,16 @@ def ingest_restaurant_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         raw = load_table(spark, f"{data_dir}/{table}.parquet", table)
         read = raw.count()
         rows = raw.dropDuplicates([key_column(table)]) if table in FEED_TABLES else raw
+        repeated = read - raw.select(key_column(table)).distinct().count() if table in FEED_TABLES else 0
         flags = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in quarantine_rules(table)]
         marked = rows.withColumn("_broken", F.array_compact(F.array(*flags)))
         good = store.stage(v, f"tables/{table}", marked.filter(F.size("_broken") == 0).drop("_broken"))
         bad = store.stage(v, f"quarantine/{table}",
                           marked.filter(F.size("_broken") > 0).withColumnRenamed("_broken", "broken_rules"))
         written, quarantined = good.count(), bad.count()
-        stats.append((table, read, read - written - quarantined, quarantined, written))
+        if repeated + written + quarantined != read:
+            raise RuntimeError(f"{table}: {read} rows read, but {repeated} repeated, {quarantined} quarantined, {written} written")
+        stats.append((table, read, repeated, quarantined, written))
     summary = spark.createDataFrame(stats, "table_name string, rows_read bigint, rows_duplicate bigint, "
                                            "rows_quarantined bigint, rows_written bigint")
     result = store.stage(v, "summary", summary)

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparing import rows_of
+from tavola.operators.documents import file_writer, shared_address
 from tavola.plans import jobs
 from tavola.session import job_dir
 from tavola.sources.snapshots import SnapshotStore
@@ -72,8 +73,19 @@ def test_ingest_counts_add_up(spark, sf_odd):
 
 def test_daily_sales_merge_equals_full_recompute(spark, sf_odd):
     merged = jobs.daily_sales_upsert(spark, sf_odd)
-    after = SnapshotStore(spark, job_dir(spark, "daily_sales_upsert")).read("guest_orders")
+    after = SnapshotStore(spark, job_dir(spark, "daily_sales_upsert", sf_odd)).read("guest_orders")
     assert rows_of(merged) == rows_of(jobs.daily_sales(after))
     again = jobs.daily_sales_upsert(spark, sf_odd)
     assert rows_of(again) == rows_of(merged)
     assert merged.filter(F.col("order_count") <= 0).count() == 0
+
+
+def test_receipts_go_to_a_shared_address(spark, tmp_path):
+    assert shared_address(spark, "s3a://bucket/a b/files") == "s3://bucket/a b/files"
+    assert shared_address(spark, "hdfs://host:8020/files") == "hdfs://host:8020/files"
+    assert shared_address(spark, "file:/data/files") == "file:///data/files"
+    assert shared_address(spark, str(tmp_path)) == f"file://{tmp_path}"
+    docs = spark.createDataFrame([("r1.txt", "Суп"), ("r2.txt", "")], "file_name string, document string")
+    sizes = docs.mapInPandas(file_writer(shared_address(spark, str(tmp_path / "new"))), "file_name string, bytes long")
+    assert sorted(map(tuple, sizes.collect())) == [("r1.txt", 6), ("r2.txt", 0)]
+    assert (tmp_path / "new" / "r1.txt").read_text() == "Суп"

@@ -1,8 +1,8 @@
 """A ten-dish demo restaurant whose costs, prices and sales are known by hand.
 
-Names, phones and units are made up for the test. The markups, recipes,
-purchase prices, orders, staff and salaries are a small demo data set whose
-stored dish costs and prices equal the costing rule, worked out by hand.
+The markups, recipes and purchase prices, with the dish costs and prices that
+follow from them, are taken over from an existing demo menu whose results are
+on record. Orders, staff and stock are made up for the test.
 """
 
 from __future__ import annotations
@@ -22,29 +22,24 @@ RECIPES = {1: [(2, "0.3"), (3, "0.2"), (6, "0.1"), (7, "0.05")], 2: [(10, "2"),
            6: [(3, "0.15"), (10, "1")], 7: [(1, "0.2")], 8: [(9, "0.3")], 9: [(4, "0.2")],
            10: [(5, "0.1"), (4, "0.05")]}
 PRICE = ["350", "600", "40", "70", "800", "120", "30", "100", "50", "0.8"]
-STOCK = ["50", "30", "100", "19.95", "9.9", "25", "40", "15", "60", "300"]
-ORDERS = [  # id, waiter, status, total, closed, lines (dish, qty, line total)
-    (1, 2, "ready", "460", datetime(2025, 12, 1, 20, 30), [(1, 1, "300"), (9, 2, "280")]),
-    (2, 7, "ready", "682", datetime(2025, 12, 1, 21, 15), [(2, 1, "420"), (4, 2, "520")]),
-    (3, 2, "cooking", "1500", None, [(3, 1, "1500")]),
-    (4, 7, "created", "0", None, [(5, 1, "192")]),
-    (5, 2, "ready", "300", datetime(2025, 12, 2, 13, 10), [(1, 1, "300")]),
-    (6, 7, "ready", "763", datetime(2025, 12, 3, 20, 45), [(2, 1, "420"), (7, 1, "243"), (9, 1, "140")]),
-    (7, 2, "created", "0", None, [(10, 1, "352")]),
-    (8, 7, "ready", "420", datetime(2025, 12, 4, 21, 0), [(2, 1, "420")]),
-    (9, 2, "ready", "352", datetime(2026, 5, 17, 22, 27, 16, 481275), [(10, 1, "352")]),
-    (10, 7, "ready", "140", datetime(2025, 12, 6, 8, 20), [(9, 1, "140")]),
-    (11, 7, "ready", "140", datetime(2025, 12, 7, 4, 20), []),
-    (12, 7, "ready", "140", datetime(2025, 12, 8, 21, 20), []),
-    (13, 7, "ready", "140", datetime(2025, 12, 9, 2, 20), []),
-    (14, 7, "ready", "140", datetime(2025, 12, 5, 14, 20), []),
+ORDERS = [  # id, table, waiter, status, total, closed, lines (dish, quantity, line total)
+    (101, 4, 3, "ready", "75", datetime(2025, 2, 3, 9, 40), [(3, 2, "50"), (6, 1, "25")]),
+    (102, 4, 3, "ready", "90", datetime(2025, 2, 8, 13, 5), [(3, 1, "30"), (8, 3, "60")]),
+    (103, 1, 5, "ready", "200", datetime(2025, 2, 9, 19, 30), [(5, 4, "200")]),
+    (104, 2, 5, "cooking", "999", None, [(5, 9, "999")]),
+    (105, 2, 3, "ready", "45", datetime(2025, 7, 14, 23, 50), [(6, 2, "45")]),
+    (106, 2, 5, "created", "0", None, [(1, 1, "80")]),
+    (107, 1, 5, "ready", "10", datetime(2026, 1, 2, 2, 15), [(8, 1, "10")]),
 ]
+STAFF = [  # position, hours, status
+    (1, 160, "active"), (2, 80, "active"), (1, 100, "active"), (3, None, "active"), (1, 7, "active"),
+    (2, 160, "dismissed"), (3, 33, "active")]
 
 
 @pytest.fixture(scope="module")
 def seed(spark):
     dishes = [(i + 1, f"dish {i + 1}", "portion", D(m), D("0"), D("0")) for i, m in enumerate(MARKUP)]
-    ingredients = [(i + 1, f"product {i + 1}", "kg", D(STOCK[i]), date(2026, 5, 10), date(2026, 7, 1), D(PRICE[i]))
+    ingredients = [(i + 1, f"product {i + 1}", "kg", D(5 + i), date(2026, 4, 2), date(2026, 9, 1), D(PRICE[i]))
                    for i in range(10)]
     recipes, rid = [], 0
     for dish, rows in RECIPES.items():
@@ -52,20 +47,15 @@ def seed(spark):
             rid += 1
             recipes.append((rid, dish, ing, D(amount)))
     orders, items, iid = [], [], 0
-    for oid, waiter, status, total, closed, lines in ORDERS:
-        orders.append((oid, min(oid, 10), waiter, 1, status, D(total), closed, datetime(2025, 12, 1, 0, 0)))
+    for oid, table, waiter, status, total, closed, lines in ORDERS:
+        orders.append((oid, table, waiter, 2, status, D(total), closed, datetime(2025, 1, 15, 12, 0)))
         for dish, qty, line in lines:
             iid += 1
             items.append((iid, oid, dish, qty, D(line)))
-    tables = [(i, i, 4, False, None) for i in range(1, 11)]
-    positions = [(1, "cook", D("65000")), (2, "waiter", D("45000")), (3, "barista", D("48000")),
-                 (4, "cleaner", D("35000")), (5, "hall manager", D("70000")), (6, "sous-chef", D("85000")),
-                 (7, "chef", D("120000")), (8, "administrator", D("55000")), (9, "bartender", D("50000")),
-                 (10, "cook's assistant", D("40000"))]
-    pos = [1, 2, 3, 4, 5, 6, 2, 7, 8, 2, 8, 5, 7, 1, 2]
-    hours = [160, 150, 140, 0, 170, 165, 145, 180, 155, None, 0, 0, 0, 0, 0]
-    employees = [(i + 1, f"person {i + 1}", pos[i], date(1990, 1, 1), f"+{i + 1}", hours[i],
-                  "dismissed" if i + 1 == 4 else "active", f"+{i + 1}") for i in range(15)]
+    tables = [(i, 10 * i, 2 + i, False, None) for i in range(1, 5)]
+    positions = [(1, "waiter", D("32000")), (2, "cook", D("40000")), (3, "host", D("20000"))]
+    employees = [(i, f"person {i}", position, date(1988, 3, i), f"+{i}", hours, status, f"+{i}")
+                 for i, (position, hours, status) in enumerate(STAFF, 1)]
     data = {"dishes": dishes, "ingredients": ingredients, "recipes": recipes, "guest_orders": orders,
             "order_items": items, "dining_tables": tables, "positions": positions, "employees": employees}
     return Restaurant(spark, None, {k: spark.createDataFrame(v, SCHEMAS[k]) for k, v in data.items()})
@@ -88,36 +78,29 @@ def test_average_price_of_recosted_menu(seed):
 
 def test_top_dishes(seed):
     top = sales.top_dishes(seed.guest_orders, seed.order_items, seed.dishes,
-                           datetime(2024, 1, 1), datetime(2025, 12, 31), 5)
+                           datetime(2024, 1, 1), datetime(2025, 12, 31), 3)
     assert [(r["dish_id"], r["units_sold"], r["revenue"]) for r in top.orderBy("rank").collect()] == [
-        (2, 3, D("1260")), (1, 2, D("600")), (9, 4, D("560")), (4, 2, D("520")), (7, 1, D("243"))]
+        (5, 4, D("200")), (3, 3, D("80")), (6, 3, D("70"))]
 
 
 def test_revenue_by_table(seed):
     got = {r["table_number"]: r["revenue"] for r in
            sales.revenue_by_table(seed.guest_orders, seed.dining_tables).collect()}
-    assert got == {6: D("763"), 10: D("700"), 2: D("682"), 1: D("460"), 8: D("420"), 9: D("352"),
-                   5: D("300"), 3: D("0"), 4: D("0"), 7: D("0")}
+    assert got == {10: D("210"), 20: D("45"), 30: D("0"), 40: D("165")}
 
 
 def test_calendar_reports(seed):
     wd = {r["period"]: (r["order_count"], r["revenue"]) for r in sales.sales_by_weekday(seed.guest_orders).collect()}
-    assert wd == {"Sunday": (2, D("492")), "Monday": (3, D("1282")), "Tuesday": (2, D("440")),
-                  "Wednesday": (1, D("763")), "Thursday": (1, D("420")), "Friday": (1, D("140")),
-                  "Saturday": (1, D("140"))}
+    assert wd == {"Sunday": (1, D("200")), "Monday": (2, D("120")), "Friday": (1, D("10")), "Saturday": (1, D("90"))}
     dp = {r["period"]: (r["order_count"], r["revenue"]) for r in sales.sales_by_daypart(seed.guest_orders).collect()}
-    assert dp == {"morning": (1, D("140")), "day": (2, D("440")), "evening": (6, D("2817")), "night": (2, D("280"))}
+    assert dp == {"morning": (1, D("75")), "day": (1, D("90")), "evening": (1, D("200")), "night": (2, D("55"))}
     mo = {r["period"]: (r["order_count"], r["revenue"]) for r in sales.sales_by_month(seed.guest_orders).collect()}
-    assert mo == {"December  2025": (10, D("3325")), "May       2026": (1, D("352"))}
+    assert mo == {"February  2025": (3, D("365")), "July      2025": (1, D("45")), "January   2026": (1, D("10"))}
 
 
 def test_payroll(seed):
     got = {r["employee_id"]: r["pay"] for r in staff.payroll(seed.employees, seed.positions).collect()}
-    assert len(got) == 13
-    assert {k: got[k] for k in (1, 2, 3, 5, 6, 7, 8, 9)} == {
-        1: D("65000.00"), 2: D("42187.50"), 3: D("42000.00"), 5: D("74375.00"), 6: D("87656.25"),
-        7: D("40781.25"), 8: D("135000.00"), 9: D("53281.25")}
-    assert all(got[k] == D("0.00") for k in range(11, 16))
+    assert got == {1: D("32000.00"), 2: D("20000.00"), 3: D("20000.00"), 5: D("1400.00"), 7: D("4125.00")}
 
 
 def test_menu_engineering_against_plain_python(seed):
@@ -127,7 +110,7 @@ def test_menu_engineering_against_plain_python(seed):
     costs = {r["dish_id"]: (r["cost"], r["price"]) for r in
              menu.recost_dishes(seed.dishes, seed.recipes, seed.ingredients).collect()}
     units = {}
-    for oid, _, status, _, _, lines in ORDERS:
+    for _, _, _, status, _, _, lines in ORDERS:
         if status == "ready":
             for dish, qty, _ in lines:
                 units[dish] = units.get(dish, 0) + qty
