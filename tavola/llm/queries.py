@@ -21,7 +21,7 @@ from tavola.llm.mixing import mix_sources
 from tavola.llm.near_duplicates import near_duplicates
 from tavola.llm.token_counts import token_counts
 from tavola.llm.token_files import read_token_files, write_token_files
-from tavola.llm.toxicity import toxicity_scores
+from tavola.llm.toxicity import labelled_sample, toxicity_scores
 from tavola.llm.vector_codes import codebook_digest, vector_codes
 from tavola.llm.warc import read_archives, write_archives
 from tavola.session import checkpoint_root
@@ -64,7 +64,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents for toxicity after learning from two thirds of the labels."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labelled = docs.where(~held_out).join(table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    labelled = labelled_sample(docs, table(spark, data_dir, "labels").where(~held_out))
     return toxicity_scores(docs, labelled).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

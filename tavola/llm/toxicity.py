@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tavola.llm.scratch import stored
+
 #: Labelled documents to train on at most, of each label.
 TRAIN_ROWS = 3_000
 LANDMARKS, MARK_CHARS = 256, 5
@@ -38,9 +40,13 @@ ROUNDS = 3
 CLEAN_WEIGHT = 3
 #: The share of the largest penalty; larger values fit the training sentences less closely.
 RIDGE = 1e-3
+#: Characters that are scored at once.
+SLICE = 1 << 18
 
 _STEPS = [(a, b, c) for a, b, c in combinations(range(1, SPAN), 3)]
 _END = 10
+#: Lets a subsequence begin with any three characters.
+EVERY = np.ones(1 << 15, dtype=bool)
 _FOLD = np.full(256, 0, dtype=np.uint8)
 _FOLD[128:] = np.arange(128, 256)
 _FOLD[[*b"abcdefghijklmnopqrstuvwxyz"]] = [*b"abcdefghijklmnopqrstuvwxyz"]
@@ -58,26 +64,51 @@ def folded(text: bytes | None) -> np.ndarray:
     return np.frombuffer(clean + b"\n", dtype=np.uint8)
 
 
+def hashed(sums: np.ndarray) -> np.ndarray:
+    return (sums ^ (sums >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - HASH_BITS)
+
+
 def subsequences(chars: np.ndarray):
     """``(hashes, weight)`` for each way to spread four characters, by the first one's position."""
     parts = [np.concatenate([chars * f, np.zeros(SPAN, np.uint32)]) for f in _FACTORS]
     size = len(chars)
     for a, b, c in _STEPS:
         h = parts[0][:size] + parts[1][a:size + a] + parts[2][b:size + b] + parts[3][c:size + c]
-        yield (h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - HASH_BITS), DECAY ** (c - 3)
+        yield hashed(h), DECAY ** (c - 3)
+
+
+def beginnings(marks: list[bytes]) -> np.ndarray:
+    """For each code of three characters, whether a subsequence of a landmark may begin with them."""
+    table = np.zeros(1 << 15, dtype=bool)
+    for mark in marks:
+        for x, y, z, _ in combinations(mark, 4):
+            table[(x & 31) << 10 | (y & 31) << 5 | z & 31] = True
+    return table
+
 
+def sentence_scores(chars: np.ndarray, weights: np.ndarray, begins: np.ndarray = EVERY) -> tuple[np.ndarray, np.ndarray]:
+    """Where each sentence starts, and the sum of its subsequences' weights.
 
-def sentence_scores(chars: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each sentence starts, and the sum of its subsequences' weights."""
+    Only subsequences that ``begins`` allows are looked up. Long texts are
+    taken in slices, so memory grows with the text's own size only.
+    """
     ends = np.flatnonzero(chars == _END)
-    room = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(chars))
-    by_span = np.zeros((SPAN, len(chars)), dtype=np.float64)
-    for (_, _, last), (hashes, _) in zip(_STEPS, subsequences(chars)):
-        by_span[last] += weights[hashes]
-    # A subsequence that runs into the next sentence belongs to neither.
-    total = sum(DECAY ** (last - 3) * np.where(room >= last, by_span[last], 0) for last in range(3, SPAN))
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    return starts, np.add.reduceat(total, starts)
+    sums = np.zeros(len(ends))
+    for start in range(0, len(chars), SLICE):
+        part = np.concatenate([chars[start:start + SLICE + SPAN], np.zeros(SPAN, np.uint8)])
+        size = min(SLICE, len(chars) - start)
+        sentence = np.searchsorted(ends, np.arange(start, start + size))
+        room = ends[sentence] - np.arange(start, start + size)
+        code, total = (part & 31).astype(np.uint16), np.zeros(size)
+        for a, b in combinations(range(1, SPAN - 1), 2):
+            at = np.flatnonzero(begins[code[:size] << 10 | code[a:size + a] << 5 | code[b:size + b]])
+            head = part[at] * _FACTORS[0] + part[at + a] * _FACTORS[1] + part[at + b] * _FACTORS[2]
+            for c in range(b + 1, SPAN):
+                # A subsequence that runs into the next sentence belongs to neither.
+                inside = weights[hashed(head + part[at + c] * _FACTORS[3])] * (room[at] >= c)
+                total[at] += DECAY ** (c - 3) * inside
+        sums[sentence[0]:sentence[-1] + 1] += np.bincount(sentence - sentence[0], total)
+    return np.concatenate(([0], ends[:-1] + 1)), sums
 
 
 def features(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,9 +166,11 @@ class Model:
 
     def __init__(self, texts: list[np.ndarray], labels: np.ndarray):
         self.weights, self.bias, self.middle, self.slope = np.zeros(1 << HASH_BITS, np.float32), 0.0, 1.0, 1.0
+        self.begins = np.zeros(1 << 15, dtype=bool)
         marks = landmarks(texts, labels) if len(set(labels.tolist())) == 2 else []
         if not marks:
             return  # nothing to learn from: every score is below one half
+        self.begins = beginnings(marks)
         found = [features(np.frombuffer(w, np.uint8)) for w in marks]
         used = np.unique(np.concatenate([h for h, _ in found]))
         of_mark = np.full(1 << HASH_BITS, -1, dtype=np.int32)
@@ -178,17 +211,38 @@ class Model:
 
     def sentence(self, text: np.ndarray, of_mark: np.ndarray, project: np.ndarray) -> np.ndarray:
         """The features of a text's most suspicious sentence."""
-        starts, sums = sentence_scores(text, self.weights)
+        starts, sums = sentence_scores(text, self.weights, self.begins)
         k = int(sums.argmax())
         hashes, weights = features(text[starts[k]:starts[k + 1] if k + 1 < len(starts) else len(text)])
         at = of_mark[hashes]
         return weights[at >= 0] @ project[at[at >= 0]]
 
     def margin(self, text: np.ndarray) -> float:
-        return float(sentence_scores(text, self.weights)[1].max()) + self.bias
+        return float(sentence_scores(text, self.weights, self.begins)[1].max()) + self.bias
+
+    def scores(self, texts: list[bytes | None]) -> np.ndarray:
+        """The score of each text, all of them looked up together."""
+        parts = [folded(text) for text in texts]
+        starts, sums = sentence_scores(np.concatenate(parts), self.weights, self.begins)
+        first = np.searchsorted(starts, np.cumsum([0, *map(len, parts[:-1])]))
+        margins = np.maximum.reduceat(sums, first) + self.bias
+        return 1 / (1 + np.exp(-np.clip(self.slope * (margins - self.middle), -50, 50)))
+
 
-    def score(self, text: bytes | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * (self.margin(folded(text)) - self.middle), -50, 50))))
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, toxic`` of at most ``TRAIN_ROWS`` different texts of each label, those with the smallest hashes.
+
+    ``docs`` has ``doc_id, text`` and ``labels`` ``doc_id, toxic``. Ids and
+    hashes alone are joined and ranked, and only the chosen texts are read
+    again, so no texts are shuffled. Rows without an id, text or label are
+    left out.
+    """
+    known = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("hash"))
+    texts = known.join(labels.select("doc_id", "toxic"), "doc_id").groupBy("toxic", "hash").agg(
+        F.min("doc_id").alias("doc_id"))
+    clean, toxic = (texts.where(F.col("toxic") == label).orderBy("hash").limit(TRAIN_ROWS) for label in (0, 1))
+    return stored(docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
+                  .join(F.broadcast(clean.union(toxic)), ["doc_id", "hash"]).select("text", "toxic"))
 
 
 def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -208,9 +262,11 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     def score(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([model.value.score(t.as_py()) for t in batch.column("text")], pa.float64())],
-                names=["doc_id", "score"])
+            for at in range(0, len(batch), 200):
+                some = batch.slice(at, 200)
+                yield pa.RecordBatch.from_arrays(
+                    [some.column("doc_id"), pa.array(model.value.scores(some.column("text").to_pylist()), pa.float64())],
+                    names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text")).mapInArrow(
         score, "doc_id bigint, score double")
