@@ -100,7 +100,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Read back ``doc_id, start, n_tokens, ids``.
 
     ``start`` is the number of ids before the document in the whole set, and
-    ``ids`` holds its ids as little-endian unsigned 32-bit integers.
+    ``ids`` holds its ids as little-endian unsigned 32-bit integers. The number
+    of ids in each file part, a row for each task that wrote, is broadcast.
     """
     blocks = spark.read.schema(BLOCK_COLUMNS).parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -123,5 +124,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                          pa.array([raw[4 * i:4 * j] for i, j in zip(starts[to], ends[to])], pa.binary())], names=columns)
 
     docs = blocks.mapInArrow(decode, "part int, start bigint, doc_id bigint, n_tokens bigint, ids binary")
-    return docs.join(parts, F.col("part") == F.col("of_part")).select(
+    return docs.join(F.broadcast(parts), F.col("part") == F.col("of_part")).select(
         "doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")
