@@ -46,14 +46,18 @@ class PieceCache(dict):
     def __missing__(self, piece: str):
         return self.value(self.tokenizer.encode(piece, add_special_tokens=False).ids)
 
+    def unknown(self, cut: list[list[str]]) -> list[str]:
+        """The distinct pieces to remember that aren't known yet."""
+        return [p for p in set().union(*cut).difference(self) if len(p) <= CACHE_CHARS]
+
     def of_texts(self, texts: list[str]) -> list[list]:
         """The values of each text's pieces, in order."""
         cut = [self.pieces(text) for text in texts]
-        new = list({p for text in cut for p in text if len(p) <= CACHE_CHARS and p not in self})
+        new = self.unknown(cut)
         if len(self) + len(new) > CACHE_PIECES + len(self.known):
             self.clear()
             self.update(self.known)
-            new = list({p for text in cut for p in text if len(p) <= CACHE_CHARS and p not in self})
+            new = self.unknown(cut)
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             for piece, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
