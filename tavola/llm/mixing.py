@@ -51,10 +51,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
                 most_epochs: int = 2, seed: int = 9, also: tuple[str, ...] = ()) -> DataFrame:
     """Decide how many words of each row of ``doc_id, text, source`` the mix takes.
 
-    Returns a row for each row of ``docs``: ``doc_id``, ``source``, ``size``
-    (words), ``source_size``, ``target`` (words to take from the source),
-    ``taken`` and the columns of ``docs`` that ``also`` names. The last document that a budget reaches gives only the first
-    words, so each source's sum is its target, rounded.
+    Returns a row for each row of ``docs``: ``doc_id``, ``size`` (words),
+    ``source_size``, ``target`` (words to take from the source), ``taken``,
+    ``source`` and the columns of ``docs`` that ``also`` names. The last
+    document that a budget reaches gives only the first words, so each source's
+    sum is its target, rounded.
 
     Null texts have no words and nothing is taken from them. A null source is
     a source like others. A row without an id is placed by its text. Equal rows are ordered among themselves at random,
@@ -86,7 +87,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - epochs * F.col("source_size") - F.col("start") - F.col("before")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))
-    return df.select("doc_id", "source", "size", "source_size", "target", taken.cast("bigint").alias("taken"), *also)
+    return df.select("doc_id", "size", "source_size", "target", taken.cast("bigint").alias("taken"), "source", *also)
 
 
 def first_words(text: str, count: str) -> str:
