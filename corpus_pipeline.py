@@ -48,10 +48,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that contain a benchmark item."""
+    """Remove the documents that contain a benchmark item of five words or more.
+
+    A shorter item, such as an answer of one word, also stands in documents that have nothing to do with it.
+    Null and empty texts stay.
+    """
     # What a text contains depends on the text alone, so its hash stands for the id, which may be missing or repeated.
     by_text = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    found = contaminated(by_text, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("found")).distinct()
+    found = contaminated(by_text, table(spark, sf_dir, "benchmark"), min_words=5).select(F.col("doc_id").alias("found")).distinct()
     return docs.join(found, F.xxhash64("text") == F.col("found"), "left_anti")
 
 

@@ -9,6 +9,10 @@ where its similarity is at least 0.17, so one of 64 samples agrees but for 1 cas
 in 100,000. Items that agree with a window are then checked exactly against the
 whole document's shingles.
 
+In the smallest class that bound holds from ``FEW`` shingles on. Items with fewer
+are looked up by the shingles themselves, and those of one to four words
+as runs of so many words, so none of them is missed.
+
 The documents are never shuffled. Items are sent to the tasks in blocks of
 ``ITEM_BLOCK``; more items mean more passes over the documents.
 """
@@ -28,6 +32,8 @@ WIDTH = 5
 SAMPLES = 64
 #: Windows of the smallest size class advance by so many shingles.
 STEP = 16
+#: Items with fewer shingles have no samples.
+FEW = 8
 #: Items sent to the tasks at once.
 ITEM_BLOCK = 20_000
 
@@ -48,7 +54,11 @@ class ItemIndex:
         self.sets = [shingle_set(text, WIDTH) for _, text in items]
         self.classes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         by_class: dict[int, list[int]] = {}
+        by_width: dict[int, list[int]] = {}
         for k, shingles in enumerate(self.sets):
+            if len(shingles) < FEW:
+                by_width.setdefault(min(WIDTH, len(words_of(items[k][1]))), []).append(k)
+                continue
             by_class.setdefault(max(0, (len(shingles) - 1) // STEP).bit_length(), []).append(k)
         for size, members in by_class.items():
             keys = np.concatenate([sample_keys(self.samples(self.sets[k])[:, None])[:, 0] for k in members])
@@ -56,6 +66,12 @@ class ItemIndex:
             taken = np.zeros(1 << (16 * len(keys)).bit_length(), dtype=bool)
             taken[self.slots(keys, taken)] = True
             self.classes[size] = keys[order], np.repeat(members, SAMPLES)[order], taken
+        #: The shingles of items with few of them, sorted, and the item of each, by the words in a shingle.
+        self.few: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for width, members in by_width.items():
+            keys = np.concatenate([self.sets[k] for k in members])
+            order = np.argsort(keys, kind="stable")
+            self.few[width] = keys[order], np.repeat(members, [len(self.sets[k]) for k in members])[order]
 
     @staticmethod
     def slots(keys: np.ndarray, taken: np.ndarray) -> np.ndarray:
@@ -68,11 +84,25 @@ class ItemIndex:
 
     def matches(self, text: bytes | None, threshold: float) -> list[tuple[int, float]]:
         """``(item_id, containment)`` of the items found in a text."""
-        shingles = shingle_hashes(words_of(text), WIDTH)
-        if not len(shingles) or not self.classes:
+        words = words_of(text)
+        shingles = shingle_hashes(words, WIDTH)
+        if not len(shingles):
             return []
-        least = self.steps((shingles >> np.uint64(32)).astype(np.uint32))
+        own = np.unique(shingles)
+        found = [(k, len(np.intersect1d(self.sets[k], own, assume_unique=True))) for k in self.near(shingles)]
+        for width, (keys, members) in self.few.items():
+            runs = own if width == WIDTH else np.unique(shingle_hashes(words, width))
+            shared = np.bincount(members[np.isin(keys, runs)], minlength=1)
+            found += [(k, shared[k]) for k in np.flatnonzero(shared)]
+        shares = ((k, n / len(self.sets[k])) for k, n in sorted(found))
+        return [(self.ids[k], float(share)) for k, share in shares if share >= threshold]
+
+    def near(self, shingles: np.ndarray) -> set[int]:
+        """The items of which a sample agrees with a window of a document."""
         near: set[int] = set()
+        if not self.classes:
+            return near
+        least = self.steps((shingles >> np.uint64(32)).astype(np.uint32))
         for size in range(max(self.classes) + 1):
             if size:  # twice the step: the least of two neighbours
                 least = np.minimum(least[:, ::2], np.pad(least[:, 1::2], ((0, 0), (0, least.shape[1] % 2)),
@@ -85,11 +115,7 @@ class ItemIndex:
                 first, last = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, side="right")
                 for i, j in zip(first[first < last], last[first < last]):
                     near.update(members[i:j].tolist())
-        if not near:
-            return []
-        own = np.unique(shingles)
-        found = ((k, len(np.intersect1d(self.sets[k], own, assume_unique=True)) / len(self.sets[k])) for k in sorted(near))
-        return [(self.ids[k], share) for k, share in found if share >= threshold]
+        return near
 
     @staticmethod
     def steps(short: np.ndarray) -> np.ndarray:
@@ -102,13 +128,14 @@ class ItemIndex:
         return out
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, min_words: int = 1) -> DataFrame:
     """Find the items of ``benchmark`` (``item_id``, ``text``) in ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id, item_id, containment``, a row for each item found in a
-    row of ``docs``. Null and empty texts contain nothing. Items of fewer than
-    five words are left out, as they would match by chance, and so are those
-    without an id. Repeated items and repeated documents repeat their rows.
+    row of ``docs``. Null and empty texts contain nothing. An item of one to four
+    words is found where these words stand in a row; as that can happen by
+    chance, ``min_words`` lets a caller leave such items out. Items without
+    words or an id are never found. Repeated items and repeated documents repeat their rows.
     """
     usable = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
@@ -131,7 +158,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75)
 
     blocks, block = [], []
     for item in usable.toLocalIterator():  # one partition at a time
-        if len(words_of(bytes(item.text))) >= WIDTH:
+        if len(words_of(bytes(item.text))) >= max(min_words, 1):
             block.append((item.item_id, bytes(item.text)))
         if len(block) == ITEM_BLOCK:
             blocks.append(search(block))
