@@ -2,6 +2,7 @@
 
 import random
 
+from tavola.llm import line_windows
 from tavola.llm.line_windows import drop_repeated_lines
 
 
@@ -48,3 +49,12 @@ def test_passages_inside_long_lines(spark, documents, prose):
     assert [rows[i].clean_text for i in (1, 2, 3)] == ["Start. " + passage + " End.", "One. Two.\nThree", "Four."]
     assert [(rows[i].n_lines, rows[i].lines_removed) for i in (1, 2, 3)] == [(1, 0), (2, 0), (2, 1)]
     assert [tuple(x) for x in rows[2].removed] == [(0, 0)]
+
+
+def test_frequent_passages_and_wide_gaps(spark, documents, monkeypatch):
+    common = "Buy now." + " " * 30 + "Pay later.  Ask us!"
+    rows = [(i, f"Text {i}.\n{common}\nEnd {i}.") for i in range(40)] + [(40, "p\nq\nr"), (41, "p\nq\nr\np\nq\nr")]
+    whole = {r.row.doc_id: r.clean_text for r in drop_repeated_lines(documents(rows)).collect()}
+    assert whole == {i: text if i in (0, 40) else "" if i == 41 else f"Text {i}.\nEnd {i}." for i, text in rows}
+    monkeypatch.setattr(line_windows, "FREQUENT", 10)  # some windows are frequent, others aren't
+    assert {r.row.doc_id: r.clean_text for r in drop_repeated_lines(documents(rows)).collect()} == whole
