@@ -1,10 +1,10 @@
-"""What today's stock and staff can serve: the stop list and hourly staffing."""
+"""What stock, staff and tables can serve: the stop list, hourly staffing and peak occupancy."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.columns import EPOCH, MICROS_PER_HOUR, day, ts, wall_micros
@@ -59,3 +59,36 @@ def hourly_staffing(shifts: DataFrame, assignments: DataFrame, employees: DataFr
     return on_duty.join(created, "hour", "full").fillna(0, ["waiters", "cooks", "orders"]).select(
         F.timestamp_add("HOUR", F.col("hour"), ts(EPOCH)).alias("hour_start"), "waiters", "cooks", "orders",
         F.when(F.col("waiters") > 0, F.col("orders") / F.col("waiters")).alias("orders_per_waiter"))
+
+
+def peak_occupancy(orders: DataFrame, dining_tables: DataFrame) -> DataFrame:
+    """The most tables in use at one moment of each day, their seats and the first such moment.
+
+    A ready order occupies its table from its creation up to its closing;
+    orders that overlap at one table occupy it once. Days on which no such
+    order was created have no row. Stays are cut at full hours, so a busy
+    table or day is spread over tasks by the hour.
+    """
+    stays = (orders.where("status = 'ready' and closed_at > created_at")
+             .join(dining_tables.select("table_id", "seats"), "table_id")
+             .select("table_id", F.coalesce("seats", F.lit(0)).alias("seats"), F.to_date("created_at").alias("day"),
+                     wall_micros("created_at").alias("start"), wall_micros("closed_at").alias("end")))
+    hour = F.col("hour") * MICROS_PER_HOUR
+    pieces = stays.select("*", F.explode(F.sequence(hour_no(F.col("start")), hour_no(F.col("end") - 1))).alias("hour")).select(
+        "table_id", "seats", "hour", F.greatest("start", hour).alias("start"),
+        F.least("end", hour + MICROS_PER_HOUR).alias("end"))
+    # What earlier pieces at the same table already cover is cut off, so that a table counts once.
+    earlier = Window.partitionBy("table_id", "hour").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    alone = pieces.withColumn("start", F.greatest("start", F.max("end").over(earlier))).where("end > start")
+    changes = alone.select("hour", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("tables"), F.col("seats").alias("seats")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("tables"), (-F.col("seats")).alias("seats")))).alias("x"))
+    moments = changes.groupBy("hour", "x.at").agg(F.sum("x.tables").alias("tables"), F.sum("x.seats").alias("seats"))
+    so_far = Window.partitionBy("hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = moments.select(
+        F.to_date(F.timestamp_add("HOUR", F.col("hour"), ts(EPOCH))).alias("day"),
+        F.struct(F.sum("tables").over(so_far).alias("tables"), (-F.col("at")).alias("before"),
+                 F.sum("seats").over(so_far).alias("seats")).alias("peak"))
+    return (peaks.groupBy("day").agg(F.max("peak").alias("peak")).join(stays.select("day").distinct(), "day", "left_semi")
+            .select("day", F.col("peak.tables").alias("tables_in_use"), F.col("peak.seats").alias("seats_in_use"),
+                    F.timestamp_add("MICROSECOND", -F.col("peak.before"), ts(EPOCH)).alias("peak_at")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.columns import (daypart_name, daypart_no, money_sum, month_period,
                                       ts, weekday_name, weekday_no, zero_if_null)
-from tavola.schemas import READY
+from tavola.schemas import MONEY, READY
 
 
 def ready_orders(orders: DataFrame) -> DataFrame:
@@ -189,3 +189,36 @@ def waiter_revenue_share(orders: DataFrame) -> DataFrame:
         "waiter_id", "year", "month", "revenue", "month_revenue",
         F.when(F.col("month_revenue") != 0, F.col("revenue").cast("double") / F.col("month_revenue").cast("double"))
         .alias("share"))
+
+
+def sales_facts(orders: DataFrame, items: DataFrame, costs: DataFrame, dishes: DataFrame, dining_tables: DataFrame,
+                employees: DataFrame) -> DataFrame:
+    """One row for each line of each ready order, with its share of the order's total.
+
+    The total is split in proportion to the lines' totals, or equally if none
+    is positive. Shares are rounded down to cents, and the cents left over go
+    to the lines that lost most, so an order's revenues add up to its total.
+    An order without lines keeps its total on one row. ``costs`` has each
+    dish's unit cost today (``dish_id``, ``cost``).
+    """
+    ready = orders.where("status = 'ready'").select("order_id", "closed_at", "table_id", "waiter_id", "total")
+    lines = ready.join(items.select("order_id", "item_id", "dish_id", "quantity", "line_total"), "order_id", "left")
+    order = Window.partitionBy("order_id")
+    paid = F.greatest(F.coalesce("line_total", F.lit(0)), F.lit(0)) * 100
+    lines = lines.withColumn("_paid", paid.cast("decimal(12,0)"))
+    lines = lines.withColumn("_weight", F.when(F.max("_paid").over(order) > 0, F.col("_paid")).otherwise(1).cast("decimal(12,0)"))
+    lines = lines.withColumn("_weights", F.sum("_weight").over(order).cast("decimal(20,0)"))
+    # Whole cents times weight; the remainder tells what rounding down takes from a line.
+    lines = lines.withColumn("_parts", (F.col("total") * 100).cast("decimal(12,0)") * F.col("_weight"))
+    lines = lines.withColumn("_lost", F.expr("pmod(_parts, _weights)"))
+    more = F.row_number().over(order.orderBy(F.desc("_lost"), "item_id")) <= F.expr("sum(_lost) over (partition by order_id) div _weights")
+    cents = F.expr("(_parts - _lost) div _weights") + more.cast("int")
+    return (lines.withColumn("revenue", (cents.cast("decimal(12,0)") / 100).cast(MONEY))
+            .join(dishes.select("dish_id", "dish_name"), "dish_id", "left")
+            .join(costs.select("dish_id", "cost"), "dish_id", "left")
+            .join(dining_tables.select("table_id", "table_number"), "table_id", "left")
+            .join(employees.select(F.col("employee_id").alias("waiter_id"), F.col("full_name").alias("waiter")),
+                  "waiter_id", "left")
+            .select("order_id", "item_id", "closed_at", "table_id", "table_number", "waiter_id", "waiter", "dish_id",
+                    "dish_name", "quantity", "revenue",
+                    (F.col("quantity") * F.col("cost")).cast("decimal(20,2)").alias("goods_cost")))

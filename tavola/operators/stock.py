@@ -107,6 +107,45 @@ def expiry_waste_value(ingredients: DataFrame, as_of: date) -> DataFrame:
         F.datediff(day(as_of), F.col("expires_on")).cast("int").alias("days_expired"))
 
 
+def with_daily_use(ingredients: DataFrame, orders: DataFrame, items: DataFrame, recipes: DataFrame,
+                   as_of: date, window_days: int = 28) -> DataFrame:
+    """Add ``daily_use``: the average a day over ready orders closed in the ``window_days`` days before ``as_of``."""
+    window_ids = orders.filter(
+        (F.col("status") == "ready") & (F.col("closed_at") >= ts_midnight(as_of - timedelta(days=window_days)))
+        & (F.col("closed_at") < ts_midnight(as_of))).select("order_id")
+    demand = ingredient_demand(items, recipes, ingredients, window_ids)
+    use = demand.groupBy("ingredient_id").agg(F.sum("required").alias("_total"))
+    daily = F.coalesce(F.round(F.col("_total") / F.lit(window_days), 3), F.lit(0)).cast(DEMAND)
+    return ingredients.join(use, "ingredient_id", "left").withColumn("daily_use", daily).drop("_total")
+
+
+def use_up_plan(orders: DataFrame, items: DataFrame, recipes: DataFrame, dishes: DataFrame,
+                ingredients: DataFrame, as_of: date) -> DataFrame:
+    """Good stock that recent use won't use up before it expires, and the dish that uses most of it.
+
+    ``leftover`` is what stays after a day's average use on each full day
+    left. ``portions`` is how many of the dish would use it all. Dishes that
+    need something already expired can't be promoted; where no dish is left,
+    both columns are NULL.
+    """
+    days_left = F.datediff("expires_on", day(as_of)) - 1
+    left = with_daily_use(ingredients.where(F.col("expires_on") > day(as_of)), orders, items, recipes, as_of).select(
+        "ingredient_id", "purchase_price", days_left.alias("days_left"),
+        (F.col("stock") - F.col("daily_use") * days_left).cast(DEMAND).alias("leftover")).where("leftover > 0")
+    expired = recipes.join(ingredients.where(F.col("expires_on") <= day(as_of)), "ingredient_id", "left_semi")
+    offered = dishes.select("dish_id").join(expired, "dish_id", "left_anti")
+    uses = (recipes.join(offered, "dish_id", "left_semi").groupBy("ingredient_id", "dish_id")
+            .agg(F.sum("amount").alias("use")).where("use > 0"))
+    most = uses.groupBy("ingredient_id").agg(F.min(F.struct((-F.col("use")).alias("less"), "dish_id")).alias("best"))
+    # Both amounts have three decimals, so whole thousandths divide exactly.
+    portions = F.expr("(cast(leftover * 1000 as bigint) - cast(best.less * 1000 as bigint) - 1)"
+                      " div cast(-best.less * 1000 as bigint)")
+    return left.join(most, "ingredient_id", "left").select(
+        "ingredient_id", "days_left", "leftover",
+        F.round(F.col("leftover") * F.col("purchase_price"), 2).cast("decimal(28,2)").alias("value"),
+        F.col("best.dish_id").alias("dish_id"), portions.alias("portions"))
+
+
 def reorder_suggestions(orders: DataFrame, items: DataFrame, recipes: DataFrame,
                         ingredients: DataFrame, as_of: date, window_days: int = 28,
                         cover_days: int = 7) -> DataFrame:
@@ -116,17 +155,8 @@ def reorder_suggestions(orders: DataFrame, items: DataFrame, recipes: DataFrame,
     days before ``as_of`` (midnight to midnight), divided by the window
     length and rounded half up to 3 decimals.
     """
-    start = ts_midnight(as_of - timedelta(days=window_days))
-    end = ts_midnight(as_of)
-    window_ids = orders.filter(
-        (F.col("status") == "ready") & (F.col("closed_at") >= start)
-        & (F.col("closed_at") < end)).select("order_id")
-    demand = ingredient_demand(items, recipes, ingredients, window_ids)
-    use = demand.groupBy("ingredient_id").agg(F.sum("required").alias("_total"))
-    j = ingredients.select("ingredient_id", "stock", "expires_on").join(use, "ingredient_id", "left")
-    daily = F.coalesce(F.round(F.col("_total") / F.lit(window_days), 3),
-                       F.lit(0)).cast("decimal(28,3)")
-    j = j.withColumn("daily_use", daily)
+    j = with_daily_use(ingredients.select("ingredient_id", "stock", "expires_on"), orders, items, recipes,
+                       as_of, window_days)
     cover = F.when(F.col("stock").isNull() | (F.col("daily_use") == 0), F.lit(None)).otherwise(
         F.col("stock").cast("double") / F.col("daily_use").cast("double"))
     j = j.withColumn("days_of_cover", cover.cast("double"))

@@ -12,6 +12,7 @@ back from what it wrote.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tavola.plans.reports import TOP_END, TOP_N, TOP_START
 from tavola.schemas import (AS_OF, CORE_TABLES, EMPLOYEE_STATUSES, FEED_TABLES, LENGTH_LIMITS, NOT_NULL,
                             ORDER_STATUSES, SCHEMAS, key_column)
 from tavola.session import job_dir
-from tavola.sources.dumps import parsed_lines, typed_rows
+from tavola.sources.dumps import dump_line, parsed_lines, typed_rows
 from tavola.sources.snapshots import SnapshotStore, new_version
 from tavola.sources.tables import Restaurant, load_table
 
@@ -240,6 +241,23 @@ def restore_dump(spark: SparkSession, data_dir: str) -> DataFrame:
                          "reason", F.when(loaded, F.col("fields")).alias("fields"))
 
 
+def export_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tables as a text dump, with each table's largest id, so that another database can load them.
+
+    Returns the lines as the written files hold them, with each row's id.
+    """
+    db = Restaurant(spark, data_dir)
+    store, v = SnapshotStore(spark, job_dir(spark, "export_dump")), new_version()
+    lines = [getattr(db, t).select(F.lit(t).alias("table_name"), dump_line(t).alias("line")) for t in CORE_TABLES]
+    reduce(DataFrame.union, lines).write.partitionBy("table_name").text(store.path(v, "lines"))
+    store.stage(v, "last_ids", reduce(DataFrame.union, [
+        getattr(db, t).agg(F.max(key_column(t)).alias("last_id")).select(F.lit(t).alias("table_name"), "last_id")
+        for t in CORE_TABLES]))
+    store.commit(v, ["lines", "last_ids"])
+    written = spark.read.schema("value string, table_name string").text(store.path(v, "lines"))
+    return written.select("table_name", F.split("value", "\t")[0].cast("bigint").alias("row_id"), F.col("value").alias("line"))
+
+
 # -------------------------------------------------------------- costing
 
 def recost_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,6 +268,19 @@ def recost_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, "recost_dishes", costs, {"dishes": menu.apply_costs(db.dishes, costs)})
 
 
+def sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one fact table of all ready order lines, in a folder for each month of closing."""
+    from tavola.operators import menu
+    db = Restaurant(spark, data_dir)
+    facts = sales.sales_facts(db.guest_orders, db.order_items, menu.recost_dishes(db.dishes, db.recipes, db.ingredients),
+                              db.dishes, db.dining_tables, db.employees)
+    store, v = SnapshotStore(spark, job_dir(spark, "sales_mart")), new_version()
+    by_month = facts.withColumn("closed_month", F.trunc("closed_at", "month")).hint("rebalance", "closed_month")
+    by_month.write.partitionBy("closed_month").parquet(store.path(v, "sales"))
+    store.commit(v, ["sales"])
+    return spark.read.schema(by_month.schema).parquet(store.path(v, "sales")).drop("closed_month")
+
+
 # -------------------------------------------------------------- SQL statements
 # The integrity checks stated table by table in plain SQL, for comparison.
 
@@ -521,3 +552,26 @@ SELECT 'menu_changes', (SELECT COUNT(*) FROM menu_changes),
 FROM (SELECT (change_id IS NULL OR changed_at IS NULL OR op IS NULL) AS q
       FROM (SELECT DISTINCT * FROM menu_changes))
 """
+
+SALES_MART_SQL = f"""
+WITH costs AS ({RECOST_DISHES_SQL}),
+l AS (
+  SELECT o.order_id, i.item_id, o.closed_at, o.table_id, o.waiter_id, i.dish_id, i.quantity,
+         CAST(o.total * 100 AS HUGEINT) AS cents, GREATEST(COALESCE(CAST(i.line_total * 100 AS HUGEINT), 0), 0) AS paid
+  FROM guest_orders o LEFT JOIN order_items i ON i.order_id = o.order_id WHERE o.status = 'ready'),
+w AS (SELECT *, CASE WHEN MAX(paid) OVER (PARTITION BY order_id) > 0 THEN paid ELSE 1 END AS weight FROM l),
+s AS (SELECT *, CAST(SUM(weight) OVER (PARTITION BY order_id) AS HUGEINT) AS weights FROM w),
+f AS (SELECT *, ((cents * weight) % weights + weights) % weights AS lost FROM s),
+r AS (
+  SELECT *, (cents * weight - lost) // weights AS low,
+         cents - SUM((cents * weight - lost) // weights) OVER (PARTITION BY order_id) AS spare,
+         ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY lost DESC, item_id) AS place
+  FROM f)
+SELECT r.order_id, r.item_id, r.closed_at, r.table_id, t.table_number, r.waiter_id, e.full_name AS waiter, r.dish_id,
+       d.dish_name, r.quantity,
+       CAST(CAST(r.low + CASE WHEN place <= spare THEN 1 ELSE 0 END AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2))
+            AS DECIMAL(10,2)) AS revenue,
+       CAST(r.quantity * c.cost AS DECIMAL(20,2)) AS goods_cost
+FROM r LEFT JOIN dining_tables t ON t.table_id = r.table_id LEFT JOIN employees e ON e.employee_id = r.waiter_id
+  LEFT JOIN dishes d ON d.dish_id = r.dish_id LEFT JOIN costs c ON c.dish_id = r.dish_id
+"""

@@ -557,6 +557,39 @@ FROM c WHERE expires_on <= DATE '2026-05-17' OR days_of_cover < 7
 """
 
 
+def use_up_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock that would expire unsold, its value, and the dish to promote so that it's used."""
+    db = _db(spark, data_dir)
+    return stock.use_up_plan(db.guest_orders, db.order_items, db.recipes, db.dishes, db.ingredients, AS_OF_DATE)
+
+
+USE_UP_PLAN_SQL = """
+WITH w AS (
+  SELECT order_id FROM guest_orders WHERE status = 'ready'
+    AND closed_at >= TIMESTAMP '2026-04-19 00:00:00' AND closed_at < TIMESTAMP '2026-05-17 00:00:00'),
+dem AS (
+  SELECT r.ingredient_id, SUM(i.quantity * r.amount) AS total
+  FROM order_items i JOIN recipes r ON r.dish_id = i.dish_id
+  WHERE i.order_id IN (SELECT order_id FROM w) GROUP BY 1),
+l AS (
+  SELECT g.ingredient_id, g.purchase_price, CAST(g.expires_on - DATE '2026-05-18' AS INT) AS days_left,
+         CAST(g.stock - (g.expires_on - DATE '2026-05-18')
+              * CAST(COALESCE(ROUND(CAST(d.total AS DECIMAL(38,10)) / 28, 3), 0) AS DECIMAL(18,3)) AS DECIMAL(28,3)) AS leftover
+  FROM ingredients g LEFT JOIN dem d ON d.ingredient_id = g.ingredient_id WHERE g.expires_on > DATE '2026-05-17'),
+u AS (
+  SELECT ingredient_id, dish_id, SUM(amount) AS use FROM recipes
+  WHERE dish_id IN (SELECT dish_id FROM dishes) AND dish_id NOT IN (
+    SELECT r.dish_id FROM recipes r JOIN ingredients g ON g.ingredient_id = r.ingredient_id
+    WHERE g.expires_on <= DATE '2026-05-17')
+  GROUP BY ingredient_id, dish_id HAVING SUM(amount) > 0
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY ingredient_id ORDER BY SUM(amount) DESC, dish_id) = 1)
+SELECT l.ingredient_id, l.days_left, l.leftover,
+       CAST(ROUND(CAST(l.leftover AS DECIMAL(18,3)) * l.purchase_price, 2) AS DECIMAL(28,2)) AS value, u.dish_id,
+       CAST((CAST(l.leftover * 1000 AS HUGEINT) + CAST(u.use * 1000 AS HUGEINT) - 1) // CAST(u.use * 1000 AS HUGEINT) AS BIGINT) AS portions
+FROM l LEFT JOIN u ON u.ingredient_id = l.ingredient_id WHERE l.leftover > 0
+"""
+
+
 # ------------------------------------------------------------ staff
 
 def payroll(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -841,3 +874,24 @@ SELECT s.ingredient_id, s.change_id, s.changed_at, s.valid_until, s.old_price, s
        END AS move_rank
 FROM steps s LEFT JOIN prices p ON p.no = s.no
 """
+
+
+def peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most tables in use at one moment of each day."""
+    db = _db(spark, data_dir)
+    return capacity.peak_occupancy(db.guest_orders, db.dining_tables)
+
+
+PEAK_OCCUPANCY_SQL = """
+WITH o AS (
+  SELECT g.table_id, g.created_at, g.closed_at, d.seats FROM guest_orders g JOIN dining_tables d ON d.table_id = g.table_id
+  WHERE g.status = 'ready' AND g.closed_at > g.created_at),
+m AS (
+  SELECT CAST(created_at AS DATE) AS day, created_at AS moment FROM o
+  UNION SELECT CAST(created_at AS DATE), date_trunc('day', created_at) FROM o),
+busy AS (
+  SELECT DISTINCT m.day, m.moment, o.table_id, o.seats FROM m JOIN o ON o.created_at <= m.moment AND o.closed_at > m.moment)
+SELECT day, COUNT(*) AS tables_in_use, CAST(COALESCE(SUM(seats), 0) AS BIGINT) AS seats_in_use, moment AS peak_at
+FROM busy GROUP BY day, moment
+QUALIFY ROW_NUMBER() OVER (PARTITION BY day ORDER BY COUNT(*) DESC, moment) = 1
+"""

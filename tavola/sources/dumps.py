@@ -1,4 +1,4 @@
-"""Lines of a tab-separated text dump, decoded and checked against a table's schema.
+"""Lines of a tab-separated text dump: written from tables, decoded and checked against a table's schema.
 
 A tab separates fields and ``\\N`` alone is NULL. Inside other fields ``\\t``,
 ``\\n``, ``\\r`` and ``\\\\`` stand for a tab, line feed, carriage return and
@@ -74,3 +74,21 @@ def typed_rows(parsed: DataFrame, table: str) -> DataFrame:
     return parsed.where((F.col("table_name") == table) & F.col("reason").isNull()).select(*[
         F.get("fields", F.lit(i)).cast(column.dataType).alias(column.name)
         for i, column in enumerate(SCHEMAS[table].fields)])
+
+
+def dump_line(table: str) -> Column:
+    """A row of ``table`` as a dump line, which ``parsed_lines`` reads back to the same values."""
+
+    def encoded(column: T.StructField) -> Column:
+        value = F.col(column.name)
+        if isinstance(column.dataType, T.BooleanType):
+            text = F.when(value, "t").when(~value, "f")
+        elif isinstance(column.dataType, T.StringType):
+            # The backslash first, as the other escapes add some.
+            text = reduce(lambda x, escape: F.replace(x, F.lit(escape[0]), F.lit(escape[1])),
+                          [("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")], value)
+        else:
+            text = value.cast("string")
+        return F.coalesce(text, F.lit("\\N"))
+
+    return F.concat_ws("\t", *[encoded(column) for column in SCHEMAS[table].fields])

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from tavola.plans.jobs import restore_dump
+import pytest
+
+from comparing import rows_of
+from tavola.plans.jobs import export_dump, restore_dump
+from tavola.schemas import CORE_TABLES, SCHEMAS
 from tavola.session import job_dir
-from tavola.sources.dumps import parsed_lines
+from tavola.sources.dumps import dump_line, parsed_lines, typed_rows
 from tavola.sources.snapshots import SnapshotStore
+from tavola.sources.tables import Restaurant
 
 # Made up for the test: (table, line, reason, decoded fields).
 LINES = [
@@ -48,3 +53,25 @@ def test_restored_tables_hold_every_loaded_line(spark, sf_small):
     for table, n in loaded.items():
         assert store.read(f"tables/{table}").count() == n
     assert store.read("quarantine").count() == sum(n for (_, what), n in outcome.items() if what == "quarantined")
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
+def test_exported_lines_restore_every_table(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    db = Restaurant(spark, data_dir)
+    parsed = parsed_lines(export_dump(spark, data_dir), CORE_TABLES).cache()
+    assert parsed.where("reason is not null").count() == 0
+    last = {r["table_name"]: r["last_id"] for r in SnapshotStore(spark, job_dir(spark, "export_dump")).read("last_ids").collect()}
+    for table in CORE_TABLES:
+        want = rows_of(getattr(db, table))
+        assert rows_of(typed_rows(parsed, table)) == want
+        assert last[table] == max((r[0] for r in want), default=None)
+    parsed.unpersist()
+
+
+def test_odd_text_is_exported_exactly(spark):
+    # Made up for the test.
+    rows = [(1, "\\N", None), (2, "", None), (3, "a\tb\\n\n\r", None), (4, None, None), (5, " x ", None)]
+    df = spark.createDataFrame(rows, SCHEMAS["positions"])
+    lines = [r[0] for r in df.orderBy("position_id").select(dump_line("positions")).collect()]
+    assert lines == ["1\t\\\\N\t\\N", "2\t\t\\N", "3\ta\\tb\\\\n\\n\\r\t\\N", "4\t\\N\t\\N", "5\t x \t\\N"]

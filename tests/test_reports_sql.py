@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 
+from tavola.operators.capacity import peak_occupancy
+from tavola.operators.sales import sales_facts
 from tavola.plans import feeds, jobs, reports, streams
+from tavola.schemas import SCHEMAS
 from comparing import duck, same_rows
 
 CASES = [
@@ -52,6 +58,8 @@ CASES = [
     ("hourly_staffing", "HOURLY_STAFFING_SQL"),
     ("waiter_revenue_share", "WAITER_REVENUE_SHARE_SQL"),
     ("ingredient_price_history", "INGREDIENT_PRICE_HISTORY_SQL"),
+    ("use_up_plan", "USE_UP_PLAN_SQL"),
+    ("peak_occupancy", "PEAK_OCCUPANCY_SQL"),
 ]
 
 
@@ -63,6 +71,7 @@ JOB_CASES = [  # jobs with an SQL statement of their result
     ("sales_report_suite", "SALES_REPORT_SUITE_SQL"),
     ("payroll_close", "PAYROLL_CLOSE_SQL"),
     ("recost_dishes", "RECOST_DISHES_SQL"),
+    ("sales_mart", "SALES_MART_SQL"),
     ("receipt_documents", "RECEIPT_DOCUMENTS_SQL"),
     ("ingest_restaurant_tables", "INGEST_RESTAURANT_TABLES_SQL"),
 ]
@@ -97,3 +106,30 @@ def test_feed_job_matches_sql(spark, request, which, module, fn, sql):
     data_dir = request.getfixturevalue(which)
     df = getattr(module, fn)(spark, data_dir)
     same_rows(df, duck(data_dir), getattr(module, sql))
+
+
+def test_revenue_adds_up_to_the_order_total(spark):
+    """Odd totals: uneven cents, nothing paid, a negative total, no total and no lines."""
+    schema = {t: SCHEMAS[t] for t in ("guest_orders", "order_items", "dishes", "dining_tables", "employees")}
+    totals = {1: "10.00", 2: "0.05", 3: "-10.00", 4: None, 5: "7.00"}
+    orders = [(i, 1, 1, None, "ready", t and Decimal(t), None, None) for i, t in totals.items()]
+    paid = {1: ["1.00", "1.00", "1.00"], 2: [None, "-3.00"], 3: ["2.00", "1.00"], 4: ["1.00"]}
+    items = [(10 * o + k, o, 1, 2, p and Decimal(p)) for o, lines in paid.items() for k, p in enumerate(lines)]
+    empty = {t: spark.createDataFrame([], s) for t, s in schema.items()}
+    got = sales_facts(spark.createDataFrame(orders, schema["guest_orders"]), spark.createDataFrame(items, schema["order_items"]),
+                      empty["dishes"], empty["dishes"], empty["dining_tables"], empty["employees"]).collect()
+    revenue = {r["item_id"] or r["order_id"]: r["revenue"] and str(r["revenue"]) for r in got}
+    assert revenue == {10: "3.34", 11: "3.33", 12: "3.33", 20: "0.03", 21: "0.02", 30: "-6.67", 31: "-3.33", 40: None, 5: "7.00"}
+
+
+def test_overlapping_orders_at_a_table_count_once(spark):
+    def at(text):
+        return datetime.fromisoformat(f"2026-05-{text}")
+
+    stays = [(1, "01 10:30", "01 12:10"), (1, "01 11:00", "01 11:20"), (2, "01 12:10", "01 13:00"), (2, "01 23:50", "02 01:00"),
+             (3, "01 23:55", "02 00:30"), (1, "02 00:30", "02 00:45"), (9, "03 10:00", "03 11:00"), (1, "03 10:00", "03 10:00")]
+    orders = [(i, t, 1, None, "ready", None, at(end), at(start)) for i, (t, start, end) in enumerate(stays)]
+    tables = [(1, 1, 4, None, None), (2, 2, None, None, None), (3, 3, 2, None, None)]
+    got = peak_occupancy(spark.createDataFrame(orders, SCHEMAS["guest_orders"]),
+                         spark.createDataFrame(tables, SCHEMAS["dining_tables"])).orderBy("day").collect()
+    assert [tuple(r)[1:] for r in got] == [(2, 2, at("01 23:55")), (2, 2, at("02 00:00"))]
