@@ -10,9 +10,11 @@
 4. A word's probability is that of its class after the class before it, times
    that of the word within its class, both smoothed.
 
-Tables that tasks or the driver hold are bounded by these two parameters. The
-counts and classes of all other words stay in Spark and are joined to the
-documents that use them; listed words, which make up most of a text, never enter that join.
+Tables that tasks or the driver hold are bounded by these two parameters. All
+other words go by a 64-bit hash. Their listed neighbours are counted once, before
+the sweeps, so a sweep shuffles only the places where two such words meet. Their
+counts and classes stay in Spark and are joined to the documents that use them;
+listed words, which make up most of a text, never enter that join.
 """
 
 from __future__ import annotations
@@ -21,10 +23,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tavola.llm.scratch import stored
+from tavola.llm.scratch import Scratch, stored
 from tavola.llm.words import words_of
 
 #: Words that tasks hold, those among them that start the classes, and the number of classes.
@@ -70,8 +73,13 @@ def numbered(words: list[bytes], index: dict[bytes, int]) -> np.ndarray:
     return np.array([index[END], *(index.get(w, other) for w in words), index[END]], dtype=np.int64)
 
 
+def word_ids(words: list[bytes]) -> np.ndarray:
+    """The hashes that stand for unlisted words."""
+    return np.array([xxhash.xxh64_intdigest(w) for w in words], dtype=np.uint64).view(np.int64)
+
+
 def encoded(docs: DataFrame, index) -> DataFrame:
-    """``tokens, others``: each text's token numbers as 32-bit integers, and its unlisted words in order.
+    """``tokens, others``: each text's token numbers as 32-bit integers, and the ids of its unlisted words in order.
 
     ``index`` is the broadcast numbering of the listed words.
     """
@@ -83,11 +91,11 @@ def encoded(docs: DataFrame, index) -> DataFrame:
                 words = words_of(text.as_py())
                 numbers = numbered(words, index.value)
                 tokens.append(numbers.astype("<i4").tobytes())
-                others.append([words[i - 1] for i in np.flatnonzero(numbers == len(index.value))])
-            yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.binary()), pa.array(others, pa.list_(pa.binary()))],
+                others.append(word_ids([words[i - 1] for i in np.flatnonzero(numbers == len(index.value))]))
+            yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.binary()), pa.array(others, pa.list_(pa.int64()))],
                                              names=["tokens", "others"])
 
-    return texts_of(docs).mapInArrow(encode, "tokens binary, others array<binary>")
+    return texts_of(docs).mapInArrow(encode, "tokens binary, others array<bigint>")
 
 
 def neighbours(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,19 +105,18 @@ def neighbours(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([none, *(t[:-1] for t in texts)]), np.concatenate([none, *(t[1:] for t in texts)])
 
 
-def cell_counts(texts: DataFrame, cells, size: int) -> np.ndarray:
-    """Count the cells, below ``size``, that ``cells(first, second)`` gives for the pairs of all encoded texts."""
+def cell_counts(rows: DataFrame, cells, size: int) -> np.ndarray:
+    """Sum the ``(cells, counts)``, cells below ``size``, that ``cells(batch)`` gives for all batches of ``rows``."""
 
     def count(batches):
         n = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            for found in cells(*neighbours(batch.column("tokens"))):
-                np.add.at(n, found, 1)
+            for found, times in cells(batch):
+                np.add.at(n, found, times)
         used = np.flatnonzero(n)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used])], names=["cell", "n"])
 
-    found = (texts.select("tokens").mapInArrow(count, "cell bigint, n bigint")
-             .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+    found = rows.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(size)
     out[found.column("cell").to_numpy()] = found.column("n").to_numpy()
     return out
@@ -118,29 +125,33 @@ def cell_counts(texts: DataFrame, cells, size: int) -> np.ndarray:
 def core_pairs(texts: DataFrame, core: int) -> np.ndarray:
     """How often each of the first ``core`` words follows each."""
 
-    def cells(a, b):
+    def cells(batch):
+        a, b = neighbours(batch.column("tokens"))
         inside = (a < core) & (b < core)
-        yield a[inside].astype(np.int64) * core + b[inside]
+        yield a[inside].astype(np.int64) * core + b[inside], 1
 
-    return cell_counts(texts, cells, core * core).reshape(core, core)
+    return cell_counts(texts.select("tokens"), cells, core * core).reshape(core, core)
 
 
 def listed_sides(texts: DataFrame, of: np.ndarray, classes: int) -> np.ndarray:
     """For each listed word, the classes of the listed words before it and, in as many more columns, after it."""
     listed, codes = len(of) - 1, texts.sparkSession.sparkContext.broadcast(of)
 
-    def cells(a, b):
+    def cells(batch):
+        a, b = neighbours(batch.column("tokens"))
         for word, near, side in ((b, codes.value[a], 0), (a, codes.value[b], classes)):
             inside = (word < listed) & (near >= 0)
-            yield word[inside].astype(np.int64) * 2 * classes + side + near[inside]
+            yield word[inside].astype(np.int64) * 2 * classes + side + near[inside], 1
 
-    return cell_counts(texts, cells, listed * 2 * classes).reshape(listed, 2 * classes)
+    return cell_counts(texts.select("tokens"), cells, listed * 2 * classes).reshape(listed, 2 * classes)
 
 
 def beside_others(texts: DataFrame, listed: int) -> DataFrame:
-    """``word, after, number, near``: two rows for each unlisted word in the texts, for the words before and after it.
+    """``word, n, places, times``: each unlisted word, how often it occurs, and its neighbours with their counts.
 
-    ``near`` is null where the neighbour is listed; ``number`` is its number.
+    A place is a neighbour's number, plus ``listed + 1`` for one that comes
+    after the word. All unlisted neighbours have the number ``listed``. So a word has a bounded
+    number of places, and as it is rarer than any listed one, its rows are few.
     """
 
     def find(batches):
@@ -148,13 +159,26 @@ def beside_others(texts: DataFrame, listed: int) -> DataFrame:
             words = batch.column("others").flatten()
             tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), "<i4")
             at = np.flatnonzero(tokens == listed)
-            for after, step in ((0, -1), (1, 1)):
-                number = tokens[at + step]
-                near = words.take(pa.array(np.arange(len(at)) + step, mask=number != listed))
-                yield pa.RecordBatch.from_arrays([words, pa.array(np.full(len(at), after, np.int32)), pa.array(number), near],
-                                                 names=["word", "after", "number", "near"])
+            for place in (tokens[at - 1], tokens[at + 1] + np.int32(listed + 1)):
+                yield pa.RecordBatch.from_arrays([words, pa.array(place, pa.int32())], names=["word", "place"])
+
+    places = texts.mapInArrow(find, "word bigint, place int").repartition("word")
+    return places.groupBy("word", "place").agg(F.count(F.lit(1)).cast("int").alias("n")).groupBy("word").agg(
+        F.sum(F.when(F.col("place") > listed, F.col("n")).otherwise(0)).alias("n"),
+        F.collect_list("place").alias("places"), F.collect_list("n").alias("times"))
+
 
-    return texts.mapInArrow(find, "word binary, after int, number int, near binary")
+def other_pairs(texts: DataFrame, listed: int) -> DataFrame:
+    """``first, second``: the places where two unlisted words meet."""
+
+    def find(batches):
+        for batch in batches:
+            words = batch.column("others").flatten().to_numpy(zero_copy_only=False)
+            tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), "<i4")
+            met = np.flatnonzero(np.diff(np.flatnonzero(tokens == listed)) == 1)
+            yield pa.RecordBatch.from_arrays([pa.array(words[met]), pa.array(words[met + 1])], names=["first", "second"])
+
+    return texts.mapInArrow(find, "first bigint, second bigint")
 
 
 def _entropy(n: np.ndarray) -> np.ndarray:
@@ -204,22 +228,31 @@ def exchange(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) -> np.ndarra
     return of
 
 
-def class_pairs(texts: DataFrame, beside: DataFrame, of: np.ndarray, others: DataFrame | None,
+def class_pairs(texts: DataFrame, met: DataFrame, of: np.ndarray, others: DataFrame | None,
                 classes: int) -> tuple[np.ndarray, np.ndarray]:
     """``listed_sides`` with unlisted neighbours included, and how often each class follows each."""
     sides, between = listed_sides(texts, of, classes), np.zeros((classes, classes))
-    has = of[:-1] >= 0
-    np.add.at(between, of[:-1][has], sides[has, classes:])
     if others is not None:
-        classed = beside.join(others.select("word", "class"), "word")
-        n = classed.where("near is null").groupBy("number", "after", "class").count().toArrow()
-        number, after, own, count = (n.column(i).to_numpy() for i in range(4))
-        sides[number, np.where(after == 1, 0, classes) + own] += count
-        np.add.at(between, (np.where(after == 1, own, of[number]), np.where(after == 1, of[number], own)), count)
-        second = others.select(F.col("word").alias("near"), F.col("class").alias("next"))
-        n = classed.where("after = 1").join(second, "near").groupBy("class", "next").count().toArrow()
+        listed = len(of) - 1
+
+        def cells(batch):
+            places, times = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("places", "times"))
+            own = np.repeat(batch.column("class").to_numpy(), batch.column("places").value_lengths().to_numpy())
+            number, after = places % (listed + 1), places > listed
+            near = number < listed
+            # The word stands before the neighbours that come after it.
+            yield (number.astype(np.int64) * 2 * classes + np.where(after, 0, classes) + own)[near], times[near]
+
+        beside = cell_counts(others.select("class", "places", "times"), cells, sides.size).reshape(sides.shape)
+        sides += beside
+        np.add.at(between.T, of[:-1], beside[:, :classes])
+        first, second = (others.select(F.col("word").alias(side), F.col("class").alias(f"{side}_class"))
+                         for side in ("first", "second"))
+        n = met.join(first, "first").join(second, "second").groupBy("first_class", "second_class").count().toArrow()
         own, following, count = (n.column(i).to_numpy() for i in range(3))
         between[own, following] += count
+    has = of[:-1] >= 0
+    np.add.at(between, of[:-1][has], sides[has, classes:])
     return sides, between
 
 
@@ -230,43 +263,60 @@ def class_weights(between: np.ndarray) -> np.ndarray:
     return np.vstack([step - np.log(smooth.sum(axis=0)), step.T])
 
 
-def other_classes(beside: DataFrame, of: np.ndarray, others: DataFrame | None, weights: np.ndarray) -> DataFrame:
-    """``word, n, class`` of each unlisted word, by its neighbours' classes so far."""
-    spark, classes = beside.sparkSession, weights.shape[1]
-    known = spark.createDataFrame(pa.table({"number": pa.array(np.arange(len(of)), pa.int32()),
-                                            "class": pa.array(of, pa.int32(), mask=of < 0)}))
-    listed = beside.where("near is null").join(F.broadcast(known), "number").select("word", "after", "class")
-    rare = beside.where("near is not null")
-    rare = (rare.select("word", "after", F.lit(None).cast("int").alias("class")) if others is None else
-            rare.join(others.select(F.col("word").alias("near"), "class"), "near").select("word", "after", "class"))
-    sides = listed.union(rare).groupBy("word").agg(
-        F.sum("after").alias("n"), F.collect_list(F.col("after") * classes + F.col("class")).alias("cells"))
-    table = spark.sparkContext.broadcast(weights)
+def other_classes(counted: DataFrame, met: DataFrame, of: np.ndarray, others: DataFrame | None,
+                  weights: np.ndarray) -> DataFrame:
+    """``counted`` with the ``class`` of each unlisted word, by its neighbours' classes so far."""
+    spark, listed, classes = counted.sparkSession, len(of) - 1, weights.shape[1]
+    if others is None:
+        none = F.lit(None).cast("array<int>")
+        counted = counted.select("*", none.alias("cells"), none.alias("cell_times"))
+    else:
+        def near(word, other, side):
+            known = others.select(F.col("word").alias(other), (F.col("class") + side).alias("cell"))
+            return met.join(known, other).select(F.col(word).alias("word"), "cell")
+
+        cells = near("first", "second", classes).union(near("second", "first", 0)).repartition("word")
+        cells = cells.groupBy("word", "cell").agg(F.count(F.lit(1)).cast("int").alias("n")).groupBy("word").agg(
+            F.collect_list("cell").alias("cells"), F.collect_list("n").alias("cell_times"))
+        counted = counted.join(cells, "word", "left")
+    model = spark.sparkContext.broadcast((of, weights))
+
+    def flat(batch, cells, times):
+        """The row, cell and count of each entry of two list columns."""
+        lengths = batch.column(cells).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        return np.repeat(np.arange(len(batch)), lengths), *(
+            batch.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in (cells, times))
 
     def choose(batches):
+        of, weights = model.value
         for batch in batches:
-            cells, rows = batch.column("cells"), len(batch)
-            row = np.repeat(np.arange(rows), cells.value_lengths().to_numpy(zero_copy_only=False))
-            counts = np.bincount(row * 2 * classes + cells.flatten().to_numpy(zero_copy_only=False),
-                                 minlength=rows * 2 * classes).reshape(rows, 2 * classes)
-            best = (counts @ table.value).argmax(axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(best, pa.int32())],
-                                             names=["word", "n", "class"])
+            row, place, times = flat(batch, "places", "times")
+            near = of[place % (listed + 1)]
+            has = near >= 0
+            cell = np.where(place > listed, classes, 0) + near
+            more, more_cells, more_times = flat(batch, "cells", "cell_times")
+            counts = np.bincount(np.concatenate([row[has], more]) * 2 * classes + np.concatenate([cell[has], more_cells]),
+                                 np.concatenate([times[has], more_times]), len(batch) * 2 * classes)
+            best = (counts.reshape(len(batch), 2 * classes) @ weights).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("word", "n", "places", "times")), pa.array(best, pa.int32())],
+                names=["word", "n", "places", "times", "class"])
 
-    return sides.mapInArrow(choose, "word binary, n bigint, class int")
+    return counted.mapInArrow(choose, "word bigint, n bigint, places array<int>, times array<int>, class int")
 
 
 def word_classes(training: DataFrame, index) -> tuple[np.ndarray, DataFrame, np.ndarray]:
     """The classes of the listed words by number, ``word, n, class`` of all others, and the counts of class pairs."""
-    texts, listed = stored(encoded(training, index)), len(index.value)
-    beside = stored(beside_others(texts, listed))
+    scratch, listed = Scratch(training.sparkSession), len(index.value)
+    texts = scratch.keep(encoded(training, index))
+    counted, met = scratch.keep(beside_others(texts, listed)), scratch.keep(other_pairs(texts, listed))
     core = min(CORE, listed)
     classes = min(CLASSES, core)
     of, others = np.full(listed + 1, -1), None
     of[:core] = exchange(core_pairs(texts, core), classes)
     best, kept = -np.inf, None
     for sweep in range(WIDE_SWEEPS + 1):
-        sides, between = class_pairs(texts, beside, of, others, classes)
+        sides, between = class_pairs(texts, met, of, others, classes)
         if others is not None:
             fit = _entropy(between).sum() - _entropy(between.sum(axis=0)).sum() - _entropy(between.sum(axis=1)).sum()
             if fit <= best:
@@ -274,9 +324,12 @@ def word_classes(training: DataFrame, index) -> tuple[np.ndarray, DataFrame, np.
             best, kept = fit, (of, others, between)
         if sweep < WIDE_SWEEPS:
             weights = class_weights(between)
-            others = stored(other_classes(beside, of, others, weights))
+            others = scratch.keep(other_classes(counted, met, of, others, weights))
             of = np.append((sides @ weights).argmax(axis=1), -1)
-    return kept
+    of, others, between = kept
+    others = stored(others.select("word", "n", "class"))
+    scratch.clear()
+    return of, others, between
 
 
 def class_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -309,7 +362,7 @@ def class_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     known = np.append(n > 0, False)
     model = spark.sparkContext.broadcast((np.append(base, 0), of, step, emission, known))
     schema = pa.schema([("at", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
-                        ("model", pa.float64()), ("others", pa.list_(pa.binary())), ("times", pa.list_(pa.int64())),
+                        ("model", pa.float64()), ("others", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())),
                         ("first", pa.list_(pa.int32())), ("second", pa.list_(pa.int32()))])
 
     def score(batches):
@@ -328,7 +381,7 @@ def class_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
                 a, b = path[:-1], path[1:]
                 later = (a > unseen) | (b > unseen)
                 out.append((at.as_py(), len(to), int(is_known[to].sum()), float(of_base[to].sum()),
-                            float(of_step[a[~later], b[~later]].sum() + of_word[to].sum()), [*rare], [*rare.values()],
+                            float(of_step[a[~later], b[~later]].sum() + of_word[to].sum()), word_ids([*rare]), [*rare.values()],
                             a[later], b[later]))
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), schema)] if out else
                                              [pa.array([], f.type) for f in schema], schema=schema)
@@ -336,7 +389,7 @@ def class_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")))
     scored = stored(rows.select("at", F.col("row.text").cast("binary").alias("text")).mapInArrow(
         score, "at bigint, n_tokens bigint, n_known bigint, base double, model double, "
-               "others array<binary>, times array<bigint>, first array<int>, second array<int>"))
+               "others array<bigint>, times array<bigint>, first array<int>, second array<int>"))
     rare = scored.select("at", F.posexplode(F.arrays_zip("others", "times")).alias("place", "x")).select(
         "at", "place", F.col("x.others").alias("word"), F.col("x.times").alias("times"))
     count = F.coalesce("n", F.lit(0)) + SMOOTHING

@@ -46,8 +46,14 @@ def test_every_word_gets_the_class_of_its_group(spark, documents, monkeypatch):
     index = spark.sparkContext.broadcast({w.encode(): i for i, w in enumerate(top)})
     of, others, between = class_model.word_classes(train, index)
     rows = others.collect()
-    assert {bytes(r.word).decode(): r.n for r in rows} == {w: k for w, k in n.items() if w not in top}
-    found = dict(zip(top, of)) | {bytes(r.word).decode(): r["class"] for r in rows}
+    names = dict(zip(class_model.word_ids([w.encode() for w in n]).tolist(), n))
+    assert {names[r.word]: r.n for r in rows} == {w: k for w, k in n.items() if w not in top}
+    found = dict(zip(top, of)) | {names[r.word]: r["class"] for r in rows}
+    pairs = Counter()
+    for text in sentences(1, 300):
+        path = [found[w] for w in ["\n", *text.split(), "\n"]]
+        pairs.update(zip(path, path[1:]))
+    assert {(a, b): between[a, b] for a, b in np.argwhere(between)} == pairs
     assert between.sum() == sum(n.values())
     groups = [{found[w] for w in n if w[0] == g} for g in "ab"]
     assert not groups[0] & groups[1]
