@@ -1,14 +1,10 @@
 """Dense row numbering without a single-task global sort.
 
-``number_rows`` gives each row a position ``start + 1, start + 2, ...`` in
-the order of a numeric sequence expression. A global ``row_number()`` would
-pull every row into one task. Instead the sequence is cut at approximate
-quantiles into at most ``max_blocks`` blocks of similar size: rows are
-numbered within each block (one window per block, all blocks in parallel),
-and each block's offset is the running count of the blocks before it. The
-block table has a proven bound of ``max_blocks + 2`` rows, so it is
-broadcast. Rows with equal sequence values always share a block, so the
-order inside a block decides their ties.
+A global ``row_number()`` would pull every row into one task. Here a sort cuts
+the rows into ranges over many tasks, and the sorted rows are stored with their
+place in their range. A row's position is then that place, plus the sizes of the
+ranges before it. There is one size for each task of the sort, so the sizes are
+broadcast.
 """
 
 from __future__ import annotations
@@ -18,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tavola.session import materialize
 
-MAX_BLOCKS = 4096
+#: ``monotonically_increasing_id`` puts the task above this bit and the row's place below it.
+PLACE_BITS = 33
 
 
 def max_id(df: DataFrame, col: str) -> int:
@@ -28,9 +25,8 @@ def max_id(df: DataFrame, col: str) -> int:
 
 
 def default_blocks(spark) -> int:
-    """Blocks to cut a sequence into: about twice the shuffle parallelism, at most MAX_BLOCKS."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, min(MAX_BLOCKS, 2 * parts))
+    """Blocks to cut a sequence into: about twice the shuffle parallelism."""
+    return max(8, 2 * int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def with_block(df: DataFrame, seq: str, cuts: list[float], out: str) -> DataFrame:
@@ -55,49 +51,32 @@ def with_block(df: DataFrame, seq: str, cuts: list[float], out: str) -> DataFram
 
 
 def number_rows(df: DataFrame, seq: str | Column, start: int, id_col: str,
-                tie_breakers: list[str | Column] | None = None,
-                max_blocks: int | None = None) -> DataFrame:
+                tie_breakers: list[str | Column] | None = None) -> DataFrame:
     """Add ``id_col`` = ``start`` + the row's 1-based position by ``seq``.
 
     ``seq`` must be an integral column or expression; rows with a NULL
-    ``seq`` come last. Ties are broken by ``tie_breakers``. Positions are
-    dense (no gaps) and do not depend on partitioning.
+    ``seq`` come last. Ties are broken by ``tie_breakers``, then by a hash of
+    the whole row, so that many rows with one ``seq`` are spread over tasks as well.
+    Positions are dense (no gaps) and do not depend on partitioning.
     """
     seq_col = F.col(seq) if isinstance(seq, str) else seq
-    df = df.withColumn("__nr_seq", seq_col.cast("long"))
-    max_blocks = max_blocks or default_blocks(df.sparkSession)
-    probs = [i / max_blocks for i in range(1, max_blocks)]
-    cuts = sorted(set(df.approxQuantile("__nr_seq", probs, 1.0 / (4 * max_blocks)))) if probs else []
-    blocked = with_block(df, "__nr_seq", cuts, "__nr_block")
-    order = ([F.col("__nr_seq").asc_nulls_last()]
-             + [F.col(t) if isinstance(t, str) else t for t in (tie_breakers or [])])
-    local = blocked.withColumn("__nr_local", F.row_number().over(
-        Window.partitionBy("__nr_block").orderBy(*order)))
-    counts = blocked.groupBy("__nr_block").agg(F.count(F.lit(1)).alias("__nr_n"))
-    offsets = counts.withColumn("__nr_offset", F.coalesce(F.sum("__nr_n").over(
-        Window.orderBy("__nr_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = local.join(F.broadcast(offsets.select("__nr_block", "__nr_offset")), "__nr_block")
-    return (out.withColumn(id_col, (F.lit(start) + F.col("__nr_offset") + F.col("__nr_local")).cast("long"))
-            .drop("__nr_block", "__nr_local", "__nr_offset", "__nr_seq"))
-
-
-def rank_rows(df: DataFrame, order: list[Column], id_col: str) -> DataFrame:
-    """Add ``id_col`` = the row's 1-based position under ``order``.
-
-    A global sort is range-partitioned over many tasks and stored once with
-    each row's partition, as a second sort could cut its ranges elsewhere.
-    Each partition is then numbered by its own window and shifted by the row
-    count of the partitions before it. The offset table has one row per
-    sort partition, a bound set by ``spark.sql.shuffle.partitions``, so it is
-    broadcast. ``order`` must be total (end with a unique key) for the
-    numbering to be deterministic.
+    ties = [F.col(t) if isinstance(t, str) else t for t in (tie_breakers or [])]
+    order = [seq_col.cast("long").asc_nulls_last(), *ties, F.xxhash64(*df.columns)]
+    return rank_rows(df, order, id_col, start)
+
+
+def rank_rows(df: DataFrame, order: list[Column], id_col: str, start: int = 0) -> DataFrame:
+    """Add ``id_col`` = ``start`` + the row's 1-based position under ``order``.
+
+    The sorted rows are stored once, as a second sort could cut its ranges
+    elsewhere. ``order`` must be total (end with a unique key) for the numbering
+    to be deterministic.
     """
-    sorted_df = materialize(df.orderBy(*order).withColumn("__nr_part", F.spark_partition_id()))
-    local = sorted_df.withColumn("__nr_local", F.row_number().over(
-        Window.partitionBy("__nr_part").orderBy(*order)))
-    counts = sorted_df.groupBy("__nr_part").agg(F.count(F.lit(1)).alias("__nr_n"))
-    offsets = counts.withColumn("__nr_offset", F.coalesce(F.sum("__nr_n").over(
-        Window.orderBy("__nr_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = local.join(F.broadcast(offsets.select("__nr_part", "__nr_offset")), "__nr_part")
-    return (out.withColumn(id_col, (F.col("__nr_offset") + F.col("__nr_local")).cast("long"))
-            .drop("__nr_part", "__nr_local", "__nr_offset"))
+    rows = materialize(df.orderBy(*order).withColumn("__nr_at", F.monotonically_increasing_id()))
+    sizes = rows.groupBy(F.shiftright("__nr_at", PLACE_BITS).alias("__nr_part")).agg(F.count(F.lit(1)).alias("__nr_n"))
+    before = Window.orderBy("__nr_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__nr_part", F.coalesce(F.sum("__nr_n").over(before), F.lit(0)).alias("__nr_offset"))
+    place = F.col("__nr_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    out = rows.withColumn("__nr_part", F.shiftright("__nr_at", PLACE_BITS)).join(F.broadcast(offsets), "__nr_part")
+    return (out.withColumn(id_col, (F.lit(start + 1) + F.col("__nr_offset") + place).cast("long"))
+            .drop("__nr_part", "__nr_at", "__nr_offset"))

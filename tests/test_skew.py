@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -29,9 +30,19 @@ def test_running_sums_split_a_hot_key_and_stay_exact(spark):
     assert blocks >= 16
 
 
-def test_numbering_spreads_equal_sized_blocks(spark):
+@pytest.fixture
+def small_parts(spark):
+    """Keep the sort's ranges apart that Spark would merge for being small."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_numbering_spreads_equal_sized_blocks(spark, small_parts):
     df = spark.range(0, 5000).select((F.col("id") * 3).alias("s"))
-    out = number_rows(df, "s", 10, "n", max_blocks=16)
+    out = number_rows(df, "s", 10, "n")
     rows = sorted((r["s"], r["n"]) for r in out.collect())
     assert [n for _, n in rows] == list(range(11, 5011))
 
@@ -63,7 +74,7 @@ def test_settlement_with_one_ingredient_in_every_order(spark):
     assert {r["ingredient_id"]: r["stock"] for r in nxt.collect()} == stock
 
 
-def test_numbering_matches_a_sort_on_random_input(spark):
+def test_numbering_matches_a_sort_on_random_input(spark, small_parts):
     from hypothesis import given, settings
     from hypothesis import strategies as st
 
@@ -71,7 +82,7 @@ def test_numbering_matches_a_sort_on_random_input(spark):
     @given(st.lists(st.one_of(st.none(), st.integers(-50, 50)), min_size=1, max_size=60))
     def check(values):
         df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "s long, k long")
-        got = {r["k"]: r["n"] for r in number_rows(df, "s", 0, "n", ["k"], max_blocks=4).collect()}
+        got = {r["k"]: r["n"] for r in number_rows(df, "s", 0, "n", ["k"]).collect()}
         order = sorted(range(len(values)), key=lambda i: (values[i] is None, values[i] or 0, i))
         assert got == {k: pos + 1 for pos, k in enumerate(order)}
 
