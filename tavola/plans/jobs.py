@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions.columns import ts
-from tavola.operators import integrity, sales, service, staff
+from tavola.operators import integrity, roster, sales, service, staff
 from tavola.plans.feeds import publish, status_feed_result
 from tavola.plans.reports import TOP_END, TOP_N, TOP_START
 from tavola.schemas import (AS_OF, CORE_TABLES, EMPLOYEE_STATUSES, FEED_TABLES, LENGTH_LIMITS, NOT_NULL,
@@ -136,6 +136,14 @@ def accrue_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, "accrue_hours", report, {"employees": nxt, "credited_shifts": credited})
 
 
+def repair_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the coming shifts of missing or double-booked staff to free colleagues; write the next assignments."""
+    db = Restaurant(spark, data_dir)
+    repair = roster.repair_roster(db.shift_assignments, db.shifts, db.employees, AS_OF.date())
+    return publish(spark, "repair_roster", repair.report, {
+        "shift_assignments": repair.assignments, "short_shifts": repair.short})
+
+
 def service_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a day's service from the terminals' requests; publish orders, lines and stock together."""
     db = Restaurant(spark, data_dir)

@@ -305,3 +305,29 @@ def test_next_tables_after_deletes_and_new_keys(spark):
     assert {r["new_id"]: r["accepted"] for r in report.collect()} == {5: True, 6: False, 7: False}
     assert by_id(nxt["dining_tables"], "table_number") == {5: 1, 2: 2}
     assert by_id(nxt["guest_orders"], "table_id") == {10: 5, 11: 2}
+
+
+def test_next_dishes_and_recipes_after_new_dishes(spark):
+    ingredients = table(spark, "ingredients", [
+        (1, "beet", "kg", D("5"), date(2026, 5, 1), date(2026, 6, 1), D("40.00")),
+        (2, "cream", "l", D("2"), date(2026, 5, 1), date(2026, 6, 1), D("150.00"))])
+    dishes = table(spark, "dishes", [(7, "tea", "cup", D("1.00"), D("5.00"), D("10.00"))])
+    recipes = table(spark, "recipes", [(30, 7, 1, D("0.010"))])
+    requests = spark.createDataFrame(
+        [(1, "beet soup", "bowl", D("0.50")), (2, "tea", "cup", D("1.00")), (3, "beet soup", "pot", D("1.00")),
+         (4, "air", "cup", D("1.00")), (5, "cream", "cup", D("2.00")), (6, "free soup", "bowl", None)],
+        "seq long, dish_name string, unit string, markup decimal(6,2)")
+    # Of the two amounts of beet the later one counts; ingredient 9 doesn't exist.
+    lines = spark.createDataFrame(
+        [(1, 1, 1, D("9.000")), (1, 2, 2, D("0.100")), (1, 3, 1, D("0.250")), (2, 1, 1, D("1.000")), (3, 1, 1, D("1.000")),
+         (4, 1, 9, D("1.000")), (5, 1, 2, D("0.333")), (5, 2, 1, D("0.000")), (6, 1, 1, D("1.000"))],
+        "seq long, line_seq long, ingredient_id long, amount decimal(10,3)")
+    report, new_dishes, new_recipes = menu.create_dishes(requests, lines, dishes, recipes, ingredients)
+    assert {r["seq"]: (r["dish_id"], r["reason"]) for r in report.collect()} == {
+        1: (8, None), 2: (None, "name_taken"), 3: (None, "name_taken"), 4: (None, "no_ingredients"), 5: (9, None),
+        6: (None, "bad_markup")}
+    assert new_dishes.columns == dishes.columns and new_recipes.columns == recipes.columns
+    assert sorted(tuple(r) for r in new_dishes.collect()) == [
+        (8, "beet soup", "bowl", D("0.50"), D("25.00"), D("37.50")), (9, "cream", "cup", D("2.00"), D("49.95"), D("149.85"))]
+    assert sorted(tuple(r) for r in new_recipes.collect()) == [
+        (31, 8, 2, D("0.100")), (32, 8, 1, D("0.250")), (33, 9, 2, D("0.333"))]
