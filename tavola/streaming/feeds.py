@@ -45,13 +45,16 @@ log = logging.getLogger(__name__)
 
 def feed_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the feed files of ``table`` in ``folder``."""
+    """A streaming DataFrame over the feed files of ``table`` in ``folder``.
+
+    ``file_glob`` picks the feed by name where the folder holds other tables
+    too. What it matches may be a file or a folder of part files.
+    """
     reader = spark.readStream.schema(SCHEMAS.get(table) or SIDE_SCHEMAS[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Spark takes a plain path for a folder; the braces make it a pattern, which may also match a file.
+    return reader.parquet(f"{folder}/{{{file_glob}}}" if file_glob else folder)
 
 
 def _read_landed(spark: SparkSession, root: str, table: str, upto: int | None = None) -> DataFrame:

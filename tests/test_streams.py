@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import time
 
@@ -13,6 +14,7 @@ from comparing import duck, rows_of, same_rows
 from tavola.operators import menu_changes as mc
 from tavola.operators import settlement
 from tavola.sources.tables import Restaurant, load_table
+from tavola.plans import streams
 from tavola.plans.streams import SHIFT_CLOSE_STREAM_SQL
 from tavola.streaming import feeds
 from tavola.streaming.shifts import rejected_closings, shift_close_stream
@@ -145,3 +147,22 @@ def test_an_earlier_closing_takes_the_place_of_a_later_one(spark, tmp_path):
 def test_change_feed_names_its_kinds(spark):
     with pytest.raises(ValueError, match="status"):
         feeds.change_feed(spark, "tables", "/nonexistent", "/nonexistent", "/nonexistent", "/nonexistent")
+
+
+def _with_feed_folder(spark, base, table, folder):
+    """The tables of ``base``, with the feed ``table`` as a folder of three part files."""
+    for name in os.listdir(base):
+        if name != f"{table}.parquet":
+            os.symlink(f"{base}/{name}", f"{folder}/{name}")
+    load_table(spark, f"{base}/{table}.parquet", table).repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("stream,table", [
+    (streams.land_order_events, "order_events"),
+    (streams.kitchen_load_windows, "order_events"),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_feed_in_a_folder_of_part_files(spark, sf_small, tmp_path, stream, table):
+    expected = rows_of(stream(spark, sf_small))
+    assert expected
+    assert rows_of(stream(spark, _with_feed_folder(spark, sf_small, table, tmp_path))) == expected
