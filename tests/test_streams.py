@@ -163,6 +163,7 @@ def _with_feed_folder(spark, base, table, folder):
     (streams.kitchen_load_windows, "order_events"),
     (streams.menu_change_stream, "menu_changes"),
     (streams.shift_close_stream, "shift_closings"),
+    (streams.status_change_stream, "order_events"),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_feed_in_a_folder_of_part_files(spark, sf_small, tmp_path, stream, table):
     expected = rows_of(stream(spark, sf_small))
