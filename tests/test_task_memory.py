@@ -47,3 +47,10 @@ def test_daily_use_is_not_added_up_by_order(db):
     plan = _plan(forecast.daily_use(db.guest_orders, db.order_items, db.recipes, db.ingredients))
     assert f", {_tasks(db.order_items)})" in plan
     assert "keys=[order_id" not in plan
+
+
+def test_dish_pairs_are_made_in_small_tasks(db, monkeypatch):
+    stored = []
+    monkeypatch.setattr(insights, "materialize", lambda df: stored.append(df) or session.materialize(df))
+    insights.dish_pairs(db.guest_orders, db.order_items)
+    assert f", {_tasks(db.order_items)})" in _plan(stored[0])
