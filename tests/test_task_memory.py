@@ -54,3 +54,7 @@ def test_dish_pairs_are_made_in_small_tasks(db, monkeypatch):
     monkeypatch.setattr(insights, "materialize", lambda df: stored.append(df) or session.materialize(df))
     insights.dish_pairs(db.guest_orders, db.order_items)
     assert f", {_tasks(db.order_items)})" in _plan(stored[0])
+
+
+def test_dish_sketches_are_made_from_neighbouring_dishes(db):
+    assert "rangepartitioning(dish_id" in _plan(insights.dish_order_reach(db.order_items))
