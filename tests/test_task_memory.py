@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
 
 from tavola import session
-from tavola.operators import forecast, insights, sales
+from tavola.operators import forecast, insights, sales, stock
 from tavola.plans import jobs
 from tavola.sources.tables import Restaurant
 
@@ -58,3 +59,11 @@ def test_dish_pairs_are_made_in_small_tasks(db, monkeypatch):
 
 def test_dish_sketches_are_made_from_neighbouring_dishes(db):
     assert "rangepartitioning(dish_id" in _plan(insights.dish_order_reach(db.order_items))
+
+
+@pytest.mark.parametrize("report", [stock.use_up_plan])
+def test_recent_use_is_not_added_up_by_order(db, report):
+    menu = [db.dishes] if report is stock.use_up_plan else []
+    plan = _plan(report(db.guest_orders, db.order_items, db.recipes, *menu, db.ingredients, date(2026, 5, 17)))
+    assert f", {_tasks(db.order_items)})" in plan
+    assert "keys=[order_id#" in plan and not re.search(r"keys=\[order_id#\w+, ingredient_id", plan)
