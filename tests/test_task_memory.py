@@ -61,7 +61,7 @@ def test_dish_sketches_are_made_from_neighbouring_dishes(db):
     assert "rangepartitioning(dish_id" in _plan(insights.dish_order_reach(db.order_items))
 
 
-@pytest.mark.parametrize("report", [stock.use_up_plan])
+@pytest.mark.parametrize("report", [stock.use_up_plan, stock.reorder_suggestions])
 def test_recent_use_is_not_added_up_by_order(db, report):
     menu = [db.dishes] if report is stock.use_up_plan else []
     plan = _plan(report(db.guest_orders, db.order_items, db.recipes, *menu, db.ingredients, date(2026, 5, 17)))
