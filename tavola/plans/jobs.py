@@ -23,7 +23,7 @@ from tavola.plans.feeds import publish, status_feed_result
 from tavola.plans.reports import TOP_END, TOP_N, TOP_START
 from tavola.schemas import (AS_OF, CORE_TABLES, EMPLOYEE_STATUSES, FEED_TABLES, LENGTH_LIMITS, NOT_NULL,
                             ORDER_STATUSES, SCHEMAS, key_column)
-from tavola.session import job_dir
+from tavola.session import job_dir, materialize
 from tavola.sources.dumps import dump_line, parsed_lines, typed_rows
 from tavola.sources.snapshots import SnapshotStore, new_version
 from tavola.sources.tables import Restaurant, load_table
@@ -280,8 +280,9 @@ def sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one fact table of all ready order lines, in a folder for each month of closing."""
     from tavola.operators import menu
     db = Restaurant(spark, data_dir)
-    facts = sales.sales_facts(db.guest_orders, db.order_items, menu.recost_dishes(db.dishes, db.recipes, db.ingredients),
-                              db.dishes, db.dining_tables, db.employees)
+    # Once stored, the costs have a known size, and a small table is joined without shuffling all lines.
+    costs = materialize(menu.recost_dishes(db.dishes, db.recipes, db.ingredients).select("dish_id", "cost"))
+    facts = sales.sales_facts(db.guest_orders, db.order_items, costs, db.dishes, db.dining_tables, db.employees)
     store, v = SnapshotStore(spark, job_dir(spark, "sales_mart")), new_version()
     by_month = facts.withColumn("closed_month", F.trunc("closed_at", "month")).hint("rebalance", "closed_month")
     by_month.write.partitionBy("closed_month").parquet(store.path(v, "sales"))

@@ -67,3 +67,12 @@ def test_recent_use_is_not_added_up_by_order(db, report):
     plan = _plan(report(db.guest_orders, db.order_items, db.recipes, *menu, db.ingredients, date(2026, 5, 17)))
     assert f", {_tasks(db.order_items)})" in plan
     assert "keys=[order_id#" in plan and not re.search(r"keys=\[order_id#\w+, ingredient_id", plan)
+
+
+def test_sales_facts_join_stored_costs(spark, db, monkeypatch):
+    """Only a stored table has a known size, which lets a small one be joined without shuffling all lines."""
+    given, facts = [], sales.sales_facts
+    monkeypatch.setattr(jobs, "Restaurant", lambda *_: db)
+    monkeypatch.setattr(sales, "sales_facts", lambda *tables: given.extend(tables) or facts(*tables))
+    assert jobs.sales_mart(spark, "made-up").count() == 2000
+    assert _plan(given[2]).lstrip("*(1) ").startswith(("ColumnarToRow", "FileScan parquet"))
