@@ -12,15 +12,16 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable
 
-import numpy as np
-
 #: White space as Unicode defines it. Python's own class also has four control characters.
 _SPACE = "\t-\r \x85\xa0  -     　"
-_PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+_PIECE = re.compile(f" ?[^{_SPACE}]++|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 #: Pieces that a worker remembers; when it is full, it starts anew.
 CACHE_PIECES = 1_200_000
+#: New pieces encoded in one call; more would leave the processor's cache before they are read.
+ENCODE_AT_ONCE = 100
 #: Longer pieces are rare and large, and aren't remembered.
 CACHE_CHARS = 60
 
@@ -48,7 +49,8 @@ class PieceCache(dict):
 
     def unknown(self, cut: list[list[str]]) -> list[str]:
         """The distinct pieces to remember that aren't known yet."""
-        return [p for p in set().union(*cut).difference(self) if len(p) <= CACHE_CHARS]
+        # Not a set difference: for a subclass of dict, that goes through all it holds.
+        return [p for p in set().union(*cut) if p not in self and len(p) <= CACHE_CHARS]
 
     def of_texts(self, texts: list[str]) -> list[list]:
         """The values of each text's pieces, in order."""
@@ -58,8 +60,8 @@ class PieceCache(dict):
             self.clear()
             self.update(self.known)
             new = self.unknown(cut)
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
+        for start in range(0, len(new), ENCODE_AT_ONCE):
+            part = new[start:start + ENCODE_AT_ONCE]
             for piece, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self[piece] = self.value(got.ids)
         return [[*map(self.__getitem__, text)] for text in cut]
@@ -78,4 +80,4 @@ def worker_cache(path: str, kind: str, value: Callable, known: dict | None = Non
 
 
 def as_uint32(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)

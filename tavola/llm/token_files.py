@@ -26,6 +26,8 @@ from tavola.llm.pieces import as_uint32, worker_cache
 
 #: A block is closed when it has so many ids.
 BLOCK_IDS = 500_000
+#: Ids below this are counted in a table; a block with larger ones is sorted first.
+COUNTED_IDS = 1 << 20
 #: For each control byte, the lengths of its four ranks.
 _LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8)
 _BYTES = np.arange(4, dtype=np.uint8)
@@ -39,18 +41,23 @@ BLOCK_COLUMNS = ("part int, start bigint, n_ids bigint, doc_ids array<bigint>, l
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """``by_rank, control, data`` of 32-bit ids."""
-    distinct, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank_of = np.empty(len(order), dtype="<u4")
+    distinct = None
+    if ids.max(initial=0) >= COUNTED_IDS:
+        distinct, ids = np.unique(ids, return_inverse=True)
+    counts = np.bincount(ids)
+    used = np.flatnonzero(counts)
+    order = used[np.argsort(-counts[used], kind="stable")]
+    rank_of = np.empty(len(counts), dtype="<u4")
     rank_of[order] = np.arange(len(order), dtype="<u4")
-    ranks = rank_of[inverse]
+    ranks = rank_of[ids]
     extra = ((ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)).astype(np.uint8)
     quads = np.zeros(-(-len(ids) // 4) * 4, dtype=np.uint8)
     quads[: len(ids)] = extra
     quads = quads.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)
     control = np.bitwise_or.reduce(quads, axis=1, dtype=np.uint8)
     data = ranks.view(np.uint8).reshape(-1, 4)[_BYTES <= extra[:, None]]
-    return distinct[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
+    by_rank = order if distinct is None else distinct[order]
+    return by_rank.astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
 def decode_ids(n_ids: int, by_rank: bytes, control: bytes, data: bytes) -> np.ndarray:

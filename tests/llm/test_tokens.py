@@ -38,6 +38,15 @@ def test_pieces_encode_like_whole_texts(tokenizer_path):
         assert b"".join(got) == as_uint32(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_new_pieces_are_found_without_reading_the_whole_cache(tokenizer_path):
+    class Unread(PieceCache):
+        def __iter__(self):
+            raise AssertionError("all remembered pieces were read")
+
+    cache = Unread(load_tokenizer(tokenizer_path), len)
+    assert cache.of_texts(["a b", "a c"]) == [[1, 1], [1, 1]] and len(cache) == 3
+
+
 @pytest.mark.parametrize("most", [1, 300, 70_000, 2**32])
 def test_ids_survive_the_code(most):
     rng = np.random.default_rng(most)
