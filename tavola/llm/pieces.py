@@ -2,10 +2,10 @@
 
 A byte-level BPE encodes each pre-token by itself, and no pre-token crosses
 from a character that isn't a space to a following space. So a text's ids are
-the ids of its pieces in order, where a piece is a run without spaces and the
-space before it, or spaces between such runs. Words repeat, so a worker
-encodes most pieces only once. Special tokens cut a text before anything else,
-so a text that has one of their strings in it stays one piece.
+the ids of its pieces in order, where a piece is a run without spaces and all
+spaces before it. Words repeat, so a worker encodes most pieces only once.
+Special tokens cut a text before anything else, so a text that has one of their
+strings in it stays one piece.
 """
 
 from __future__ import annotations
@@ -16,8 +16,14 @@ import struct
 from collections.abc import Callable
 
 #: White space as Unicode defines it. Python's own class also has four control characters.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_PIECE = re.compile(f" ?[^{_SPACE}]++|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+_SPACES = (" \n\t\r\v\f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+           "\u2028\u2029\u202f\u205f\u3000")
+#: Marks the cuts of a text.
+_CUT = "\0"
+#: A Latin word with the marks after it. The library cuts these two apart.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", "!-/:-@[-`{-~"
+_WORD = re.compile(f"( ?[{_LETTERS}]+)([{_MARKS}]*)")
+_IN_WORD = re.compile(f" ?[{_LETTERS}]*[{_MARKS}]*")
 #: Pieces that a worker remembers; when it is full, it starts anew.
 CACHE_PIECES = 1_200_000
 #: New pieces encoded in one call; more would leave the processor's cache before they are read.
@@ -33,6 +39,23 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in the vocabulary of a byte-level tokenizer."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = iter(range(256, 512))
+    return [chr(byte if byte in shown else next(hidden)) for byte in range(256)]
+
+
+def cuts_words_from_marks(tokenizer, added: list[str]) -> bool:
+    """Whether the tokenizer gives a word and the marks after it to its model one by one, as they are."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    cut = tokenizer.pre_tokenizer
+    return (isinstance(cut, ByteLevel) and cut.use_regex and not cut.add_prefix_space and tokenizer.normalizer is None
+            and tokenizer.truncation is None and tokenizer.padding is None
+            and not any(_IN_WORD.fullmatch(token) for token in added))
+
+
 class PieceCache(dict):
     """What an encoder gives for each piece; ``known`` pieces are there from the start."""
 
@@ -40,31 +63,58 @@ class PieceCache(dict):
         super().__init__(known or {})
         self.tokenizer, self.value, self.known = tokenizer, value, known or {}
         self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.model, self.letters = tokenizer.model, byte_letters()
+        self.direct = cuts_words_from_marks(tokenizer, self.special)
+        self.marks: dict[str, list[int]] = {"": []}
 
     def pieces(self, text: str) -> list[str]:
-        return [text] if any(token in text for token in self.special) else _PIECE.findall(text)
+        if _CUT in text or any(token in text for token in self.special):
+            return [text]
+        spaces = [space for space in _SPACES if space in text]
+        for space in spaces:
+            text = text.replace(space, _CUT + space)
+        for space in spaces:  # a run of spaces isn't cut
+            text = text.replace(space + _CUT, space)
+        return text.split(_CUT)
 
     def __missing__(self, piece: str):
         return self.value(self.tokenizer.encode(piece, add_special_tokens=False).ids)
 
-    def unknown(self, cut: list[list[str]]) -> list[str]:
-        """The distinct pieces to remember that aren't known yet."""
-        # Not a set difference: for a subclass of dict, that goes through all it holds.
-        return [p for p in set().union(*cut) if p not in self and len(p) <= CACHE_CHARS]
+    def without_words(self, new: list[str]) -> list[str]:
+        """Remember those of the new pieces that are words, by the tokenizer's model alone, and return the rest."""
+        rest = []
+        for piece in new:
+            found = _WORD.fullmatch(piece)
+            if found is None:
+                rest.append(piece)
+                continue
+            word, marks = found.groups()
+            if marks not in self.marks:
+                self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
+            tokens = self.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))
+            self[piece] = self.value([token.id for token in tokens] + self.marks[marks])
+        return rest
 
     def of_texts(self, texts: list[str]) -> list[list]:
         """The values of each text's pieces, in order."""
         cut = [self.pieces(text) for text in texts]
-        new = self.unknown(cut)
+        values = [[*map(self.get, text)] for text in cut]
+        gaps = [[i for i, value in enumerate(found) if value is None] for found in values]
+        new = [*{text[i] for text, missing in zip(cut, gaps) for i in missing if len(text[i]) <= CACHE_CHARS}]
         if len(self) + len(new) > CACHE_PIECES + len(self.known):
             self.clear()
             self.update(self.known)
-            new = self.unknown(cut)
+            self.marks = {"": []}
+        if self.direct:
+            new = self.without_words(new)
         for start in range(0, len(new), ENCODE_AT_ONCE):
             part = new[start:start + ENCODE_AT_ONCE]
             for piece, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self[piece] = self.value(got.ids)
-        return [[*map(self.__getitem__, text)] for text in cut]
+        for text, found, missing in zip(cut, values, gaps):
+            for i in missing:
+                found[i] = self[text[i]]
+        return values
 
 
 _CACHES: dict = {}

@@ -47,6 +47,52 @@ def test_new_pieces_are_found_without_reading_the_whole_cache(tokenizer_path):
     assert cache.of_texts(["a b", "a c"]) == [[1, 1], [1, 1]] and len(cache) == 3
 
 
+def test_known_pieces_are_looked_up_once(tokenizer_path):
+    looked_up = []
+
+    class Counted(PieceCache):
+        def get(self, piece):
+            looked_up.append(piece)
+            return super().get(piece)
+
+        def __getitem__(self, piece):
+            looked_up.append(piece)
+            return super().__getitem__(piece)
+
+        def __contains__(self, piece):
+            looked_up.append(piece)
+            return super().__contains__(piece)
+
+    cache = Counted(load_tokenizer(tokenizer_path), len)
+    cache.of_texts(["a b"])
+    looked_up.clear()
+    assert cache.of_texts(["a b b"]) == [[1, 1, 1]] and looked_up == ["a", " b", " b"]
+
+
+def test_texts_are_cut_before_spaces_only(tokenizer_path):
+    cache = PieceCache(load_tokenizer(tokenizer_path), as_uint32)
+    assert cache.pieces("a  b\n\nc\td \t") == ["a", "  b", "\n\nc", "\td", " \t"]
+    for text in ("a \0b  c", "\0", " \0 \n", "x" * 100 + "\n" + "y" * 100):
+        assert b"".join(cache.of_texts([text])[0]) == as_uint32(ids_of(tokenizer_path, text))
+
+
+def test_new_words_skip_the_cutting_of_texts(tokenizer_path):
+    class Unused:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, pieces, **options):
+            assert not pieces, "words went through the whole tokenizer"
+
+    text = "Ünder the tree..,"
+    tokenizer = load_tokenizer(tokenizer_path)
+    got = PieceCache(Unused(tokenizer), as_uint32).of_texts([text])
+    assert b"".join(got[0]) == as_uint32(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 @pytest.mark.parametrize("most", [1, 300, 70_000, 2**32])
 def test_ids_survive_the_code(most):
     rng = np.random.default_rng(most)
