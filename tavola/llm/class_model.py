@@ -20,6 +20,7 @@ listed words, which make up most of a text, never enter that join.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -69,8 +70,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def numbered(words: list[bytes], index: dict[bytes, int]) -> np.ndarray:
     """The numbers of a text's tokens after the end before it; unlisted words get the last number."""
-    other = len(index)
-    return np.array([index[END], *(index.get(w, other) for w in words), index[END]], dtype=np.int64)
+    end = index[END],
+    return np.fromiter(chain(end, map(index.get, words, repeat(len(index))), end), np.int64, len(words) + 2)
 
 
 def word_ids(words: list[bytes]) -> np.ndarray:
@@ -267,9 +268,10 @@ def other_classes(counted: DataFrame, met: DataFrame, of: np.ndarray, others: Da
                   weights: np.ndarray) -> DataFrame:
     """``counted`` with the ``class`` of each unlisted word, by its neighbours' classes so far."""
     spark, listed, classes = counted.sparkSession, len(of) - 1, weights.shape[1]
+    # Not null: handing a batch to Python takes time with the square of the number of null lists in a row.
+    empty = F.array().cast("array<int>")
     if others is None:
-        none = F.lit(None).cast("array<int>")
-        counted = counted.select("*", none.alias("cells"), none.alias("cell_times"))
+        counted = counted.select("*", empty.alias("cells"), empty.alias("cell_times"))
     else:
         def near(word, other, side):
             known = others.select(F.col("word").alias(other), (F.col("class") + side).alias("cell"))
@@ -278,12 +280,13 @@ def other_classes(counted: DataFrame, met: DataFrame, of: np.ndarray, others: Da
         cells = near("first", "second", classes).union(near("second", "first", 0)).repartition("word")
         cells = cells.groupBy("word", "cell").agg(F.count(F.lit(1)).cast("int").alias("n")).groupBy("word").agg(
             F.collect_list("cell").alias("cells"), F.collect_list("n").alias("cell_times"))
-        counted = counted.join(cells, "word", "left")
+        counted = counted.join(cells, "word", "left").withColumns(
+            {name: F.coalesce(name, empty) for name in ("cells", "cell_times")})
     model = spark.sparkContext.broadcast((of, weights))
 
     def flat(batch, cells, times):
         """The row, cell and count of each entry of two list columns."""
-        lengths = batch.column(cells).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        lengths = batch.column(cells).value_lengths().to_numpy()
         return np.repeat(np.arange(len(batch)), lengths), *(
             batch.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in (cells, times))
 
@@ -373,11 +376,12 @@ def class_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
             for at, text in zip(batch.column("at"), batch.column("text")):
                 words = words_of(text.as_py())
                 tokens = numbered(words, numbers)
-                to, path, rare = tokens[1:], of_class[tokens], Counter()
-                place: dict[bytes, int] = {}
-                for i in np.flatnonzero(to == other):
-                    rare[words[i]] += 1
-                    path[i + 1] = unseen + 1 + place.setdefault(words[i], len(place))
+                to, path = tokens[1:], of_class[tokens]
+                where = np.flatnonzero(to == other)
+                unlisted = [words[i] for i in where.tolist()]
+                rare = Counter(unlisted)
+                place = {word: unseen + 1 + i for i, word in enumerate(rare)}
+                path[where + 1] = [place[word] for word in unlisted]
                 a, b = path[:-1], path[1:]
                 later = (a > unseen) | (b > unseen)
                 out.append((at.as_py(), len(to), int(is_known[to].sum()), float(of_base[to].sum()),

@@ -59,6 +59,15 @@ def test_every_word_gets_the_class_of_its_group(spark, documents, monkeypatch):
     assert not groups[0] & groups[1]
 
 
+def test_python_gets_no_null_lists(spark):
+    # A batch with many of them takes far longer to hand over than one with empty lists.
+    counted = spark.createDataFrame([(7, 1, [0], [1])], "word bigint, n bigint, places array<int>, times array<int>")
+    met = spark.createDataFrame([], "first bigint, second bigint")
+    found = class_model.other_classes(counted, met, np.array([0, -1]), None, np.zeros((2, 1)))
+    assert "null" not in found._jdf.queryExecution().analyzed().toString().lower()
+    assert [(r.word, r["class"]) for r in found.collect()] == [(7, 0)]
+
+
 def test_exchange_finds_groups_that_take_turns():
     pairs = np.zeros((20, 20))
     pairs[:10, 10:] = pairs[10:, :10] = np.random.default_rng(1).integers(5, 20, (10, 10))
