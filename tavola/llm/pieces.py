@@ -12,9 +12,12 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+import sys
+from array import array
 from collections.abc import Callable
 
+import numpy as np
+
 #: White space as Unicode defines it. Python's own class also has four control characters.
 _SPACES = (" \n\t\r\v\f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
            "\u2028\u2029\u202f\u205f\u3000")
@@ -46,6 +49,17 @@ def byte_letters() -> list[str]:
     return [chr(byte if byte in shown else next(hidden)) for byte in range(256)]
 
 
+#: The same letters as UTF-16, but line breaks stay, as they stand between words.
+_LETTER_CODES = np.array([ord(letter) for letter in byte_letters()], dtype="<u2")
+_LETTER_CODES[ord("\n")] = ord("\n")
+
+
+def in_byte_letters(words: list[str]) -> list[str]:
+    """The words, which have no line breaks, as the vocabulary spells them; all in one step."""
+    codes = _LETTER_CODES[np.frombuffer("\n".join(words).encode(), dtype=np.uint8)]
+    return codes.tobytes().decode("utf-16-le").split("\n")
+
+
 def cuts_words_from_marks(tokenizer, added: list[str]) -> bool:
     """Whether the tokenizer gives a word and the marks after it to its model one by one, as they are."""
     from tokenizers.pre_tokenizers import ByteLevel
@@ -63,9 +77,9 @@ class PieceCache(dict):
         super().__init__(known or {})
         self.tokenizer, self.value, self.known = tokenizer, value, known or {}
         self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self.model, self.letters = tokenizer.model, byte_letters()
+        self.model = tokenizer.model
         self.direct = cuts_words_from_marks(tokenizer, self.special)
-        self.marks: dict[str, list[int]] = {"": []}
+        self.marks: dict[str, list[int]] = {}
 
     def pieces(self, text: str) -> list[str]:
         if _CUT in text or any(token in text for token in self.special):
@@ -82,17 +96,21 @@ class PieceCache(dict):
 
     def without_words(self, new: list[str]) -> list[str]:
         """Remember those of the new pieces that are words, by the tokenizer's model alone, and return the rest."""
-        rest = []
+        rest, found = [], []
         for piece in new:
-            found = _WORD.fullmatch(piece)
-            if found is None:
+            word = _WORD.fullmatch(piece)
+            if word is None:
                 rest.append(piece)
-                continue
-            word, marks = found.groups()
-            if marks not in self.marks:
-                self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
-            tokens = self.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))
-            self[piece] = self.value([token.id for token in tokens] + self.marks[marks])
+            else:
+                found.append(word.groups())
+        tokenize, value = self.model.tokenize, self.value
+        for (word, marks), letters in zip(found, in_byte_letters([word for word, _ in found])):
+            ids = [token.id for token in tokenize(letters)]
+            if marks:
+                if marks not in self.marks:
+                    self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
+                ids += self.marks[marks]
+            self[word + marks] = value(ids)
         return rest
 
     def of_texts(self, texts: list[str]) -> list[list]:
@@ -104,7 +122,7 @@ class PieceCache(dict):
         if len(self) + len(new) > CACHE_PIECES + len(self.known):
             self.clear()
             self.update(self.known)
-            self.marks = {"": []}
+            self.marks = {}
         if self.direct:
             new = self.without_words(new)
         for start in range(0, len(new), ENCODE_AT_ONCE):
@@ -130,4 +148,8 @@ def worker_cache(path: str, kind: str, value: Callable, known: dict | None = Non
 
 
 def as_uint32(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    """The ids as little-endian 32-bit integers."""
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()

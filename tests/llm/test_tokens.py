@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tavola.llm import token_files
-from tavola.llm.pieces import PieceCache, as_uint32, load_tokenizer
+from tavola.llm.pieces import PieceCache, as_uint32, byte_letters, in_byte_letters, load_tokenizer
 from tavola.llm.token_counts import token_counts
 from tavola.llm.token_files import decode_ids, encode_ids, read_token_files, write_token_files
 
@@ -93,6 +93,12 @@ def test_new_words_skip_the_cutting_of_texts(tokenizer_path):
     assert b"".join(got[0]) == as_uint32(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_new_words_are_spelled_in_one_step():
+    words, letters = [" tree", "Ünder", "", " ɏñ"], byte_letters()
+    assert in_byte_letters(words) == ["".join(letters[byte] for byte in word.encode()) for word in words]
+    assert in_byte_letters(words)[0] == "Ġtree"
+
+
 @pytest.mark.parametrize("most", [1, 300, 70_000, 2**32])
 def test_ids_survive_the_code(most):
     rng = np.random.default_rng(most)
