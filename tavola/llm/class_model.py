@@ -19,17 +19,14 @@ listed words, which make up most of a text, never enter that join.
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import chain, repeat
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tavola.llm.scratch import Scratch, stored
-from tavola.llm.words import words_of
 
 #: Words that tasks hold, those among them that start the classes, and the number of classes.
 LISTED, CORE, CLASSES = 65_536, 1_200, 40
@@ -39,6 +36,8 @@ SWEEPS = 12
 WIDE_SWEEPS = 2
 #: Added to each count.
 SMOOTHING = 0.1
+#: Rows that a task takes apart at once, and words that it holds to count them together.
+ROWS_AT_ONCE, WORDS_AT_ONCE = 1_000, 2_500_000
 #: The token that ends a text. It can't be a word.
 END = b"\n"
 
@@ -47,31 +46,64 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("binary").alias("text"))
 
 
+def slices(batches):
+    """The batches in parts of a few rows, so that what is worked out for each stays small."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased words of binary texts in one array, and the row of each. A null has none."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
+    words, rows = pc.list_flatten(lists), pc.list_parent_indices(lists)
+    full = pc.greater(pc.binary_length(words), 0)  # spaces at either end of a text leave an empty word
+    return words.filter(full).view(pa.binary()), rows.filter(full).to_numpy()
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word, n`` over all texts, ends included."""
 
     def count(batches):
-        n = Counter()
-        for batch in batches:
-            for text in batch.column("text"):
-                n.update(words_of(text.as_py()))
-                n[END] += 1
-            if len(n) > 300_000:
-                yield packed(n)
-                n = Counter()
-        yield packed(n)
-
-    def packed(n):
-        return pa.RecordBatch.from_arrays([pa.array(n.keys(), pa.binary()), pa.array(n.values(), pa.int64())],
-                                          names=["word", "n"])
+        held, size, texts = [], 0, 0
+        for batch in slices(batches):
+            held.append(split_words(batch.column("text"))[0])
+            size, texts = size + len(held[-1]), texts + len(batch)
+            if size > WORDS_AT_ONCE:
+                yield counted(held, texts)
+                held, size, texts = [], 0, 0
+        if texts:
+            yield counted(held, texts)
+
+    def counted(held, texts):
+        words, n = pc.value_counts(pa.chunked_array(held)).flatten()
+        return pa.RecordBatch.from_arrays([pa.concat_arrays([words, pa.array([END], pa.binary())]),
+                                           pa.concat_arrays([n, pa.array([texts], pa.int64())])], names=["word", "n"])
 
     return texts_of(docs).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def numbered(words: list[bytes], index: dict[bytes, int]) -> np.ndarray:
-    """The numbers of a text's tokens after the end before it; unlisted words get the last number."""
-    end = index[END],
-    return np.fromiter(chain(end, map(index.get, words, repeat(len(index))), end), np.int64, len(words) + 2)
+def numbered(texts: pa.Array, listed: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of all texts' tokens, each text between two ends; the row of each; the ids of unlisted words.
+
+    ``listed`` holds the listed words by number. Unlisted words get the number after the last.
+    """
+    words, rows = split_words(texts)
+    found = pc.index_in(words, value_set=listed)
+    others = word_ids(words.filter(found.is_null()).to_pylist())
+    sizes = np.bincount(rows, minlength=len(texts)) + 2
+    tokens = np.full(sizes.sum(), pc.index(listed, pa.scalar(END, pa.binary())).as_py(), dtype=np.int32)
+    tokens[np.arange(len(rows)) + 2 * rows + 1] = found.fill_null(len(listed)).to_numpy()
+    return tokens, np.repeat(np.arange(len(texts)), sizes), others
+
+
+def offsets(rows: np.ndarray, size: int) -> np.ndarray:
+    """Where the entries of each of ``size`` rows start, and the end of the last; ``rows`` ascends."""
+    return np.searchsorted(rows, np.arange(size + 1)).astype(np.int32)
+
+
+def lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(starts), pa.array(values))
 
 
 def word_ids(words: list[bytes]) -> np.ndarray:
@@ -86,14 +118,13 @@ def encoded(docs: DataFrame, index) -> DataFrame:
     """
 
     def encode(batches):
-        for batch in batches:
-            tokens, others = [], []
-            for text in batch.column("text"):
-                words = words_of(text.as_py())
-                numbers = numbered(words, index.value)
-                tokens.append(numbers.astype("<i4").tobytes())
-                others.append(word_ids([words[i - 1] for i in np.flatnonzero(numbers == len(index.value))]))
-            yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.binary()), pa.array(others, pa.list_(pa.int64()))],
+        words = pa.array(index.value, pa.binary())
+        for batch in slices(batches):
+            tokens, rows, others = numbered(batch.column("text"), words)
+            starts = offsets(rows, len(batch)) * np.int32(4)
+            packed = pa.Array.from_buffers(pa.binary(), len(batch), [
+                None, pa.py_buffer(starts), pa.py_buffer(tokens.astype("<i4"))])
+            yield pa.RecordBatch.from_arrays([packed, lists(others, offsets(rows[tokens == len(words)], len(batch)))],
                                              names=["tokens", "others"])
 
     return texts_of(docs).mapInArrow(encode, "tokens binary, others array<bigint>")
@@ -111,7 +142,7 @@ def cell_counts(rows: DataFrame, cells, size: int) -> np.ndarray:
 
     def count(batches):
         n = np.zeros(size, dtype=np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             for found, times in cells(batch):
                 np.add.at(n, found, times)
         used = np.flatnonzero(n)
@@ -364,31 +395,33 @@ def class_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     emission = np.append(np.log10(np.maximum(n, SMOOTHING) / mass[of[:listed]]), 0)
     known = np.append(n > 0, False)
     model = spark.sparkContext.broadcast((np.append(base, 0), of, step, emission, known))
-    schema = pa.schema([("at", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
-                        ("model", pa.float64()), ("others", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())),
-                        ("first", pa.list_(pa.int32())), ("second", pa.list_(pa.int32()))])
 
     def score(batches):
         of_base, of_class, of_step, of_word, is_known = model.value
-        numbers, other = index.value, len(index.value)
-        for batch in batches:
-            out = []
-            for at, text in zip(batch.column("at"), batch.column("text")):
-                words = words_of(text.as_py())
-                tokens = numbered(words, numbers)
-                to, path = tokens[1:], of_class[tokens]
-                where = np.flatnonzero(to == other)
-                unlisted = [words[i] for i in where.tolist()]
-                rare = Counter(unlisted)
-                place = {word: unseen + 1 + i for i, word in enumerate(rare)}
-                path[where + 1] = [place[word] for word in unlisted]
-                a, b = path[:-1], path[1:]
-                later = (a > unseen) | (b > unseen)
-                out.append((at.as_py(), len(to), int(is_known[to].sum()), float(of_base[to].sum()),
-                            float(of_step[a[~later], b[~later]].sum() + of_word[to].sum()), word_ids([*rare]), [*rare.values()],
-                            a[later], b[later]))
-            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), schema)] if out else
-                                             [pa.array([], f.type) for f in schema], schema=schema)
+        words = pa.array(index.value, pa.binary())
+        for batch in slices(batches):
+            size = len(batch)
+            tokens, rows, ids = numbered(batch.column("text"), words)
+            path, rare = of_class[tokens], np.flatnonzero(tokens == len(words))
+            # Each text's unlisted words, once each, in the order of their ids.
+            order = np.lexsort((ids, rows[rare]))
+            word, row = ids[order], rows[rare][order]
+            new = np.ones(len(order), dtype=bool)
+            new[1:] = (word[1:] != word[:-1]) | (row[1:] != row[:-1])
+            which, starts = np.cumsum(new) - 1, offsets(row[new], size)
+            path[rare[order]] = unseen + 1 + which - starts[row]
+            inside = rows[1:] == rows[:-1]
+            a, b, to, row = path[:-1][inside], path[1:][inside], tokens[1:][inside], rows[1:][inside]
+            later = (a > unseen) | (b > unseen)
+            steps = of_word[to]
+            steps[~later] += of_step[a[~later], b[~later]]
+            pairs = offsets(row[later], size)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("at"), pa.array(np.bincount(row, minlength=size)),
+                pa.array(np.bincount(row, is_known[to], size).astype(np.int64)), pa.array(np.bincount(row, of_base[to], size)),
+                pa.array(np.bincount(row, steps, size)), lists(word[new], starts), lists(np.bincount(which), starts),
+                lists(a[later].astype(np.int32), pairs), lists(b[later].astype(np.int32), pairs)],
+                names=["at", "n_tokens", "n_known", "base", "model", "others", "times", "first", "second"])
 
     rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")))
     scored = stored(rows.select("at", F.col("row.text").cast("binary").alias("text")).mapInArrow(

@@ -5,10 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tavola.llm import class_model
 from tavola.llm.class_model import class_scores, exchange
+from tavola.llm.words import words_of
 
 
 def sentences(seed, count):
@@ -68,6 +70,23 @@ def test_python_gets_no_null_lists(spark):
     assert [(r.word, r["class"]) for r in found.collect()] == [(7, 0)]
 
 
+def test_tasks_take_few_rows_apart_at_once(spark):
+    # What a task works out for a batch takes many times the memory of its texts.
+    def cells(batch):
+        yield np.array([len(batch)]), 1
+
+    sizes = class_model.cell_counts(spark.range(0, 2_500, 1, 1), cells, 5_000)
+    assert {n: sizes[n] for n in np.flatnonzero(sizes)} == {1_000: 2, 500: 1}
+
+
+def test_words_of_many_texts():
+    # The last text is not valid UTF-8, on purpose.
+    texts = [b" A  b\t\r\nA\x0b\x0cc ", None, b"", b" \n", "ÀB\x1cC\xa0D\u3000e \x85".encode(), b"x", b"\xff\xfeA \xc3"]
+    for some in (pa.array(texts, pa.binary()), pa.array([b"cut off", *texts], pa.binary()).slice(1)):
+        words, rows = class_model.split_words(some)
+        assert [*zip(rows.tolist(), words.to_pylist())] == [(i, w) for i, t in enumerate(texts) for w in words_of(t)]
+
+
 def test_exchange_finds_groups_that_take_turns():
     pairs = np.zeros((20, 20))
     pairs[:10, 10:] = pairs[10:, :10] = np.random.default_rng(1).integers(5, 20, (10, 10))
